@@ -39,6 +39,11 @@ def round_half_even(value: Column, places: int) -> Column:
     return F.bround(F.round(value, places + _NOISE_PLACES), places)
 
 
+def array_sum(values: Column) -> Column:
+    """The sum of an array of doubles; 0 if it is empty."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
 def percentile_position(fraction: float, count: Column) -> Column:
     """Where a percentile lies among ``count`` ascending values, counted from 0."""
     return F.lit(float(fraction)) * (count - 1)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.finance import SIP
 from fundloom.functions.numeric import finite
-from fundloom.operators.returns import latest
 from fundloom.session import materialize
 
 # A plan is running if it was paid within this many days, and has lapsed after this many without a payment.
@@ -33,14 +32,13 @@ def sip_lapse_prediction(transactions: DataFrame, horizon_days: int = 180, train
 def _running_plans(transactions: DataFrame, horizon_days: int, training_periods: int) -> DataFrame:
     """Features and outcome of each plan that ran at a cut. ``period`` 0 is the latest cut."""
     payments = transactions.where(F.col("transaction_type") == SIP).dropna(subset=["investor_id", "amfi_code"])
-    age = F.col("age")
-    cut = F.date_sub(F.col("end"), (F.col("period") + 1) * horizon_days)
-    months_before_cut = F.months_between(F.trunc(cut, "month"), F.trunc("transaction_date", "month")).cast("int")
+    age, paid_on = F.col("age"), F.col("transaction_date")
+    cuts = [F.date_sub(F.max(paid_on), (period + 1) * horizon_days) for period in range(training_periods + 1)]
     views = (
-        payments.select("investor_id", "amfi_code", "transaction_date", *_traits())
-        .withColumn("end", latest(payments, "transaction_date"))
-        .withColumn("period", F.explode(F.lit(list(range(training_periods + 1)))))
-        .withColumns({"age": F.datediff(cut, "transaction_date"), "months_ago": months_before_cut})
+        payments.select("investor_id", "amfi_code", paid_on, _month_number(paid_on).alias("month"), *_traits())
+        .withColumn("cuts", payments.agg(F.array(*(F.struct(cut, _month_number(cut)) for cut in cuts))).scalar())
+        .select("*", F.posexplode(F.col("cuts").cast("array<struct<day: date, month: int>>")).alias("period", "cut"))
+        .withColumns({"age": F.datediff("cut.day", paid_on), "months_ago": F.col("cut.month") - F.col("month")})
         .where(age >= -horizon_days)
     )
     return (
@@ -54,6 +52,10 @@ def _running_plans(transactions: DataFrame, horizon_days: int, training_periods:
     )
 
 
+def _month_number(date: Column) -> Column:
+    return F.year(date) * 12 + F.month(date)
+
+
 def _traits() -> list[Column]:
     """What a single payment says about its plan and investor."""
     lowest_age = F.regexp_substr("age_group", F.lit(r"\d{1,3}")).cast("int")

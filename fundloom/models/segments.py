@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.functions.finance import REDEMPTION, SIP
+from fundloom.functions.numeric import array_sum
 from fundloom.operators.investors import identified
 from fundloom.session import cached, materialize, run_concurrently
 
@@ -58,8 +59,7 @@ def _nearest(centres: Sequence[Point]) -> Column:
     """The squared ``distance`` from ``point`` to its nearest centre, and that centre's number as ``segment``."""
 
     def measure(centre: Column, place: Column) -> Column:
-        squares = F.zip_with("point", centre, lambda a, b: (a - b) * (a - b))
-        distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+        distance = array_sum(F.zip_with("point", centre, lambda a, b: (a - b) * (a - b)))
         return F.struct(distance.alias("distance"), (place + 1).alias("segment"))
 
     return F.array_min(F.transform(F.lit([list(centre) for centre in centres]), measure))

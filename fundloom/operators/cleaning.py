@@ -1,8 +1,4 @@
-"""Cleaning of prices, transactions and the vendor's performance sheet.
-
-Price rows are reduced to one per fund and day by an aggregation before any window sees them. A fund's window is
-then bounded by the calendar, however often its prices were delivered.
-"""
+"""Cleaning of prices, transactions and the vendor's performance sheet."""
 
 from collections.abc import Sequence
 
@@ -12,27 +8,31 @@ from pyspark.sql import functions as F
 from fundloom.functions.finance import TRANSACTION_TYPES
 from fundloom.functions.numeric import finite, whole_number
 from fundloom.functions.parsing import parse_choice, parse_date, parse_number
+from fundloom.operators.joins import hot_keys
 from fundloom.schemas import SUPPLIED_METRICS
 
 # Outcomes of the identity check, and the one assumed when a row has none of them.
 KYC_STATUSES = ("Verified", "Pending", "Rejected")
 DEFAULT_KYC_STATUS = "Pending"
 
+# About thirty years of trading days.
+CROWDED_FUND_ROWS = 8_000
+
 
-def with_parsed(df: DataFrame, **parsed: Column) -> DataFrame:
+def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
     """``withColumns`` for costly expressions that are filtered on afterwards.
 
-    Catalyst would copy each expression into the filter and parse every row twice. Emitting them from a one-row
+    Catalyst would copy each expression into the filter and so parse every row twice. Emitting them from a one-row
     generator has them evaluated once, while filters on the other columns still reach the scan.
     """
-    once = F.explode(F.array(F.struct(*(value.alias(name) for name, value in parsed.items()))))
-    return df.withColumn("_parsed", once).withColumns({name: F.col("_parsed")[name] for name in parsed}).drop("_parsed")
+    once = F.explode(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+    return df.withColumn("_once", once).withColumns({name: F.col("_once")[name] for name in columns}).drop("_once")
 
 
 def parse_dates(df: DataFrame, column: str, drop: bool = True) -> DataFrame:
     """Parse a date column. Rows without a valid date are dropped, or keep a null if ``drop`` is false."""
-    date = parse_date(F.col(column))
-    return with_parsed(df, **{column: date}).where(F.col(column).isNotNull()) if drop else df.withColumn(column, date)
+    parsed = evaluate_once(df, **{column: parse_date(F.col(column))})
+    return parsed.where(F.col(column).isNotNull()) if drop else parsed
 
 
 def parse_numbers(df: DataFrame, columns: Sequence[str], strip_commas: bool = False) -> DataFrame:
@@ -46,30 +46,32 @@ def normalize_enum(
     """Give a column its allowed spelling. Other values become ``default``; without one, their rows are dropped."""
     choice = parse_choice(F.col(column), allowed, ignore_case)
     if default is None:
-        return with_parsed(df, **{column: choice}).where(F.col(column).isNotNull())
+        return evaluate_once(df, **{column: choice}).where(F.col(column).isNotNull())
     return df.withColumn(column, F.coalesce(choice, F.lit(default)))
 
 
 def forward_fill(
-    df: DataFrame, column: str, keys: Sequence[str] = ("amfi_code",), order: str = "date", source: str | None = None
+    df: DataFrame, column: str, keys: Sequence[str] = ("amfi_code",), order: Sequence[str] = ("date",)
 ) -> DataFrame:
-    """Replace nulls with the nearest earlier non-null value of ``source``, by default the column itself."""
-    earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    return df.withColumn(column, F.coalesce(column, F.last(source or column, ignorenulls=True).over(earlier)))
+    """Replace each null with the key's nearest earlier value. No rows are added and leading nulls stay."""
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return df.withColumn(column, F.last(column, ignorenulls=True).over(so_far))
 
 
 def dedupe(df: DataFrame, keys: Sequence[str], order: str = "seq", keep: str = "first") -> DataFrame:
-    """Keep each key's ``first`` or ``last`` row by a unique ``order``. Repeats are dropped before the shuffle."""
+    """Keep each key's ``first`` or ``last`` row by a unique ``order``.
+
+    Spark applies the rank limit before the shuffle too, so each task passes on one row per key.
+    """
     if keep not in ("first", "last"):
         raise ValueError(f"keep must be 'first' or 'last', not {keep!r}")
-    pick = F.min_by if keep == "first" else F.max_by
-    kept = [pick(name, order).alias(name) for name in df.columns if name not in keys]
-    return df.groupBy(*keys).agg(*kept).select(*df.columns)
+    preferred = Window.partitionBy(*keys).orderBy(F.asc(order) if keep == "first" else F.desc(order))
+    return df.withColumn("_place", F.row_number().over(preferred)).where(F.col("_place") == 1).drop("_place")
 
 
 def parse_nav(raw_nav: DataFrame) -> DataFrame:
     """Type the date and price of every raw price row, without dropping any."""
-    return with_parsed(raw_nav, date=parse_date(F.col("date")), nav=parse_number(F.col("nav"), strip_commas=True))
+    return evaluate_once(raw_nav, date=parse_date(F.col("date")), nav=parse_number(F.col("nav"), strip_commas=True))
 
 
 def placeable(parsed_nav: DataFrame) -> DataFrame:
@@ -77,16 +79,43 @@ def placeable(parsed_nav: DataFrame) -> DataFrame:
     return parsed_nav.where(F.col("amfi_code").isNotNull() & F.col("date").isNotNull())
 
 
-def _first_and_last_price(seq: Column, first: str, last: str) -> list[Column]:
-    """Aggregates: a day's first delivered price, and its last readable one, from which later gaps are filled."""
-    return [F.min_by("nav", seq).alias(first), F.max_by("nav", F.when(F.col("nav").isNotNull(), seq)).alias(last)]
+def _as_text(prices: DataFrame, *further: Column | str) -> DataFrame:
+    return prices.select("seq", "amfi_code", F.col("date").cast("string"), F.col("nav").cast("string"), *further)
+
 
+def _gathered_by_fund(raw_nav: DataFrame, *source: str) -> DataFrame:
+    """The price rows that decide the cleaning, parsed, with each fund's rows in one partition.
 
-def filled_days(parsed_nav: DataFrame) -> DataFrame:
-    """Per fund and day, the number of ``deliveries`` and the first one's price, filled forward if unreadable."""
-    prices = _first_and_last_price(F.col("seq"), "nav", "_last")
-    days = placeable(parsed_nav).groupBy("amfi_code", "date").agg(F.count("*").alias("deliveries"), *prices)
-    return forward_fill(days, "nav", source="_last").drop("_last")
+    This is the only shuffle that most rows take: the cleaning and all per-fund analytics after it reuse it. A count
+    of the fund column comes first. Funds with more rows than a long history explains are thinned out before the
+    shuffle, so that no fund's partition outgrows the calendar.
+    """
+    rows = _as_text(raw_nav, *source).where(F.col("amfi_code").isNotNull())
+    crowded = [fund.amfi_code for fund in hot_keys(rows, "amfi_code", CROWDED_FUND_ROWS).collect()]
+    if crowded:
+        is_crowded = F.col("amfi_code").isin(crowded)
+        rows = rows.where(~is_crowded).unionByName(_thinned(rows.where(is_crowded), *source))
+    return placeable(parse_nav(rows.repartition("amfi_code")))
+
+
+def _thinned(raw_nav: DataFrame, *source: str) -> DataFrame:
+    """Per fund, day and source, only the first delivery, which wins, and the last readable one, which fills gaps."""
+    readable_seq = F.when(F.col("nav").isNotNull(), F.col("seq"))
+    first = F.struct(F.min("seq").alias("seq"), F.min_by("nav", "seq").alias("nav"))
+    last = F.struct(F.max(readable_seq).alias("seq"), F.max_by("nav", readable_seq).alias("nav"))
+    decisive = F.when(last["seq"] > first["seq"], F.array(first, last)).otherwise(F.array(first))
+    day = ["amfi_code", "date", *source]
+    days = placeable(parse_nav(raw_nav)).groupBy(*day).agg(decisive.alias("decisive"))
+    return _as_text(days.select(*day, F.inline("decisive")), *source)
+
+
+def filled_days(raw_nav: DataFrame) -> DataFrame:
+    """Each fund's first delivered price of each day, filled forward if unreadable. It may be null or negative."""
+    order = ("date", "seq")
+    rows = _gathered_by_fund(raw_nav)
+    rows = rows.withColumn("_day_before", F.lag("date").over(Window.partitionBy("amfi_code").orderBy(*order)))
+    opens_day = ~F.col("date").eqNullSafe(F.col("_day_before"))
+    return forward_fill(rows, "nav", order=order).where(opens_day).select("amfi_code", "date", "nav")
 
 
 def clean_nav(raw_nav: DataFrame) -> DataFrame:
@@ -95,38 +124,27 @@ def clean_nav(raw_nav: DataFrame) -> DataFrame:
     An unreadable price takes the nearest earlier readable one, in order of date and ``seq``; each day keeps its
     first delivery; then prices of 0 or less go. A day filled from such a price therefore goes too.
     """
-    return filled_days(parse_nav(raw_nav)).where(F.col("nav") > 0).select("amfi_code", "date", "nav")
+    return filled_days(raw_nav).where(F.col("nav") > 0)
 
 
-def combine_nav_sources(scheme_prices: DataFrame, raw_nav: DataFrame) -> DataFrame:
-    """Merge parsed per-scheme files with the cleaned main history; ``source`` tells which one won the day.
+def combine_nav_sources(scheme_lines: DataFrame, raw_nav: DataFrame) -> DataFrame:
+    """Merge the lines of per-scheme files with the cleaned main history; ``source`` tells which one won the day.
 
     A file's first line for a day beats the main history even if its price is unreadable. It is then filled from
-    the latest earlier price of either source. Both cleanings share one aggregation and one sort.
+    the latest earlier price of either source. Both cleanings share one shuffle and one sort.
     """
-    from_file = F.col("_from_file")
-    rows = scheme_prices.select("seq", "amfi_code", "date", "nav", F.lit(True).alias("_from_file")).unionByName(
-        parse_nav(raw_nav).select("seq", "amfi_code", "date", "nav", F.lit(False).alias("_from_file"))
-    )
-    days = (
-        placeable(rows)
-        .groupBy("amfi_code", "date")
-        .agg(
-            F.max(from_file).alias("_from_file"),
-            *_first_and_last_price(F.when(from_file, F.col("seq")), "_file", "_file_last"),
-            *_first_and_last_price(F.when(~from_file, F.col("seq")), "_main", "_main_last"),
-            F.max(~from_file).alias("_in_main"),
-        )
-    )
-    days = forward_fill(days, "_main", source="_main_last")
-    clean_main = F.when(F.col("_in_main") & (F.col("_main") > 0), F.col("_main"))
-    days = forward_fill(days.withColumn("_last", F.coalesce(clean_main, "_file_last")), "_file", source="_last")
-    return days.select(
-        "amfi_code",
-        "date",
-        F.when(from_file, F.col("_file")).otherwise(clean_main).alias("nav"),
-        F.when(from_file, "scheme_file").otherwise("main").alias("source"),
-    ).where(F.col("nav") > 0)
+    is_main, nav, order = F.col("_is_main"), F.col("nav"), ("date", "_is_main", "seq")
+    files = _as_text(scheme_lines, F.lit(False).alias("_is_main"))
+    rows = _gathered_by_fund(files.unionByName(_as_text(raw_nav, F.lit(True).alias("_is_main"))), "_is_main")
+
+    history = Window.partitionBy("amfi_code").orderBy(*order)
+    opens_day = ~F.col("date").eqNullSafe(F.lag("date").over(history))
+    first_main = opens_day | ~F.lag(is_main).over(history)
+    filled_main = F.last(F.when(is_main, nav), ignorenulls=True).over(history.rowsBetween(Window.unboundedPreceding, 0))
+    offered = F.when(~is_main, nav).when(first_main & (filled_main > 0), filled_main)
+    rows = rows.withColumns({"nav": offered, "_wins": opens_day & (~is_main | offered.isNotNull())})
+    winners = forward_fill(rows, "nav", order=order).where(F.col("_wins") & (nav > 0))
+    return winners.select("amfi_code", "date", "nav", F.when(is_main, "main").otherwise("scheme_file").alias("source"))
 
 
 def usable_prices(raw_nav: DataFrame) -> DataFrame:
@@ -154,7 +172,7 @@ def validate_transactions(raw: DataFrame) -> DataFrame:
     ``defect`` is the first failed test (``bad_type``, ``bad_amount``, ``bad_date``), or null. ``kyc_repaired``
     marks rows whose identity-check status was unknown and has become the default.
     """
-    typed = with_parsed(
+    typed = evaluate_once(
         raw,
         transaction_type=parse_choice(F.col("transaction_type"), TRANSACTION_TYPES, ignore_case=True),
         transaction_date=parse_date(F.col("transaction_date")),

@@ -1,13 +1,12 @@
 """Percentiles and histograms of columns that are too large for any one task."""
 
-import operator
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundloom.functions.numeric import interpolate, percentile_position, round_half_even
+from fundloom.session import materialize
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -24,12 +23,12 @@ def _cell(value: Column, resolution: float) -> Column:
     return F.coalesce(F.signum(value) * magnitude, F.lit(0.0))
 
 
-def _holds(index: Column) -> Column:
-    return (F.col("_before") <= index) & (index < F.col("_before") + F.col("_size"))
+def _holds_any(first: Column, last: Column) -> Column:
+    return (F.col("_before") <= last) & (first < F.col("_before") + F.col("_size"))
 
 
-def _narrow(rows: DataFrame, keys: Sequence[str], positions: Sequence[Column]) -> DataFrame:
-    """Count the rows per ``_cell`` and keep the cells that hold a neighbour of one of the wanted positions.
+def _narrow(rows: DataFrame, keys: Sequence[str], fractions: Iterable[float]) -> DataFrame:
+    """Count the rows per ``_cell`` and keep the cells that hold a neighbour of one of the wanted percentiles.
 
     ``_before`` is the number of the group's values below a row's enclosing cell on the way in, and below the
     returned cell on the way out.
@@ -43,7 +42,8 @@ def _narrow(rows: DataFrame, keys: Sequence[str], positions: Sequence[Column]) -
             "_count": F.coalesce("_count", F.sum("_size").over(all_of_it)),
         }
     )
-    return cells.where(reduce(operator.or_, (_holds(F.floor(p)) | _holds(F.ceil(p)) for p in positions)))
+    positions = F.array(*(percentile_position(fraction, F.col("_count")) for fraction in fractions))
+    return cells.where(F.exists(positions, lambda position: _holds_any(F.floor(position), F.ceil(position))))
 
 
 def exact_percentiles(
@@ -60,7 +60,7 @@ def exact_percentiles(
 
     def zoom(rows: DataFrame, resolution: float) -> DataFrame:
         rows = rows.withColumn("_cell", _cell(value, resolution))
-        cells = _narrow(rows, keys, list(positions.values())).drop("_size")
+        cells = _narrow(rows, keys, fractions.values()).drop("_size")
         # Without groups, at most two cells per percentile remain.
         return rows.drop("_before", "_count").join(cells if keys else F.broadcast(cells), [*keys, "_cell"])
 
@@ -72,10 +72,10 @@ def exact_percentiles(
         F.lit(None).cast("bigint").alias("_count"),
     )
     near = zoom(rows, _COARSE).groupBy(*keys, "_value", "_before", "_count").agg(F.sum("_weight").alias("_weight"))
-    neighbours = _narrow(zoom(near, _FINE).withColumn("_cell", value), keys, list(positions.values()))
+    neighbours = _narrow(zoom(materialize(near), _FINE).withColumn("_cell", value), keys, fractions.values())
 
     def at(index: Column) -> Column:
-        return F.max(F.when(_holds(index), F.col("_cell")))
+        return F.max(F.when(_holds_any(index, index), F.col("_cell")))
 
     return neighbours.groupBy(*keys).agg(
         *(interpolate(at(F.floor(p)), at(F.ceil(p)), F.max(p)).alias(name) for name, p in positions.items())
@@ -99,7 +99,7 @@ def approximate_percentiles(
 def return_distribution(returns: DataFrame) -> DataFrame:
     """One row that describes all funds' daily returns together, to six places."""
     fractions = {f"p{percentile:02d}": percentile / 100 for percentile in PERCENTILES}
-    daily = F.col("daily_return")
+    returns, daily = materialize(returns.select("daily_return")), F.col("daily_return")
     moments = F.struct(
         F.count(daily).alias("return_count"),
         F.avg(daily).alias("mean_return"),

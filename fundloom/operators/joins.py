@@ -58,17 +58,25 @@ def with_group_aggregates(df: DataFrame, keys: Sequence[str], spread_by: str, *a
     return keyed.withColumn(SALT, salt_of(spread_by)).join(groups, ["_group", SALT]).drop("_group", SALT)
 
 
+def hot_keys(rows: DataFrame, key: str, more_than: int) -> DataFrame:
+    """The keys with more than a number of rows, with their ``count``.
+
+    Only the ``MAX_HOT_KEYS`` most frequent are named, so the result may be collected or broadcast. Any other key
+    holds under a ten-thousandth of the rows and needs no special treatment.
+    """
+    frequent = rows.groupBy(key).count().where(F.col("count") > more_than)
+    return frequent.orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS)
+
+
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, rows_per_piece: int = 500_000
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, rows_per_piece: int = 50_000
 ) -> DataFrame:
     """Inner-join ``rows`` to a large lookup, cutting the most frequent keys into pieces that join separately.
 
-    Only the lookup rows of those keys are repeated. At most ``MAX_HOT_KEYS`` keys are cut, which bounds the
-    broadcast; any other key holds under a ten-thousandth of the rows and joins whole.
+    Only the lookup rows of those keys are repeated.
     """
-    frequent = rows.groupBy(key).count().where(F.col("count") > rows_per_piece)
-    hot = frequent.orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS)
-    hot = F.broadcast(hot.select(key, F.ceil(F.col("count") / rows_per_piece).alias("_pieces")))
+    needed = F.least(F.ceil(F.col("count") / rows_per_piece), F.lit(SALT_VALUES))
+    hot = F.broadcast(hot_keys(rows, key, rows_per_piece).select(key, needed.alias("_pieces")))
     pieces = F.coalesce("_pieces", F.lit(1))
     cut = rows.join(hot, key, "left").withColumn(SALT, F.pmod(F.xxhash64(spread_by), pieces))
     repeated = lookup.join(hot, key, "left").withColumn(SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))

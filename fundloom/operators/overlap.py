@@ -7,6 +7,7 @@ if they share a signature that every linked pair is bound to share (prefix filte
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundloom.functions.numeric import array_sum
 from fundloom.operators.components import connected_components
 from fundloom.operators.holdings import current_weights
 from fundloom.operators.joins import TILE, tile, with_group_aggregates
@@ -117,5 +118,5 @@ def _links(models: DataFrame, threshold: float, popular_from: int, block_funds:
     for suffix in "ab":
         pairs = pairs.join(side(shares, suffix, *shares.columns), f"model_{suffix}")
     smaller = F.map_zip_with("shares_a", "shares_b", lambda _, a, b: F.when(a < b, a).when(b <= a, b).otherwise(0.0))
-    overlap = F.aggregate(F.map_values(smaller), F.lit(0.0), lambda total, share: total + share)
+    overlap = array_sum(F.map_values(smaller))
     return pairs.where(F.round(overlap, 9) >= threshold).drop("shares_a", "shares_b")

@@ -1,9 +1,9 @@
 """Data-quality reports: profiles, anomalies, an audit of the cleaning, and constraint checks."""
 
-import math
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from functools import reduce
+from decimal import Decimal
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from fundloom.functions.numeric import finite
 from fundloom.operators import cleaning
 from fundloom.operators.joins import stack
+from fundloom.session import materialize
 
 # Supplied returns beyond this many percent are extreme; valid expense ratios lie in this range, ends included.
 EXTREME_RETURN_PCT = 100.0
 VALID_EXPENSE_RATIO_PCT = (0.1, 2.5)
 RETURN_COLUMNS = ("return_1yr_pct", "return_3yr_pct", "return_5yr_pct")
 
+_BITS_PER_WORD = 63
+
 
 @dataclass(frozen=True)
 class Constraints:
@@ -54,26 +57,33 @@ def _total(count: Column | str) -> Column:
 def profile_table(df: DataFrame) -> DataFrame:
     """Per column: its type, the table's rows, nulls (NaN included), infinities and fully repeated rows.
 
-    One scan does it all, because the counts are taken over the distinct rows, weighted by their copies.
+    One scan does it all. Each row shrinks to a 128-bit fingerprint and one bit per finding before the shuffle, and
+    the counts are taken over the distinct rows, weighted by their copies.
     """
-    copies = F.col("_copies")
-
-    def profile(name: str, data_type: str) -> Column:
-        value, is_float = F.col(name), data_type in ("float", "double")
-        missing = value.isNull() | F.isnan(value) if is_float else value.isNull()
-        infinite = F.abs(value) == math.inf if is_float else F.lit(False)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(data_type).alias("data_type"),
-            _total(copies).alias("row_count"),
-            _total(F.when(missing, copies)).alias("null_count"),
-            _total(F.when(infinite, copies)).alias("infinite_count"),
-            _total(copies - 1).alias("duplicate_rows"),
-        )
-
-    distinct_rows = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
-    profiles = F.array(*(profile(name, data_type) for name, data_type in df.dtypes))
-    return distinct_rows.agg(profiles.alias("profiles")).select(F.inline("profiles"))
+    values = df.toDF(*(f"c{place}" for place in range(len(df.columns))))
+    findings = []
+
+    def count_of(finding: str) -> str:
+        word, bit = divmod(len(findings), _BITS_PER_WORD)
+        findings.append(f"if({finding}, {1 << bit}L, 0L)")
+        return f"coalesce(sum(copies * getbit(word{word}, {bit})), 0)"
+
+    def profile(name: str, value: str, data_type: str) -> Column:
+        is_float = data_type in ("float", "double")
+        nulls = count_of(f"{value} IS NULL OR isnan({value})" if is_float else f"{value} IS NULL")
+        infinities = count_of(f"abs({value}) = double('inf')") if is_float else "0L"
+        counts = ("coalesce(sum(copies), 0)", nulls, infinities, "coalesce(sum(copies - 1), 0)")
+        return F.struct(F.lit(name), F.lit(data_type), *map(F.expr, counts))
+
+    profiles = F.array(*(profile(name, *typed) for name, typed in zip(df.columns, values.dtypes)))
+    words = [
+        F.expr(" + ".join(findings[start : start + _BITS_PER_WORD])).alias(f"word{start // _BITS_PER_WORD}")
+        for start in range(0, len(findings), _BITS_PER_WORD)
+    ]
+    fingerprint = [F.xxhash64(F.lit(half), *values.columns) for half in (1, 2)]
+    distinct_rows = values.groupBy(*fingerprint, *words).agg(F.count("*").alias("copies"))
+    report = distinct_rows.agg(profiles.alias("profiles")).select(F.inline("profiles"))
+    return report.toDF("column_name", "data_type", "row_count", "null_count", "infinite_count", "duplicate_rows")
 
 
 def performance_anomalies(performance: DataFrame) -> DataFrame:
@@ -97,33 +107,36 @@ def performance_anomalies(performance: DataFrame) -> DataFrame:
 def nav_audit(raw_nav: DataFrame) -> DataFrame:
     """Every raw price row, counted under the first cleaning rule that removes it or as ``kept``."""
     parsed = cleaning.parse_nav(raw_nav)
-    nav, date, code = F.col("nav"), F.col("date"), F.col("amfi_code")
-    place = F.struct("date", "seq")
-    readable = cleaning.placeable(parsed).where(nav.isNotNull())
-    first_readable = readable.groupBy("amfi_code").agg(F.min(place).alias("first_readable"))
-    too_early = F.coalesce(place < F.col("first_readable"), F.lit(True))
-    incomplete = parsed.where(nav.isNull() | date.isNull() | code.isNull()).join(first_readable, "amfi_code", "left")
-    row_verdicts = incomplete.select(
-        F.when(date.isNull(), "bad_date").when(code.isNull(), "missing_code").when(too_early, "unfilled").alias("rule"),
-        F.lit(0).alias("deliveries"),
-    )
-    day_verdicts = cleaning.filled_days(parsed).select(
-        F.when(nav > 0, "kept").when(nav <= 0, "non_positive").alias("rule"), "deliveries"
+    nav, dated, coded = F.col("nav"), F.col("date").isNotNull(), F.col("amfi_code").isNotNull()
+    # Date and seq as one number, whose minimum needs no sort.
+    place = F.unix_date("date") * F.lit(Decimal(2**64)) + F.col("seq")
+    funds = materialize(
+        parsed.groupBy("amfi_code").agg(
+            F.count_if(~dated).alias("bad_date"),
+            F.count_if(dated & ~coded).alias("missing_code"),
+            F.count_if(dated & coded).alias("placed"),
+            F.min(F.when(nav.isNotNull(), place)).alias("first_readable"),
+        )
     )
-    counts = {
-        rule: F.count_if(F.col("rule") == rule)
-        for rule in ("bad_date", "missing_code", "unfilled", "non_positive", "kept")
-    }
-    counts["duplicate"] = _total("deliveries") - counts["unfilled"] - counts["non_positive"] - counts["kept"]
-    return _as_rows(row_verdicts.unionByName(day_verdicts), counts, "row_count")
+    unreadable = cleaning.placeable(parsed).where(nav.isNull()).join(funds, "amfi_code")
+    too_early = F.col("first_readable").isNull() | (place < F.col("first_readable"))
+    days = cleaning.filled_days(raw_nav)
+    tallies = [
+        funds.select("bad_date", "missing_code", "placed"),
+        unreadable.agg(F.count_if(too_early).alias("unfilled")),
+        days.agg(F.count_if(nav <= 0).alias("non_positive"), F.count_if(nav > 0).alias("kept")),
+    ]
+    counts = {rule: _total(rule) for rule in ("bad_date", "missing_code", "unfilled", "non_positive", "kept")}
+    counts["duplicate"] = _total("placed") - counts["unfilled"] - counts["non_positive"] - counts["kept"]
+    return _as_rows(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies), counts, "row_count")
 
 
 def transaction_audit(raw_transactions: DataFrame) -> DataFrame:
     """Every raw transaction, counted under its first defect, as ``kyc_repaired`` or as ``kept``."""
-    verdict = F.coalesce("defect", F.when(F.col("kyc_repaired"), "kyc_repaired"), F.lit("kept"))
-    verdicts = cleaning.validate_transactions(raw_transactions).select(verdict.alias("rule"))
+    outcome = F.coalesce("defect", F.when(F.col("kyc_repaired"), "kyc_repaired"), F.lit("kept"))
+    outcomes = cleaning.validate_transactions(raw_transactions).select(outcome.alias("rule"))
     rules = ("bad_type", "bad_amount", "bad_date", "kyc_repaired", "kept")
-    return _as_rows(verdicts, {rule: F.count_if(F.col("rule") == rule) for rule in rules}, "row_count")
+    return _as_rows(outcomes, {rule: F.count_if(F.col("rule") == rule) for rule in rules}, "row_count")
 
 
 def _as_rows(df: DataFrame, counts: Mapping[str, Column], name: str) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fundloom.functions.finance import growth_rate
-from fundloom.operators.joins import SALT, group_aggregates_by_salt, salt_of
+from fundloom.operators.joins import SALT, group_aggregates_by_salt, restrict_to, salt_of
+from fundloom.session import materialize
 
 
 def fund_history() -> WindowSpec:
@@ -41,13 +42,6 @@ def _simple_returns(prices: DataFrame) -> DataFrame:
     return prices.withColumn("simple_return", F.col("nav") / F.lag("nav").over(fund_history()) - 1)
 
 
-def _shared_days() -> Column:
-    """Aggregate: a group's dates after the day on which its youngest fund was first priced."""
-    youngest_start = F.max(F.when(F.col("simple_return").isNull(), F.col("date")))
-    days = F.sort_array(F.collect_set("date"))
-    return F.slice(days, F.array_position(days, youngest_start).cast("int") + 1, F.size(days))
-
-
 def aligned_series(prices: DataFrame, within: str | None = None, funds: DataFrame | None = None) -> DataFrame:
     """One row per fund whose ``series`` lists (date, simple_return) on the shared calendar, in date order.
 
@@ -55,15 +49,19 @@ def aligned_series(prices: DataFrame, within: str | None = None, funds: DataFram
     have a price. On a day without its own price a fund returns 0. ``funds`` limits whose series are built, but not
     who shapes the calendar.
     """
-    moves = _simple_returns(prices)
-    wanted = moves if funds is None else moves.join(funds.select("amfi_code"), "amfi_code")
     keys = ["amfi_code"] if within is None else [within, "amfi_code"]
-    own = wanted.groupBy(*keys).agg(F.collect_list(F.struct("date", "simple_return")).alias("own"))
+    moves = F.collect_list(F.struct("date", "simple_return")).alias("own")
+    histories = materialize(_simple_returns(prices).groupBy(*keys).agg(moves, F.min("date").alias("start")))
+
+    priced_days = histories.select(*keys, "start", F.explode("own.date").alias("date"))
+    all_days = F.sort_array(F.collect_set("date"))
+    days = F.slice(all_days, F.array_position(all_days, F.max("start")).cast("int") + 1, F.size(all_days))
+    wanted = histories if funds is None else restrict_to(histories, funds)
     if within is None:
-        dated = own.withColumn("days", moves.agg(_shared_days()).scalar())
+        dated = wanted.withColumn("days", priced_days.agg(days).scalar())
     else:
-        calendars = group_aggregates_by_salt(moves, [within], "amfi_code", _shared_days().alias("days"))
-        dated = own.withColumn(SALT, salt_of("amfi_code")).join(calendars, [within, SALT])
+        calendars = group_aggregates_by_salt(priced_days, [within], "amfi_code", days.alias("days"))
+        dated = wanted.withColumn(SALT, salt_of("amfi_code")).join(calendars, [within, SALT])
     priced = F.filter("own", lambda move: move["date"] >= F.get("days", 0))
     carried = F.transform(
         F.array_except("days", "own.date"), lambda day: F.struct(day.alias("date"), F.lit(0.0).alias("simple_return"))
@@ -86,7 +84,7 @@ def aligned_returns(
     complete = F.col("count") == prices.agg(F.count_distinct("amfi_code")).scalar()
     calendar = prices.groupBy("date").count().withColumn("complete", complete)
     calendar = calendar.withColumn("kept", F.col("complete") & F.lag("complete").over(Window.orderBy("date")))
-    moves = _simple_returns(prices if funds is None else prices.join(funds.select("amfi_code"), "amfi_code"))
+    moves = _simple_returns(prices if funds is None else restrict_to(prices, funds))
     return moves.join(calendar.where("kept"), "date", "left_semi").select("amfi_code", "date", "simple_return")
 
 

@@ -14,12 +14,15 @@ from fundloom.session import cached, run_concurrently
 from fundloom.sources import paths
 from fundloom.sources.csv_files import count_csv_rows, write_csv
 from fundloom.sources.extracts import SCHEME_FILES, read_raw_folder
-from fundloom.sources.nav_files import parse_nav_files
+from fundloom.sources.nav_files import with_fund_codes
 from fundloom.sources.warehouse import Warehouse
 
 CLEANED = ("nav_history", "investor_transactions", "scheme_performance")
 WAREHOUSE_INPUTS = ("fund_master", SCHEME_FILES, *CLEANED)
 
+# Part of the schema, but no extract feeds them.
+RESERVED_TABLES = ("dim_location", "fact_aum")
+
 # What the cleaned inputs must satisfy before the warehouse is touched. Orphans are no error; they are dropped.
 LOAD_CONSTRAINTS = {
     "fund_master": EXTRACT_CONSTRAINTS["fund_master"],
@@ -40,7 +43,7 @@ def clean_extracts(spark: SparkSession, raw: Mapping[str, DataFrame]) -> dict[st
     tables = {name: raw[name] if name in raw else empty_table(spark, EXTRACTS[name]) for name in WAREHOUSE_INPUTS}
     return {
         "fund_master": tables["fund_master"],
-        "nav_history": cleaning.combine_nav_sources(parse_nav_files(tables[SCHEME_FILES]), tables["nav_history"]),
+        "nav_history": cleaning.combine_nav_sources(with_fund_codes(tables[SCHEME_FILES]), tables["nav_history"]),
         "investor_transactions": cleaning.clean_transactions(tables["investor_transactions"]),
         "scheme_performance": cleaning.clean_performance(tables["scheme_performance"]),
     }
@@ -71,7 +74,7 @@ def ingest_directory(spark: SparkSession, raw_dir: str, processed_dir: str, mult
     written = write_processed(spark, raw, clean_extracts(spark, raw), processed_dir)
 
     def account(name: str) -> tuple[str, str, int, int]:
-        rows_in = raw[name].count() + (parse_nav_files(raw[SCHEME_FILES]).count() if name == "nav_history" else 0)
+        rows_in = raw[name].count() + (with_fund_codes(raw[SCHEME_FILES]).count() if name == "nav_history" else 0)
         rows_out = count_csv_rows(spark, f"{processed_dir}/{paths.escape_glob(name)}.csv")
         return name, "cleaned" if name in CLEANED else "copied", rows_in, rows_out
 
@@ -88,7 +91,7 @@ def load_warehouse(warehouse: Warehouse, cleaned: Mapping[str, DataFrame]) -> Da
     """
     master = cleaned["fund_master"]
     prices, transactions, performance = (cleaned[name] for name in CLEANED)
-    with cached(prices, transactions):
+    with cached(prices):
         enforce_constraints(cleaned)
         warehouse.truncate()
         dimensions = {
@@ -103,7 +106,8 @@ def load_warehouse(warehouse: Warehouse, cleaned: Mapping[str, DataFrame]) -> Da
             "fact_transactions": star_schema.fact_transactions(transactions, investors, funds, dates),
             "fact_performance": star_schema.fact_performance(performance, funds),
         }
-        staged |= warehouse.stage(0, facts)
+        reserved = {name: empty_table(warehouse.spark, WAREHOUSE[name]) for name in RESERVED_TABLES}
+        staged |= warehouse.stage(0, facts | reserved)
         sources = {
             "dim_fund": master,
             "fact_nav": restrict_to(prices, master),
@@ -113,8 +117,7 @@ def load_warehouse(warehouse: Warehouse, cleaned: Mapping[str, DataFrame]) -> Da
         counts = _verified_counts(warehouse.spark, staged, sources)
     warehouse.commit(0, "full refresh", staged)
     warehouse.register()
-    summary = [(name, counts.get(name, 0)) for name in WAREHOUSE]
-    return literal_table(warehouse.spark, columns("table_name string, row_count bigint"), summary)
+    return literal_table(warehouse.spark, columns("table_name string, row_count bigint"), list(counts.items()))
 
 
 def enforce_constraints(cleaned: Mapping[str, DataFrame]) -> None:

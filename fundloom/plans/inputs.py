@@ -13,7 +13,7 @@ from fundloom.operators.reports import VIEWS
 from fundloom.operators.returns import daily_returns
 from fundloom.operators.star_schema import first_investor_rows
 from fundloom.sources.extracts import read_table
-from fundloom.sources.nav_files import parse_nav_files
+from fundloom.sources.nav_files import with_fund_codes
 
 
 class Inputs:
@@ -50,7 +50,7 @@ class Inputs:
     @cached_property
     def combined_prices(self) -> DataFrame:
         """The main history merged with the per-scheme files, as the warehouse holds it."""
-        return cleaning.combine_nav_sources(parse_nav_files(self.raw("scheme_nav_files")), self.raw("nav_history"))
+        return cleaning.combine_nav_sources(with_fund_codes(self.raw("scheme_nav_files")), self.raw("nav_history"))
 
     @cached_property
     def returns(self) -> DataFrame:

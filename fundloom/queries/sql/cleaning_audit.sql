@@ -1,4 +1,4 @@
-WITH verdicts AS (
+WITH outcomes AS (
     SELECT 'nav_history' AS dataset,
         CASE WHEN p.date IS NULL THEN 'bad_date' WHEN p.amfi_code IS NULL THEN 'missing_code'
              WHEN f.nav IS NULL THEN 'unfilled' WHEN f.delivery > 1 THEN 'duplicate'
@@ -12,4 +12,4 @@ WITH verdicts AS (
     UNION ALL
     SELECT 'investor_transactions', unnest(['bad_type', 'bad_amount', 'bad_date', 'kyc_repaired', 'kept']), 0
 )
-SELECT dataset, rule, sum(n)::BIGINT AS row_count FROM verdicts GROUP BY ALL
+SELECT dataset, rule, sum(n)::BIGINT AS row_count FROM outcomes GROUP BY ALL

@@ -1,5 +1,7 @@
 WITH lines AS (
-    SELECT amfi_code, date, nav, 'scheme_file' AS source, 0 AS priority, seq FROM parsed_nav_files WHERE date IS NOT NULL
+    SELECT amfi_code, date, nav, 'scheme_file' AS source, 0 AS priority, seq
+    FROM parsed_nav_files
+    WHERE date IS NOT NULL
     UNION ALL
     SELECT amfi_code, date, nav, 'main', 1, 0 FROM clean_nav
 ), winners AS (

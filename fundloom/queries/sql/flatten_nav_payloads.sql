@@ -10,5 +10,6 @@ SELECT seq, position::INTEGER AS position, amfi_code,
          WHEN regexp_full_match(date, '\d\d-\d\d-\d{4}') THEN try_strptime(date, '%d-%m-%Y')
     END::DATE AS date,
     CASE WHEN regexp_full_match(replace(nav, ',', ''), ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
-          AND isfinite(try_cast(replace(nav, ',', '') AS DOUBLE)) THEN try_cast(replace(nav, ',', '') AS DOUBLE) END AS nav
+          AND isfinite(try_cast(replace(nav, ',', '') AS DOUBLE))
+         THEN try_cast(replace(nav, ',', '') AS DOUBLE) END AS nav
 FROM texts

@@ -7,7 +7,7 @@ A scheme's data set is either a plain file of that name or, when Spark wrote it,
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundloom.functions.parsing import parse_date, parse_number
+from fundloom.operators.cleaning import parse_nav
 from fundloom.schemas import EXTRACTS, empty_table
 from fundloom.sources import paths
 from fundloom.sources.csv_files import read_csv, write_csv_per_value
@@ -44,21 +44,17 @@ def _unescape(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def parse_nav_files(lines: DataFrame) -> DataFrame:
-    """Typed rows (seq, amfi_code, date, nav) for the lines of well-named files. Nothing is filled or dropped."""
+def with_fund_codes(lines: DataFrame) -> DataFrame:
+    """The lines (seq, amfi_code, date, nav) of well-named files, still as text, with the code from the name."""
     name = F.col("file_name")
     code_length = F.length(name) - len(PREFIX + SUFFIX)
-    return lines.where(name.startswith(PREFIX) & name.endswith(SUFFIX) & (code_length > 0)).select(
-        "seq",
-        name.substr(F.lit(len(PREFIX) + 1), code_length).alias("amfi_code"),
-        parse_date(F.col("date")).alias("date"),
-        parse_number(F.col("nav"), strip_commas=True).alias("nav"),
-    )
+    accepted = lines.where(name.startswith(PREFIX) & name.endswith(SUFFIX) & (code_length > 0))
+    return accepted.select("seq", name.substr(F.lit(len(PREFIX) + 1), code_length).alias("amfi_code"), "date", "nav")
 
 
 def read_nav_files(spark: SparkSession, folder: str) -> DataFrame:
-    """All per-scheme files of a folder as one typed table. Files with other names are not opened."""
-    return parse_nav_files(scan_nav_files(spark, folder))
+    """All per-scheme files of a folder as one typed table, nothing filled or dropped. Other files aren't opened."""
+    return parse_nav(with_fund_codes(scan_nav_files(spark, folder)))
 
 
 def write_nav_files(price_lists: DataFrame, folder: str) -> None:

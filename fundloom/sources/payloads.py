@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundloom.functions.parsing import parse_date, parse_number
-from fundloom.operators.cleaning import with_parsed
+from fundloom.operators.cleaning import evaluate_once
 from fundloom.schemas import columns
 from fundloom.sources.batch_tables import KeyedTable
 
@@ -33,7 +33,7 @@ def validate_payloads(payloads: DataFrame) -> DataFrame:
     # One element that isn't an object voids the typed parse; such lists are read again element by element.
     one_by_one = F.transform(_data_list(payload, "string"), lambda element: F.from_json(element, _ENTRY))
     entries = F.when(F.col("amfi_code").isNotNull(), F.coalesce(_data_list(payload, _ENTRY), one_by_one))
-    return with_parsed(payloads, entries=entries)
+    return evaluate_once(payloads, entries=entries)
 
 
 def rejected_payloads(validated: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def rejects_table(spark: SparkSession, path: str) -> KeyedTable:
 def flatten_payloads(validated: DataFrame) -> DataFrame:
     """One row (seq, position, amfi_code, date, nav) per list element of every accepted response."""
     elements = validated.select("seq", "amfi_code", F.posexplode("entries").alias("position", "entry"))
-    parsed = with_parsed(
+    parsed = evaluate_once(
         elements, date=parse_date(F.col("entry.date")), nav=parse_number(F.col("entry.nav"), strip_commas=True)
     )
     return parsed.select("seq", "position", "amfi_code", "date", "nav")
