@@ -1,5 +1,6 @@
 """CSV with a header, in a dialect that keeps padding, quotes, and empty text apart from null."""
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,7 +57,7 @@ def read_csv(
         "recursiveFileLookup": True,
     }
     types = with_aliases(declared)
-    header = spark.read.options(**options).csv(paths).columns or list(declared)
+    header = _header(spark, paths) or list(declared)
     schema = ddl({name: types.get(name, "string") for name in header})
     rows = spark.read.options(**options).schema(schema).csv(paths).withColumns(derived)
     if "seq" in declared and "seq" not in header:
@@ -65,6 +66,12 @@ def read_csv(
     return rows.withColumns({name: F.lit(None).cast(declared[name]) for name in declared if name not in rows.columns})
 
 
+def _header(spark: SparkSession, paths: list[str]) -> list[str]:
+    """One file's column names. Spark's own inference would list all files again and trip over ``[`` in a name."""
+    line = spark.read.text(paths, recursiveFileLookup=True).where(F.trim("value") != "").first()
+    return next(csv.reader([line.value])) if line else []
+
+
 def _numbered_in_file_order(scan: DataFrame) -> DataFrame:
     place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
     return with_row_number(scan.withColumn("_place", place), ["_place"], "seq").drop("_place")

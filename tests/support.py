@@ -1,6 +1,9 @@
 """Building small inputs and comparing results."""
 
+import contextlib
 import datetime
+import io
+import json
 import os
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
@@ -11,6 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from fundloom.operators.cleaning import clean_transactions
 from fundloom.schemas import EXTRACTS, Columns, columns
 
 _ARROW_TYPES = {
@@ -108,3 +112,22 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             np.testing.assert_allclose(ours, theirs, rtol=1e-9, atol=slack, err_msg=field.name)
         else:
             np.testing.assert_array_equal(ours, theirs, err_msg=field.name)
+
+
+def transactions(spark: SparkSession, tuples: Iterable[Sequence], further: str = "") -> DataFrame:
+    """Clean transactions from (investor, day number, fund, type, amount) and any ``further`` fields."""
+    fields = f"investor_id transaction_date amfi_code transaction_type amount_inr {further}"
+    dated = [(investor, day(number).isoformat(), *rest) for investor, number, *rest in tuples]
+    return clean_transactions(extract(spark, "investor_transactions", fields, dated))
+
+
+def physical_plan(df: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
+def payload(*entries: tuple[int, str]) -> str:
+    """A feed response that lists (day number, price text) pairs."""
+    return json.dumps({"data": [{"date": f"{day(number):%d-%m-%Y}", "nav": nav} for number, nav in entries]})
