@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.numeric import finite
 
-_YEAR_FIRST = r"\A\d{4}-\d\d-\d\d\z"
-_DAY_FIRST = r"\A\d\d-\d\d-\d{4}\z"
+_YEAR_FIRST = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
+_DAY_FIRST = r"\A\d\d-\d\d-(?!0000)\d{4}\z"
 _MONTH = r"\A\d{4}-\d\d\z"
 _PLAIN_NUMBER = r"\A\d{1,18}(?:\.\d++)?\z"
 _ANY_NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from fundloom.functions.finance import TRADING_DAYS, growth_rate, years_before
 from fundloom.functions.numeric import finite
 from fundloom.functions.statistics import population_std
-from fundloom.operators.cleaning import dedupe
 from fundloom.operators.joins import restrict_to, stack
 from fundloom.operators.returns import fund_history, fund_history_so_far, latest
 
@@ -21,19 +20,17 @@ MARKET_INDEX = "NIFTY100"
 def usable_closes(benchmarks: DataFrame, indexes: Sequence[str] = INDEXES) -> DataFrame:
     """The last delivered positive close per index and day."""
     usable = F.col("index_name").isin(*indexes) & F.col("date").isNotNull() & (finite(F.col("close_value")) > 0)
-    closes = benchmarks.where(usable).select("index_name", "date", "close_value", "seq")
-    return dedupe(closes, ["index_name", "date"], keep="last").drop("seq")
+    last_delivered = F.max_by("close_value", "seq").alias("close_value")
+    return benchmarks.where(usable).groupBy("index_name", "date").agg(last_delivered)
 
 
 def _daily_levels(closes: DataFrame, indexes: Sequence[str]) -> DataFrame:
-    """Each index's last known close on every day from the first close to the last: one row per calendar day."""
-    by_date = Window.orderBy("date")
-    quotes = [F.max(F.when(F.col("index_name") == index, F.col("close_value"))) for index in indexes]
-    days = closes.groupBy("date").agg(F.array(*quotes).alias("quotes"))
-    levels = [F.last(F.col("quotes")[place], ignorenulls=True).over(by_date) for place in range(len(indexes))]
-    last_day = F.coalesce(F.date_sub(F.lead("date").over(by_date), 1), "date")
-    spans = days.select("date", last_day.alias("last_day"), F.array(*levels).alias("_levels"))
-    return spans.select(F.explode(F.sequence(F.unix_date("date"), F.unix_date("last_day"))).alias("_day"), "_levels")
+    """The indexes' last known closes on every day from the first close to the last: one row per calendar day."""
+    next_close = F.lead("date").over(Window.partitionBy("index_name").orderBy("date"))
+    spans = closes.withColumn("end", latest(closes)).withColumn("end", F.coalesce(F.date_sub(next_close, 1), "end"))
+    levels = [F.max(F.when(F.col("index_name") == index, F.col("close_value"))) for index in indexes]
+    days = spans.withColumn("_day", F.explode(F.sequence(F.unix_date("date"), F.unix_date("end"))))
+    return days.groupBy("_day").agg(F.array(*levels).alias("_levels"))
 
 
 def with_benchmark_returns(returns: DataFrame, benchmarks: DataFrame, indexes: Sequence[str] = INDEXES) -> DataFrame:

@@ -215,12 +215,14 @@ def sip_by_state(transactions: DataFrame, k: int = 30) -> DataFrame:
 def approx_unique_investors(transactions: DataFrame, master: DataFrame, precision: int = 14) -> DataFrame:
     """Estimated distinct investors and exact transactions per fund house and year, with subtotals.
 
-    The rows are sketched once (HyperLogLog with 2^``precision`` registers, about 0.8% error by default) and the
-    subtotals merge those sketches.
+    The rows are sketched once per fund and year (HyperLogLog with 2^``precision`` registers, about 0.8% error by
+    default), and every level merges those sketches.
     """
-    rows = identified(transactions).join(master.select("amfi_code", "fund_house"), "amfi_code")
-    sketches = rows.groupBy("fund_house", F.year("transaction_date").alias("year")).agg(
-        F.count("*").alias("transactions"), F.hll_sketch_agg(F.xxhash64("investor_id"), precision).alias("sketch")
+    sketches = (
+        identified(transactions)
+        .groupBy("amfi_code", F.year("transaction_date").alias("year"))
+        .agg(F.count("*").alias("transactions"), F.hll_sketch_agg(F.xxhash64("investor_id"), precision).alias("sketch"))
+        .join(master.select("amfi_code", "fund_house"), "amfi_code")
     )
     totals = sketches.cube("fund_house", "year").agg(
         F.get(F.lit(["house_year", "house", "year", "total"]), F.grouping_id().cast("int")).alias("level"),

@@ -8,6 +8,8 @@ The views come either from the stored star schema or straight from cleaned extra
 - ``prices``: fund_key, date, nav
 - ``investors``: investor_id and their attributes
 - ``transactions``: investor_id, fund_key, date, transaction_type, amount_inr
+
+The other views may hold funds that ``funds`` lacks. Every report drops those by a join, after it has aggregated.
 """
 
 from collections.abc import Mapping

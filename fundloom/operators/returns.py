@@ -32,6 +32,12 @@ def latest(df: DataFrame, column: str = "date") -> Column:
     return df.agg(F.max(column)).scalar()
 
 
+def numbered_days(df: DataFrame) -> DataFrame:
+    """Each distinct ``date`` of a table with its ``position`` among them, from 0. Tasks pass on only their dates."""
+    calendar = df.agg(F.sort_array(F.collect_set("date")).alias("days"))
+    return calendar.select(F.posexplode("days").alias("position", "date"))
+
+
 def daily_returns(prices: DataFrame) -> DataFrame:
     """Add ``daily_return``, the rate per calendar day since the fund's previous price; null on its first row."""
     previous_nav, previous_date = (F.lag(name).over(fund_history()) for name in ("nav", "date"))
@@ -114,8 +120,15 @@ def month_end_navs(prices: DataFrame) -> DataFrame:
     )
 
 
-def rolling_nav_mean(prices: DataFrame, window: int = 30) -> DataFrame:
-    """Add the mean of each fund's own last ``window`` prices; null until it has that many."""
+def rolling_nav_mean(prices: DataFrame, window: int = 30, shared_calendar: bool = False) -> DataFrame:
+    """Add the mean of each fund's own last ``window`` prices; null until it has that many.
+
+    With ``shared_calendar`` it is also null if any other fund was priced on a day that those prices skip.
+    """
     full = F.row_number().over(fund_history()) >= window
+    rows = prices
+    if shared_calendar:
+        rows = prices.join(numbered_days(prices), "date")
+        full = F.col("position") - F.lag("position", window - 1).over(fund_history()) == window - 1
     mean = F.avg("nav").over(fund_history().rowsBetween(1 - window, 0))
-    return prices.withColumn("rolling_mean_nav", F.when(full, mean))
+    return rows.select(*prices.columns, F.when(full, mean).alias("rolling_mean_nav"))

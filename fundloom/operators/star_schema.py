@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fundloom.operators.cleaning import dedupe, parse_dates
 from fundloom.operators.joins import salted_join, star_join
 from fundloom.operators.ranking import with_row_number
+from fundloom.operators.returns import numbered_days
 from fundloom.schemas import INVESTOR_ATTRIBUTES, SUPPLIED_METRICS, WAREHOUSE
 
 # More than the days of all four-digit years, and so more than any date key.
@@ -35,8 +36,7 @@ def observed_dates(prices: DataFrame, transactions: DataFrame) -> DataFrame:
 
 def dim_date(dates: DataFrame) -> DataFrame:
     """Calendar attributes of each distinct ``date``, numbered in ascending order."""
-    calendar = dates.agg(F.sort_array(F.collect_set("date")).alias("days"))
-    return calendar.select(F.posexplode("days").alias("position", "date")).select(
+    return numbered_days(dates).select(
         (F.col("position").cast("bigint") + 1).alias("date_id"),
         "date",
         F.year("date").alias("year"),

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from fundloom.operators import cleaning
 from fundloom.operators.investors import identified
-from fundloom.operators.joins import restrict_to
 from fundloom.operators.reports import VIEWS
 from fundloom.operators.returns import daily_returns
 from fundloom.operators.star_schema import first_investor_rows
@@ -68,14 +67,14 @@ class Inputs:
         return cleaning.clean_performance(self.raw("scheme_performance"))
 
     def reporting_views(self, names: Iterable[str] = VIEWS) -> dict[str, DataFrame]:
-        """Reporting views with the rows that a warehouse would hold, under natural keys instead of surrogates."""
+        """The reporting views straight from the extracts, under natural keys instead of surrogates."""
         code = F.col("amfi_code")
         builders = {
             "funds": lambda: self.master.withColumns({"fund_key": code, "listing_order": F.col("seq")}),
             "fund_metrics": lambda: self.performance.withColumnRenamed("amfi_code", "fund_key"),
             "prices": lambda: self.combined_prices.withColumnRenamed("amfi_code", "fund_key"),
             "investors": lambda: first_investor_rows(self.transactions),
-            "transactions": lambda: restrict_to(identified(self.transactions), self.master).select(
+            "transactions": lambda: identified(self.transactions).select(
                 "investor_id",
                 code.alias("fund_key"),
                 F.col("transaction_date").alias("date"),

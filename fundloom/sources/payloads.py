@@ -12,21 +12,25 @@ _ENTRY = "struct<date: string, nav: string>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _data_list(payload: Column, element_type: str) -> Column:
-    """The ``data`` list of a payload that is exactly one JSON object, else null.
+def _parse_object(payload: Column, *fields: str) -> Column:
+    """The given fields of a payload that is exactly one JSON object, else null.
 
     Spark stops reading after the first JSON value and would accept trailing junk. The payload is therefore parsed
     as the first of two list items, and counts only if the parser arrives at the second.
     """
     enclosed = F.concat(F.lit("["), payload, F.lit(',{"end_of_payload":true}]'))
-    schema = f"array<struct<data: array<{element_type}>, end_of_payload: boolean>>"
+    schema = f"array<struct<{', '.join([*fields, 'end_of_payload: boolean'])}>>"
 
     def checked(items: Column) -> Column:
-        return F.when((F.size(items) == 2) & F.get(items, 1)["end_of_payload"], F.get(items, 0)["data"])
+        return F.when((F.size(items) == 2) & F.get(items, 1)["end_of_payload"], F.get(items, 0))
 
     return F.transform(F.array(F.from_json(enclosed, schema, _STRICT_JSON)), checked)[0]
 
 
+def _data_list(payload: Column, element_type: str) -> Column:
+    return _parse_object(payload, f"data: array<{element_type}>")["data"]
+
+
 def validate_payloads(payloads: DataFrame) -> DataFrame:
     """Add ``entries``, the list of (date, nav) texts. It is null for a response that is rejected."""
     payload = F.col("payload")
@@ -41,7 +45,7 @@ def rejected_payloads(validated: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("amfi_code").isNull(), "missing_code")
         .when(F.coalesce(F.trim("payload"), F.lit("")) == "", "empty_body")
-        .when(F.json_object_keys("payload").isNull(), "not_a_json_object")
+        .when(_parse_object(F.col("payload")).isNull(), "not_a_json_object")
         .otherwise("no_price_list")
     )
     rejected = validated.where(F.col("entries").isNull())

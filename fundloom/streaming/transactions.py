@@ -9,7 +9,7 @@ from fundloom.operators.cleaning import clean_transactions, validate_transaction
 from fundloom.operators.investors import LONGEST_SAFE_GAP_DAYS, REGULAR_PAYMENTS, identified
 from fundloom.operators.joins import with_fund_attributes
 from fundloom.schemas import EXTRACTS, columns
-from fundloom.session import run_concurrently
+from fundloom.session import materialize, run_concurrently
 from fundloom.sources.batch_tables import BatchTable, KeyedTable
 from fundloom.streaming.base import StreamJob
 
@@ -67,12 +67,14 @@ class MonthlyFundFlows(StreamJob):
         self.flows = KeyedTable(spark, f"{path}/flows", stored, ["amfi_code", "month"])
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        rows = clean_transactions(arrivals).join(self.master.select("amfi_code", "fund_house"), "amfi_code")
+        rows = clean_transactions(arrivals).where(F.col("amfi_code").isNotNull())
         months = rows.groupBy("amfi_code", F.trunc("transaction_date", "month").alias("month")).agg(*flow_totals())
         return months.withColumn("month", month_label(F.col("month")))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.flows.upsert(batch, with_fund_attributes(rows, self.master, "fund_house"))
+        # Computed on their own first: a join may skip its input, and then Spark wouldn't commit the state.
+        changed = materialize(rows)
+        self.flows.upsert(batch, changed.join(self.master.select("amfi_code", "fund_house"), "amfi_code"))
 
     def result(self) -> DataFrame:
         """One row per fund and month."""

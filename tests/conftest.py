@@ -13,7 +13,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     with pytest.MonkeyPatch.context() as patch:
         # Tiny inputs finish before the optimising compiler would pay off.

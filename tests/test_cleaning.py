@@ -55,7 +55,8 @@ def walk(ordered):
         nav = last[fund] = last.get(fund) if nav is None else nav
         repeat = (fund, d) in seen
         seen.add((fund, d))
-        yield "unfilled" if nav is None else "duplicate" if repeat else "kept" if nav > 0 else "non_positive", fund, d, nav, source
+        rule = "unfilled" if nav is None else "duplicate" if repeat else "kept" if nav > 0 else "non_positive"
+        yield rule, fund, d, nav, source
 
 
 @pytest.fixture(params=[cleaning.CROWDED_FUND_ROWS, 12], ids=["plain", "crowded funds thinned"])

@@ -16,7 +16,11 @@ def responses(spark, *tuples):
 
 def test_the_newest_good_response_lands_and_a_bad_one_never_replaces_it(spark, tmp_path):
     files, rejects = tmp_path / "files", f"{tmp_path}/rejects"
-    of_a = [(1, "A", payload((1, "1"))), (2, "A", payload((3, "1,234.50"), (4, "N.A."), (2, "0"))), (3, "A", "<html>")]
+    of_a = [
+        (1, "A", payload((1, "1"))),
+        (2, "A", payload((3, "1,234.50"), (4, "N.A."), (2, "0"))),
+        (3, "A", payload() + " junk"),
+    ]
     first = responses(spark, *of_a, (4, "B", payload()), (5, "C", None), (6, None, payload()))
     assert rows(land_nav_payloads(first, str(files), rejects)) == [
         ("A", 3, 1, 2, "nav_history_A.csv", 3),
@@ -27,7 +31,7 @@ def test_the_newest_good_response_lands_and_a_bad_one_never_replaces_it(spark, t
     assert csv_lines(files / "file_name=nav_history_A.csv") == lines_of_a
     assert csv_lines(files / "file_name=nav_history_B.csv") == ["date,nav"]
 
-    land_nav_payloads(responses(spark, (3, "A", "<html>"), (7, "B", payload((1, "5")))), str(files), rejects)
+    land_nav_payloads(responses(spark, (3, "A", payload() + " junk"), (7, "B", payload((1, "5")))), str(files), rejects)
     landed = rows(read_nav_files(spark, str(files)), "amfi_code", "nav")
     assert landed == [("A", None), ("A", 0.0), ("A", 1234.5), ("B", 5.0)]
     reasons = rows(rejects_table(spark, rejects).read(), "seq", "reason")

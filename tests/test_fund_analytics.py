@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fundloom.operators import benchmarks, performance, recommend, returns, risk, scorecard
+from fundloom.operators import benchmarks, market, performance, recommend, returns, risk, scorecard
 from fundloom.operators.cleaning import clean_performance
 from tests.support import day, extract, frame, master, prices, rows
 
@@ -74,6 +74,12 @@ def test_rolling_mean_counts_prices_not_days(spark):
     assert series(rolled, "rolling_mean_nav") == (None, 2.0, 5.5)
 
 
+def test_rolling_mean_on_the_calendar_of_the_first_schemes(spark):
+    history = prices(spark, C=[1.0] * 5, A=[1.0, None, 3.0, None, 8.0], B=[None, 2.0])
+    rolled = returns.rolling_nav_mean(market.first_schemes(history, k=2), window=2, shared_calendar=True)
+    assert series(rolled, "rolling_mean_nav") == (None, None, None, 5.5)
+
+
 def test_cagr_uses_nominal_years_and_the_global_end(spark):
     tuples = [("A", date(2021, 12, 30), 100.0), ("A", date(2023, 12, 29), 121.0), ("A", date(2024, 12, 31), 133.1)]
     history = frame(spark, "amfi_code string, date date, nav double", tuples + [("closed", date(2022, 5, 5), 7.0)])

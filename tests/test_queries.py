@@ -1,13 +1,16 @@
 """Every query that SQL can state, against DuckDB on the sample extracts, and the shape of its plan."""
 
+import math
 import re
 
+import pandas as pd
 import pytest
 
 from fundloom.cli import named_queries
 from fundloom.queries import funds, investors, preparation
 from fundloom.queries.statements import statement, statement_names
-from tests.support import assert_same_table, duckdb_result, physical_plan, sample_folder
+from fundloom.schemas import EXTRACTS
+from tests.support import assert_same_table, duckdb_result, physical_plan, rows, sample_folder
 
 UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
@@ -21,6 +24,16 @@ def test_query_matches_its_statement(spark, name):
     assert_same_table(result.toArrow(), duckdb_result(statement(name), folder))
 
 
+def test_profiles_match_pandas(spark):
+    folder, expected = sample_folder("sf0.01"), []
+    for name in EXTRACTS.keys() - {"nav_payloads"}:
+        table = pd.read_parquet(f"{folder}/{name}.parquet").drop(columns="seq", errors="ignore")
+        for column, values in table.items():
+            counts = len(table), values.isna().sum(), values.isin([math.inf, -math.inf]).sum(), table.duplicated().sum()
+            expected.append((name, column, EXTRACTS[name][column], *counts))
+    assert rows(preparation.profile_tables(spark, folder)) == sorted(expected)
+
+
 @pytest.mark.parametrize(
     "query", [preparation.clean_nav, preparation.combine_nav_sources, funds.sharpe_sortino, funds.max_drawdown]
 )
