@@ -6,7 +6,7 @@ The views come either from the stored star schema or straight from cleaned extra
 - ``funds``: fund_key, amfi_code, listing_order and the master's descriptive columns
 - ``fund_metrics``: fund_key and the supplied metrics
 - ``prices``: fund_key, date, nav
-- ``investors``: investor_id and their attributes
+- ``investors``: investor_id, state, kyc_status and, over a warehouse, the other attributes
 - ``transactions``: investor_id, fund_key, date, transaction_type, amount_inr
 
 The other views may hold funds that ``funds`` lacks. Every report drops those by a join, after it has aggregated.

@@ -4,10 +4,13 @@ Every surrogate key is a function of the data, never of task order, so a task th
 gives its rows the same keys.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.operators.cleaning import dedupe, parse_dates
+from fundloom.operators.investors import identified
 from fundloom.operators.joins import salted_join, star_join
 from fundloom.operators.ranking import with_row_number
 from fundloom.operators.returns import numbered_days
@@ -49,10 +52,13 @@ def dim_date(dates: DataFrame) -> DataFrame:
     )
 
 
-def first_investor_rows(transactions: DataFrame) -> DataFrame:
-    """Each investor as recorded on their first delivered transaction, which needn't be the earliest dated."""
-    identified = transactions.where(F.col("investor_id").isNotNull())
-    return dedupe(identified.select("investor_id", "seq", *INVESTOR_ATTRIBUTES), ["investor_id"])
+def first_investor_rows(transactions: DataFrame, attributes: Iterable[str] = INVESTOR_ATTRIBUTES) -> DataFrame:
+    """Each investor as recorded on their first delivered transaction, which needn't be the earliest dated.
+
+    Attributes seldom change, so grouping by them leaves few rows to sort.
+    """
+    versions = identified(transactions).groupBy("investor_id", *attributes).agg(F.min("seq").alias("seq"))
+    return dedupe(versions, ["investor_id"])
 
 
 def dim_investor(transactions: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from fundloom.sources import paths
 from fundloom.sources.csv_files import count_csv_rows, write_csv
 from fundloom.sources.extracts import SCHEME_FILES, read_raw_folder
 from fundloom.sources.nav_files import with_fund_codes
-from fundloom.sources.warehouse import Warehouse
+from fundloom.sources.warehouse import FULL_REFRESH, Warehouse
 
 CLEANED = ("nav_history", "investor_transactions", "scheme_performance")
 WAREHOUSE_INPUTS = ("fund_master", SCHEME_FILES, *CLEANED)
@@ -93,7 +93,7 @@ def load_warehouse(warehouse: Warehouse, cleaned: Mapping[str, DataFrame]) -> Da
     prices, transactions, performance = (cleaned[name] for name in CLEANED)
     with cached(prices):
         enforce_constraints(cleaned)
-        warehouse.truncate()
+        warehouse.begin_refresh()
         dimensions = {
             "dim_fund": star_schema.dim_fund(master),
             "dim_date": star_schema.dim_date(star_schema.observed_dates(prices, transactions)),
@@ -115,7 +115,7 @@ def load_warehouse(warehouse: Warehouse, cleaned: Mapping[str, DataFrame]) -> Da
             "fact_performance": restrict_to(performance, master),
         }
         counts = _verified_counts(warehouse.spark, staged, sources)
-    warehouse.commit(0, "full refresh", staged)
+    warehouse.commit(0, FULL_REFRESH, staged)
     warehouse.register()
     return literal_table(warehouse.spark, columns("table_name string, row_count bigint"), list(counts.items()))
 

@@ -16,7 +16,7 @@ from fundloom.sources.nav_files import with_fund_codes
 
 
 class Inputs:
-    """Lazy tables over the extracts in ``folder``. An extract that nobody asks for needn't exist."""
+    """Tables over the extracts in ``folder``, each built on first use. Unused extracts needn't exist."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -73,7 +73,7 @@ class Inputs:
             "funds": lambda: self.master.withColumns({"fund_key": code, "listing_order": F.col("seq")}),
             "fund_metrics": lambda: self.performance.withColumnRenamed("amfi_code", "fund_key"),
             "prices": lambda: self.combined_prices.withColumnRenamed("amfi_code", "fund_key"),
-            "investors": lambda: first_investor_rows(self.transactions),
+            "investors": lambda: first_investor_rows(self.transactions, ["state", "kyc_status"]),
             "transactions": lambda: identified(self.transactions).select(
                 "investor_id",
                 code.alias("fund_key"),

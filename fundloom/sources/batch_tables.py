@@ -4,11 +4,11 @@ A batch is a folder that counts once Spark has put its ``_SUCCESS`` marker there
 it, so a job that restarts repeats its last batch without losing or doubling rows. A table has one writer.
 """
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundloom.operators.cleaning import dedupe
 from fundloom.schemas import Columns, ddl, empty_table
@@ -28,11 +28,18 @@ class BatchTable:
         writer = rows.select(*self.columns).write.mode("overwrite")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._folder(batch))
 
+    def start_over(self, rows: DataFrame) -> None:
+        """Overwrite the whole table with ``rows`` as batch 0, which is left without its marker."""
+        writer = rows.select(*self.columns, F.lit(0).alias("batch")).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "static").partitionBy("batch").parquet(self.path)
+
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches, ascending."""
-        markers = paths.glob(self.spark, f"{self.path}/batch=*/_SUCCESS")
-        numbers = sorted(int(re.search(r"(\d+)/_SUCCESS\Z", marker)[1]) for marker in markers)
-        return [number for number in numbers if before is None or number < before]
+        return [number for number in self._numbers("/_SUCCESS") if before is None or number < before]
+
+    def begun_batches(self) -> list[int]:
+        """The numbers of all batches that have a folder, with or without a marker."""
+        return self._numbers("")
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all complete ones."""
@@ -45,6 +52,10 @@ class BatchTable:
             return empty_table(self.spark, declared)
         return self.spark.read.schema(ddl(declared)).option("basePath", self.path).parquet(*map(self._folder, batches))
 
+    def _numbers(self, suffix: str) -> list[int]:
+        found = paths.glob(self.spark, f"{self.path}/batch=*{suffix}")
+        return sorted(int(path.removesuffix(suffix).rpartition("=")[2]) for path in found)
+
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
 

@@ -1,4 +1,4 @@
-"""Streaming jobs with late rows and stops. Every arrival is handled by a freshly started stream."""
+"""Streaming jobs with late rows and stops. Each made-up arrival is handled by a freshly started stream."""
 
 import pytest
 from pyspark.errors import StreamingQueryException
