@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from fundloom.operators import star_schema
 from fundloom.operators.cleaning import clean_transactions
+from fundloom.operators.joins import restrict_to
 from fundloom.operators.reports import warehouse_views
-from fundloom.plans.etl import enforce_constraints
-from fundloom.session import cached
+from fundloom.plans.etl import LoadError, enforce_constraints
+from fundloom.session import cached, materialize
 from fundloom.sources.warehouse import Warehouse
 
 
@@ -15,7 +16,8 @@ def merge_delivery(warehouse: Warehouse, name: str, raw_transactions: DataFrame,
     """Add a delivery's new funds, dates, investors and facts as one load. Stored rows and keys never change.
 
     Returns false, having done nothing, if the ledger already lists ``name``. Rows that come again under another
-    name are recognised by ``seq`` and skipped. After a stop, run the same or the next delivery as usual.
+    name are recognised by ``seq`` and skipped, and a ``seq`` that is reused for another transaction raises
+    ``LoadError``. After a stop, nothing of the delivery is visible; run it again.
     """
     if not warehouse.deliveries().where(F.col("delivery") == name).isEmpty():
         return False
@@ -34,16 +36,30 @@ def merge_delivery(warehouse: Warehouse, name: str, raw_transactions: DataFrame,
         }
         staged = warehouse.stage(load, additions)
         funds, dates, investors = (stored[table].unionByName(staged[table]) for table in additions)
-
-        # As literals, the bounds reach the Parquet statistics, which skip the files of other deliveries.
-        first, last = transactions.agg(F.min("seq"), F.max("seq")).first()
-        loaded = stored["fact_transactions"].where(F.col("seq").between(first, last))
-        facts = star_schema.fact_transactions(transactions, investors, funds, dates).join(loaded, "seq", "left_anti")
-        staged |= warehouse.stage(load, {"fact_transactions": facts})
+        facts = star_schema.fact_transactions(transactions, investors, funds, dates)
+        new_facts = _not_yet_loaded(facts, _in_seq_range_of(stored["fact_transactions"], transactions))
+        staged |= warehouse.stage(load, {"fact_transactions": new_facts})
     warehouse.commit(load, name, staged)
     return True
 
 
+def _in_seq_range_of(stored: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The bounds are fetched first so that they reach the Parquet statistics, which skip other deliveries' files."""
+    first, last = delivery.agg(F.min("seq"), F.max("seq")).first()
+    return stored.where(F.col("seq").between(first, last))
+
+
+def _not_yet_loaded(facts: DataFrame, loaded: DataFrame) -> DataFrame:
+    if loaded.isEmpty():
+        return facts
+    content = ["seq", "investor_id", "fund_id", "date_id", "transaction_type", "amount_inr"]
+    new = materialize(facts.join(loaded, content, "left_anti"))
+    clash = restrict_to(new, loaded, "seq").first()
+    if clash:
+        raise LoadError(f"seq {clash.seq} is already loaded for another transaction")
+    return new
+
+
 def _numbered_after(new: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return new.withColumn(key, F.col(key) + F.coalesce(stored.agg(F.max(key)).scalar(), F.lit(0)))
 

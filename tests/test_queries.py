@@ -2,6 +2,7 @@
 
 import math
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 import pytest
@@ -13,15 +14,29 @@ from fundloom.schemas import EXTRACTS
 from tests.support import assert_same_table, duckdb_result, physical_plan, rows, sample_folder
 
 UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+STATED = sorted(set(statement_names()) & set(named_queries()))
 
 
-@pytest.mark.parametrize("name", sorted(set(statement_names()) & set(named_queries())))
-def test_query_matches_its_statement(spark, name):
-    folder = sample_folder("sf0.01")
-    result = named_queries()[name](spark, folder)
-    plan = physical_plan(result)
+@pytest.fixture(scope="module")
+def outcomes(spark, request):
+    """The plan and rows of each selected query. They run side by side, as one alone leaves most cores idle."""
+
+    def run(name):
+        result = named_queries()[name](spark, sample_folder("sf0.01"))
+        return physical_plan(result), result.toArrow()
+
+    selected = {item.name for item in request.session.items}
+    with ThreadPoolExecutor(4) as pool:
+        names = [name for name in STATED if f"test_query_matches_its_statement[{name}]" in selected]
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_statement(outcomes, name):
+    plan, result = outcomes[name].result()
     assert [node for node in UNSCALABLE_NODES if node in plan] == []
-    assert_same_table(result.toArrow(), duckdb_result(statement(name), folder))
+    assert_same_table(result, duckdb_result(statement(name), sample_folder("sf0.01")))
 
 
 def test_profiles_match_pandas(spark):

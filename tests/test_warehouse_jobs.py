@@ -8,6 +8,7 @@ from fundloom.cli import main
 from fundloom.operators import reports, star_schema
 from fundloom.plans import etl, exports, incremental
 from fundloom.plans.inputs import Inputs
+from fundloom.session import run_concurrently
 from fundloom.sources.warehouse import Warehouse
 from tests.support import csv_lines, extract, frame, master, rows
 
@@ -63,7 +64,8 @@ def raw_folder(path, files=RAW_FILES):
 
 
 def contents(warehouse):
-    return {name: rows(table.drop("created_at")) for name, table in warehouse.tables().items()}
+    tables = warehouse.tables()
+    return dict(zip(tables, run_concurrently(warehouse.spark, lambda df: rows(df.drop("created_at")), tables.values())))
 
 
 def stop(*_):
@@ -223,6 +225,9 @@ def test_deliveries_keep_keys_and_survive_replays_and_stops(spark, tmp_path, mon
 
     assert not incremental.merge_delivery(warehouse, "second", second, master(spark, "A", "B"))
     assert incremental.merge_delivery(warehouse, "all of it again", first.union(second), master(spark, "A", "B"))
+    reused_seq = delivery(spark, (1, "w", "2024-06-01", "A", "Goa"))
+    with pytest.raises(etl.LoadError, match="seq 1 is already loaded"):
+        incremental.merge_delivery(warehouse, "numbered anew", reused_seq, master(spark, "A", "B"))
     assert contents(warehouse) == after
     assert rows(incremental.investor_activity(warehouse).drop("investor_id", "kyc_status")) == [
         ("x", "Goa", 2, 20.0, date(2024, 5, 1)),
