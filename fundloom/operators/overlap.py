@@ -1,10 +1,15 @@
 """Groups of funds whose portfolios largely duplicate each other.
 
-The result is exact, yet most pairs of funds never meet. Identical portfolios are compared once, and the others only
-if they share a signature that every linked pair is bound to share (prefix filtering; Chaudhuri et al., ICDE 2006).
+The result is exact, yet most pairs of funds never meet:
+
+- Funds with identical portfolios are one *model*, and nearly identical models form a *family* around a centre.
+- One minus the overlap is a metric. By the triangle inequality a family's members are all linked, and comparing two
+  centres usually settles every pair of their members.
+- Families are compared only if they share a signature that every linked pair is bound to share (prefix filtering;
+  Chaudhuri et al., ICDE 2006).
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundloom.functions.numeric import array_sum
@@ -15,6 +20,7 @@ from fundloom.session import materialize
 
 # Bounds are loosened by this much, so that rounding can't hide a pair that lies on the threshold.
 _SLACK = 1e-8
+_SKETCH_DRAWS = 3
 
 
 def portfolio_overlap_groups(
@@ -23,34 +29,45 @@ def portfolio_overlap_groups(
     """Each fund's group (named by its lowest code), the group's size and the fund's number of direct links.
 
     Two funds of the latest snapshot are linked if the smaller of their two shares, summed over their common stocks,
-    reaches ``threshold``. A group is everything that links connect.
+    reaches ``threshold``. A group is everything that links connect. The other arguments only tune the work.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must lie above 0 and at most at 1, not at {threshold}")
     funds = materialize(_portfolios(holdings))
-    models = materialize(
-        funds.groupBy("fingerprint").agg(
-            F.min("amfi_code").alias("model"), F.count("*").alias("copies"), F.first("positions").alias("positions")
-        )
-    )
-    links = materialize(_links(models, threshold, popular_from, block_funds))
-
-    partners = links.select("model_a", "copies_b").union(links.select("model_b", "copies_a")).toDF("model", "partners")
-    components = connected_components(links, "model_a", "model_b").withColumnRenamed("node", "model")
+    models = materialize(_models(funds, family_radius=(1 - threshold) / 3))
+    candidates = _candidate_families(models, threshold, popular_from, block_funds)
+    links = materialize(_links(candidates, models, threshold, block_funds))
+
+    # A link's ends are both whole families or both single models, and count for every fund in them.
+    ends = links.select("end_a", "funds_b").union(links.select("end_b", "funds_a"))
+    ends = ends.union(models.select(_end("family"), "funds")).toDF("end", "partners")
+    partners = ends.groupBy("end").agg(F.sum("partners").alias("partners"))
+    components = connected_components(links, "family_a", "family_b").withColumnRenamed("node", "family")
     placed = materialize(
-        models.join(partners.groupBy("model").agg(F.sum("partners").alias("partners")), "model", "left")
-        .join(components, "model", "left")
-        .select(
-            "fingerprint",
-            "copies",
-            F.coalesce("component", "model").alias("group_code"),
-            (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("linked_funds"),
-        )
+        models.withColumn("end", F.explode(F.array(_end("family"), _end("model"))))
+        .join(materialize(partners), "end")
+        .groupBy("fingerprint", "family", "funds")
+        .agg((F.sum("partners") - 1).alias("linked_funds"))
+        .join(components, "family", "left")
+        .withColumn("group_code", F.coalesce("component", "family"))
     )
-    sized = with_group_aggregates(placed, ["group_code"], "fingerprint", F.sum("copies").alias("group_size"))
+    sized = with_group_aggregates(placed, ["group_code"], "fingerprint", F.sum("funds").alias("group_size"))
     return funds.join(sized, "fingerprint").select("amfi_code", "group_code", "group_size", "linked_funds")
 
 
+def _end(level: str, suffix: str = "") -> Column:
+    return F.struct(F.lit(level).alias("level"), F.col(level + suffix).alias("code")).alias("end" + suffix)
+
+
+def _side(df: DataFrame, suffix: str) -> DataFrame:
+    return df.toDF(*(name + suffix for name in df.columns))
+
+
+def _overlap(shares_a: str, shares_b: str) -> Column:
+    smaller = F.map_zip_with(shares_a, shares_b, lambda _, a, b: F.when(a < b, a).when(b <= a, b).otherwise(0.0))
+    return array_sum(F.map_values(smaller))
+
+
 def _portfolios(holdings: DataFrame) -> DataFrame:
     """Per fund, its ``positions`` from the rarest stock to the most widely held, and their ``fingerprint``.
 
@@ -74,8 +91,44 @@ def _portfolios(holdings: DataFrame) -> DataFrame:
     )
 
 
+def _sketch() -> Column:
+    """Stocks drawn in proportion to their shares, with luck that all funds share, so near copies mostly agree."""
+
+    def draw(number: int) -> Column:
+        def arrival(position: Column) -> Column:
+            luck = (F.pmod(F.xxhash64(F.lit(number), position["stock"]), F.lit(2**30)) + 1) / 2**30
+            return F.struct(F.try_divide(-F.log(luck), position["share"]), position["stock"].alias("stock"))
+
+        return F.array_min(F.transform("positions", arrival))["stock"]
+
+    return F.xxhash64(*map(draw, range(_SKETCH_DRAWS)))
+
+
+def _models(funds: DataFrame, family_radius: float) -> DataFrame:
+    """Each distinct portfolio with its number of ``funds``, its ``family`` and its ``distance`` from the centre.
+
+    The lowest code among the models with one sketch is a centre. A model too far from it is a family of its own.
+    """
+    models = (
+        funds.groupBy("fingerprint")
+        .agg(F.min("amfi_code").alias("model"), F.count("*").alias("funds"), F.first("positions").alias("positions"))
+        .withColumns({"sketch": _sketch(), "shares": F.map_from_arrays("positions.stock", "positions.share")})
+    )
+    centre = F.min("model").alias("centre"), F.min_by("shares", "model").alias("centre_shares")
+    is_close = F.col("distance") <= family_radius
+    return (
+        with_group_aggregates(models, ["sketch"], "model", *centre)
+        .withColumn("distance", F.greatest(1 - _overlap("shares", "centre_shares"), F.lit(0.0)))
+        .select(
+            *models.columns,
+            F.when(is_close, F.col("centre")).otherwise(F.col("model")).alias("family"),
+            F.when(is_close, F.col("distance")).otherwise(0.0).alias("distance"),
+        )
+    )
+
+
 def _signatures(models: DataFrame, threshold: float, popular_from: int) -> DataFrame:
-    """The ways in which a portfolio's common stocks with a linked one could begin.
+    """Per family, the ways in which a member's common stocks with a linked portfolio could begin.
 
     The first common stock must leave at least ``threshold`` of the portfolio from there on. A popular stock alone
     would bring too many funds together, so it is paired with each possible second common stock, and with itself if
@@ -91,32 +144,46 @@ def _signatures(models: DataFrame, threshold: float, popular_from: int) -> DataF
         F.filter(later, lambda position: ~is_rare & (first["share"] + position["rest"] >= needed)),
     )
     return (
-        models.select("model", "positions", F.posexplode("positions").alias("place", "first"))
+        models.select("family", "positions", F.posexplode("positions").alias("place", "first"))
         .where(first["rest"] >= needed)
-        .select("model", "first", F.explode(seconds).alias("second"))
-        .select("model", F.xxhash64(first["stock"], second["stock"]).alias("signature"), "first.share", "second.rest")
+        .select("family", "first", F.explode(seconds).alias("second"))
+        .groupBy("family", F.xxhash64(first["stock"], second["stock"]).alias("signature"))
+        .agg(F.max(first["share"]).alias("share"), F.max(second["rest"]).alias("rest"))
     )
 
 
-def _links(models: DataFrame, threshold: float, popular_from: int, block_funds: int) -> DataFrame:
-    """The linked pairs of different portfolios, with the number of funds that hold each."""
-    signatures = _signatures(models, threshold, popular_from)
+def _paired(left: DataFrame, right: DataFrame, key: str, spread_by: str, block_funds: int) -> DataFrame:
+    """The tiled join of two tables on ``key``, with the suffixes ``_a`` and ``_b`` on their columns."""
+    left, right = tile(left, right, key, spread_by, block_funds)
+    same_tile = [F.col(f"{name}_a") == F.col(f"{name}_b") for name in (key, *TILE)]
+    return _side(left, "_a").join(_side(right, "_b"), same_tile)
 
-    def side(df: DataFrame, suffix: str, *names: str) -> DataFrame:
-        return df.withColumnsRenamed({name: f"{name}_{suffix}" for name in names})
 
-    left, right = tile(signatures, signatures, "signature", "model", block_funds)
+def _candidate_families(models: DataFrame, threshold: float, popular_from: int, block_funds: int) -> DataFrame:
+    signatures = _signatures(models, threshold, popular_from)
     within_reach = F.least("share_a", "share_b") + F.least("rest_a", "rest_b") >= threshold - _SLACK
-    pairs = (
-        side(left, "a", "model", "share", "rest")
-        .join(side(right, "b", "model", "share", "rest"), ["signature", *TILE])
-        .where((F.col("model_a") < F.col("model_b")) & within_reach)
-        .select("model_a", "model_b")
-        .distinct()
+    met = _paired(signatures, signatures, "signature", "family", block_funds)
+    return met.where((F.col("family_a") < F.col("family_b")) & within_reach).select("family_a", "family_b").distinct()
+
+
+def _links(candidates: DataFrame, models: DataFrame, threshold: float, block_funds: int) -> DataFrame:
+    """Links between whole families where their centres settle the matter, else between their single models."""
+    families = models.groupBy("family").agg(
+        F.sum("funds").alias("funds"), F.max("distance").alias("radius"), F.min_by("shares", "model").alias("shares")
+    )
+    described = candidates.join(_side(families, "_a"), "family_a").join(_side(families, "_b"), "family_b")
+    overlap = _overlap("shares_a", "shares_b")
+    compared = materialize(described.withColumn("overlap", overlap).drop("shares_a", "shares_b"))
+    doubt = F.col("radius_a") + F.col("radius_b")
+    is_settled = F.round(F.col("overlap") - doubt, 9) >= threshold
+    unsettled = compared.where(~is_settled & (F.col("overlap") + doubt >= threshold - _SLACK))
+
+    members = models.select("family", "model", "funds", "shares")
+    visitors = members.join(unsettled.selectExpr("family_a AS family", "family_b AS host"), "family")
+    met = _paired(visitors, members.withColumn("host", F.col("family")), "host", "model", block_funds)
+    linked = {"family": compared.where(is_settled), "model": met.where(F.round(overlap, 9) >= threshold)}
+    whole, single = (
+        pairs.select("family_a", "family_b", "funds_a", "funds_b", _end(level, "_a"), _end(level, "_b"))
+        for level, pairs in linked.items()
     )
-    shares = models.select("model", "copies", F.map_from_arrays("positions.stock", "positions.share").alias("shares"))
-    for suffix in "ab":
-        pairs = pairs.join(side(shares, suffix, *shares.columns), f"model_{suffix}")
-    smaller = F.map_zip_with("shares_a", "shares_b", lambda _, a, b: F.when(a < b, a).when(b <= a, b).otherwise(0.0))
-    overlap = array_sum(F.map_values(smaller))
-    return pairs.where(F.round(overlap, 9) >= threshold).drop("shares_a", "shares_b")
+    return whole.union(single)

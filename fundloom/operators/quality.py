@@ -68,21 +68,21 @@ def profile_table(df: DataFrame) -> DataFrame:
         findings.append(f"if({finding}, {1 << bit}L, 0L)")
         return f"coalesce(sum(copies * getbit(word{word}, {bit})), 0)"
 
-    def profile(name: str, value: str, data_type: str) -> Column:
+    def profile(value: str, data_type: str) -> str:
         is_float = data_type in ("float", "double")
         nulls = count_of(f"{value} IS NULL OR isnan({value})" if is_float else f"{value} IS NULL")
         infinities = count_of(f"abs({value}) = double('inf')") if is_float else "0L"
-        counts = ("coalesce(sum(copies), 0)", nulls, infinities, "coalesce(sum(copies - 1), 0)")
-        return F.struct(F.lit(name), F.lit(data_type), *map(F.expr, counts))
+        return f"struct('{data_type}', coalesce(sum(copies), 0), {nulls}, {infinities}, coalesce(sum(copies - 1), 0))"
 
-    profiles = F.array(*(profile(name, *typed) for name, typed in zip(df.columns, values.dtypes)))
+    listed = ", ".join(profile(*typed) for typed in values.dtypes)
+    profiles = F.map_from_arrays(F.lit(df.columns), F.expr(f"array({listed})"))
     words = [
         F.expr(" + ".join(findings[start : start + _BITS_PER_WORD])).alias(f"word{start // _BITS_PER_WORD}")
         for start in range(0, len(findings), _BITS_PER_WORD)
     ]
     fingerprint = [F.xxhash64(F.lit(half), *values.columns) for half in (1, 2)]
     distinct_rows = values.groupBy(*fingerprint, *words).agg(F.count("*").alias("copies"))
-    report = distinct_rows.agg(profiles.alias("profiles")).select(F.inline("profiles"))
+    report = distinct_rows.agg(profiles.alias("profiles")).select(F.explode("profiles")).select("key", "value.*")
     return report.toDF("column_name", "data_type", "row_count", "null_count", "infinite_count", "duplicate_rows")
 
 

@@ -7,8 +7,8 @@ from datetime import date
 
 import pytest
 
-from fundloom.operators import holdings, market
-from fundloom.operators.overlap import portfolio_overlap_groups
+from fundloom.operators import holdings, market, overlap
+from fundloom.operators.components import connected_components
 from tests.support import day, extract, frame, master, rows
 
 
@@ -58,6 +58,8 @@ def random_portfolios():
         for member in range(rng.randint(1, 6)):
             changed = {f"S{rng.randrange(25)}": rng.uniform(1, 12) for _ in range(rng.randrange(4))}
             funds[f"F{family}-{member}"] = base | changed
+    for code, held in rng.sample(list(funds.items()), 20):
+        funds |= {f"{code}~{copy}": {s: w * rng.uniform(0.7, 1.3) for s, w in held.items()} for copy in range(4)}
     for link in range(9):
         funds[f"chain{link * 4 % 9}"] = {f"C{stock}": 20.0 for stock in range(2 * link, 2 * link + 5)}
     return funds | {"big1": {"S0": 60.0, "X": 40.0}, "big2": {"S0": 90.0, "Y": 10.0}, "big3": {"S0": 59.9, "Z": 40.1}}
@@ -74,11 +76,30 @@ def test_overlap_groups_match_comparing_all_pairs(spark, tuning):
             groups |= dict.fromkeys(groups[a] | groups[b], groups[a] | groups[b])
     halves = [(code, stock, weight / 2) for code, held in funds.items() for stock, weight in held.items()] * 2
     unusable = [("big1", None, 500.0), (None, "S0", 5.0), ("big2", "X", math.inf), ("empty", "S0", 0.0)]
-    found = portfolio_overlap_groups(portfolio(spark, "stock_symbol weight_pct", halves + unusable), **tuning)
+    found = overlap.portfolio_overlap_groups(portfolio(spark, "stock_symbol weight_pct", halves + unusable), **tuning)
     assert rows(found) == sorted((code, min(groups[code]), len(groups[code]), links[code]) for code in funds)
     assert len(groups["chain0"]) == 9
 
 
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    copies, link_counts = 3000, []
+
+    def counting(links, *ends):
+        link_counts.append(links.count())
+        return connected_components(links, *ends)
+
+    monkeypatch.setattr(overlap, "connected_components", counting)
+    held = spark.range(copies * 12).selectExpr(
+        "format_string('%04d', id div 12) AS amfi_code",
+        "string(id % 12) AS stock_symbol",
+        "10 + pmod(hash(id), 1000) / 1000 AS weight_pct",
+        "date'2024-01-01' AS portfolio_date",
+    )
+    found = overlap.portfolio_overlap_groups(held).groupBy("group_code", "group_size", "linked_funds").count()
+    assert rows(found) == [("0000", copies, copies - 1, copies)]
+    assert link_counts[0] < 100
+
+
 def test_yearly_assets_are_summed_or_taken_from_the_last_snapshot(spark):
     of_a = [("A", date(2022, 3, 31), 1.0), ("A", date(2022, 9, 30), 2.0), ("A", date(2023, 3, 31), math.nan)]
     others = [("B", date(2025, 3, 31), 9.0), ("C", date(2021, 3, 31), 9.0), (None, date(2022, 3, 31), 9.0)]
