@@ -11,6 +11,8 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+DAYS_PER_YEAR = 365
+
 
 def unit_rows(series: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Equally long lists as centred rows of length 1, whose dot products are Pearson correlations.
@@ -44,15 +46,17 @@ def best_columns(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np
     return row[kept], column[kept], score[kept]
 
 
-def solve_rates(amounts: pa.Array, ages: pa.Array, lowest: float, highest: float, tolerance: float) -> pa.Array:
-    """Per list of cash flows, a rate at which the sum of amount x (1 + rate) ^ age is 0, found by bisection.
+def solve_rates(flows: pa.Array, lowest: float, highest: float, tolerance: float) -> pa.Array:
+    """Per list of (date, cash), an annual rate at which the cash compounded to one day adds up to 0, by bisection.
 
     The result is null unless that sum has opposite signs at the two bounds.
     """
-    count = len(amounts)
-    owner = np.repeat(np.arange(count), amounts.value_lengths().to_numpy())
-    amount, age = amounts.flatten().to_numpy(), ages.flatten().to_numpy()
-    oldest, newest = np.zeros(count), np.full(count, np.inf)
+    count = len(flows)
+    dates, cash = flows.flatten().flatten()
+    moves_money = cash.to_numpy() != 0
+    owner = np.repeat(np.arange(count), flows.value_lengths().to_numpy())[moves_money]
+    amount, age = cash.to_numpy()[moves_money], -dates.cast(pa.int32()).to_numpy()[moves_money] / DAYS_PER_YEAR
+    oldest, newest = np.full(count, -np.inf), np.full(count, np.inf)
     np.maximum.at(oldest, owner, age)
     np.minimum.at(newest, owner, age)
 

@@ -5,8 +5,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundloom.functions.finance import SIP
 from fundloom.functions.numeric import finite
+from fundloom.operators.investors import identified, sip_payments
 from fundloom.session import materialize
 
 # A plan is running if it was paid within this many days, and has lapsed after this many without a payment.
@@ -31,7 +31,7 @@ def sip_lapse_prediction(transactions: DataFrame, horizon_days: int = 180, train
 
 def _running_plans(transactions: DataFrame, horizon_days: int, training_periods: int) -> DataFrame:
     """Features and outcome of each plan that ran at a cut. ``period`` 0 is the latest cut."""
-    payments = transactions.where(F.col("transaction_type") == SIP).dropna(subset=["investor_id", "amfi_code"])
+    payments = sip_payments(identified(transactions), "amfi_code")
     age, paid_on = F.col("age"), F.col("transaction_date")
     cuts = [F.date_sub(F.max(paid_on), (period + 1) * horizon_days) for period in range(training_periods + 1)]
     views = (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fundloom.operators.ranking import with_row_number
 from fundloom.schemas import Columns, ddl, resolve_aliases, with_aliases
+from fundloom.sources.paths import any_match, escape_glob
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -68,8 +69,12 @@ def read_csv(
 
 def _header(spark: SparkSession, paths: list[str]) -> list[str]:
     """One file's column names. Spark's own inference would list all files again and trip over ``[`` in a name."""
-    line = spark.read.text(paths, recursiveFileLookup=True).where(F.trim("value") != "").first()
-    return next(csv.reader([line.value])) if line else []
+    sample = any_match(spark, paths[0])
+    for source in (escape_glob(sample), paths) if sample else (paths,):
+        line = spark.read.text(source, recursiveFileLookup=True).where(F.trim("value") != "").first()
+        if line:
+            return next(csv.reader([line.value]))
+    return []
 
 
 def _numbered_in_file_order(scan: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """
     declared = EXTRACTS[name]
     parquet = f"{folder}/{name}.parquet"
-    if paths.exists(spark, parquet):
+    if paths.any_match(spark, parquet):
         return resolve_aliases(spark.read.schema(ddl(with_aliases(declared))).parquet(parquet))
     if name == SCHEME_FILES:
         return _scheme_files(spark, folder)
@@ -60,9 +60,7 @@ def _discover(spark: SparkSession, folder: str) -> dict[str, list[str]]:
     root = paths.qualified(spark, folder)
     entry = F.substring_index(F.substr("path", F.lit(len(root) + 2)), "/", 1)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    entries = files.select(entry.alias("entry")).where(
-        F.col("entry").endswith(".csv") & ~F.regexp_replace("entry", r"\Afile_name=", "").rlike(nav_files.NAME_PATTERN)
-    )
+    entries = files.where(entry.endswith(".csv") & ~entry.rlike(nav_files.NAME_PATTERN)).select(entry.alias("entry"))
     found = defaultdict(list)
     for row in entries.distinct().collect():
         found[_data_set_name(row.entry)].append(f"{root}/{paths.escape_glob(row.entry)}")

@@ -7,14 +7,15 @@ A scheme's data set is either a plain file of that name or, when Spark wrote it,
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundloom.operators.cleaning import parse_nav
+from fundloom.operators.cleaning import evaluate_once, parse_nav
 from fundloom.schemas import EXTRACTS, empty_table
 from fundloom.sources import paths
 from fundloom.sources.csv_files import read_csv, write_csv_per_value
 
 PREFIX = "nav_history_"
 SUFFIX = ".csv"
-NAME_PATTERN = rf"(?s)\A{PREFIX}(.+)\{SUFFIX}\z"
+PARTITION = "file_name="
+NAME_PATTERN = rf"(?s)\A(?:{PARTITION})?{PREFIX}.+\{SUFFIX}\z"
 
 
 def nav_file_name(amfi_code: Column) -> Column:
@@ -25,23 +26,27 @@ def nav_file_name(amfi_code: Column) -> Column:
 def scan_nav_files(spark: SparkSession, *folders: str) -> DataFrame:
     """The unparsed lines (seq, file_name, date, nav) of all per-scheme files in the folders, in one scan."""
     declared = EXTRACTS["scheme_nav_files"]
-    patterns = [f"{folder}/{form}{PREFIX}?*{SUFFIX}" for folder in folders for form in ("", "file_name=")]
-    found = [pattern for pattern in patterns if paths.exists(spark, pattern)]
+    patterns = [f"{folder}/{form}{PREFIX}?*{SUFFIX}" for folder in folders for form in ("", PARTITION)]
+    found = [pattern for pattern in patterns if paths.any_match(spark, pattern)]
     if not found:
         return empty_table(spark, declared)
-    return read_csv(spark, found, declared, file_name=_data_set_name()).select(*declared)
+    lines = read_csv(spark, found, declared, entry=_folder_entry())
+    entry = _unescape(F.col("entry"))
+    partition_value = _unescape(F.substr(entry, F.lit(len(PARTITION) + 1)))
+    name = F.when(entry.startswith(PARTITION), partition_value).otherwise(entry)
+    return evaluate_once(lines, file_name=name).select(*declared)
 
 
-def _data_set_name() -> Column:
-    path = _unescape(F.col("_metadata.file_path"))
-    last_match = rf"(?s).*/(file_name=)?({PREFIX}[^/]+\{SUFFIX})(?:/|\z)"
-    name = F.regexp_extract(path, last_match, 2)
-    return F.when(F.regexp_extract(path, last_match, 1) == "", name).otherwise(_unescape(name))
+def _folder_entry() -> Column:
+    """The name of the scanned file or, for a part, of its folder."""
+    own_name = F.col("_metadata.file_name")
+    folder_name = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    return F.when(own_name.startswith(PREFIX), own_name).otherwise(folder_name)
 
 
 def _unescape(text: Column) -> Column:
     """Undo percent escapes. A plus sign in a path is not an escaped space."""
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)
 
 
 def with_fund_codes(lines: DataFrame) -> DataFrame:
@@ -64,9 +69,11 @@ def write_nav_files(price_lists: DataFrame, folder: str) -> None:
     """
     header = F.array(F.struct(F.lit("date").alias("date"), F.lit("nav").alias("nav")))
     content = F.concat(header, F.col("prices").cast("array<struct<date: string, nav: string>>"))
+    # The cost lies in the number of files, so the tasks must not be merged for having few bytes.
+    tasks = price_lists.sparkSession.sparkContext.defaultParallelism
     lines = (
         price_lists.select(nav_file_name(F.col("amfi_code")).alias("file_name"), content.alias("content"))
-        .repartition("file_name")
+        .repartition(tasks, "file_name")
         .select("file_name", F.posexplode("content").alias("position", "line"))
         .sortWithinPartitions("file_name", "position")
     )

@@ -16,10 +16,11 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
-def exists(spark: SparkSession, pattern: str) -> bool:
-    """Whether any path matches."""
+def any_match(spark: SparkSession, pattern: str) -> str | None:
+    """One path that matches, however many do, or None."""
     file_system, path = _resolve(spark, pattern)
-    return bool(file_system.globStatus(path))
+    found = file_system.globStatus(path)
+    return found[0].getPath().toString() if found else None
 
 
 def qualified(spark: SparkSession, location: str) -> str:

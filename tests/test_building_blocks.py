@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from fundloom import session
 from fundloom.operators import distributions, joins, ranking
+from fundloom.operators.as_of import as_of_join, price_pages
 from fundloom.operators.components import connected_components
-from tests.support import day, frame, prices, rows
+from tests.support import day, frame, rows
 
 
 @pytest.fixture
@@ -69,9 +70,14 @@ def test_each_pair_meets_in_exactly_one_small_tile(skewed):
 
 
 def test_as_of_join_looks_back_without_limit(spark):
-    asked = frame(spark, "amfi_code string, date date", [("A", day(n)) for n in (1, 2, 3, 3, 900)] + [("B", day(3))])
-    found = joins.as_of_join(asked, prices(spark, A=[None, 10.0, None, 12.0]))
-    assert [nav for _, _, nav in rows(found)] == [None, 10.0, 10.0, 10.0, 12.0, None]
+    priced = {"A": [-20_000, 2, 4, *range(30, 100), 400], "B": [150], "never": []}
+    history = [(code, day(n), float(n)) for code, numbers in priced.items() for n in numbers]
+    asked = [(code, n) for code in priced for n in [-20_001, -20_000, -19_999, *range(450), 449, 90_000]]
+    pages = price_pages(frame(spark, "amfi_code string, date date, nav double", history))
+    found = as_of_join(frame(spark, "amfi_code string, date date", [(code, day(n)) for code, n in asked]), pages)
+    expected = [(code, day(n), max((known for known in priced[code] if known <= n), default=None)) for code, n in asked]
+    assert rows(found, "amfi_code", "date", "nav") == expected
+    assert set(rows(found.dropna(), "amfi_code", "latest_nav")) == {("A", 400.0), ("B", 150.0)}
 
 
 FRACTIONS = {"lowest": 0.0, "p05": 0.05, "median": 0.5, "p99": 0.99, "highest": 1.0}
