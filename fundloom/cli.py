@@ -11,7 +11,8 @@ from fundloom.operators.reports import standard_reports
 from fundloom.plans import analytics, etl, exports, incremental
 from fundloom.plans.inputs import Inputs
 from fundloom.plans.nav_feed import PriceStore
-from fundloom.queries import funds, industry, investors, overviews, portfolios, preparation, reports, warehouse
+from fundloom.queries import preparation
+from fundloom.queries.catalog import named_queries
 from fundloom.session import build_session
 from fundloom.sources.csv_files import write_csv
 from fundloom.sources.warehouse import Warehouse
@@ -23,16 +24,6 @@ STREAMS_WITH_MASTER = {"transaction-load": TransactionLoad, "fund-flows": Monthl
 STREAMS = {**STREAMS_WITH_MASTER, "sip-gaps": SipGapAlerts, "nav-board": LatestNavBoard, "drawdowns": DrawdownMonitor}
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of ``fundloom.queries`` by name."""
-    return {
-        name: function
-        for module in (preparation, warehouse, reports, funds, investors, portfolios, industry, overviews)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def _query(spark: SparkSession, name: str, data_dir: str, csv: str | None) -> DataFrame | None:
     """Run one named query and show its first rows, or write all of them as CSV."""
     result = named_queries()[name](spark, data_dir)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.functions.finance import TRADING_DAYS
-from fundloom.operators.returns import latest
+from fundloom.operators.common import latest
 
 
 def fund_performance_forecast(

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.functions.numeric import finite
-from fundloom.operators.investors import identified, sip_payments
+from fundloom.operators.common import identified
+from fundloom.operators.investors import sip_payments
 from fundloom.session import materialize
 
 # A plan is running if it was paid within this many days, and has lapsed after this many without a payment.

@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundloom.functions.finance import LUMPSUM, SIP
-from fundloom.operators.investors import identified
+from fundloom.operators.common import identified, latest
 from fundloom.operators.joins import with_group_aggregates
 from fundloom.operators.ranking import with_row_number
-from fundloom.operators.returns import latest
 from fundloom.session import materialize
 
 _PAGE = 1024

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.finance import REDEMPTION, SIP
 from fundloom.functions.numeric import array_sum
-from fundloom.operators.investors import identified
+from fundloom.operators.common import identified
 from fundloom.session import cached, materialize, run_concurrently
 
 Point = Sequence[float]

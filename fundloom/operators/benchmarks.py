@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from fundloom.functions.finance import TRADING_DAYS, growth_rate, years_before
 from fundloom.functions.numeric import finite
 from fundloom.functions.statistics import population_std
-from fundloom.operators.joins import restrict_to, stack
-from fundloom.operators.returns import fund_history, fund_history_so_far, latest
+from fundloom.operators.common import latest, stack
+from fundloom.operators.joins import restrict_to
+from fundloom.operators.returns import fund_history, fund_history_so_far
 
 # The indexes that funds are compared with, and the one that alpha and beta refer to.
 INDEXES = ("NIFTY50", "NIFTY100")

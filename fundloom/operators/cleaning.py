@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fundloom.functions.finance import TRANSACTION_TYPES
 from fundloom.functions.numeric import finite, whole_number
 from fundloom.functions.parsing import parse_choice, parse_date, parse_number
+from fundloom.operators.common import evaluate_once
 from fundloom.operators.joins import hot_keys
 from fundloom.schemas import SUPPLIED_METRICS
 
@@ -19,16 +20,6 @@ DEFAULT_KYC_STATUS = "Pending"
 CROWDED_FUND_ROWS = 8_000
 
 
-def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
-    """``withColumns`` for costly expressions that are filtered on afterwards.
-
-    Catalyst would copy each expression into the filter and so parse every row twice. Emitting them from a one-row
-    generator has them evaluated once, while filters on the other columns still reach the scan.
-    """
-    once = F.explode(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
-    return df.withColumn("_once", once).withColumns({name: F.col("_once")[name] for name in columns}).drop("_once")
-
-
 def parse_dates(df: DataFrame, column: str, drop: bool = True) -> DataFrame:
     """Parse a date column. Rows without a valid date are dropped, or keep a null if ``drop`` is false."""
     parsed = evaluate_once(df, **{column: parse_date(F.col(column))})

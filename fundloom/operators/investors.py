@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.finance import LUMPSUM, SIP
 from fundloom.functions.numeric import percent_of, round_half_even
+from fundloom.operators.common import identified
 from fundloom.operators.distributions import QUARTILES, exact_percentiles
 from fundloom.operators.joins import salted_join, with_fund_attributes, with_group_aggregates
 from fundloom.operators.ranking import top_k
@@ -29,11 +30,6 @@ UNKNOWN = "Unknown"
 WHISKER_REACH = 1.5
 
 
-def identified(transactions: DataFrame) -> DataFrame:
-    """The transactions that name their investor."""
-    return transactions.where(F.col("investor_id").isNotNull())
-
-
 def assign_cohorts(transactions: DataFrame) -> DataFrame:
     """Add ``cohort_year``, the year of the investor's earliest transaction of any type. Anonymous rows go."""
     rows = identified(transactions)

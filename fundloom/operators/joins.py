@@ -1,15 +1,15 @@
-"""Joins and unions that recur across the library, including those that must withstand one dominant key.
+"""Joins that recur across the library, including those that must withstand one dominant key.
 
 Dimensions grow with the data, so none is hinted for broadcast: Spark broadcasts one when its measured size allows
 and otherwise shuffles and splits skewed partitions.
 """
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundloom.operators.common import stack
 from fundloom.session import materialize
 
 SALT = "_salt"
@@ -18,11 +18,6 @@ MAX_HOT_KEYS = 10_000
 TILE = ("_left_block", "_right_block")
 
 
-def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """All rows of several frames, each with its frame's name in a first column."""
-    return reduce(DataFrame.unionByName, (df.select(F.lit(name).alias(label), "*") for name, df in frames.items()))
-
-
 def star_join(fact: DataFrame, **dimensions: DataFrame) -> DataFrame:
     """Inner-join a fact to its dimensions, each passed under the name of its key column."""
     for key, dimension in dimensions.items():

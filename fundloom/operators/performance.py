@@ -15,8 +15,9 @@ from fundloom.functions.finance import RISK_FREE_RATE, TRADING_DAYS, growth_rate
 from fundloom.functions.numeric import clamp
 from fundloom.functions.statistics import correlation_p_value, population_std, varies
 from fundloom.operators.benchmarks import MARKET_INDEX, with_benchmark_returns
+from fundloom.operators.common import latest
 from fundloom.operators.joins import with_fund_attributes
-from fundloom.operators.returns import daily_returns, fund_history_so_far, latest
+from fundloom.operators.returns import daily_returns, fund_history_so_far
 
 CAGR_YEARS = (1, 3, 5)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.numeric import finite
 from fundloom.operators import cleaning
-from fundloom.operators.joins import stack
+from fundloom.operators.common import stack
 from fundloom.session import materialize
 
 # Supplied returns beyond this many percent are extreme; valid expense ratios lie in this range, ends included.

@@ -9,10 +9,11 @@ A fund has at most one row per day, so its window or array is bounded by the cal
 
 import datetime
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fundloom.functions.finance import growth_rate
+from fundloom.operators.common import latest, numbered_days
 from fundloom.operators.joins import SALT, group_aggregates_by_salt, restrict_to, salt_of
 from fundloom.session import materialize
 
@@ -27,17 +28,6 @@ def fund_history_so_far() -> WindowSpec:
     return fund_history().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def latest(df: DataFrame, column: str = "date") -> Column:
-    """The latest date of a whole table, as a scalar subquery."""
-    return df.agg(F.max(column)).scalar()
-
-
-def numbered_days(df: DataFrame) -> DataFrame:
-    """Each distinct ``date`` of a table with its ``position`` among them, from 0. Tasks pass on only their dates."""
-    calendar = df.agg(F.sort_array(F.collect_set("date")).alias("days"))
-    return calendar.select(F.posexplode("days").alias("position", "date"))
-
-
 def daily_returns(prices: DataFrame) -> DataFrame:
     """Add ``daily_return``, the rate per calendar day since the fund's previous price; null on its first row."""
     previous_nav, previous_date = (F.lag(name).over(fund_history()) for name in ("nav", "date"))

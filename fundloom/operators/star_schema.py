@@ -10,10 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.operators.cleaning import dedupe, parse_dates
-from fundloom.operators.investors import identified
+from fundloom.operators.common import identified, numbered_days
 from fundloom.operators.joins import salted_join, star_join
 from fundloom.operators.ranking import with_row_number
-from fundloom.operators.returns import numbered_days
 from fundloom.schemas import INVESTOR_ATTRIBUTES, SUPPLIED_METRICS, WAREHOUSE
 
 # More than the days of all four-digit years, and so more than any date key.

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundloom.operators import cleaning, star_schema
-from fundloom.operators.investors import identified
-from fundloom.operators.joins import restrict_to, stack
+from fundloom.operators.common import identified, stack
+from fundloom.operators.joins import restrict_to
 from fundloom.operators.quality import EXTRACT_CONSTRAINTS, Constraints, constraint_violations, table_row_counts
 from fundloom.schemas import EXTRACTS, WAREHOUSE, columns, empty_table, literal_table
 from fundloom.session import cached, run_concurrently

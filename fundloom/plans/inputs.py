@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundloom.operators import cleaning
-from fundloom.operators.investors import identified
+from fundloom.operators.common import identified
 from fundloom.operators.reports import VIEWS
 from fundloom.operators.returns import daily_returns
 from fundloom.operators.star_schema import first_investor_rows

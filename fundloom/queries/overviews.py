@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundloom.operators import distributions, holdings, investors
-from fundloom.operators.joins import stack
+from fundloom.operators.common import stack
 from fundloom.plans import analytics
 from fundloom.plans.inputs import Inputs
 from fundloom.session import scratch_folder

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.operators import holdings, overlap
-from fundloom.operators.joins import stack
+from fundloom.operators.common import stack
 from fundloom.plans.inputs import Inputs
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.operators import cleaning, quality
-from fundloom.operators.joins import stack
+from fundloom.operators.common import stack
 from fundloom.plans import nav_feed
 from fundloom.plans.inputs import Inputs
 from fundloom.schemas import EXTRACTS

@@ -7,7 +7,8 @@ A scheme's data set is either a plain file of that name or, when Spark wrote it,
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundloom.operators.cleaning import evaluate_once, parse_nav
+from fundloom.operators.cleaning import parse_nav
+from fundloom.operators.common import evaluate_once
 from fundloom.schemas import EXTRACTS, empty_table
 from fundloom.sources import paths
 from fundloom.sources.csv_files import read_csv, write_csv_per_value

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundloom.functions.parsing import parse_date, parse_number
-from fundloom.operators.cleaning import evaluate_once
+from fundloom.operators.common import evaluate_once
 from fundloom.schemas import columns
 from fundloom.sources.batch_tables import KeyedTable
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from fundloom.functions.finance import SIP, flow_totals
 from fundloom.functions.parsing import month_label
 from fundloom.operators.cleaning import clean_transactions, validate_transactions
-from fundloom.operators.investors import LONGEST_SAFE_GAP_DAYS, REGULAR_PAYMENTS, identified
+from fundloom.operators.common import identified
+from fundloom.operators.investors import LONGEST_SAFE_GAP_DAYS, REGULAR_PAYMENTS
 from fundloom.operators.joins import with_fund_attributes
 from fundloom.schemas import EXTRACTS, columns
 from fundloom.session import materialize, run_concurrently

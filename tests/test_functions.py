@@ -62,6 +62,8 @@ def test_whole_numbers(spark):
         (2.228138852 / math.hypot(2.228138852, math.sqrt(10)), 10, 0.05),
         (2.787435814 / math.hypot(2.787435814, math.sqrt(25)), 25, 0.01),
         (1.962339081 / math.hypot(1.962339081, math.sqrt(1000)), 1000, 0.05),
+        (-0.04550216560280922, 1146, 0.123358239365),
+        (-0.02766872730188335, 1289, 0.320525751276),
         (0.5, 0, None),
         (0.5, -2, None),
         (None, 5, None),

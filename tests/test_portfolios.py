@@ -65,8 +65,21 @@ def random_portfolios():
     return funds | {"big1": {"S0": 60.0, "X": 40.0}, "big2": {"S0": 90.0, "Y": 10.0}, "big3": {"S0": 59.9, "Z": 40.1}}
 
 
+@pytest.fixture
+def links_made(monkeypatch):
+    """How many links the search makes between whole families and between single models."""
+    counts = {}
+
+    def counting(links, *ends):
+        counts.update(links.groupBy("end_a.level").count().collect())
+        return connected_components(links, *ends)
+
+    monkeypatch.setattr(overlap, "connected_components", counting)
+    return counts
+
+
 @pytest.mark.parametrize("tuning", [{}, {"popular_from": 0}, {"popular_from": 10, "block_funds": 3}], ids=str)
-def test_overlap_groups_match_comparing_all_pairs(spark, tuning):
+def test_overlap_groups_match_comparing_all_pairs(spark, links_made, tuning):
     funds = random_portfolios()
     shares = {code: {stock: w / sum(held.values()) for stock, w in held.items()} for code, held in funds.items()}
     groups, links = {code: {code} for code in funds}, dict.fromkeys(funds, 0)
@@ -78,17 +91,11 @@ def test_overlap_groups_match_comparing_all_pairs(spark, tuning):
     unusable = [("big1", None, 500.0), (None, "S0", 5.0), ("big2", "X", math.inf), ("empty", "S0", 0.0)]
     found = overlap.portfolio_overlap_groups(portfolio(spark, "stock_symbol weight_pct", halves + unusable), **tuning)
     assert rows(found) == sorted((code, min(groups[code]), len(groups[code]), links[code]) for code in funds)
-    assert len(groups["chain0"]) == 9
-
-
-def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
-    copies, link_counts = 3000, []
+    assert len(groups["chain0"]) == 9 and links_made.keys() == {"family", "model"}
 
-    def counting(links, *ends):
-        link_counts.append(links.count())
-        return connected_components(links, *ends)
 
-    monkeypatch.setattr(overlap, "connected_components", counting)
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, links_made):
+    copies = 3000
     held = spark.range(copies * 12).selectExpr(
         "format_string('%04d', id div 12) AS amfi_code",
         "string(id % 12) AS stock_symbol",
@@ -97,7 +104,7 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
     )
     found = overlap.portfolio_overlap_groups(held).groupBy("group_code", "group_size", "linked_funds").count()
     assert rows(found) == [("0000", copies, copies - 1, copies)]
-    assert link_counts[0] < 100
+    assert sum(links_made.values()) < 100
 
 
 def test_yearly_assets_are_summed_or_taken_from_the_last_snapshot(spark):

@@ -7,8 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pandas as pd
 import pytest
 
-from fundloom.cli import named_queries
 from fundloom.queries import funds, investors, preparation
+from fundloom.queries.catalog import named_queries
 from fundloom.queries.statements import statement, statement_names
 from fundloom.schemas import EXTRACTS
 from tests.support import assert_same_table, duckdb_result, physical_plan, rows, sample_folder

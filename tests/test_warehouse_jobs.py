@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from fundloom.cli import main
 from fundloom.operators import reports, star_schema
@@ -109,6 +110,8 @@ def test_a_refresh_after_a_stop_is_whole_and_leaves_nothing_of_the_old_warehouse
         patch.setattr(Warehouse, "commit", stop)
         etl.full_refresh(spark, raw, *locations)
     assert not any(contents(warehouse).values())
+    with pytest.raises(FileNotFoundError):
+        exports.export_reports(warehouse, f"{tmp_path}/reports")
     etl.full_refresh(spark, raw, *locations)
     assert contents(warehouse) == contents(expected)
     assert not list(tmp_path.glob("warehouse/*/batch=1"))
@@ -125,6 +128,26 @@ def test_a_broken_constraint_stops_the_load_before_the_warehouse_is_touched(spar
     assert Warehouse(spark, locations[1]).tables()["dim_fund"].count() == 1
 
 
+def test_a_load_that_loses_rows_is_not_committed(spark, tmp_path, monkeypatch):
+    complete = star_schema.dim_fund
+    monkeypatch.setattr(star_schema, "dim_fund", lambda funds: complete(funds).limit(1))
+    warehouse = Warehouse(spark, str(tmp_path))
+    with pytest.raises(etl.LoadError, match="dim_fund has 1 rows, not 2"):
+        etl.load_warehouse(warehouse, etl.clean_extracts(spark, {"fund_master": master(spark, "A", "B")}))
+    assert warehouse.deliveries().isEmpty()
+
+
+def test_ranks_have_no_gaps_when_a_third_of_the_funds_tie(spark, like_a_cluster):
+    funds = spark.range(30_000).selectExpr("id AS fund_key", "string(id * 7) AS amfi_code", "'' AS scheme_name")
+    figures = ["return_1yr_pct", "return_3yr_pct", "return_5yr_pct", "sharpe_ratio", "aum_crore"]
+    figure = F.expr("if(fund_key % 3 = 0, 0, hash(fund_key) % 500 / 100)")
+    metrics = funds.select("fund_key").withColumns(dict.fromkeys(figures, figure))
+    views = {"funds": funds.withColumn("fund_house", F.lit("")), "fund_metrics": metrics}
+    ranked = reports.run_report("performance_ranking", views).collect()
+    assert [row.rank_by_3yr_return for row in ranked] == list(range(1, 30_001))
+    assert ranked == sorted(ranked, key=lambda row: (-row.return_3yr_pct, row.amfi_code))
+
+
 def test_calendar_attributes(spark):
     dates = frame(spark, "date date", [(date(2024, 12, 30),), (date(2024, 1, 6),)])
     assert rows(star_schema.dim_date(dates)) == [
