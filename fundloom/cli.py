@@ -16,6 +16,7 @@ from fundloom.queries.catalog import named_queries
 from fundloom.session import build_session
 from fundloom.sources.csv_files import write_csv
 from fundloom.sources.warehouse import Warehouse
+from fundloom.streaming.base import FILE_FORMATS
 from fundloom.streaming.prices import DrawdownMonitor, LatestNavBoard
 from fundloom.streaming.transactions import MonthlyFundFlows, SipGapAlerts, TransactionLoad
 
@@ -62,14 +63,14 @@ def _recommend(spark: SparkSession, data_dir: str, appetite: str, picks: int) ->
 
 
 def _stream(
-    spark: SparkSession, job: str, inbox: str, store_dir: str, master_dir: str | None, every: str | None
+    spark: SparkSession, job: str, inbox: str, store_dir: str, master_dir: str | None, **options: str | None
 ) -> DataFrame:
-    """Run a streaming job on the Parquet files in an inbox, until it has caught up or at an interval."""
+    """Run a streaming job on the files in an inbox, until it has caught up or at an interval."""
     if job in STREAMS_WITH_MASTER and master_dir is None:
         raise ValueError(f"{job} needs --master-dir, the folder that holds the fund master.")
     static = [Inputs(spark, master_dir).master] if job in STREAMS_WITH_MASTER else []
     stream = STREAMS[job](spark, store_dir, *static)
-    stream.start(inbox, every=every).awaitTermination()
+    stream.start(inbox, **options).awaitTermination()
     return stream.result()
 
 
@@ -110,6 +111,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("inbox")
     stream.add_argument("store_dir")
     stream.add_argument("--master-dir", help="folder that holds the fund master")
+    stream.add_argument("--file-format", choices=list(FILE_FORMATS), default="parquet")
     stream.add_argument("--every", help='keep running and look for files at this interval, such as "1 minute"')
 
     query = command("query", _query)

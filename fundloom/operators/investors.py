@@ -163,7 +163,8 @@ def demographic_split(
 ) -> DataFrame:
     """Transactions (not investors) per value of each attribute, and their share of it.
 
-    Nulls are left out of the ``known_only`` attributes and count as ``Unknown`` in the others.
+    The ``known_only`` attributes leave nulls out and list their values by label. The others count nulls as
+    ``Unknown`` and list the most frequent value first.
     """
     values = {name: F.col(name) for name in known_only}
     values |= {name: F.coalesce(name, F.lit(UNKNOWN)) for name in with_unknown}
@@ -175,7 +176,9 @@ def demographic_split(
         .agg(F.sum("count").alias("transaction_count"))
     )
     total = F.sum("transaction_count").over(Window.partitionBy("attribute"))
-    return counts.withColumn("share_pct", percent_of(F.col("transaction_count"), total))
+    frequency = F.when(~F.col("attribute").isin(*known_only), F.col("transaction_count"))
+    shares = counts.withColumn("share_pct", percent_of(F.col("transaction_count"), total))
+    return shares.orderBy("attribute", frequency.desc(), "value")
 
 
 def sip_payments(transactions: DataFrame, attribute: str) -> DataFrame:

@@ -8,7 +8,7 @@ import datetime
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundloom.functions.finance import RISK_FREE_RATE, TRADING_DAYS, growth_rate, years_before
@@ -17,7 +17,7 @@ from fundloom.functions.statistics import correlation_p_value, population_std, v
 from fundloom.operators.benchmarks import MARKET_INDEX, with_benchmark_returns
 from fundloom.operators.common import latest
 from fundloom.operators.joins import with_fund_attributes
-from fundloom.operators.returns import daily_returns, fund_history_so_far
+from fundloom.operators.returns import daily_returns, fund_history, fund_history_so_far
 
 CAGR_YEARS = (1, 3, 5)
 
@@ -118,29 +118,38 @@ def alpha_beta_report(fits: DataFrame, master: DataFrame) -> DataFrame:
     )
 
 
-def _with_running_peak(prices: DataFrame) -> DataFrame:
-    return prices.withColumn("_peak", F.max(F.struct("nav", "date")).over(fund_history_so_far()))
+def _with_troughs(prices: DataFrame) -> DataFrame:
+    """Add the fund's ``_deepest`` fall and, on the days that reach it, the date of the peak that it fell from.
+
+    Marking those days here leaves only plain minimums to aggregate, which keeps the aggregation in generated code.
+    """
+    fall = F.col("nav") / F.col("_peak.nav") - 1
+    whole_history = fund_history().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        prices.withColumn("_peak", F.max(F.struct("nav", "date")).over(fund_history_so_far()))
+        .withColumn("_deepest", F.min(fall).over(whole_history))
+        .withColumn("_fell_from", F.when(fall == F.col("_deepest"), F.col("_peak.date")))
+        .drop("_peak")
+    )
 
 
 def _drawdown() -> dict[str, Column]:
-    fall = (F.col("nav") / F.col("_peak.nav") - 1).alias("fall")
-    deepest = F.min(F.struct(fall, "date", F.col("_peak.date").alias("peak_date")))
     return {
-        "max_drawdown": deepest["fall"],
-        "max_drawdown_pct": deepest["fall"] * 100,
-        "drawdown_peak_date": deepest["peak_date"],
-        "drawdown_trough_date": deepest["date"],
+        "max_drawdown": F.min("_deepest"),
+        "max_drawdown_pct": F.min("_deepest") * 100,
+        "drawdown_peak_date": F.min("_fell_from"),
+        "drawdown_trough_date": F.min(F.when(F.col("_fell_from").isNotNull(), F.col("date"))),
     }
 
 
 def max_drawdown(prices: DataFrame) -> DataFrame:
     """Each fund's deepest fall from a peak: the earliest such trough, and the last day at the peak before it."""
-    return _per_fund(_with_running_peak(prices), _drawdown())
+    return _per_fund(_with_troughs(prices), _drawdown())
 
 
 def fund_metrics(prices: DataFrame, benchmarks: DataFrame) -> DataFrame:
     """The columns of ``cagr``, ``sharpe_sortino``, ``alpha_beta`` and ``max_drawdown``, from a single pass."""
-    rows = with_benchmark_returns(_with_running_peak(daily_returns(prices)), benchmarks, [MARKET_INDEX])
+    rows = with_benchmark_returns(_with_troughs(daily_returns(prices)), benchmarks, [MARKET_INDEX])
     aggregates = {**_growth(CAGR_YEARS), **_ratios(RISK_FREE_RATE, TRADING_DAYS), **_regression(), **_drawdown()}
     return _with_significance(_per_fund(rows.withColumn("_end", latest(prices)), aggregates))
 

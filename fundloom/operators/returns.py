@@ -8,6 +8,7 @@ A fund has at most one row per day, so its window or array is bounded by the cal
 """
 
 import datetime
+import math
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -120,5 +121,12 @@ def rolling_nav_mean(prices: DataFrame, window: int = 30, shared_calendar: bool
     if shared_calendar:
         rows = prices.join(numbered_days(prices), "date")
         full = F.col("position") - F.lag("position", window - 1).over(fund_history()) == window - 1
-    mean = F.avg("nav").over(fund_history().rowsBetween(1 - window, 0))
+    # Spark adds up a sliding frame anew for every row. Adding sums of short runs takes a fraction of the additions
+    # and, unlike a difference of running totals, can't be spoilt by one enormous earlier price.
+    run = math.isqrt(window)
+    in_runs = window - window % run
+    rows = rows.withColumn("_run", F.sum("nav").over(fund_history().rowsBetween(1 - run, 0)))
+    terms = [F.lag("_run", back) for back in range(0, in_runs, run)]
+    terms += [F.lag("nav", back) for back in range(in_runs, window)]
+    mean = sum(term.over(fund_history()) for term in terms) / window
     return rows.select(*prices.columns, F.when(full, mean).alias("rolling_mean_nav"))

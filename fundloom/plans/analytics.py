@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fundloom.operators import benchmarks, correlation, holdings, investors, market, performance, returns, risk
 from fundloom.operators.recommend import ADMITTED_GRADES, recommend_funds
-from fundloom.operators.scorecard import best_first, fund_scorecard
+from fundloom.operators.scorecard import best_first, fund_scorecard, fund_scores
 from fundloom.plans.inputs import Inputs
 from fundloom.schemas import literal_table
 from fundloom.session import cached, materialize, run_concurrently
@@ -17,35 +17,35 @@ CHARTED_FUNDS = 5
 
 def write_report(report: DataFrame, path: str, *order: Column | str) -> DataFrame:
     """Compute a report once, write it as CSV in the given order and return it for further use."""
-    stored = materialize(report)
-    write_csv(stored.orderBy(*order), path)
-    return stored
+    ordered = materialize(report).orderBy(*order)
+    write_csv(ordered, path)
+    return ordered
 
 
-def score_funds(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    """All metrics per fund, and the scorecard built on them."""
-    metrics = materialize(performance.fund_metrics(inputs.prices, inputs.benchmarks))
-    return metrics, fund_scorecard(performance.performance_table(metrics), inputs.master)
+def _growth_of_best(inputs: Inputs, scores: DataFrame) -> DataFrame:
+    return benchmarks.cumulative_returns(inputs.returns, inputs.benchmarks, best_first(scores).limit(CHARTED_FUNDS))
 
 
-def leaders_growth(inputs: Inputs, scorecard: DataFrame) -> DataFrame:
-    """Cumulative returns of the best-scored funds beside the indexes."""
-    return benchmarks.cumulative_returns(inputs.returns, inputs.benchmarks, best_first(scorecard).limit(CHARTED_FUNDS))
+def leaders_growth(inputs: Inputs) -> DataFrame:
+    """Score all funds and give the cumulative returns of the best beside the indexes."""
+    with cached(inputs.prices):
+        table = materialize(performance.performance_table(performance.fund_metrics(inputs.prices, inputs.benchmarks)))
+        return materialize(_growth_of_best(inputs, fund_scores(table, inputs.master)))
 
 
 def run_performance(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write ``fund_scorecard``, ``alpha_beta_report`` and ``cumulative_returns`` as CSV. Returns the scorecard."""
     inputs = Inputs(spark, data_dir)
     with cached(inputs.prices):
-        metrics, scorecard = score_funds(inputs)
-        scorecard = materialize(scorecard)
+        metrics = materialize(performance.fund_metrics(inputs.prices, inputs.benchmarks))
+        scorecard = materialize(fund_scorecard(performance.performance_table(metrics), inputs.master))
         outputs = {
             "fund_scorecard": best_first(scorecard),
             "alpha_beta_report": performance.alpha_beta_report(metrics, inputs.master).orderBy("amfi_code"),
-            "cumulative_returns": leaders_growth(inputs, scorecard).sortWithinPartitions("kind", "series", "date"),
+            "cumulative_returns": _growth_of_best(inputs, scorecard).sortWithinPartitions("kind", "series", "date"),
         }
         run_concurrently(spark, lambda name: write_csv(outputs[name], f"{out_dir}/{name}"), outputs)
-    return scorecard
+    return outputs["fund_scorecard"]
 
 
 def run_insights(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:

@@ -88,9 +88,7 @@ def fund_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def cumulative_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three years' growth of the five best-scored funds and of the indexes."""
-    inputs = Inputs(spark, data_dir)
-    _, scorecard = analytics.score_funds(inputs)
-    return analytics.leaders_growth(inputs, scorecard)
+    return analytics.leaders_growth(Inputs(spark, data_dir))
 
 
 def _tail_risk(inputs: Inputs) -> DataFrame:

@@ -1,6 +1,7 @@
 """What funds hold: concentration, sectors and overlap."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundloom.operators import holdings, overlap
 from fundloom.operators.common import stack
@@ -12,12 +13,15 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdings.latest_snapshot(Inputs(spark, data_dir).holdings)
 
 
-def concentration_hhi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Herfindahl index, level and top sector of every listed fund's latest portfolio."""
-    inputs = Inputs(spark, data_dir)
+def _concentration(inputs: Inputs) -> DataFrame:
     return holdings.concentration_hhi(inputs.holdings, inputs.master, inputs.performance)
 
 
+def concentration_hhi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Herfindahl index, level and top sector of every listed fund's latest portfolio, highest index first."""
+    return _concentration(Inputs(spark, data_dir)).orderBy(F.desc("hhi_index"), "amfi_code")
+
+
 def concentration_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most concentrated and the ten most diversified equity funds."""
     inputs = Inputs(spark, data_dir)
@@ -26,7 +30,7 @@ def concentration_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def concentration_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Funds per concentration level, and whether concentrated equity funds have better Sharpe ratios."""
-    return holdings.concentration_summary(concentration_hhi(spark, data_dir))
+    return holdings.concentration_summary(_concentration(Inputs(spark, data_dir)))
 
 
 def top_sector_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +42,8 @@ def top_sector_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sector_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sector weights summed over all portfolios."""
-    return holdings.sector_allocation(Inputs(spark, data_dir).holdings)
+    """Sector weights summed over all portfolios, largest first."""
+    return holdings.sector_allocation(Inputs(spark, data_dir).holdings).orderBy(F.desc("weight"), "sector")
 
 
 def sector_concentration_history(spark: SparkSession, data_dir: str) -> DataFrame:

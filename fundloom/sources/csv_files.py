@@ -13,7 +13,7 @@ from fundloom.sources.paths import any_match, escape_glob
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # Spark reads a quoted empty field as null unless the null marker is something else. A bare empty field stays null.
-_UNUSED_NULL_MARKER = "\uffff"
+READ_OPTIONS = {**_DIALECT, "nullValue": "\uffff", "multiLine": True, "enforceSchema": False}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -50,13 +50,7 @@ def read_csv(
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     declared = declared or {}
-    options = {
-        **_DIALECT,
-        "nullValue": _UNUSED_NULL_MARKER,
-        "multiLine": multiline,
-        "enforceSchema": False,
-        "recursiveFileLookup": True,
-    }
+    options = {**READ_OPTIONS, "multiLine": multiline, "recursiveFileLookup": True}
     types = with_aliases(declared)
     header = _header(spark, paths) or list(declared)
     schema = ddl({name: types.get(name, "string") for name in header})

@@ -6,14 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fundloom.schemas import EXTRACTS, ddl
+from fundloom.sources.csv_files import READ_OPTIONS
 
+FILE_FORMATS = {"parquet": {}, "csv": READ_OPTIONS}
 
-def read_arrivals(spark: SparkSession, inbox: str, extract: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive in ``inbox`` as a stream with an extract's declared schema."""
-    reader = spark.readStream.schema(ddl(EXTRACTS[extract]))
+
+def read_arrivals(
+    spark: SparkSession, inbox: str, extract: str, files_per_batch: int | None = None, file_format: str = "parquet"
+) -> DataFrame:
+    """The files that arrive in ``inbox`` as a stream. CSV files list all of the extract's columns, in order."""
+    reader = spark.readStream.format(file_format).options(**FILE_FORMATS[file_format]).schema(ddl(EXTRACTS[extract]))
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox)
+    return reader.load(inbox)
 
 
 class StreamJob(ABC):
@@ -30,9 +35,11 @@ class StreamJob(ABC):
         self.spark = spark
         self.path = path
 
-    def start(self, inbox: str, files_per_batch: int | None = None, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, inbox: str, files_per_batch: int | None = None, every: str | None = None, file_format: str = "parquet"
+    ) -> StreamingQuery:
         """Process what has arrived and stop, or keep looking for files at an interval such as ``"1 minute"``."""
-        stream = self.transform(read_arrivals(self.spark, inbox, self.extract, files_per_batch))
+        stream = self.transform(read_arrivals(self.spark, inbox, self.extract, files_per_batch, file_format))
         writer = stream.writeStream.outputMode(self.output_mode).option("checkpointLocation", f"{self.path}/checkpoint")
         writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
         return writer.foreachBatch(self.store).start()

@@ -74,6 +74,14 @@ def test_rolling_mean_counts_prices_not_days(spark):
     assert series(rolled, "rolling_mean_nav") == (None, 2.0, 5.5)
 
 
+@pytest.mark.parametrize("window", [1, 11, 30])
+def test_rolling_mean_recovers_from_an_enormous_price(spark, window):
+    navs = [1e200, *(math.sqrt(n) for n in range(1, 45))]
+    means = [pytest.approx(sum(navs[end - window : end]) / window, rel=1e-9) for end in range(window, 46)]
+    rolled = returns.rolling_nav_mean(prices(spark, A=navs), window)
+    assert series(rolled, "rolling_mean_nav") == (*[None] * (window - 1), *means)
+
+
 def test_rolling_mean_on_the_calendar_of_the_first_schemes(spark):
     history = prices(spark, C=[1.0] * 5, A=[1.0, None, 3.0, None, 8.0], B=[None, 2.0])
     rolled = returns.rolling_nav_mean(market.first_schemes(history, k=2), window=2, shared_calendar=True)

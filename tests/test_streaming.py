@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fundloom.cli import main
 from fundloom.streaming.prices import DrawdownMonitor, LatestNavBoard
 from fundloom.streaming.transactions import MonthlyFundFlows, SipGapAlerts, TransactionLoad
 from tests.support import day, master, payload, rows, save_extract
@@ -94,3 +95,10 @@ def test_a_restatement_can_lower_an_earlier_peak(spark, tmp_path, arrive):
     assert price((3, 3, "99"), (7, 4, "0"), (8, 5, "N.A.")) == [("A", day(4), 8.0, day(3), 20.0, -60.0)]
     assert price((9, 3, "10"), crash=True) == [("A", day(4), 8.0, day(2), 16.0, -50.0)]
     assert price((10, 4, "16")) == [("A", day(4), 16.0, day(4), 16.0, 0.0)]
+
+
+def test_csv_files_stream_from_the_command_line(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox/monday.csv").write_text('seq,amfi_code,date,nav\n1,A,01-01-2024,"1,000"\n2,A,2024-01-02,750\n')
+    main(["stream", "drawdowns", f"{tmp_path}/inbox", f"{tmp_path}/job", "--file-format", "csv"])
+    assert rows(DrawdownMonitor(spark, f"{tmp_path}/job").result()) == [("A", day(2), 750.0, day(1), 1000.0, -25.0)]
