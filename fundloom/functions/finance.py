@@ -23,6 +23,11 @@ def years_before(date: Column, years: int) -> Column:
     return F.add_months(date, -12 * years)
 
 
+def month_number(date: Column) -> Column:
+    """A number that rises by 1 from each calendar month to the next."""
+    return F.year(date) * 12 + F.month(date)
+
+
 def amount_of(*transaction_types: str) -> Column:
     """Aggregate: the sum of ``amount_inr`` over a group's rows of the given types, 0 if it has none."""
     return F.sum(F.when(F.col("transaction_type").isin(*transaction_types), F.col("amount_inr")).otherwise(0.0))

@@ -1,10 +1,13 @@
 """Which running recurring plans will stop. A plan is one investor's SIP payments into one fund."""
 
+from collections.abc import Iterable
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundloom.functions.finance import month_number
 from fundloom.functions.numeric import finite
 from fundloom.operators.common import identified
 from fundloom.operators.investors import sip_payments
@@ -33,58 +36,54 @@ def sip_lapse_prediction(transactions: DataFrame, horizon_days: int = 180, train
 def _running_plans(transactions: DataFrame, horizon_days: int, training_periods: int) -> DataFrame:
     """Features and outcome of each plan that ran at a cut. ``period`` 0 is the latest cut."""
     payments = sip_payments(identified(transactions), "amfi_code")
-    age, paid_on = F.col("age"), F.col("transaction_date")
-    cuts = [F.date_sub(F.max(paid_on), (period + 1) * horizon_days) for period in range(training_periods + 1)]
-    views = (
-        payments.select("investor_id", "amfi_code", paid_on, _month_number(paid_on).alias("month"), *_traits())
-        .withColumn("cuts", payments.agg(F.array(*(F.struct(cut, _month_number(cut)) for cut in cuts))).scalar())
-        .select("*", F.posexplode(F.col("cuts").cast("array<struct<day: date, month: int>>")).alias("period", "cut"))
-        .withColumns({"age": F.datediff("cut.day", paid_on), "months_ago": F.col("cut.month") - F.col("month")})
-        .where(age >= -horizon_days)
+    days_ago, paid_on, traits = F.col("days_ago"), F.col("transaction_date"), _traits()
+    cut_days = [F.date_sub(F.max(paid_on), (period + 1) * horizon_days) for period in range(training_periods + 1)]
+    cuts = F.array(*(F.struct(day.alias("day"), month_number(day).alias("month")) for day in cut_days))
+    seen_from_cuts = (
+        payments.withColumns({**traits, "month": month_number(paid_on), "cuts": payments.agg(cuts).scalar()})
+        .select("*", F.posexplode("cuts").alias("period", "cut"))
+        .withColumns({"days_ago": F.datediff("cut.day", paid_on), "months_ago": F.col("cut.month") - F.col("month")})
+        .where(days_ago >= -horizon_days)
     )
     return (
-        views.groupBy("investor_id", "amfi_code", "period")
+        seen_from_cuts.groupBy("investor_id", "amfi_code", "period")
         .agg(
-            F.min(F.when(age >= 0, age)).alias("idle_days"),
-            (F.min(age) >= LAPSE_DAYS - horizon_days).alias("lapsed"),
-            F.array(*(F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in _features())).alias("features"),
+            F.min(F.when(days_ago >= 0, days_ago)).alias("idle_days"),
+            (F.min(days_ago) >= LAPSE_DAYS - horizon_days).alias("lapsed"),
+            _features(traits).alias("features"),
         )
         .where(F.col("idle_days") < RUNNING_DAYS)
     )
 
 
-def _month_number(date: Column) -> Column:
-    return F.year(date) * 12 + F.month(date)
-
-
-def _traits() -> list[Column]:
+def _traits() -> dict[str, Column]:
     """What a single payment says about its plan and investor."""
     lowest_age = F.regexp_substr("age_group", F.lit(r"\d{1,3}")).cast("int")
-    return [
-        F.log("amount_inr").alias("log_amount"),
-        F.log(finite(F.col("annual_income_lakh"))).alias("log_income"),
-        F.col("payment_mode").startswith("Mandate").cast("int").alias("by_mandate"),
-        (lowest_age < 25).cast("int").alias("young"),
-        (F.col("city_tier") == "T30").cast("int").alias("large_city"),
-    ]
-
-
-def _features() -> list[Column]:
-    """Aggregates over a plan's payments up to the cut. Paid months are bits, which needs no distinct count."""
-    known, months_ago = F.col("age") >= 0, F.col("months_ago")
+    return {
+        "log_amount": F.log("amount_inr"),
+        "log_income": F.log(finite(F.col("annual_income_lakh"))),
+        "by_mandate": F.col("payment_mode").startswith("Mandate").cast("int"),
+        "young": (lowest_age < 25).cast("int"),
+        "large_city": (F.col("city_tier") == "T30").cast("int"),
+    }
+
+
+def _features(traits: Iterable[str]) -> Column:
+    """Aggregate: the features of a plan's payments up to the cut. Paid months are bits, to spare a distinct count."""
+    days_ago, months_ago = F.col("days_ago"), F.col("months_ago")
+    known = days_ago >= 0
     month_bit = F.when(months_ago.between(1, _MONTHS_REMEMBERED), F.expr("shiftleft(1L, months_ago - 1)"))
-    paid = F.coalesce(F.bit_or(month_bit), F.lit(0))
-    due = F.least(F.max(months_ago), F.lit(_MONTHS_REMEMBERED))
-    recently_due = F.least(due, F.lit(_RECENT_MONTHS))
-    traits = ("log_amount", "log_income", "by_mandate", "young", "large_city")
-    return [
-        F.log1p(F.max("age")),
-        F.min(F.when(known, F.col("age"))) > 31,
-        F.try_divide(due - F.bit_count(paid), due + _RECENT_MONTHS),
-        recently_due - F.bit_count(paid.bitwiseAND(2**_RECENT_MONTHS - 1)),
-        F.log(F.greatest(F.try_divide(F.count_if(known), F.max(months_ago) + 1), F.lit(1.0))),
-        *(F.avg(F.when(known, F.col(trait))) for trait in traits),
-    ]
+    paid_months = F.coalesce(F.bit_or(month_bit), F.lit(0))
+    months_due = F.least(F.max(months_ago), F.lit(_MONTHS_REMEMBERED))
+
+    log_tenure = F.log1p(F.max(days_ago))
+    overdue = F.min(F.when(known, days_ago)) > 31
+    missed_share = F.try_divide(months_due - F.bit_count(paid_months), months_due + _RECENT_MONTHS)
+    recently_missed = F.least(months_due, F.lit(_RECENT_MONTHS)) - F.bit_count(paid_months % 2**_RECENT_MONTHS)
+    log_payments_a_month = F.log(F.greatest(F.try_divide(F.count_if(known), F.max(months_ago) + 1), F.lit(1.0)))
+    habits = [log_tenure, overdue, missed_share, recently_missed, log_payments_a_month]
+    features = habits + [F.avg(F.when(known, F.col(trait))) for trait in traits]
+    return F.array(*(F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features))
 
 
 def _fit(history: DataFrame) -> Column:

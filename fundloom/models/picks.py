@@ -18,6 +18,7 @@ from fundloom.operators.joins import with_group_aggregates
 from fundloom.operators.ranking import with_row_number
 from fundloom.session import materialize
 
+_LOYALTIES = [step / 20 for step in range(20)]
 _PAGE = 1024
 
 
@@ -71,14 +72,23 @@ def _popularity_lists(owned: DataFrame) -> DataFrame:
 
 
 def _loyalty(held: DataFrame, lists: DataFrame) -> float:
-    """How much more often than by chance two funds of one investor are from the same house, from 0 to 1."""
-    pairs, is_house = F.col("count").cast("double") * (F.col("count") - 1), F.col("fund_house").isNotNull()
-    same_house = F.try_divide(F.sum(F.when(is_house, pairs)), F.sum(F.when(~is_house, pairs)))
-    houses = lists.where(is_house).groupBy("fund_house").agg(F.sum("market_share").alias("share"))
-    by_chance = houses.agg(F.sum(F.col("share") * F.col("share"))).scalar()
-    observed = held.groupBy("investor_id").agg(same_house.alias("same")).agg(F.avg("same").alias("same"))
-    excess = observed.select(F.try_divide(F.col("same") - by_chance, 1 - by_chance)).first()[0]
-    return round(min(max(excess or 0.0, 0.0), 0.99), 6)
+    """The loyalty under which the house of each held fund is likeliest, given the investor's other funds.
+
+    That chance is the house's weight in the urn over the whole market's, so its logarithm is a sum over ``held``.
+    """
+    shares = lists.groupBy(F.col("fund_house").alias("list")).agg(F.sum("market_share").alias("share"))
+    cases = held.groupBy("fund_house", "count").agg(F.count("*").alias("investors"))
+    loyalty, funds = F.col("loyalty"), F.col("count")
+    weight = (1 - loyalty) * F.col("share") + loyalty * (funds - 1)
+    log_chance = F.when(F.col("fund_house").isNull(), -1).otherwise(1) * F.log(weight)
+    fits = (
+        cases.join(shares, F.col("fund_house").eqNullSafe(F.col("list")))
+        .withColumn("loyalty", F.explode(F.lit(_LOYALTIES)))
+        .groupBy("loyalty")
+        .agg(F.sum(log_chance * funds * F.col("investors")).alias("likelihood"))
+    )
+    best = fits.orderBy(F.round("likelihood", 6).desc(), "loyalty").first()
+    return best.loyalty if best else 0.0
 
 
 def _list_heads(held: DataFrame, lists: DataFrame, k: int) -> DataFrame:

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fundloom.functions.finance import growth_rate
+from fundloom.functions.finance import growth_rate, month_number
 from fundloom.operators.common import latest, numbered_days
 from fundloom.operators.joins import SALT, group_aggregates_by_salt, restrict_to, salt_of
 from fundloom.session import materialize
@@ -93,13 +93,12 @@ def nav_as_of(prices: DataFrame, target: datetime.date) -> DataFrame:
 
 def month_end_navs(prices: DataFrame) -> DataFrame:
     """Every fund's last known price, and its age, at each month end up to that of the latest price of any fund."""
-    month = F.last_day("date")
-    next_month = F.coalesce(F.last_day(F.lead("date").over(fund_history())), F.col("_after_last"))
-    spans = (
-        prices.withColumn("_after_last", F.last_day(F.add_months(latest(prices), 1)))
-        .withColumn("_months", F.months_between(next_month, month).cast("int"))
-        .where(F.col("_months") > 0)
-        .withColumn("_ahead", F.explode(F.sequence(F.lit(0), F.col("_months") - 1)))
+    month, next_month = month_number(F.col("date")), F.col("_next_month")
+    following = prices.withColumn("_next_month", month_number(F.lead("date").over(fund_history())))
+    last_in_month = materialize(following.where(~month.eqNullSafe(next_month)))
+    until = F.coalesce(next_month - 1, month_number(latest(last_in_month)))
+    spans = last_in_month.withColumn("_until", until).withColumn(
+        "_ahead", F.explode(F.sequence(F.lit(0), F.col("_until") - month))
     )
     target = F.last_day(F.add_months("date", F.col("_ahead")))
     return spans.select(

@@ -54,7 +54,6 @@ def write_processed(
 ) -> dict[str, DataFrame]:
     """Write every delivered data set as ``<name>.csv``, cleaned if it has a cleaner, and return what was written."""
     outputs = {name: cleaned.get(name, df) for name, df in raw.items() if name != SCHEME_FILES}
-    outputs["nav_history"] = cleaned["nav_history"]
     run_concurrently(spark, lambda name: write_csv(outputs[name], f"{processed_dir}/{name}.csv"), outputs)
     return outputs
 
@@ -62,7 +61,8 @@ def write_processed(
 def _read_raw(spark: SparkSession, raw_dir: str, processed_dir: str, multiline: bool) -> dict[str, DataFrame]:
     if paths.qualified(spark, raw_dir) == paths.qualified(spark, processed_dir):
         raise ValueError("The processed folder must differ from the raw folder, whose files it would replace.")
-    return read_raw_folder(spark, raw_dir, multiline)
+    # Per-scheme files make a price history even if no main file came with them.
+    return {"nav_history": empty_table(spark, EXTRACTS["nav_history"])} | read_raw_folder(spark, raw_dir, multiline)
 
 
 def ingest_directory(spark: SparkSession, raw_dir: str, processed_dir: str, multiline: bool = True) -> DataFrame:
@@ -78,7 +78,6 @@ def ingest_directory(spark: SparkSession, raw_dir: str, processed_dir: str, mult
         rows_out = count_csv_rows(spark, f"{processed_dir}/{paths.escape_glob(name)}.csv")
         return name, "cleaned" if name in CLEANED else "copied", rows_in, rows_out
 
-    raw.setdefault("nav_history", empty_table(spark, EXTRACTS["nav_history"]))
     summary = columns("dataset string, action string, rows_in bigint, rows_out bigint")
     return literal_table(spark, summary, run_concurrently(spark, account, written))
 
@@ -89,37 +88,35 @@ def load_warehouse(warehouse: Warehouse, cleaned: Mapping[str, DataFrame]) -> Da
     Constraints are checked before the old warehouse is touched, and row counts before the new one becomes visible;
     either failure raises ``LoadError``. Returns each table's ``row_count`` as read back.
     """
-    master = cleaned["fund_master"]
-    prices, transactions, performance = (cleaned[name] for name in CLEANED)
-    with cached(prices):
+    with cached(cleaned["nav_history"]):
         enforce_constraints(cleaned)
         warehouse.begin_refresh()
-        dimensions = {
-            "dim_fund": star_schema.dim_fund(master),
-            "dim_date": star_schema.dim_date(star_schema.observed_dates(prices, transactions)),
-            "dim_investor": star_schema.dim_investor(transactions),
-        }
-        staged = warehouse.stage(0, dimensions)
-        funds, dates, investors = (staged[name] for name in dimensions)
-        facts = {
-            "fact_nav": star_schema.fact_nav(prices, funds, dates),
-            "fact_transactions": star_schema.fact_transactions(transactions, investors, funds, dates),
-            "fact_performance": star_schema.fact_performance(performance, funds),
-        }
-        reserved = {name: empty_table(warehouse.spark, WAREHOUSE[name]) for name in RESERVED_TABLES}
-        staged |= warehouse.stage(0, facts | reserved)
-        sources = {
-            "dim_fund": master,
-            "fact_nav": restrict_to(prices, master),
-            "fact_transactions": restrict_to(identified(transactions), master),
-            "fact_performance": restrict_to(performance, master),
-        }
-        counts = _verified_counts(warehouse.spark, staged, sources)
+        staged = _stage_all_tables(warehouse, cleaned)
+        counts = _verified_counts(staged, cleaned)
     warehouse.commit(0, FULL_REFRESH, staged)
     warehouse.register()
     return literal_table(warehouse.spark, columns("table_name string, row_count bigint"), list(counts.items()))
 
 
+def _stage_all_tables(warehouse: Warehouse, cleaned: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The dimensions go first, so that the facts join the stored ones, whose size Spark knows."""
+    prices, transactions = cleaned["nav_history"], cleaned["investor_transactions"]
+    dimensions = {
+        "dim_fund": star_schema.dim_fund(cleaned["fund_master"]),
+        "dim_date": star_schema.dim_date(star_schema.observed_dates(prices, transactions)),
+        "dim_investor": star_schema.dim_investor(transactions),
+    }
+    staged = warehouse.stage(0, dimensions)
+    funds, dates, investors = staged["dim_fund"], staged["dim_date"], staged["dim_investor"]
+    facts = {
+        "fact_nav": star_schema.fact_nav(prices, funds, dates),
+        "fact_transactions": star_schema.fact_transactions(transactions, investors, funds, dates),
+        "fact_performance": star_schema.fact_performance(cleaned["scheme_performance"], funds),
+    }
+    reserved = {name: empty_table(warehouse.spark, WAREHOUSE[name]) for name in RESERVED_TABLES}
+    return staged | warehouse.stage(0, facts | reserved)
+
+
 def enforce_constraints(cleaned: Mapping[str, DataFrame]) -> None:
     """Raise ``LoadError`` if any of the given data sets breaks its ``LOAD_CONSTRAINTS``."""
     checks = {name: constraint_violations(df, LOAD_CONSTRAINTS[name]) for name, df in cleaned.items()}
@@ -128,11 +125,21 @@ def enforce_constraints(cleaned: Mapping[str, DataFrame]) -> None:
         raise LoadError("; ".join(f"{name} breaks {rule} in {rows} row(s)" for name, rule, rows in broken))
 
 
-def _verified_counts(
-    spark: SparkSession, written: Mapping[str, DataFrame], sources: Mapping[str, DataFrame]
-) -> dict[str, int]:
-    """The rows of each written table, after checking them against the source rows that it should hold."""
-    found, expected = run_concurrently(spark, lambda side: dict(table_row_counts(side).collect()), [written, sources])
+def _verified_counts(written: Mapping[str, DataFrame], cleaned: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The rows of each written table, after checking them against the cleaned rows that it should hold.
+
+    A missing or repeated date or investor shows in the counts of the facts, which were joined to them.
+    """
+    master = cleaned["fund_master"]
+    sources = {
+        "dim_fund": master,
+        "fact_nav": restrict_to(cleaned["nav_history"], master),
+        "fact_transactions": restrict_to(identified(cleaned["investor_transactions"]), master),
+        "fact_performance": restrict_to(cleaned["scheme_performance"], master),
+    }
+    found, expected = run_concurrently(
+        master.sparkSession, lambda tables: dict(table_row_counts(tables).collect()), [written, sources]
+    )
     wrong = [f"{name} has {found[name]} rows, not {rows}" for name, rows in expected.items() if found[name] != rows]
     if wrong:
         raise LoadError("; ".join(wrong))

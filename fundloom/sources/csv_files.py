@@ -1,6 +1,7 @@
 """CSV with a header, in a dialect that keeps padding, quotes, and empty text apart from null."""
 
 import csv
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,8 @@ from fundloom.operators.ranking import with_row_number
 from fundloom.schemas import Columns, ddl, resolve_aliases, with_aliases
 from fundloom.sources.paths import any_match, escape_glob
 
+logger = logging.getLogger(__name__)
+
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # Spark reads a quoted empty field as null unless the null marker is something else. A bare empty field stays null.
@@ -58,7 +61,10 @@ def read_csv(
     if "seq" in declared and "seq" not in header:
         rows = _numbered_in_file_order(rows)
     rows = resolve_aliases(rows)
-    return rows.withColumns({name: F.lit(None).cast(declared[name]) for name in declared if name not in rows.columns})
+    missing = [name for name in declared if name not in rows.columns]
+    if missing:
+        logger.warning("%s lacks the columns %s, which are read as null", paths[0], ", ".join(missing))
+    return rows.withColumns({name: F.lit(None).cast(declared[name]) for name in missing})
 
 
 def _header(spark: SparkSession, paths: list[str]) -> list[str]:

@@ -31,7 +31,8 @@ def scan_nav_files(spark: SparkSession, *folders: str) -> DataFrame:
     found = [pattern for pattern in patterns if paths.any_match(spark, pattern)]
     if not found:
         return empty_table(spark, declared)
-    lines = read_csv(spark, found, declared, entry=_folder_entry())
+    in_files = {name: data_type for name, data_type in declared.items() if name != "file_name"}
+    lines = read_csv(spark, found, in_files, entry=_folder_entry())
     entry = _unescape(F.col("entry"))
     partition_value = _unescape(F.substr(entry, F.lit(len(PARTITION) + 1)))
     name = F.when(entry.startswith(PARTITION), partition_value).otherwise(entry)

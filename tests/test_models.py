@@ -110,6 +110,16 @@ def test_picks_are_new_funds_and_beat_the_most_popular_ones(inputs):
     assert hits > popular_hits
 
 
+def test_loyalty_is_found_beside_a_fund_that_everyone_holds(spark):
+    codes = [f"{house}{number}" for house in "abcdefgh" for number in range(3)]
+    listed = master(spark, "universal", *codes).withColumn("fund_house", F.substring("amfi_code", 1, 1))
+    holdings = {f"lacks {new}": ["universal", *(c for c in codes if c[0] == new[0] and c != new)] for new in codes}
+    holdings |= {f"newcomer {n}": ["universal"] for n in range(100)}
+    paid = [(name, 1, fund, "SIP", 1.0) for name, funds in holdings.items() for fund in funds]
+    found = personalized_fund_picks(transactions(spark, paid), listed, k=1, held_out_days=0)
+    assert rows(found, "investor_id", "amfi_code")[: len(codes)] == [(f"lacks {code}", code) for code in codes]
+
+
 def test_picks_run_out_only_when_no_fund_is_left(spark):
     holders = {"all": "ABCDE", "most": "ABCD", "one": "E"}
     paid = [(name, 1, fund, "SIP", 1.0) for name, funds in holders.items() for fund in funds]
