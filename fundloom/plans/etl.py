@@ -93,7 +93,7 @@ def load_warehouse(warehouse: Warehouse, cleaned: Mapping[str, DataFrame]) -> Da
         warehouse.begin_refresh()
         staged = _stage_all_tables(warehouse, cleaned)
         counts = _verified_counts(staged, cleaned)
-    warehouse.commit(0, FULL_REFRESH, staged)
+    warehouse.commit(0, FULL_REFRESH)
     warehouse.register()
     return literal_table(warehouse.spark, columns("table_name string, row_count bigint"), list(counts.items()))
 

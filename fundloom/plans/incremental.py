@@ -19,6 +19,8 @@ def merge_delivery(warehouse: Warehouse, name: str, raw_transactions: DataFrame,
     name are recognised by ``seq`` and skipped, and a ``seq`` that is reused for another transaction raises
     ``LoadError``. After a stop, nothing of the delivery is visible; run it again.
     """
+    if warehouse.refresh_is_open():
+        raise LoadError("A full refresh of the warehouse hasn't finished; run it again before merging deliveries.")
     if not warehouse.deliveries().where(F.col("delivery") == name).isEmpty():
         return False
     stored, load = warehouse.tables(), warehouse.next_load()
@@ -38,8 +40,8 @@ def merge_delivery(warehouse: Warehouse, name: str, raw_transactions: DataFrame,
         funds, dates, investors = (stored[table].unionByName(staged[table]) for table in additions)
         facts = star_schema.fact_transactions(transactions, investors, funds, dates)
         new_facts = _not_yet_loaded(facts, _in_seq_range_of(stored["fact_transactions"], transactions))
-        staged |= warehouse.stage(load, {"fact_transactions": new_facts})
-    warehouse.commit(load, name, staged)
+        warehouse.stage(load, {"fact_transactions": new_facts})
+    warehouse.commit(load, name)
     return True
 
 

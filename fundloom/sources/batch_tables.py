@@ -33,6 +33,10 @@ class BatchTable:
         writer = rows.select(*self.columns, F.lit(0).alias("batch")).write.mode("overwrite")
         writer.option("partitionOverwriteMode", "static").partitionBy("batch").parquet(self.path)
 
+    def started_over(self) -> bool:
+        """Whether ``start_over`` wrote this table. It leaves a marker on the table's own folder."""
+        return paths.any_match(self.spark, f"{self.path}/_SUCCESS") is not None
+
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches, ascending."""
         return [number for number in self._numbers("/_SUCCESS") if before is None or number < before]

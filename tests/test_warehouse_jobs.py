@@ -112,9 +112,14 @@ def test_a_refresh_after_a_stop_is_whole_and_leaves_nothing_of_the_old_warehouse
     assert not any(contents(warehouse).values())
     with pytest.raises(FileNotFoundError):
         exports.export_reports(warehouse, f"{tmp_path}/reports")
+    later = delivery(spark, (100, "x", "2024-02-01", "20", "Bihar"))
+    with pytest.raises(etl.LoadError, match="hasn't finished"):
+        incremental.merge_delivery(warehouse, "later", later, master(spark, "20"))
     etl.full_refresh(spark, raw, *locations)
     assert contents(warehouse) == contents(expected)
     assert not list(tmp_path.glob("warehouse/*/batch=1"))
+    assert incremental.merge_delivery(warehouse, "later", later, master(spark, "20"))
+    assert rows(incremental.investor_activity(warehouse), "investor_code", "transaction_count") == [("x", 4), ("y", 0)]
 
 
 def test_a_broken_constraint_stops_the_load_before_the_warehouse_is_touched(spark, tmp_path):
