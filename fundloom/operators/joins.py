@@ -15,6 +15,7 @@ from fundloom.session import materialize
 SALT = "_salt"
 SALT_VALUES = 4096
 MAX_HOT_KEYS = 10_000
+BROADCAST_ROWS = 100_000
 TILE = ("_left_block", "_right_block")
 
 
@@ -64,18 +65,32 @@ def hot_keys(rows: DataFrame, key: str, more_than: int) -> DataFrame:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, rows_per_piece: int = 50_000
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner", rows_per_piece: int = 50_000
 ) -> DataFrame:
-    """Inner-join ``rows`` to a large lookup, cutting the most frequent keys into pieces that join separately.
+    """Inner- or left-join ``rows`` to a large lookup, cutting every frequent key into pieces that join separately.
 
     Only the lookup rows of those keys are repeated.
     """
-    needed = F.least(F.ceil(F.col("count") / rows_per_piece), F.lit(SALT_VALUES))
-    hot = F.broadcast(hot_keys(rows, key, rows_per_piece).select(key, needed.alias("_pieces")))
+    frequent = rows.groupBy(F.col(key).alias("_hot")).count().where(F.col("count") > rows_per_piece)
+    hot = frequent.select("_hot", F.ceil(F.col("count") / rows_per_piece).alias("_pieces"))
     pieces = F.coalesce("_pieces", F.lit(1))
-    cut = rows.join(hot, key, "left").withColumn(SALT, F.pmod(F.xxhash64(spread_by), pieces))
-    repeated = lookup.join(hot, key, "left").withColumn(SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return cut.drop("_pieces").join(repeated.drop("_pieces"), [key, SALT]).drop(SALT)
+
+    def salted(df: DataFrame, salt: Column) -> DataFrame:
+        return df.join(hot, F.col(key).eqNullSafe(F.col("_hot")), "left").withColumn(SALT, salt).drop(*hot.columns)
+
+    cut = salted(rows, F.pmod(F.xxhash64(spread_by), pieces))
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return cut.join(repeated, [key, SALT], how).drop(SALT)
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join rows that one key may dominate to a lookup of narrow rows, which is counted first.
+
+    A lookup of up to ``BROADCAST_ROWS`` rows is broadcast, so ``rows`` don't move. A larger one is joined with salt.
+    """
+    if lookup.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), key, how)
+    return salted_join(rows, lookup, key, spread_by, how)
 
 
 def tile(left: DataFrame, right: DataFrame, key: str, spread_by: str, block_rows: int) -> tuple[DataFrame, DataFrame]:
@@ -88,7 +103,7 @@ def tile(left: DataFrame, right: DataFrame, key: str, spread_by: str, block_rows
     left_blocks, right_blocks = (F.ceil(F.count_if(F.col("side") == side) / block_rows) for side in ("left", "right"))
     sizes = sides.groupBy(key).agg(F.array(left_blocks, right_blocks).alias("_blocks"))
     crowded = materialize(sizes.where(F.array_max("_blocks") > 1))
-    if crowded.count() <= MAX_HOT_KEYS:
+    if crowded.count() <= BROADCAST_ROWS:
         crowded = F.broadcast(crowded)
 
     def spread(rows: DataFrame, own: int, other: int) -> DataFrame:

@@ -17,6 +17,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 CONCURRENT_ACTIONS = 6
 
 STARTUP_SETTINGS = {
@@ -85,6 +86,32 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet in the shared folder and read it back.
+
+    Like a checkpoint it outlives any executor. It is also compressed, lets readers skip columns and tells the planner
+    its size. The shuffle files that led to it are released at once, as nothing can need them again.
+    """
+    spark = df.sparkSession
+    path = scratch_folder(spark, "step")
+    with settings_unless_set(spark, {SHUFFLE_CLEANUP: "true"}):
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def settings_unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those of the settings that the session leaves open."""
+    applied = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in applied:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
+
+
 @contextmanager
 def cached(*frames: DataFrame) -> Iterator[None]:
     """Keep frames that several actions share for the length of a block. Lost blocks are recomputed."""
