@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from fundloom.llm.arrays import slices
 
+_ID_FILTER_WORDS = 1 << 20
+
 
 def whole_text(column: str = "text") -> Column:
     """A text column with null as empty text and any invalid UTF-8 replaced."""
@@ -38,6 +40,18 @@ def record(**fields: Sequence | pa.Array) -> pa.StructArray:
     return pa.RecordBatch.from_pydict(fields).to_struct_array()
 
 
+def with_ids(documents: DataFrame, selected: DataFrame) -> DataFrame:
+    """The documents whose integer ``doc_id`` occurs in ``selected``, which may be of any size.
+
+    A bit set of the ids' lowest bits has a fixed bound and is broadcast. It keeps most other texts out of the shuffle.
+    """
+    word = F.shiftright("doc_id", 6).bitwiseAND(_ID_FILTER_WORDS - 1)
+    bit = F.expr("shiftleft(1L, int(doc_id & 63))")
+    bit_set = selected.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    rows = packed(documents, doc_id=F.col("doc_id"), word=word).join(F.broadcast(bit_set), "word")
+    return unpacked(rows.where(F.col("bits").bitwiseAND(bit) != 0).join(selected, "doc_id", "left_semi"))
+
+
 def packed(df: DataFrame, **working: Column) -> DataFrame:
     """Each row as the struct ``row`` beside working columns, whose names then can't clash with the caller's."""
     return df.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in working.items()))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundloom.llm.decontamination import flag_contamination
+from fundloom.llm.frames import with_ids
 from fundloom.llm.jaccard_join import similarity_classes
 from fundloom.llm.kneser_ney import classify_quality, train_kneser_ney
 from fundloom.llm.language import identify_language, learn_profiles
@@ -71,8 +72,7 @@ def quality_by_perplexity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's perplexity under a model of those labelled good, and whether it is low for its language."""
     documents = read_corpus_table(spark, sf_dir, "documents")
     good = read_corpus_table(spark, sf_dir, "labels").where(F.col("quality") == 1).select("doc_id")
-    trusted = documents.select("doc_id", "text").join(good, "doc_id", "left_semi")
-    return classify_quality(documents, train_kneser_ney(trusted))
+    return classify_quality(documents, train_kneser_ney(with_ids(documents.select("doc_id", "text"), good)))
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fundloom.llm.arrays import Ragged, flat, pieces, run_starts
 from fundloom.llm.frames import row_key
+from fundloom.session import stored
 
 MIN_SHARDS = 32
 TEXT_BYTES_PER_SHARD = 32 << 20
@@ -37,7 +38,7 @@ class Lookups(NamedTuple):
 
 def shard_count(rows: DataFrame) -> int:
     """So many shards that each stands for at most ``TEXT_BYTES_PER_SHARD`` of the rows' ``text``."""
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    size = stored(rows.agg(F.sum(F.octet_length("text")).alias("size"))).first()["size"] or 0
     return max(MIN_SHARDS, math.ceil(size / TEXT_BYTES_PER_SHARD))
 
 
