@@ -21,10 +21,10 @@ from fundloom.llm.frames import record, row_key, text_function, whole_text, with
 from fundloom.llm.shards import MIN_SHARDS, count_keys
 from fundloom.session import stored
 
-STEM_BYTES = (5, 7)
+STEM_BYTES = (4, 5, 6, 7)
 
 # Every term is taken to have occurred in this many more clean documents than it did.
-PRIOR_CLEAN_DOCUMENTS = 1.0
+PRIOR_CLEAN_DOCUMENTS = 0.5
 
 _ITERATIONS = 500
 _NEGLIGIBLE_CHANCE = 1e-4
