@@ -69,7 +69,6 @@ class _Node(NamedTuple):
     parent: int
     depth: int
     kinds: int
-    inherited: int
     holder: int
     linked: int = 0
     text: str | None = None
@@ -82,7 +81,7 @@ class _TreeBuilder(HTMLParser):
         HTMLParser.__init__(self, convert_charrefs=True)
         self.nodes, self.open, self.open_tags = nodes, [("", len(nodes), False)], Counter()
         self.parts, self.linked, self.in_link, self.after_break = [], 0, False, False
-        nodes.append(_Node(-1, 0, 0, 0, len(nodes)))
+        nodes.append(_Node(-1, 0, 0, len(nodes)))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _VOID or tag in _IMPLIED:
@@ -132,7 +131,7 @@ class _TreeBuilder(HTMLParser):
         above = self.nodes[parent]
         # Text is credited to the nearest element that can hold several paragraphs.
         holder = above.holder if text or kinds >= _BITS["h1"] else len(self.nodes)
-        self.nodes.append(_Node(parent, above.depth + 1, kinds, above.inherited | above.kinds, holder, linked, text))
+        self.nodes.append(_Node(parent, above.depth + 1, kinds, holder, linked, text))
         return len(self.nodes) - 1
 
     def _close(self) -> str:
@@ -193,60 +192,70 @@ def parse_pages(pages: list[str]) -> Forest:
             builder.close()
         builder.end_block()
     *numbers, texts = zip(*nodes)
-    parents, depths, kinds, inherited, holders, linked = map(np.array, numbers)
-    owners = np.cumsum(parents < 0) - 1
-    flags = [(bits >> place) & 1 for bits in (kinds, inherited) for place in range(len(_KINDS))]
-    shape = _shape_features(owners, parents, levels(depths), kinds | inherited, holders, texts, linked)
-    return Forest(owners, parents, depths, texts, np.array([*flags, *shape], np.float32).T)
-
-
-def _shape_features(
-    pages: np.ndarray,
-    parents: np.ndarray,
-    by_depth: list[np.ndarray],
-    within: np.ndarray,
-    holders: np.ndarray,
-    texts: Sequence[str | None],
-    linked: np.ndarray,
-) -> list[np.ndarray]:
-    """What the amount, the links and the place of its text say about each node, whatever its markup is called."""
-    size, roots = len(pages), np.flatnonzero(parents < 0)
-    places, above = np.arange(size), np.where(parents < 0, np.arange(size), parents)
-    own = np.array([len(text or "") for text in texts])
-    leaf = own > 0
+    parents, depths, kinds, holders, linked = map(np.array, numbers)
+    shape = _Shape(parents, depths)
+    return Forest(shape.pages, parents, depths, texts, np.array(_features(shape, kinds, holders, linked, texts), "f4").T)
 
-    def below(values: np.ndarray) -> np.ndarray:
-        return subtree_sums(values, parents, by_depth)
 
-    def under(marked: np.ndarray) -> np.ndarray:
-        marked = marked.copy()
-        for nodes in by_depth:
-            marked[nodes] |= marked[parents[nodes]]
-        return marked
+class _Shape:
+    """Passes over the trees of a forest."""
 
-    def first_of_page(marked: np.ndarray) -> np.ndarray:
-        return np.minimum.reduceat(np.where(marked, places, size), roots)[pages]
+    def __init__(self, parents: np.ndarray, depths: np.ndarray) -> None:
+        self.parents, self.by_depth, self.places = parents, levels(depths), np.arange(len(parents))
+        self.pages, self.roots = np.cumsum(parents < 0) - 1, np.flatnonzero(parents < 0)
+        self.root, self.above = self.roots[self.pages], np.where(parents < 0, self.places, parents)
 
-    length, blocks = below(own), below(leaf)
-    link_share = below(linked) / np.maximum(length, 1)
-    page_share = length / np.maximum(length[roots][pages], 1)
-    in_furniture = within & (_BITS["furniture"] | _BITS["named_furniture"]) > 0
-    in_main, in_title = within & _BITS["main"] > 0, within & _BITS["h1"] > 0
+    def below(self, values: np.ndarray) -> np.ndarray:
+        return subtree_sums(values, self.parents, self.by_depth)
+
+    def handed_down(self, flags: np.ndarray) -> np.ndarray:
+        """Each node's flags together with those of its ancestors."""
+        flags = flags.copy()
+        for nodes in self.by_depth:
+            flags[nodes] |= flags[self.parents[nodes]]
+        return flags
+
+    def page_maximum(self, values: np.ndarray) -> np.ndarray:
+        return np.maximum.reduceat(values, self.roots)[self.pages]
 
-    title = first_of_page(leaf & in_title & ~in_furniture & (link_share < 0.5))
+    def first_of_page(self, marked: np.ndarray) -> np.ndarray:
+        """For each node, its page's first marked node, or the number of nodes if there is none."""
+        return -self.page_maximum(-np.where(marked, self.places, len(marked)))
+
+
+def _features(
+    shape: _Shape, kinds: np.ndarray, holders: np.ndarray, linked: np.ndarray, texts: Sequence[str | None]
+) -> list[np.ndarray]:
+    """What its markup, and the amount, links and place of its text, say about each node."""
+    places, size, below = shape.places, len(texts), shape.below
+    own = np.array([len(text or "") for text in texts])
+    leaf = own > 0
+    length, blocks = below(own), below(leaf)
+    link_share, page_share = below(linked) / np.maximum(length, 1), length / np.maximum(length[shape.root], 1)
+
+    # A form, or a class such as "has-sidebar", around the title and most of the page says nothing about its parts.
+    wraps_page = (page_share > 0.95) | (page_share > 0.5) & (below(kinds & _BITS["h1"]) > 0)
+    kinds = np.where(wraps_page, kinds & ~(_BITS["form"] | _BITS["named_furniture"]), kinds)
+    within = shape.handed_down(kinds)
+    in_furniture = within & (_BITS["furniture"] | _BITS["named_furniture"] | _BITS["form"]) > 0
+    in_main, in_header = within & _BITS["main"] > 0, within & _BITS["header"] > 0
+    over_main = below(leaf & in_main & ~in_furniture) > 0
+
+    # The title is the longest plain first-level heading, and its section the smallest element in which text follows it.
+    headline = own * ((within & _BITS["h1"] > 0) & ~in_furniture & (link_share < 0.5)) * np.where(in_main, 100, 1)
+    title = shape.first_of_page((headline > 0) & (headline == shape.page_maximum(headline)))
     over_title = below(places == title) > 0
-    # The title's section is the smallest element, short of the page, in which more than a line or two follow it.
-    roomy = over_title & (blocks > 1) & (length > below(own * (places <= title)) + 80 * (within & _BITS["header"] > 0))
-    section = np.maximum.reduceat(np.where(roomy, places, -1), roots)[pages]
-    beside_title = under((places == section) & (parents >= 0))
+    followed = over_title & (below(own * (places > title)) > 80 * in_header)
+    section = shape.page_maximum(np.where(followed, places, -1))
+    beside_title = shape.handed_down((places == section) & (places != shape.root))
 
     # The core is the element that directly holds the most plain text, weighted by where that text stands.
     weight = np.where(in_furniture, 0.02, 1) * np.where(in_main, 4, 1) * np.where(beside_title, 8, 1)
     held = np.bincount(holders, (own - linked) * weight, size) * np.where(places == section, 4, 1)
-    core = first_of_page(held == np.maximum.reduceat(held, roots)[pages])
-    in_core, over_core = under(places == core), below(places == core) > 0
-    has_main = below(leaf & in_main & ~in_furniture) > 0
+    core = shape.first_of_page(held == shape.page_maximum(held))
+    in_core, over_core = shape.handed_down(places == core), below(places == core) > 0
     return [
+        *((flags >> place) & 1 for flags in (kinds, within[shape.above]) for place in range(len(_KINDS))),
         np.ones(size),
         leaf,
         length == 0,
@@ -255,17 +264,17 @@ def _shape_features(
         np.array([bool(text) and text[-1] in ".!?。" for text in texts]),
         link_share,
         link_share > 0.5,
-        link_share[above],
+        link_share[shape.above],
         page_share,
         in_core,
-        in_core & in_furniture & ~in_furniture[core],
+        in_core & in_furniture,
         holders == core,
         over_core,
+        over_core[shape.above],
         over_title,
         beside_title,
         (places < title) & (title < size) & ~over_title,
         (places > title) & (places < core),
         (places > core) & ~in_core,
-        has_main[roots][pages] & ~has_main & ~in_main,
-        over_core[above],
+        over_main[shape.root] & ~over_main & ~in_main,
     ]
