@@ -17,7 +17,6 @@ from fundloom.session import materialize
 RUNNING_DAYS = 35
 LAPSE_DAYS = 60
 
-_MONTHS_REMEMBERED = 36
 _RECENT_MONTHS = 4
 
 
@@ -69,17 +68,16 @@ def _traits() -> dict[str, Column]:
 
 
 def _features(traits: Iterable[str]) -> Column:
-    """Aggregate: the features of a plan's payments up to the cut. Paid months are bits, to spare a distinct count."""
+    """Aggregate: the features of a plan's payments up to the cut. The calendar bounds its set of paid months."""
     days_ago, months_ago = F.col("days_ago"), F.col("months_ago")
     known = days_ago >= 0
-    month_bit = F.when(months_ago.between(1, _MONTHS_REMEMBERED), F.expr("shiftleft(1L, months_ago - 1)"))
-    paid_months = F.coalesce(F.bit_or(month_bit), F.lit(0))
-    months_due = F.least(F.max(months_ago), F.lit(_MONTHS_REMEMBERED))
+    paid_months, months_due = F.collect_set(F.when(months_ago >= 1, months_ago)), F.max(months_ago)
+    recently_paid = F.filter(paid_months, lambda ago: ago <= _RECENT_MONTHS)
 
     log_tenure = F.log1p(F.max(days_ago))
     overdue = F.min(F.when(known, days_ago)) > 31
-    missed_share = F.try_divide(months_due - F.bit_count(paid_months), months_due + _RECENT_MONTHS)
-    recently_missed = F.least(months_due, F.lit(_RECENT_MONTHS)) - F.bit_count(paid_months % 2**_RECENT_MONTHS)
+    missed_share = F.try_divide(months_due - F.size(paid_months), months_due + _RECENT_MONTHS)
+    recently_missed = F.least(months_due, F.lit(_RECENT_MONTHS)) - F.size(recently_paid)
     log_payments_a_month = F.log(F.greatest(F.try_divide(F.count_if(known), F.max(months_ago) + 1), F.lit(1.0)))
     habits = [log_tenure, overdue, missed_share, recently_missed, log_payments_a_month]
     features = habits + [F.avg(F.when(known, F.col(trait))) for trait in traits]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.finance import LUMPSUM, SIP
 from fundloom.operators.common import identified, latest
-from fundloom.operators.joins import with_group_aggregates
+from fundloom.operators.joins import lookup_join, with_group_aggregates
 from fundloom.operators.ranking import with_row_number
 from fundloom.session import materialize
 
@@ -29,13 +29,13 @@ def personalized_fund_picks(
 
     The last ``held_out_days`` of purchases are ignored so that the picks can be checked; pass 0 to use everything.
     """
-    bought = materialize(
+    folios = (
         identified(transactions)
         .where(F.col("transaction_type").isin(SIP, LUMPSUM))
         .groupBy("investor_id", "amfi_code")
         .agg(F.min("transaction_date").alias("first_date"), F.max("transaction_date").alias("last_date"))
-        .join(master.select("amfi_code", "fund_house"), "amfi_code")
     )
+    bought = materialize(lookup_join(folios, master.select("amfi_code", "fund_house"), "amfi_code", "investor_id"))
     owned = bought.where(F.col("first_date") <= F.date_sub(latest(bought, "last_date"), held_out_days))
     lists = materialize(_popularity_lists(owned))
     # A null house stands for the whole market.
@@ -94,14 +94,11 @@ def _loyalty(held: DataFrame, lists: DataFrame) -> float:
 def _list_heads(held: DataFrame, lists: DataFrame, k: int) -> DataFrame:
     """The first n + ``k`` funds of each list on which an investor holds n, which include its best ``k`` new ones.
 
-    Places are produced page by page, so that a pooled account never needs one long array.
+    Places are produced page by page, so that a pooled account never needs one long array. Every investor asks for the
+    head of the market's list, which makes its places dominant keys.
     """
     last, page = F.col("count") + k - 1, F.col("page")
-    wanted = held.withColumn("page", F.explode(F.sequence(F.lit(0), last, F.lit(_PAGE)))).select(
-        "investor_id",
-        "count",
-        F.col("fund_house").alias("wanted_house"),
-        F.explode(F.sequence(page, F.least(page + _PAGE - 1, last))).alias("wanted_place"),
-    )
-    same_list = F.col("wanted_house").eqNullSafe(F.col("fund_house"))
-    return wanted.join(lists, same_list & (F.col("wanted_place") == F.col("place")))
+    paged = held.withColumn("page", F.explode(F.sequence(F.lit(0), last, F.lit(_PAGE))))
+    places = paged.withColumn("place", F.explode(F.sequence(page, F.least(page + _PAGE - 1, last))))
+    entry = F.struct("fund_house", "place").alias("entry")
+    return lookup_join(places.select("investor_id", "count", entry), lists.select("*", entry), "entry", "investor_id")

@@ -8,17 +8,13 @@ from pyspark.sql import functions as F
 from fundloom.functions.finance import TRANSACTION_TYPES
 from fundloom.functions.numeric import finite, whole_number
 from fundloom.functions.parsing import parse_choice, parse_date, parse_number
-from fundloom.operators.common import evaluate_once
-from fundloom.operators.joins import hot_keys
+from fundloom.operators.common import evaluate_once, stack
 from fundloom.schemas import SUPPLIED_METRICS
 
 # Outcomes of the identity check, and the one assumed when a row has none of them.
 KYC_STATUSES = ("Verified", "Pending", "Rejected")
 DEFAULT_KYC_STATUS = "Pending"
 
-# About thirty years of trading days.
-CROWDED_FUND_ROWS = 8_000
-
 
 def parse_dates(df: DataFrame, column: str, drop: bool = True) -> DataFrame:
     """Parse a date column. Rows without a valid date are dropped, or keep a null if ``drop`` is false."""
@@ -70,43 +66,36 @@ def placeable(parsed_nav: DataFrame) -> DataFrame:
     return parsed_nav.where(F.col("amfi_code").isNotNull() & F.col("date").isNotNull())
 
 
-def _as_text(prices: DataFrame, *further: Column | str) -> DataFrame:
-    return prices.select("seq", "amfi_code", F.col("date").cast("string"), F.col("nav").cast("string"), *further)
+def _deliveries(raw_nav: DataFrame) -> DataFrame:
+    return placeable(parse_nav(raw_nav.select("seq", "amfi_code", "date", "nav")))
 
 
-def _gathered_by_fund(raw_nav: DataFrame, *source: str) -> DataFrame:
-    """The price rows that decide the cleaning, parsed, with each fund's rows in one partition.
+def _per_day(deliveries: DataFrame, **sources: Column) -> DataFrame:
+    """One row per fund and day with, for each source, its first price, which wins, and its last readable one.
 
-    This is the only shuffle that most rows take: the cleaning and all per-fund analytics after it reuse it. A count
-    of the fund column comes first. Funds with more rows than a long history explains are thinned out before the
-    shuffle, so that no fund's partition outgrows the calendar.
+    Tasks reduce their own rows first, so neither a day nor a fund can swamp one. The windows that follow shuffle these
+    days by fund, and all per-fund analytics reuse that partitioning.
     """
-    rows = _as_text(raw_nav, *source).where(F.col("amfi_code").isNotNull())
-    crowded = [fund.amfi_code for fund in hot_keys(rows, "amfi_code", CROWDED_FUND_ROWS).collect()]
-    if crowded:
-        is_crowded = F.col("amfi_code").isin(crowded)
-        rows = rows.where(~is_crowded).unionByName(_thinned(rows.where(is_crowded), *source))
-    return placeable(parse_nav(rows.repartition("amfi_code")))
-
-
-def _thinned(raw_nav: DataFrame, *source: str) -> DataFrame:
-    """Per fund, day and source, only the first delivery, which wins, and the last readable one, which fills gaps."""
-    readable_seq = F.when(F.col("nav").isNotNull(), F.col("seq"))
-    first = F.struct(F.min("seq").alias("seq"), F.min_by("nav", "seq").alias("nav"))
-    last = F.struct(F.max(readable_seq).alias("seq"), F.max_by("nav", readable_seq).alias("nav"))
-    decisive = F.when(last["seq"] > first["seq"], F.array(first, last)).otherwise(F.array(first))
-    day = ["amfi_code", "date", *source]
-    days = placeable(parse_nav(raw_nav)).groupBy(*day).agg(decisive.alias("decisive"))
-    return _as_text(days.select(*day, F.inline("decisive")), *source)
-
-
-def filled_days(raw_nav: DataFrame) -> DataFrame:
-    """Each fund's first delivered price of each day, filled forward if unreadable. It may be null or negative."""
-    order = ("date", "seq")
-    rows = _gathered_by_fund(raw_nav)
-    rows = rows.withColumn("_day_before", F.lag("date").over(Window.partitionBy("amfi_code").orderBy(*order)))
-    opens_day = ~F.col("date").eqNullSafe(F.col("_day_before"))
-    return forward_fill(rows, "nav", order=order).where(opens_day).select("amfi_code", "date", "nav")
+    decisive = []
+    for name, delivered in sources.items():
+        decisive += [
+            F.min_by("nav", F.when(delivered, F.col("seq"))).alias(f"{name}_first"),
+            F.max_by("nav", F.when(delivered & F.col("nav").isNotNull(), F.col("seq"))).alias(f"{name}_last"),
+            F.max(delivered).alias(f"{name}_present"),
+        ]
+    return deliveries.groupBy("amfi_code", "date").agg(*decisive)
+
+
+def _filled(first: str, last: Column | str) -> Column:
+    """A day's first price or, if that is unreadable, the last readable one of the fund's earlier days."""
+    earlier = Window.partitionBy("amfi_code").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(first, F.last(last, ignorenulls=True).over(earlier))
+
+
+def filled_days(deliveries: DataFrame) -> DataFrame:
+    """Each fund's first parsed price of each day, filled forward if unreadable. It may be null or negative."""
+    days = _per_day(deliveries, main=F.lit(True))
+    return days.select("amfi_code", "date", _filled("main_first", "main_last").alias("nav"))
 
 
 def clean_nav(raw_nav: DataFrame) -> DataFrame:
@@ -115,27 +104,22 @@ def clean_nav(raw_nav: DataFrame) -> DataFrame:
     An unreadable price takes the nearest earlier readable one, in order of date and ``seq``; each day keeps its
     first delivery; then prices of 0 or less go. A day filled from such a price therefore goes too.
     """
-    return filled_days(raw_nav).where(F.col("nav") > 0)
+    return filled_days(_deliveries(raw_nav)).where(F.col("nav") > 0)
 
 
 def combine_nav_sources(scheme_lines: DataFrame, raw_nav: DataFrame) -> DataFrame:
     """Merge the lines of per-scheme files with the cleaned main history; ``source`` tells which one won the day.
 
     A file's first line for a day beats the main history even if its price is unreadable. It is then filled from
-    the latest earlier price of either source. Both cleanings share one shuffle and one sort.
+    the latest earlier price of either source. Both cleanings share their shuffles and their sort.
     """
-    is_main, nav, order = F.col("_is_main"), F.col("nav"), ("date", "_is_main", "seq")
-    files = _as_text(scheme_lines, F.lit(False).alias("_is_main"))
-    rows = _gathered_by_fund(files.unionByName(_as_text(raw_nav, F.lit(True).alias("_is_main"))), "_is_main")
-
-    history = Window.partitionBy("amfi_code").orderBy(*order)
-    opens_day = ~F.col("date").eqNullSafe(F.lag("date").over(history))
-    first_main = opens_day | ~F.lag(is_main).over(history)
-    filled_main = F.last(F.when(is_main, nav), ignorenulls=True).over(history.rowsBetween(Window.unboundedPreceding, 0))
-    offered = F.when(~is_main, nav).when(first_main & (filled_main > 0), filled_main)
-    rows = rows.withColumns({"nav": offered, "_wins": opens_day & (~is_main | offered.isNotNull())})
-    winners = forward_fill(rows, "nav", order=order).where(F.col("_wins") & (nav > 0))
-    return winners.select("amfi_code", "date", "nav", F.when(is_main, "main").otherwise("scheme_file").alias("source"))
+    is_main, in_file = F.col("source") == "main", F.col("file_present")
+    deliveries = stack({"scheme_file": _deliveries(scheme_lines), "main": _deliveries(raw_nav)}, "source")
+    days = _per_day(deliveries, main=is_main, file=~is_main).withColumn("main", _filled("main_first", "main_last"))
+    clean_main = F.when(F.col("main_present") & (F.col("main") > 0), F.col("main"))
+    nav = F.when(in_file, _filled("file_first", F.coalesce(clean_main, "file_last"))).otherwise(clean_main)
+    source = F.when(in_file, "scheme_file").otherwise("main")
+    return days.select("amfi_code", "date", nav.alias("nav"), source.alias("source")).where(F.col("nav") > 0)
 
 
 def usable_prices(raw_nav: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.functions.finance import flow_totals
+from fundloom.operators.joins import lookup_join
 
 _FUND_DESCRIPTION = ("amfi_code", "scheme_name", "fund_house", "category", "sub_category", "plan", "risk_category")
 _FUND_FIGURES = ("aum_crore", "expense_ratio_pct", "return_1yr_pct", "return_3yr_pct", "sharpe_ratio")
@@ -30,7 +31,8 @@ def fund_overview(views: Mapping[str, DataFrame]) -> DataFrame:
 
 def monthly_flows(views: Mapping[str, DataFrame]) -> DataFrame:
     """Purchases, redemptions and net flow per month, fund house and category."""
-    rows = views["transactions"].join(views["funds"].select("fund_key", "fund_house", "category"), "fund_key")
+    funds = views["funds"].select("fund_key", "fund_house", "category")
+    rows = lookup_join(views["transactions"], funds, "fund_key", spread_by="seq")
     return rows.groupBy(F.trunc("date", "month").alias("month"), "fund_house", "category").agg(*flow_totals())
 
 

@@ -1,7 +1,6 @@
 """Joins that recur across the library, including those that must withstand one dominant key.
 
-Dimensions grow with the data, so none is hinted for broadcast: Spark broadcasts one when its measured size allows
-and otherwise shuffles and splits skewed partitions.
+Dimensions grow with the data, so none is broadcast unless its size has been checked, by Spark or by a count.
 """
 
 from collections.abc import Sequence
@@ -14,8 +13,9 @@ from fundloom.session import materialize
 
 SALT = "_salt"
 SALT_VALUES = 4096
-MAX_HOT_KEYS = 10_000
+ROWS_PER_PIECE = 50_000
 BROADCAST_ROWS = 100_000
+BLOCK = "_block"
 TILE = ("_left_block", "_right_block")
 
 
@@ -54,25 +54,13 @@ def with_group_aggregates(df: DataFrame, keys: Sequence[str], spread_by: str, *a
     return keyed.withColumn(SALT, salt_of(spread_by)).join(groups, ["_group", SALT]).drop("_group", SALT)
 
 
-def hot_keys(rows: DataFrame, key: str, more_than: int) -> DataFrame:
-    """The keys with more than a number of rows, with their ``count``.
-
-    Only the ``MAX_HOT_KEYS`` most frequent are named, so the result may be collected or broadcast. Any other key
-    holds under a ten-thousandth of the rows and needs no special treatment.
-    """
-    frequent = rows.groupBy(key).count().where(F.col("count") > more_than)
-    return frequent.orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS)
-
-
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner", rows_per_piece: int = 50_000
-) -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
     """Inner- or left-join ``rows`` to a large lookup, cutting every frequent key into pieces that join separately.
 
     Only the lookup rows of those keys are repeated.
     """
-    frequent = rows.groupBy(F.col(key).alias("_hot")).count().where(F.col("count") > rows_per_piece)
-    hot = frequent.select("_hot", F.ceil(F.col("count") / rows_per_piece).alias("_pieces"))
+    frequent = rows.groupBy(F.col(key).alias("_hot")).count().where(F.col("count") > ROWS_PER_PIECE)
+    hot = frequent.select("_hot", F.ceil(F.col("count") / ROWS_PER_PIECE).alias("_pieces"))
     pieces = F.coalesce("_pieces", F.lit(1))
 
     def salted(df: DataFrame, salt: Column) -> DataFrame:
@@ -84,15 +72,21 @@ def salted_join(
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """Join rows that one key may dominate to a lookup of narrow rows, which is counted first.
+    """Join rows that one key may dominate to a lookup of narrow rows, whose size is checked first.
 
-    A lookup of up to ``BROADCAST_ROWS`` rows is broadcast, so ``rows`` don't move. A larger one is joined with salt.
+    A lookup within Spark's broadcast threshold, or counted at up to ``BROADCAST_ROWS`` rows, is broadcast, so ``rows``
+    don't move. A larger one, like any in a session that has turned broadcasts off, is joined with salt.
     """
-    if lookup.count() <= BROADCAST_ROWS:
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if limit >= 0 and (_planned_bytes(lookup) <= limit or lookup.count() <= BROADCAST_ROWS):
         return rows.join(F.broadcast(lookup), key, how)
     return salted_join(rows, lookup, key, spread_by, how)
 
 
+def _planned_bytes(df: DataFrame) -> int:
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def tile(left: DataFrame, right: DataFrame, key: str, spread_by: str, block_rows: int) -> tuple[DataFrame, DataFrame]:
     """Cut the work of comparing each key's left rows with its right rows into tiles of bounded size.
 
@@ -116,3 +110,15 @@ def tile(left: DataFrame, right: DataFrame, key: str, spread_by: str, block_rows
         )
 
     return spread(left, 0, 1), spread(right, 1, 0)
+
+
+def tile_within(rows: DataFrame, key: str, spread_by: str, block_rows: int) -> DataFrame:
+    """Like ``tile`` for comparing each key's rows among themselves, with a tile per unordered pair of blocks.
+
+    Each row comes back once per tile that it takes part in, with the ``TILE`` columns and its own ``BLOCK``.
+    """
+    sized = with_group_aggregates(rows, [key], spread_by, F.ceil(F.count("*") / block_rows).alias("_blocks"))
+    dealt = sized.withColumn(BLOCK, F.pmod(F.xxhash64(spread_by), "_blocks"))
+    met = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    pair = F.least(BLOCK, "_other"), F.greatest(BLOCK, "_other")
+    return met.withColumns(dict(zip(TILE, pair))).drop("_blocks", "_other")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from fundloom.functions.numeric import finite
 from fundloom.operators import cleaning
 from fundloom.operators.common import stack
-from fundloom.session import materialize
+from fundloom.operators.joins import lookup_join
+from fundloom.session import stored
 
 # Supplied returns beyond this many percent are extreme; valid expense ratios lie in this range, ends included.
 EXTREME_RETURN_PCT = 100.0
@@ -80,7 +81,8 @@ def profile_table(df: DataFrame) -> DataFrame:
         F.expr(" + ".join(findings[start : start + _BITS_PER_WORD])).alias(f"word{start // _BITS_PER_WORD}")
         for start in range(0, len(findings), _BITS_PER_WORD)
     ]
-    fingerprint = [F.xxhash64(F.lit(half), *values.columns) for half in (1, 2)]
+    # The hash skips nulls, so each column also says whether it is one.
+    fingerprint = [F.xxhash64(F.lit(half), *values.columns, *map(F.isnull, values.columns)) for half in (1, 2)]
     distinct_rows = values.groupBy(*fingerprint, *words).agg(F.count("*").alias("copies"))
     report = distinct_rows.agg(profiles.alias("profiles")).select(F.explode("profiles")).select("key", "value.*")
     return report.toDF("column_name", "data_type", "row_count", "null_count", "infinite_count", "duplicate_rows")
@@ -106,11 +108,11 @@ def performance_anomalies(performance: DataFrame) -> DataFrame:
 
 def nav_audit(raw_nav: DataFrame) -> DataFrame:
     """Every raw price row, counted under the first cleaning rule that removes it or as ``kept``."""
-    parsed = cleaning.parse_nav(raw_nav)
+    parsed = stored(cleaning.parse_nav(raw_nav))
     nav, dated, coded = F.col("nav"), F.col("date").isNotNull(), F.col("amfi_code").isNotNull()
     # Date and seq as one number, whose minimum needs no sort.
     place = F.unix_date("date") * F.lit(Decimal(2**64)) + F.col("seq")
-    funds = materialize(
+    funds = stored(
         parsed.groupBy("amfi_code").agg(
             F.count_if(~dated).alias("bad_date"),
             F.count_if(dated & ~coded).alias("missing_code"),
@@ -118,9 +120,9 @@ def nav_audit(raw_nav: DataFrame) -> DataFrame:
             F.min(F.when(nav.isNotNull(), place)).alias("first_readable"),
         )
     )
-    unreadable = cleaning.placeable(parsed).where(nav.isNull()).join(funds, "amfi_code")
+    unreadable = lookup_join(cleaning.placeable(parsed).where(nav.isNull()), funds, "amfi_code", spread_by="seq")
     too_early = F.col("first_readable").isNull() | (place < F.col("first_readable"))
-    days = cleaning.filled_days(raw_nav)
+    days = cleaning.filled_days(cleaning.placeable(parsed))
     tallies = [
         funds.select("bad_date", "missing_code", "placed"),
         unreadable.agg(F.count_if(too_early).alias("unfilled")),

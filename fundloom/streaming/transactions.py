@@ -8,7 +8,7 @@ from fundloom.functions.parsing import month_label
 from fundloom.operators.cleaning import clean_transactions, validate_transactions
 from fundloom.operators.common import identified
 from fundloom.operators.investors import LONGEST_SAFE_GAP_DAYS, REGULAR_PAYMENTS
-from fundloom.operators.joins import with_fund_attributes
+from fundloom.operators.joins import lookup_join
 from fundloom.schemas import EXTRACTS, columns
 from fundloom.session import materialize, run_concurrently
 from fundloom.sources.batch_tables import BatchTable, KeyedTable
@@ -37,7 +37,8 @@ class TransactionLoad(StreamJob):
             .otherwise(LOADED)
         )
         validated = validate_transactions(rows.withColumn("received", F.struct(*rows.columns)))
-        matched = with_fund_attributes(validated, self.master, F.lit(True).alias("listed"))
+        listed = self.master.select("amfi_code", F.lit(True).alias("listed"))
+        matched = lookup_join(validated, listed, "amfi_code", spread_by="seq", how="left")
         routed = matched.withColumn("outcome", outcome)
         writes = [
             (self.loaded, routed.where(F.col("outcome") == LOADED)),

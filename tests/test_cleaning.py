@@ -59,18 +59,13 @@ def walk(ordered):
         yield rule, fund, d, nav, source
 
 
-@pytest.fixture(params=[cleaning.CROWDED_FUND_ROWS, 12], ids=["plain", "crowded funds thinned"])
-def any_crowding(request, monkeypatch):
-    monkeypatch.setattr(cleaning, "CROWDED_FUND_ROWS", request.param)
-
-
 def test_filling_comes_before_the_positivity_test(spark):
     texts = [None, "1,000.5", "N.A.", "0", None, "12"]
     cleaned = cleaning.clean_nav(raw_nav(spark, [("A", day(n).isoformat(), nav) for n, nav in enumerate(texts, 1)]))
     assert rows(cleaned, "date", "nav") == [(day(2), 1000.5), (day(3), 1000.5), (day(6), 12.0)]
 
 
-def test_clean_nav_matches_a_row_by_row_walk_and_is_idempotent(spark, any_crowding):
+def test_clean_nav_matches_a_row_by_row_walk_and_is_idempotent(spark):
     lines = random_lines(1, 500)
     cleaned = cleaning.clean_nav(as_extract(spark, lines))
     expected = [row[1:4] for row in walk(placed(lines, 0)) if row[0] == "kept"]
@@ -78,7 +73,7 @@ def test_clean_nav_matches_a_row_by_row_walk_and_is_idempotent(spark, any_crowdi
     assert rows(cleaning.clean_nav(cleaned.selectExpr("0L AS seq", "*"))) == expected
 
 
-def test_combining_equals_cleaning_twice(spark, any_crowding):
+def test_combining_equals_cleaning_twice(spark):
     history, files = random_lines(2, 400), random_lines(3, 150)
     main = [(fund, d, 1, 0, nav) for rule, fund, d, nav, _ in walk(placed(history, 1)) if rule == "kept"]
     expected = [
@@ -87,15 +82,15 @@ def test_combining_equals_cleaning_twice(spark, any_crowding):
     assert rows(cleaning.combine_nav_sources(as_extract(spark, files), as_extract(spark, history))) == expected
 
 
-def test_a_crowded_fund_reaches_its_partition_with_two_rows_a_day(spark):
-    copies = spark.range(3 * cleaning.CROWDED_FUND_ROWS).selectExpr(
+def test_a_crowded_fund_reaches_its_partition_with_one_row_a_day(spark):
+    copies = spark.range(24_000).selectExpr(
         "id AS seq", "'A' AS amfi_code", "concat('2024-01-0', id % 5 + 1) AS date", "string(id + 1) AS nav"
     )
-    assert cleaning._gathered_by_fund(copies).count() == 10
+    assert cleaning._per_day(cleaning._deliveries(copies), main=copies.seq >= 0).count() == 5
     assert rows(cleaning.clean_nav(copies), "nav") == [(1.0,), (2.0,), (3.0,), (4.0,), (5.0,)]
 
 
-def test_the_audit_accounts_for_every_price_row(spark, any_crowding):
+def test_the_audit_accounts_for_every_price_row(spark):
     lines = random_lines(4, 500)
     expected = Counter(row[0] for row in walk(placed(lines, 0)))
     expected.update("bad_date" if d is None else "missing_code" for _, fund, d, _ in lines if not (fund and d))
