@@ -30,6 +30,8 @@ def unit_rows(series: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def correlations(left: pa.Table, right: pa.Table) -> np.ndarray:
     """Correlations between two tables' ``returns``, without the noise that would break ties between equal funds."""
+    if not (len(left) and len(right)):
+        return np.zeros((len(left), len(right)))
     return np.round(unit_rows(left["returns"]) @ unit_rows(right["returns"]).T, 13).clip(-1, 1)
 
 
@@ -74,3 +76,26 @@ def solve_rates(flows: pa.Array, lowest: float, highest: float, tolerance: float
         root_is_above = sign_at(middle) == low_sign
         low, high = np.where(root_is_above, middle, low), np.where(root_is_above, high, middle)
     return pa.array((low + high) / 2, mask=~bracketed)
+
+
+def trailing_percentiles(series: pa.Array, window_days: int, fraction: float) -> pa.Array:
+    """For each entry of ascending lists of (date, value), the interpolated percentile of the ``window_days`` before it.
+
+    It is null until the list is that old, and where those days have no entry.
+    """
+    found = []
+    for entries in series:
+        dates, values = entries.values.flatten()
+        days, values = dates.cast(pa.int32()).to_numpy(), values.to_numpy()
+        starts = np.searchsorted(days, days - window_days)
+        sizes = np.arange(len(days)) - starts
+        tested = np.flatnonzero((days - window_days >= days[:1]) & (sizes > 0))
+        steps = np.arange(sizes.max(initial=0))
+        windows = values.take(starts[tested, None] + steps, mode="clip")
+        ascending = np.sort(np.where(steps < sizes[tested, None], windows, np.inf))
+        position, rows = fraction * (sizes[tested] - 1), np.arange(len(tested))
+        below, above = (ascending[rows, side(position).astype(int)] for side in (np.floor, np.ceil))
+        percentiles = np.full(len(days), np.nan)
+        percentiles[tested] = below + (above - below) * (position % 1)
+        found.append(pa.array(percentiles, mask=np.isnan(percentiles)))
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)], dtype=np.int32), pa.concat_arrays(found))

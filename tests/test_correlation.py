@@ -28,7 +28,7 @@ def assert_good_peers(found, codes, moves):
         ranking = list(zip(-own.correlation, own.peer_code))
         assert ranking == sorted(ranking)
         shortfalls.append(np.sort(row)[-5:].mean() - own.correlation.mean())
-    assert np.mean(np.array(shortfalls) <= 0.02) >= 0.95
+    assert max(shortfalls) <= 0.02
 
 
 def test_a_house_split_into_tiles_gives_its_whole_triangle(spark):
@@ -52,7 +52,7 @@ def test_peers_are_good_whatever_the_structure_and_despite_many_copies(spark, st
     moves = (style_strength * rng.normal(size=(12, 50))[rng.integers(12, size=450)] + rng.normal(size=(450, 50))) / 100
     moves[:150] = moves[0]
     codes = [f"F{n:03d}" for n in range(450)]
-    assert_good_peers(correlated_peers(priced(spark, codes, moves, flat=[1.0, 1.0]), block_funds=40), codes, moves)
+    assert_good_peers(correlated_peers(priced(spark, codes, moves, flat=[1.0, 1.0]), cell_funds=25), codes, moves)
 
 
 def test_few_funds_get_each_other(spark):
