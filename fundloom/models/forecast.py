@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.finance import TRADING_DAYS
 from fundloom.operators.common import latest
+from fundloom.session import stored
 
 
 def fund_performance_forecast(
@@ -20,6 +21,7 @@ def fund_performance_forecast(
     Volatility persists but reverts, so the predicted variance blends an exponentially weighted one with the fund's
     long-run variance. Recent means say little about the next ones, so the predicted mean is the long-run mean.
     """
+    returns = stored(returns.select("amfi_code", "date", "daily_return"))
     daily, age = F.col("daily_return"), F.col("age")
     known, held_out = F.when(age >= 0, daily), F.when(age < 0, daily)
     weight = F.when(age >= 0, F.pow(F.lit(0.5), age / half_life_days))

@@ -3,14 +3,13 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundloom.functions.finance import TRADING_DAYS, growth_rate, years_before
 from fundloom.functions.numeric import finite
 from fundloom.functions.statistics import population_std
 from fundloom.operators.common import latest, stack
-from fundloom.operators.joins import restrict_to
 from fundloom.operators.returns import fund_history, fund_history_so_far
 
 # The indexes that funds are compared with, and the one that alpha and beta refer to.
@@ -84,15 +83,20 @@ def tracking_error(returns: DataFrame, benchmarks: DataFrame, indexes: Sequence[
 
 
 def cumulative_returns(
-    returns: DataFrame, benchmarks: DataFrame, funds: DataFrame, years: int = 3, indexes: Sequence[str] = INDEXES
+    returns: DataFrame,
+    benchmarks: DataFrame,
+    funds: Sequence[str],
+    end: Column | None = None,
+    years: int = 3,
+    indexes: Sequence[str] = INDEXES,
 ) -> DataFrame:
-    """Growth of the chosen funds and of the indexes over the last ``years`` up to the latest price of any fund.
+    """Growth of some funds and of the indexes over the ``years`` before ``end``, by default the latest price of all.
 
     A fund's daily rate compounds once per price, so a move across a gap counts for one day only.
     """
-    recent = F.col("date") >= years_before(latest(returns), years)
+    recent = F.col("date") >= years_before(latest(returns) if end is None else end, years)
     growth = F.product(1 + F.col("daily_return")).over(fund_history_so_far()) - 1
-    fund_lines = restrict_to(returns.where(recent), funds).select(
+    fund_lines = returns.where(recent & F.col("amfi_code").isin(*funds)).select(
         F.col("amfi_code").alias("series"),
         "date",
         F.when(F.col("daily_return").isNotNull(), growth).alias("cum_return"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundloom.functions.numeric import interpolate, percentile_position, round_half_even
-from fundloom.session import materialize
+from fundloom.session import materialize, stored
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -119,7 +119,7 @@ def histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
 
     The last bin is closed. Equal values get a range of 1 around them, and no values give no rows.
     """
-    values = df.select(F.col(column).alias("value")).where(F.col("value").isNotNull())
+    values = stored(df.select(F.col(column).alias("value")).where(F.col("value").isNotNull()))
     margin = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
     first, last = F.min("value") - margin, F.max("value") + margin
     scale = values.agg(F.struct(first.alias("start"), ((last - first) / bins).alias("width"))).scalar()

@@ -1,7 +1,7 @@
 """Return and risk metrics per fund.
 
 Each metric is a set of named aggregates over a fund's rows. ``fund_metrics`` evaluates all of them in one pass, with
-no join between metrics and no shuffle beyond the one that orders the prices.
+no join between metrics and no further shuffle of the prices.
 """
 
 import datetime
@@ -18,6 +18,7 @@ from fundloom.operators.benchmarks import MARKET_INDEX, with_benchmark_returns
 from fundloom.operators.common import latest
 from fundloom.operators.joins import with_fund_attributes
 from fundloom.operators.returns import daily_returns, fund_history, fund_history_so_far
+from fundloom.session import stored
 
 CAGR_YEARS = (1, 3, 5)
 
@@ -39,8 +40,9 @@ def cagr(prices: DataFrame, end_date: datetime.date | None = None, years: Sequen
 
     Both ends take the fund's last known price. A period that starts before its first price gives null.
     """
-    end = latest(prices) if end_date is None else F.lit(end_date)
-    return _per_fund(prices.withColumn("_end", end), _growth(years))
+    if end_date is None:
+        prices = stored(prices.select("amfi_code", "date", "nav"))
+    return _per_fund(prices.withColumn("_end", latest(prices) if end_date is None else F.lit(end_date)), _growth(years))
 
 
 def _ratios(risk_free_rate: float, periods: int) -> dict[str, Column]:
@@ -119,26 +121,25 @@ def alpha_beta_report(fits: DataFrame, master: DataFrame) -> DataFrame:
 
 
 def _with_troughs(prices: DataFrame) -> DataFrame:
-    """Add the fund's ``_deepest`` fall and, on the days that reach it, the date of the peak that it fell from.
+    """Add each day's ``_fall`` and, where it is deeper than all before it, the date of the peak that it fell from.
 
-    Marking those days here leaves only plain minimums to aggregate, which keeps the aggregation in generated code.
+    Marking those days here leaves only plain extremes to aggregate, which keeps the aggregation in generated code.
     """
-    fall = F.col("nav") / F.col("_peak.nav") - 1
-    whole_history = fund_history().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    deepest_before = F.min("_fall").over(fund_history().rowsBetween(Window.unboundedPreceding, -1))
     return (
         prices.withColumn("_peak", F.max(F.struct("nav", "date")).over(fund_history_so_far()))
-        .withColumn("_deepest", F.min(fall).over(whole_history))
-        .withColumn("_fell_from", F.when(fall == F.col("_deepest"), F.col("_peak.date")))
+        .withColumn("_fall", F.col("nav") / F.col("_peak.nav") - 1)
+        .withColumn("_fell_from", F.when(F.col("_fall") < F.coalesce(deepest_before, F.lit(1)), F.col("_peak.date")))
         .drop("_peak")
     )
 
 
 def _drawdown() -> dict[str, Column]:
     return {
-        "max_drawdown": F.min("_deepest"),
-        "max_drawdown_pct": F.min("_deepest") * 100,
-        "drawdown_peak_date": F.min("_fell_from"),
-        "drawdown_trough_date": F.min(F.when(F.col("_fell_from").isNotNull(), F.col("date"))),
+        "max_drawdown": F.min("_fall"),
+        "max_drawdown_pct": F.min("_fall") * 100,
+        "drawdown_peak_date": F.max("_fell_from"),
+        "drawdown_trough_date": F.max(F.when(F.col("_fell_from").isNotNull(), F.col("date"))),
     }
 
 
@@ -147,11 +148,19 @@ def max_drawdown(prices: DataFrame) -> DataFrame:
     return _per_fund(_with_troughs(prices), _drawdown())
 
 
-def fund_metrics(prices: DataFrame, benchmarks: DataFrame) -> DataFrame:
-    """The columns of ``cagr``, ``sharpe_sortino``, ``alpha_beta`` and ``max_drawdown``, from a single pass."""
+def daily_figures(prices: DataFrame, benchmarks: DataFrame) -> DataFrame:
+    """The prices with all that the metrics need of their order, stored so that they are cleaned and sorted once."""
     rows = with_benchmark_returns(_with_troughs(daily_returns(prices)), benchmarks, [MARKET_INDEX])
+    return stored(rows.drop("index_name"))
+
+
+def fund_metrics(days: DataFrame) -> DataFrame:
+    """From ``daily_figures``: the columns of ``cagr``, ``sharpe_sortino``, ``alpha_beta`` and ``max_drawdown``, and
+    the fund's ``last_date``.
+    """
     aggregates = {**_growth(CAGR_YEARS), **_ratios(RISK_FREE_RATE, TRADING_DAYS), **_regression(), **_drawdown()}
-    return _with_significance(_per_fund(rows.withColumn("_end", latest(prices)), aggregates))
+    rows = days.withColumn("_end", latest(days))
+    return _with_significance(_per_fund(rows, {**aggregates, "last_date": F.max("date")}))
 
 
 def performance_table(metrics: DataFrame) -> DataFrame:

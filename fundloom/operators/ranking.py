@@ -6,7 +6,6 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundloom.operators.joins import with_group_aggregates
 from fundloom.session import materialize
 
 Order = Sequence[Column | str]
@@ -35,7 +34,22 @@ def with_row_number(df: DataFrame, order: Order, name: str) -> DataFrame:
 def with_rank(df: DataFrame, by: Sequence[str], key: str, name: str) -> DataFrame:
     """Rank all rows by ascending ``by``, nulls last. Ties share the lowest rank and leave a gap.
 
-    ``key`` tells tied rows apart, which lets any number of them spread over the cluster.
+    Rows are ranked within ranges, and the sizes of the earlier ranges are added. ``key`` tells tied rows apart, which
+    lets any number of them spread over the cluster. ``by`` holds no NaN.
     """
-    numbered = with_row_number(df, [*map(F.asc_nulls_last, by), key], "_number")
-    return with_group_aggregates(numbered, by, key, F.min("_number").alias(name)).drop("_number")
+    order, value = [F.asc_nulls_last(column) for column in by], F.struct(*by)
+    ranged = df.repartitionByRange(*order, key).withColumn("_range", F.spark_partition_id())
+    ranked = materialize(ranged.withColumn("_rank", F.rank().over(Window.partitionBy("_range").orderBy(*order))))
+    ends = F.count("*"), F.min_by(value, "_rank"), F.max_by(value, "_rank"), F.max("_rank")
+    ranges = sorted(ranked.groupBy("_range").agg(*ends).collect())
+
+    # A range's first value takes the rank with which an earlier range ended, if the tie began there.
+    before, first_ranks = ([0] * (ranges[-1][0] + 1 if ranges else 1) for _ in range(2))
+    seen, last_value, last_rank = 0, None, 0
+    for index, size, first, last, rank_of_last in ranges:
+        before[index], first_ranks[index] = seen, last_rank if first == last_value else seen + 1
+        last_rank = first_ranks[index] if rank_of_last == 1 else seen + rank_of_last
+        seen, last_value = seen + size, last
+    offset, first_rank = (F.lit(values).cast("array<bigint>")[F.col("_range")] for values in (before, first_ranks))
+    rank = F.when(F.col("_rank") == 1, first_rank).otherwise(offset + F.col("_rank"))
+    return ranked.withColumn(name, rank).drop("_range", "_rank")

@@ -10,11 +10,11 @@ A fund has at most one row per day, so its window or array is bounded by the cal
 import datetime
 import math
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fundloom.functions.finance import growth_rate, month_number
-from fundloom.operators.common import latest, numbered_days
+from fundloom.operators.common import evaluate_once, latest, numbered_days
 from fundloom.operators.joins import SALT, group_aggregates_by_salt, restrict_to, salt_of
 from fundloom.session import materialize
 
@@ -47,23 +47,44 @@ def aligned_series(prices: DataFrame, within: str | None = None, funds: DataFram
     who shapes the calendar.
     """
     keys = ["amfi_code"] if within is None else [within, "amfi_code"]
-    moves = F.collect_list(F.struct("date", "simple_return")).alias("own")
-    histories = materialize(_simple_returns(prices).groupBy(*keys).agg(moves, F.min("date").alias("start")))
+    histories = _histories(prices if funds is None else restrict_to(prices, funds), keys)
+    if funds is None:
+        histories = materialize(histories)
+        priced_days = histories.select(*keys, "start", F.explode("own.date").alias("date"))
+    else:
+        priced_days = prices.withColumn("start", F.first("date").over(fund_history_so_far()))
 
-    priced_days = histories.select(*keys, "start", F.explode("own.date").alias("date"))
     all_days = F.sort_array(F.collect_set("date"))
     days = F.slice(all_days, F.array_position(all_days, F.max("start")).cast("int") + 1, F.size(all_days))
-    wanted = histories if funds is None else restrict_to(histories, funds)
     if within is None:
-        dated = wanted.withColumn("days", priced_days.agg(days).scalar())
+        dated = histories.withColumn("days", priced_days.agg(days).scalar())
     else:
         calendars = group_aggregates_by_salt(priced_days, [within], "amfi_code", days.alias("days"))
-        dated = wanted.withColumn(SALT, salt_of("amfi_code")).join(calendars, [within, SALT])
+        dated = histories.withColumn(SALT, salt_of("amfi_code")).join(calendars, [within, SALT])
+    return dated.select(*keys, _on_days().alias("series"))
+
+
+def lifetime_series(prices: DataFrame) -> DataFrame:
+    """Like ``aligned_series``, but from the day after each fund's own first price up to its own last."""
+    histories = materialize(_histories(prices, ["amfi_code"]))
+    calendar = histories.select(F.explode("own.date").alias("date")).agg(F.sort_array(F.collect_set("date"))).scalar()
+    dated = histories.withColumn("days", calendar)
+    lived = evaluate_once(dated, days=F.filter("days", lambda day: (day > F.col("start")) & (day <= F.col("end"))))
+    return lived.select("amfi_code", _on_days().alias("series"))
+
+
+def _histories(prices: DataFrame, keys: list[str]) -> DataFrame:
+    moves = F.collect_list(F.struct("date", "simple_return")).alias("own")
+    return _simple_returns(prices).groupBy(*keys).agg(moves, F.min("date").alias("start"), F.max("date").alias("end"))
+
+
+def _on_days() -> Column:
+    """A fund's ``own`` returns on its ``days``, and 0 on those without one."""
     priced = F.filter("own", lambda move: move["date"] >= F.get("days", 0))
     carried = F.transform(
         F.array_except("days", "own.date"), lambda day: F.struct(day.alias("date"), F.lit(0.0).alias("simple_return"))
     )
-    return dated.select(*keys, F.sort_array(F.concat(priced, carried)).alias("series"))
+    return F.sort_array(F.concat(priced, carried))
 
 
 def aligned_returns(

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fundloom.operators import benchmarks, market, performance, recommend, returns, risk, scorecard
+from fundloom.operators import benchmarks, performance, recommend, returns, risk, scorecard
 from fundloom.operators.cleaning import clean_performance
 from tests.support import day, extract, frame, master, prices, rows
 
@@ -82,9 +82,9 @@ def test_rolling_mean_recovers_from_an_enormous_price(spark, window):
     assert series(rolled, "rolling_mean_nav") == (*[None] * (window - 1), *means)
 
 
-def test_rolling_mean_on_the_calendar_of_the_first_schemes(spark):
+def test_rolling_mean_on_the_calendar_of_some_schemes(spark):
     history = prices(spark, C=[1.0] * 5, A=[1.0, None, 3.0, None, 8.0], B=[None, 2.0])
-    rolled = returns.rolling_nav_mean(market.first_schemes(history, k=2), window=2, shared_calendar=True)
+    rolled = returns.rolling_nav_mean(history.where("amfi_code < 'C'"), window=2, shared_calendar=True)
     assert series(rolled, "rolling_mean_nav") == (None, None, None, 5.5)
 
 
@@ -135,7 +135,7 @@ def test_tracking_error_has_a_row_for_an_index_without_closes(spark, daily):
 
 
 def test_cumulative_returns(spark, daily):
-    lines = benchmarks.cumulative_returns(daily, index(spark, CLOSES), master(spark, "A"))
+    lines = benchmarks.cumulative_returns(daily, index(spark, CLOSES), ["A"])
     assert series(lines.where("kind = 'fund'"), "cum_return") == near(None, 0.1, -0.01, 0.089, -0.1288, 0.089)
     assert series(lines.where("kind = 'index'"), "cum_return") == near(None, 0.0, -0.05, -0.0025, 0.09725)
 
