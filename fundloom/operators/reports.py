@@ -1,4 +1,4 @@
-"""The ten standard reports, as Spark SQL over five reporting views.
+"""The ten standard reports, as Spark SQL over a few reporting views.
 
 The views come either from the stored star schema or straight from cleaned extracts, so one text per report (in
 ``report_sql/``) serves the scheduled export and an ad hoc run that has no warehouse.
@@ -7,27 +7,34 @@ The views come either from the stored star schema or straight from cleaned extra
 - ``fund_metrics``: fund_key and the supplied metrics
 - ``prices``: fund_key, date, nav
 - ``investors``: investor_id, state, kyc_status and, over a warehouse, the other attributes
-- ``transactions``: investor_id, fund_key, date, transaction_type, amount_inr
+- ``transactions``: seq, investor_id, fund_key, date, transaction_type, amount_inr, of known investors in listed funds
 
-The other views may hold funds that ``funds`` lacks. Every report drops those by a join, after it has aggregated.
+Two more are derived from these when a report needs them, since building them starts work:
+
+- ``ranked_funds``: the funds with a three-year return, numbered by it
+- ``named_transactions``: the transactions with their fund's scheme_name
+
+``fund_metrics`` and ``prices`` may hold funds that ``funds`` lacks. Reports drop those by a join, after aggregating.
 """
 
 from collections.abc import Mapping
 from importlib import resources
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fundloom.operators.joins import star_join
+from fundloom.operators.joins import lookup_join
 from fundloom.operators.quality import VALID_EXPENSE_RATIO_PCT
+from fundloom.operators.ranking import with_row_number
 
 VIEWS = ("funds", "fund_metrics", "prices", "investors", "transactions")
 
-# Each report with the defaults of its parameters.
-REPORTS: dict[str, dict[str, float]] = {
+# Each report with the defaults of its parameters. A limit of None keeps all rows.
+REPORTS: dict[str, dict[str, float | None]] = {
     "top_funds_by_aum": {"k": 5},
     "monthly_nav_stats": {},
     "sip_yoy_growth": {},
-    "transactions_by_state": {},
+    "transactions_by_state": {"k": None},
     "low_expense_funds": {"k": 10, "lowest": VALID_EXPENSE_RATIO_PCT[0], "highest": VALID_EXPENSE_RATIO_PCT[1]},
     "lumpsum_vs_sip": {},
     "kyc_breakdown": {},
@@ -44,13 +51,17 @@ def report_text(name: str) -> str:
 
 def standard_reports() -> dict[str, str]:
     """Every report as plain SQL over views that are registered under their own names."""
-    views = {view: view for view in VIEWS}
-    return {name: report_text(name).format(**views, **defaults) for name, defaults in REPORTS.items()}
+    return {name: _filled_in(name, {view: view for view in views_of(name)}, {}) for name in REPORTS}
+
+
+def _filled_in(name: str, views: Mapping[str, str], parameters: Mapping[str, float]) -> str:
+    values = {key: "ALL" if value is None else f"{value:.17g}" for key, value in (REPORTS[name] | parameters).items()}
+    return report_text(name).format(**views, **values)
 
 
 def views_of(name: str) -> list[str]:
     """The views that a report reads."""
-    return [view for view in VIEWS if f"{{{view}}}" in report_text(name)]
+    return [view for view in (*VIEWS, *DERIVED_VIEWS) if f"{{{view}}}" in report_text(name)]
 
 
 def run_report(name: str, views: Mapping[str, DataFrame], **parameters: float) -> DataFrame:
@@ -58,18 +69,34 @@ def run_report(name: str, views: Mapping[str, DataFrame], **parameters: float) -
     unknown = parameters.keys() - REPORTS[name].keys()
     if unknown:
         raise ValueError(f"{name} has no parameter {', '.join(sorted(unknown))}")
-    used = {view: views[view] for view in views_of(name)}
-    return next(iter(used.values())).sparkSession.sql(report_text(name), **used, **(REPORTS[name] | parameters))
+    used = {view: DERIVED_VIEWS[view](views) if view in DERIVED_VIEWS else views[view] for view in views_of(name)}
+    text = _filled_in(name, {view: f"{{{view}}}" for view in used}, parameters)
+    return next(iter(used.values())).sparkSession.sql(text, **used)
+
+
+def _ranked_funds(views: Mapping[str, DataFrame]) -> DataFrame:
+    """The funds that have a supplied three-year return, with their ``place`` by it from 1, ties by code."""
+    figures = ("return_1yr_pct", "return_3yr_pct", "return_5yr_pct", "sharpe_ratio", "aum_crore")
+    rated = views["fund_metrics"].where(F.col("return_3yr_pct").isNotNull()).select("fund_key", *figures)
+    named = views["funds"].select("fund_key", "amfi_code", "scheme_name", "fund_house").join(rated, "fund_key")
+    return with_row_number(named, [F.desc("return_3yr_pct"), "amfi_code"], "place")
+
+
+def _named_transactions(views: Mapping[str, DataFrame]) -> DataFrame:
+    names = views["funds"].select("fund_key", "scheme_name")
+    return lookup_join(views["transactions"], names, "fund_key", spread_by="seq")
+
+
+DERIVED_VIEWS = {"ranked_funds": _ranked_funds, "named_transactions": _named_transactions}
 
 
 def warehouse_views(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The reporting views over the tables of the star schema."""
-    calendar = tables["dim_date"].select("date_id", "date")
     views = {
         "funds": tables["dim_fund"].withColumn("listing_order", tables["dim_fund"]["fund_id"]),
         "fund_metrics": tables["fact_performance"],
-        "prices": star_join(tables["fact_nav"], date_id=calendar),
+        "prices": tables["fact_nav"],
         "investors": tables["dim_investor"],
-        "transactions": star_join(tables["fact_transactions"], date_id=calendar),
+        "transactions": tables["fact_transactions"],
     }
     return {name: view.withColumnRenamed("fund_id", "fund_key") for name, view in views.items()}

@@ -1,29 +1,25 @@
 """Builders of the warehouse's dimensions and facts from cleaned data.
 
-Every surrogate key is a function of the data, never of task order, so a task that is retried after a lost executor
-gives its rows the same keys.
+A surrogate key is either a function of the data or written down before it is used, so a task that is retried after a
+lost executor can't change one.
 """
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.operators.cleaning import dedupe, parse_dates
 from fundloom.operators.common import identified, numbered_days
-from fundloom.operators.joins import salted_join, star_join
+from fundloom.operators.joins import lookup_join, star_join
 from fundloom.operators.ranking import with_row_number
 from fundloom.schemas import INVESTOR_ATTRIBUTES, SUPPLIED_METRICS, WAREHOUSE
+from fundloom.session import stored
 
 # More than the days of all four-digit years, and so more than any date key.
 _DATE_KEY_SPAN = 4_000_000
 
 
-def _key_from_seq(seq: Column) -> Column:
-    """A positive key that differs for every ``seq``, zero and negative ones included."""
-    return F.when(seq >= 0, 2 * seq + 1).otherwise(-2 * seq)
-
-
 def dim_fund(master: DataFrame) -> DataFrame:
     """One row per listed fund, numbered from 1 in delivery order."""
     attributes = [name for name in WAREHOUSE["dim_fund"] if name not in ("fund_id", "created_at")]
@@ -61,32 +57,44 @@ def first_investor_rows(transactions: DataFrame, attributes: Iterable[str] = INV
 
 
 def dim_investor(transactions: DataFrame) -> DataFrame:
-    """One row per investor. The source's id becomes ``investor_code``."""
-    return first_investor_rows(transactions).select(
-        _key_from_seq(F.col("seq")).alias("investor_id"),
-        F.col("investor_id").alias("investor_code"),
-        *INVESTOR_ATTRIBUTES,
-    )
+    """One row per investor, numbered from 1 by first delivery. The source's id becomes ``investor_code``."""
+    firsts = stored(first_investor_rows(transactions).withColumnRenamed("investor_id", "investor_code"))
+    numbered = with_row_number(firsts, ["seq", "investor_code"], "investor_id")
+    return numbered.select("investor_id", "investor_code", *INVESTOR_ATTRIBUTES)
+
+
+def numbered_after(new: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """Move the positive keys of new rows beyond all known ones."""
+    return new.withColumn(key, F.col(key) + F.coalesce(known.agg(F.max(key)).scalar(), F.lit(0)))
 
 
-def _with_fund_and_date_keys(rows: DataFrame, funds: DataFrame, dates: DataFrame) -> DataFrame:
-    calendar = F.broadcast(dates.select("date", "date_id"))  # at most _DATE_KEY_SPAN rows
-    return star_join(rows, amfi_code=funds.select("amfi_code", "fund_id"), date=calendar)
+def keyed_transactions(transactions: DataFrame) -> DataFrame:
+    """The transactions with a positive, unique ``transaction_id``, stored so that they are cleaned only once."""
+    return stored(transactions.withColumn("transaction_id", F.monotonically_increasing_id() + 1))
+
+
+def _with_fund_and_date_keys(rows: DataFrame, funds: DataFrame, dates: DataFrame, spread_by: str) -> DataFrame:
+    calendar = F.broadcast(dates.select("date", "date_id", "year"))  # at most _DATE_KEY_SPAN rows
+    return lookup_join(rows, funds.select("amfi_code", "fund_id"), "amfi_code", spread_by).join(calendar, "date")
 
 
 def fact_nav(prices: DataFrame, funds: DataFrame, dates: DataFrame) -> DataFrame:
-    """The prices of listed funds under surrogate keys."""
-    nav_id = F.col("fund_id") * _DATE_KEY_SPAN + F.col("date_id")
-    return _with_fund_and_date_keys(prices, funds, dates).select(nav_id.alias("nav_id"), "fund_id", "date_id", "nav")
+    """The prices of listed funds under surrogate keys. ``date`` and ``year`` spare readers the date dimension."""
+    nav_id = (F.col("fund_id") * _DATE_KEY_SPAN + F.col("date_id")).alias("nav_id")
+    keyed = _with_fund_and_date_keys(prices, funds, dates, spread_by="date")
+    return keyed.select(nav_id, "fund_id", "date_id", "nav", "date", "year")
 
 
 def fact_transactions(transactions: DataFrame, investors: DataFrame, funds: DataFrame, dates: DataFrame) -> DataFrame:
-    """The transactions of known investors in listed funds under surrogate keys. Pooled accounts are salted."""
-    rows = transactions.withColumnsRenamed({"investor_id": "investor_code", "transaction_date": "date"})
-    keyed = salted_join(rows, investors.select("investor_code", "investor_id"), "investor_code", spread_by="seq")
-    return _with_fund_and_date_keys(keyed, funds, dates).select(
+    """The ``keyed_transactions`` of known investors in listed funds under surrogate keys, with ``date`` and ``year``.
+
+    Pooled accounts and popular funds are salted where their dimension is too large to broadcast.
+    """
+    rows = identified(transactions).withColumnsRenamed({"investor_id": "investor_code", "transaction_date": "date"})
+    keyed = lookup_join(rows, investors.select("investor_code", "investor_id"), "investor_code", spread_by="seq")
+    return _with_fund_and_date_keys(keyed, funds, dates, spread_by="seq").select(
         "seq",
-        _key_from_seq(F.col("seq")).alias("transaction_id"),
+        "transaction_id",
         "investor_id",
         "investor_code",
         "fund_id",
@@ -94,6 +102,8 @@ def fact_transactions(transactions: DataFrame, investors: DataFrame, funds: Data
         "transaction_type",
         "amount_inr",
         "payment_mode",
+        "date",
+        "year",
     )
 
 

@@ -1,6 +1,7 @@
 """From a folder of raw CSV files through cleaned files to a rebuilt star schema."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,17 +11,17 @@ from fundloom.operators.common import identified, stack
 from fundloom.operators.joins import restrict_to
 from fundloom.operators.quality import EXTRACT_CONSTRAINTS, Constraints, constraint_violations, table_row_counts
 from fundloom.schemas import EXTRACTS, WAREHOUSE, columns, empty_table, literal_table
-from fundloom.session import cached, run_concurrently
+from fundloom.session import run_concurrently, stored
 from fundloom.sources import paths
 from fundloom.sources.csv_files import count_csv_rows, write_csv
-from fundloom.sources.extracts import SCHEME_FILES, read_raw_folder
+from fundloom.sources.extracts import SCHEME_FILES, read_raw_folder, read_scheme_files, read_table
 from fundloom.sources.nav_files import with_fund_codes
 from fundloom.sources.warehouse import FULL_REFRESH, Warehouse
 
 CLEANED = ("nav_history", "investor_transactions", "scheme_performance")
 WAREHOUSE_INPUTS = ("fund_master", SCHEME_FILES, *CLEANED)
 
-# Part of the schema, but no extract feeds them.
+# Part of the schema, but a refresh leaves them empty.
 RESERVED_TABLES = ("dim_location", "fact_aum")
 
 # What the cleaned inputs must satisfy before the warehouse is touched. Orphans are no error; they are dropped.
@@ -39,82 +40,97 @@ class LoadError(RuntimeError):
 
 
 def clean_extracts(spark: SparkSession, raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The fund master and the three cleaned data sets. An extract that is absent counts as empty."""
+    """The fund master and the three cleaned data sets. An extract that is absent counts as empty.
+
+    Each is cleaned once and stored, as a load reads it several times.
+    """
     tables = {name: raw[name] if name in raw else empty_table(spark, EXTRACTS[name]) for name in WAREHOUSE_INPUTS}
-    return {
+    cleaned = {
         "fund_master": tables["fund_master"],
         "nav_history": cleaning.combine_nav_sources(with_fund_codes(tables[SCHEME_FILES]), tables["nav_history"]),
         "investor_transactions": cleaning.clean_transactions(tables["investor_transactions"]),
         "scheme_performance": cleaning.clean_performance(tables["scheme_performance"]),
     }
 
+    def keep(name: str) -> DataFrame:
+        return (star_schema.keyed_transactions if name == "investor_transactions" else stored)(cleaned[name])
 
-def write_processed(
-    spark: SparkSession, raw: Mapping[str, DataFrame], cleaned: Mapping[str, DataFrame], processed_dir: str
-) -> dict[str, DataFrame]:
-    """Write every delivered data set as ``<name>.csv``, cleaned if it has a cleaner, and return what was written."""
-    outputs = {name: cleaned.get(name, df) for name, df in raw.items() if name != SCHEME_FILES}
-    run_concurrently(spark, lambda name: write_csv(outputs[name], f"{processed_dir}/{name}.csv"), outputs)
-    return outputs
+    return dict(zip(cleaned, run_concurrently(spark, keep, cleaned)))
 
 
-def _read_raw(spark: SparkSession, raw_dir: str, processed_dir: str, multiline: bool) -> dict[str, DataFrame]:
+def _process(spark: SparkSession, raw_dir: str, processed_dir: str) -> tuple[dict[str, DataFrame], ...]:
+    """Write every delivered data set as ``<name>.csv``, cleaned if it has a cleaner and otherwise value for value.
+
+    Returns the raw rows behind each output, and the result of ``clean_extracts``.
+    """
     if paths.qualified(spark, raw_dir) == paths.qualified(spark, processed_dir):
         raise ValueError("The processed folder must differ from the raw folder, whose files it would replace.")
+    files = read_raw_folder(spark, raw_dir)
+    typed = {name: files[name].typed(EXTRACTS[name]) for name in WAREHOUSE_INPUTS if name in files}
+    if SCHEME_FILES not in typed:
+        typed[SCHEME_FILES] = read_scheme_files(spark, raw_dir)
+    cleaned = clean_extracts(spark, typed)
+
+    raw = {name: found.as_text() for name, found in files.items() if name != SCHEME_FILES}
     # Per-scheme files make a price history even if no main file came with them.
-    return {"nav_history": empty_table(spark, EXTRACTS["nav_history"])} | read_raw_folder(spark, raw_dir, multiline)
+    scheme_lines = with_fund_codes(typed[SCHEME_FILES])
+    raw["nav_history"] = scheme_lines.unionByName(typed.get("nav_history", scheme_lines.limit(0)), True)
+    outputs = {name: cleaned[name].drop("transaction_id") if name in CLEANED else rows for name, rows in raw.items()}
+    run_concurrently(spark, lambda name: write_csv(outputs[name], f"{processed_dir}/{name}.csv"), outputs)
+    return raw, cleaned
 
 
-def ingest_directory(spark: SparkSession, raw_dir: str, processed_dir: str, multiline: bool = True) -> DataFrame:
+def ingest_directory(spark: SparkSession, raw_dir: str, processed_dir: str) -> DataFrame:
     """Route each CSV data set of a raw folder to its cleaner or a plain copy, and write the processed folder.
 
     Returns each data set's ``action``, the rows read and the rows found in the output.
     """
-    raw = _read_raw(spark, raw_dir, processed_dir, multiline)
-    written = write_processed(spark, raw, clean_extracts(spark, raw), processed_dir)
+    raw, _ = _process(spark, raw_dir, processed_dir)
 
     def account(name: str) -> tuple[str, str, int, int]:
-        rows_in = raw[name].count() + (with_fund_codes(raw[SCHEME_FILES]).count() if name == "nav_history" else 0)
         rows_out = count_csv_rows(spark, f"{processed_dir}/{paths.escape_glob(name)}.csv")
-        return name, "cleaned" if name in CLEANED else "copied", rows_in, rows_out
+        return name, "cleaned" if name in CLEANED else "copied", raw[name].count(), rows_out
 
     summary = columns("dataset string, action string, rows_in bigint, rows_out bigint")
-    return literal_table(spark, summary, run_concurrently(spark, account, written))
+    return literal_table(spark, summary, run_concurrently(spark, account, raw))
 
 
 def load_warehouse(warehouse: Warehouse, cleaned: Mapping[str, DataFrame]) -> DataFrame:
     """Replace the warehouse with the data of ``clean_extracts`` and register its tables as views.
 
-    Constraints are checked before the old warehouse is touched, and row counts before the new one becomes visible;
-    either failure raises ``LoadError``. Returns each table's ``row_count`` as read back.
+    Constraints and row counts are checked before the new warehouse becomes visible. Either failure raises ``LoadError``
+    and, like a stop, leaves the old one as it was. Returns each table's ``row_count`` as read back.
     """
-    with cached(cleaned["nav_history"]):
-        enforce_constraints(cleaned)
-        warehouse.begin_refresh()
-        staged = _stage_all_tables(warehouse, cleaned)
-        counts = _verified_counts(staged, cleaned)
-    warehouse.commit(0, FULL_REFRESH)
+    enforce_constraints(cleaned)
+    load = warehouse.next_load()
+    counts = _verified_counts(_stage_all_tables(warehouse, load, cleaned), cleaned)
+    warehouse.commit(load, FULL_REFRESH, refresh=True)
     warehouse.register()
     return literal_table(warehouse.spark, columns("table_name string, row_count bigint"), list(counts.items()))
 
 
-def _stage_all_tables(warehouse: Warehouse, cleaned: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The dimensions go first, so that the facts join the stored ones, whose size Spark knows."""
+def _stage_all_tables(warehouse: Warehouse, load: int, cleaned: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The dimensions go first, so that the facts join the stored ones, whose size is known."""
     prices, transactions = cleaned["nav_history"], cleaned["investor_transactions"]
-    dimensions = {
-        "dim_fund": star_schema.dim_fund(cleaned["fund_master"]),
-        "dim_date": star_schema.dim_date(star_schema.observed_dates(prices, transactions)),
-        "dim_investor": star_schema.dim_investor(transactions),
-    }
-    staged = warehouse.stage(0, dimensions)
-    funds, dates, investors = staged["dim_fund"], staged["dim_date"], staged["dim_investor"]
-    facts = {
-        "fact_nav": star_schema.fact_nav(prices, funds, dates),
-        "fact_transactions": star_schema.fact_transactions(transactions, investors, funds, dates),
-        "fact_performance": star_schema.fact_performance(cleaned["scheme_performance"], funds),
-    }
-    reserved = {name: empty_table(warehouse.spark, WAREHOUSE[name]) for name in RESERVED_TABLES}
-    return staged | warehouse.stage(0, facts | reserved)
+
+    def stage(**builders: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+        def write(name: str) -> DataFrame:
+            return warehouse.stage(load, {name: builders[name]()}, refresh=True)[name]
+
+        return dict(zip(builders, run_concurrently(warehouse.spark, write, builders)))
+
+    dimensions = stage(
+        dim_fund=lambda: star_schema.dim_fund(cleaned["fund_master"]),
+        dim_date=lambda: star_schema.dim_date(star_schema.observed_dates(prices, transactions)),
+        dim_investor=lambda: star_schema.dim_investor(transactions),
+    )
+    funds, dates, investors = dimensions.values()
+    return dimensions | stage(
+        fact_nav=lambda: star_schema.fact_nav(prices, funds, dates),
+        fact_transactions=lambda: star_schema.fact_transactions(transactions, investors, funds, dates),
+        fact_performance=lambda: star_schema.fact_performance(cleaned["scheme_performance"], funds),
+        **{name: partial(empty_table, warehouse.spark, WAREHOUSE[name]) for name in RESERVED_TABLES},
+    )
 
 
 def enforce_constraints(cleaned: Mapping[str, DataFrame]) -> None:
@@ -130,28 +146,30 @@ def _verified_counts(written: Mapping[str, DataFrame], cleaned: Mapping[str, Dat
 
     A missing or repeated date or investor shows in the counts of the facts, which were joined to them.
     """
-    master = cleaned["fund_master"]
     sources = {
-        "dim_fund": master,
-        "fact_nav": restrict_to(cleaned["nav_history"], master),
-        "fact_transactions": restrict_to(identified(cleaned["investor_transactions"]), master),
-        "fact_performance": restrict_to(cleaned["scheme_performance"], master),
+        "dim_fund": cleaned["fund_master"],
+        "fact_nav": cleaned["nav_history"],
+        "fact_transactions": identified(cleaned["investor_transactions"]),
+        "fact_performance": cleaned["scheme_performance"],
     }
-    found, expected = run_concurrently(
-        master.sparkSession, lambda tables: dict(table_row_counts(tables).collect()), [written, sources]
-    )
+    codes = stack({name: rows.select("amfi_code") for name, rows in sources.items()}, "table_name")
+    listed = restrict_to(codes.groupBy(*codes.columns).count(), cleaned["fund_master"])
+    tallies = [table_row_counts(written), listed.groupBy("table_name").sum("count")]
+    found, counted = run_concurrently(codes.sparkSession, lambda tally: dict(tally.collect()), tallies)
+    expected = dict.fromkeys(sources, 0) | counted
     wrong = [f"{name} has {found[name]} rows, not {rows}" for name, rows in expected.items() if found[name] != rows]
     if wrong:
         raise LoadError("; ".join(wrong))
     return found
 
 
-def full_refresh(
-    spark: SparkSession, raw_dir: str, processed_dir: str, warehouse_dir: str, multiline: bool = True
-) -> DataFrame:
+def load_extracts(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    """Rebuild a warehouse from the extracts of a folder, in Parquet or CSV. Returns the tables' row counts."""
+    raw = {name: read_table(warehouse.spark, data_dir, name) for name in WAREHOUSE_INPUTS}
+    return load_warehouse(warehouse, clean_extracts(warehouse.spark, raw))
+
+
+def full_refresh(spark: SparkSession, raw_dir: str, processed_dir: str, warehouse_dir: str) -> DataFrame:
     """Write the processed folder and rebuild the warehouse from a raw CSV folder. Returns the tables' row counts."""
-    raw = _read_raw(spark, raw_dir, processed_dir, multiline)
-    cleaned = clean_extracts(spark, raw)
-    with cached(cleaned["nav_history"], cleaned["investor_transactions"]):
-        write_processed(spark, raw, cleaned, processed_dir)
-        return load_warehouse(Warehouse(spark, warehouse_dir), cleaned)
+    _, cleaned = _process(spark, raw_dir, processed_dir)
+    return load_warehouse(Warehouse(spark, warehouse_dir), cleaned)

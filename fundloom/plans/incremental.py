@@ -8,7 +8,7 @@ from fundloom.operators.cleaning import clean_transactions
 from fundloom.operators.joins import restrict_to
 from fundloom.operators.reports import warehouse_views
 from fundloom.plans.etl import LoadError, enforce_constraints
-from fundloom.session import cached, materialize
+from fundloom.session import materialize
 from fundloom.sources.warehouse import Warehouse
 
 
@@ -16,31 +16,29 @@ def merge_delivery(warehouse: Warehouse, name: str, raw_transactions: DataFrame,
     """Add a delivery's new funds, dates, investors and facts as one load. Stored rows and keys never change.
 
     Returns false, having done nothing, if the ledger already lists ``name``. Rows that come again under another
-    name are recognised by ``seq`` and skipped, and a ``seq`` that is reused for another transaction raises
+    name are recognised by ``seq`` and skipped. A ``seq`` that is missing, or is reused for another fact, raises
     ``LoadError``. After a stop, nothing of the delivery is visible; run it again.
     """
-    if warehouse.refresh_is_open():
-        raise LoadError("A full refresh of the warehouse hasn't finished; run it again before merging deliveries.")
     if not warehouse.deliveries().where(F.col("delivery") == name).isEmpty():
         return False
-    stored, load = warehouse.tables(), warehouse.next_load()
-    transactions = clean_transactions(raw_transactions)
-    with cached(transactions):
-        enforce_constraints({"fund_master": master, "investor_transactions": transactions})
-        days = transactions.select(F.col("transaction_date").alias("date")).distinct()
-        new_funds = star_schema.dim_fund(master.join(stored["dim_fund"], "amfi_code", "left_anti"))
-        new_dates = star_schema.dim_date(days.join(stored["dim_date"], "date", "left_anti"))
-        seen_investors = star_schema.dim_investor(transactions)
-        additions = {
-            "dim_fund": _numbered_after(new_funds, stored["dim_fund"], "fund_id"),
-            "dim_date": _numbered_after(new_dates, stored["dim_date"], "date_id"),
-            "dim_investor": seen_investors.join(stored["dim_investor"], "investor_code", "left_anti"),
-        }
-        staged = warehouse.stage(load, additions)
-        funds, dates, investors = (stored[table].unionByName(staged[table]) for table in additions)
-        facts = star_schema.fact_transactions(transactions, investors, funds, dates)
-        new_facts = _not_yet_loaded(facts, _in_seq_range_of(stored["fact_transactions"], transactions))
-        warehouse.stage(load, {"fact_transactions": new_facts})
+    known, load = warehouse.tables(), warehouse.next_load()
+    transactions = star_schema.keyed_transactions(clean_transactions(raw_transactions))
+    enforce_constraints({"fund_master": master, "investor_transactions": transactions})
+    days = transactions.select(F.col("transaction_date").alias("date")).distinct()
+    known_codes = known["dim_investor"].select(F.col("investor_code").alias("investor_id"))
+    newcomers = star_schema.first_investor_rows(transactions).join(known_codes, "investor_id", "left_anti")
+    additions = {
+        "dim_fund": star_schema.dim_fund(master.join(known["dim_fund"], "amfi_code", "left_anti")),
+        "dim_date": star_schema.dim_date(days.join(known["dim_date"], "date", "left_anti")),
+        "dim_investor": star_schema.dim_investor(newcomers),
+    }
+    numbered = {kind: star_schema.numbered_after(new, known[kind], new.columns[0]) for kind, new in additions.items()}
+    staged = warehouse.stage(load, numbered)
+    funds, dates, investors = (known[table].unionByName(staged[table]) for table in additions)
+    loaded = known["fact_transactions"]
+    facts = star_schema.fact_transactions(transactions, investors, funds, dates)
+    new_facts = _not_yet_loaded(facts, _in_seq_range_of(loaded, transactions))
+    warehouse.stage(load, {"fact_transactions": star_schema.numbered_after(new_facts, loaded, "transaction_id")})
     warehouse.commit(load, name)
     return True
 
@@ -62,10 +60,6 @@ def _not_yet_loaded(facts: DataFrame, loaded: DataFrame) -> DataFrame:
     return new
 
 
-def _numbered_after(new: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    return new.withColumn(key, F.col(key) + F.coalesce(stored.agg(F.max(key)).scalar(), F.lit(0)))
-
-
 def investor_activity(warehouse: Warehouse) -> DataFrame:
     """Every stored investor with the number, total and latest date of their facts."""
     views = warehouse_views(warehouse.tables())

@@ -1,6 +1,6 @@
 """The extracts of one folder, raw and cleaned, as jobs and queries take them."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fundloom.operators import cleaning
 from fundloom.operators.common import identified
-from fundloom.operators.reports import VIEWS
+from fundloom.operators.joins import lookup_join
 from fundloom.operators.returns import daily_returns
 from fundloom.operators.star_schema import first_investor_rows
 from fundloom.sources.extracts import read_table
@@ -66,20 +66,26 @@ class Inputs:
         """The cleaned performance sheet."""
         return cleaning.clean_performance(self.raw("scheme_performance"))
 
-    def reporting_views(self, names: Iterable[str] = VIEWS) -> dict[str, DataFrame]:
-        """The reporting views straight from the extracts, under natural keys instead of surrogates."""
+    def reporting_views(self) -> Mapping[str, DataFrame]:
+        """The reporting views straight from the extracts, under natural keys and each built on first use."""
         code = F.col("amfi_code")
-        builders = {
-            "funds": lambda: self.master.withColumns({"fund_key": code, "listing_order": F.col("seq")}),
-            "fund_metrics": lambda: self.performance.withColumnRenamed("amfi_code", "fund_key"),
-            "prices": lambda: self.combined_prices.withColumnRenamed("amfi_code", "fund_key"),
-            "investors": lambda: first_investor_rows(self.transactions, ["state", "kyc_status"]),
-            "transactions": lambda: identified(self.transactions).select(
-                "investor_id",
-                code.alias("fund_key"),
-                F.col("transaction_date").alias("date"),
-                "transaction_type",
-                "amount_inr",
-            ),
-        }
-        return {name: builders[name]() for name in names}
+        return _OnDemand(
+            funds=lambda: self.master.withColumns({"fund_key": code, "listing_order": F.col("seq")}),
+            fund_metrics=lambda: self.performance.withColumnRenamed("amfi_code", "fund_key"),
+            prices=lambda: self.combined_prices.withColumnRenamed("amfi_code", "fund_key"),
+            investors=lambda: first_investor_rows(self.transactions, ["state", "kyc_status"]),
+            transactions=self._listed_transactions,
+        )
+
+    def _listed_transactions(self) -> DataFrame:
+        listed = lookup_join(identified(self.transactions), self.master.select("amfi_code"), "amfi_code", "seq")
+        renamed = listed.withColumnsRenamed({"amfi_code": "fund_key", "transaction_date": "date"})
+        return renamed.select("seq", "investor_id", "fund_key", "date", "transaction_type", "amount_inr")
+
+
+class _OnDemand(dict):
+    def __init__(self, **builders: Callable[[], DataFrame]):
+        self.builders = builders
+
+    def __missing__(self, name: str) -> DataFrame:
+        return self.setdefault(name, self.builders[name]())

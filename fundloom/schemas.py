@@ -98,10 +98,12 @@ WAREHOUSE: dict[str, Columns] = {
     ),
     "dim_investor": {"investor_id": "bigint", "investor_code": "string", **INVESTOR_ATTRIBUTES},
     "dim_location": columns("location_id bigint, state string, region string"),
-    "fact_nav": columns("nav_id bigint, fund_id bigint, date_id bigint, nav double, created_at timestamp"),
+    "fact_nav": columns(
+        "nav_id bigint, fund_id bigint, date_id bigint, nav double, created_at timestamp, date date, year int"
+    ),
     "fact_transactions": columns(
         """seq bigint, transaction_id bigint, investor_id bigint, fund_id bigint, date_id bigint,
-        transaction_type string, amount_inr double, payment_mode string, created_at timestamp"""
+        transaction_type string, amount_inr double, payment_mode string, created_at timestamp, date date, year int"""
     ),
     "fact_performance": {
         "performance_id": "bigint",

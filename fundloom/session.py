@@ -27,12 +27,15 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# These apply unless the deployment or the caller sets them.
+# These and the next apply unless the deployment or the caller sets them.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams admit rows however late, so their state keeps growing and belongs on disk, not on the heap.
+}
+
+# Streams admit rows however late, so their state keeps growing and belongs on disk, not on the heap.
+STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

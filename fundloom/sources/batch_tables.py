@@ -1,6 +1,6 @@
 """Parquet tables that grow one numbered batch at a time and survive a stop at any moment.
 
-A batch is a folder that counts once Spark has put its ``_SUCCESS`` marker there. Writing a batch again replaces
+A batch is a folder that counts once it holds a ``_SUCCESS`` marker. Writing a batch again replaces
 it, so a job that restarts repeats its last batch without losing or doubling rows. A table has one writer.
 """
 
@@ -14,36 +14,33 @@ from fundloom.operators.cleaning import dedupe
 from fundloom.schemas import Columns, ddl, empty_table
 from fundloom.sources import paths
 
+SIDES = ("blue", "green")
+
+_MARKER = "_SUCCESS"
+
 
 @dataclass(frozen=True)
 class BatchTable:
-    """An append-only table."""
+    """An append-only table. Within a batch, the values of ``partition_by`` have folders of their own."""
 
     spark: SparkSession
     path: str
     columns: Columns
+    partition_by: tuple[str, ...] = ()
 
     def write(self, batch: int, rows: DataFrame) -> None:
         """Store the rows of one batch."""
-        writer = rows.select(*self.columns).write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._folder(batch))
-
-    def start_over(self, rows: DataFrame) -> None:
-        """Overwrite the whole table with ``rows`` as batch 0, which is left without its marker."""
-        writer = rows.select(*self.columns, F.lit(0).alias("batch")).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "static").partitionBy("batch").parquet(self.path)
+        self._overwrite(self._folder(batch), rows.select(*self.columns), batch)
 
-    def started_over(self) -> bool:
-        """Whether ``start_over`` wrote this table. It leaves a marker on the table's own folder."""
-        return paths.any_match(self.spark, f"{self.path}/_SUCCESS") is not None
+    def start_over(self, batch: int, rows: DataFrame) -> None:
+        """Overwrite the whole table with ``rows`` as its only batch."""
+        self._overwrite(self.path, rows.select(*self.columns, F.lit(batch).alias("batch")), batch, "batch")
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches, ascending."""
-        return [number for number in self._numbers("/_SUCCESS") if before is None or number < before]
-
-    def begun_batches(self) -> list[int]:
-        """The numbers of all batches that have a folder, with or without a marker."""
-        return self._numbers("")
+        markers = paths.glob(self.spark, f"{self._folder('*')}/{_MARKER}")
+        numbers = sorted(int(marker.removesuffix(f"/{_MARKER}").rpartition("=")[2]) for marker in markers)
+        return [number for number in numbers if before is None or number < before]
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all complete ones."""
@@ -56,57 +53,63 @@ class BatchTable:
             return empty_table(self.spark, declared)
         return self.spark.read.schema(ddl(declared)).option("basePath", self.path).parquet(*map(self._folder, batches))
 
-    def _numbers(self, suffix: str) -> list[int]:
-        found = paths.glob(self.spark, f"{self.path}/batch=*{suffix}")
-        return sorted(int(path.removesuffix(suffix).rpartition("=")[2]) for path in found)
+    def _overwrite(self, folder: str, rows: DataFrame, batch: int, *outer: str) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*outer, *self.partition_by).parquet(folder)
+        paths.touch(self.spark, f"{self._folder(batch)}/{_MARKER}")
 
-    def _folder(self, batch: int) -> str:
+    def _folder(self, batch: int | str) -> str:
         return f"{self.path}/batch={batch}"
 
 
 class KeyedTable:
     """A table with one row per key, changed by upserts. Keys are never null.
 
-    An upsert writes only its own rows, so its cost doesn't grow with the table. Reads lay those changes over the
-    latest snapshot, and every ``compact_after`` upserts are folded into a new snapshot.
+    An upsert writes only its own rows, so its cost doesn't grow with the table. Reads lay those changes over the first
+    batch. After ``compact_after`` of them, all is folded into the first batch of a second folder. The two folders take
+    turns, each overwritten when its turn comes, so the storage stays bounded however long a stream runs.
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: Columns, keys: Sequence[str], compact_after: int = 24):
         self.keys = list(keys)
         self.compact_after = compact_after
-        self.snapshots = BatchTable(spark, f"{path}/snapshots", columns)
-        self.changes = BatchTable(spark, f"{path}/changes", columns)
+        self._sides = [BatchTable(spark, f"{path}/{side}", columns) for side in SIDES]
 
     def next_batch(self) -> int:
         """The number after the last complete batch; 0 for a new table."""
-        return max([-1, *self.snapshots.batches(), *self.changes.batches()]) + 1
+        return max(self._current_and_spare()[0].batches(), default=-1) + 1
 
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self.snapshots.write(batch, rows)
+        self._current_and_spare(before=batch)[1].start_over(batch, rows)
+
+    def upsert(self, batch: int, rows: DataFrame) -> DataFrame:
+        """Insert or overwrite ``rows``, which hold each key at most once, and return them as read back."""
+        current, spare = self._current_and_spare(before=batch)
+        current.write(batch, rows)
+        if len(current.batches()) > self.compact_after:
+            spare.start_over(batch, self._merged(current))
+        return current.read([batch])
 
-    def upsert(self, batch: int, rows: DataFrame) -> None:
-        """Insert or overwrite ``rows``, which hold each key at most once."""
-        self.changes.write(batch, rows)
-        _, pending = self._parts(before=None)
-        if len(pending) >= self.compact_after:
-            self.replace(batch, self.read())
+    def changes(self, batch: int) -> DataFrame:
+        """The rows that a recent upsert wrote."""
+        return self._current_and_spare(before=batch)[0].read([batch])
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table as it is now, or as it was before a batch.
+        """The table as it is now, or as it was before a recent batch.
 
         ``matching`` holds some of the key columns and narrows the read to their values before anything is merged.
         """
-        snapshot, pending = self._parts(before)
-        base, changes = self.snapshots.read(snapshot), self.changes.read_numbered(pending)
+        return self._merged(self._current_and_spare(before)[0], before, matching)
+
+    def _merged(self, side: BatchTable, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        batches = side.batches(before)
+        base, changes = side.read(batches[:1]), side.read_numbered(batches[1:])
         if matching is not None:
             base, changes = (part.join(matching, matching.columns, "left_semi") for part in (base, changes))
-        if len(pending) > 1:
+        if len(batches) > 2:
             changes = dedupe(changes, self.keys, order="batch", keep="last")
-        untouched = base.join(changes, self.keys, "left_anti")
-        return untouched.unionByName(changes.drop("batch")).select(*self.changes.columns)
+        return base.join(changes, self.keys, "left_anti").unionByName(changes.drop("batch")).select(*side.columns)
 
-    def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The latest snapshot, if any, and the batches of changes after it."""
-        snapshot = self.snapshots.batches(before)[-1:]
-        return snapshot, [batch for batch in self.changes.batches(before) if not snapshot or batch > snapshot[0]]
+    def _current_and_spare(self, before: int | None = None) -> list[BatchTable]:
+        return sorted(self._sides, key=lambda side: -min(side.batches(before), default=-1))

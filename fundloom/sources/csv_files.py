@@ -3,13 +3,17 @@
 import csv
 import logging
 from collections.abc import Sequence
+from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundloom.functions.numeric import whole_number
+from fundloom.functions.parsing import parse_date
 from fundloom.operators.ranking import with_row_number
-from fundloom.schemas import Columns, ddl, resolve_aliases, with_aliases
-from fundloom.sources.paths import any_match, escape_glob
+from fundloom.schemas import Columns, ddl, empty_table, resolve_aliases
+from fundloom.sources.paths import escape_glob
 
 logger = logging.getLogger(__name__)
 
@@ -32,51 +36,85 @@ def write_csv_per_value(df: DataFrame, path: str, column: str, header: bool = Tr
 
 def count_csv_rows(spark: SparkSession, path: str) -> int:
     """The data rows of a CSV data set, whatever its columns."""
-    return spark.read.options(**_DIALECT, multiLine=True).schema("first_column string").csv(path).count()
+    return CsvFiles(spark, path).as_text().count()
 
 
 def read_csv(
-    spark: SparkSession,
-    paths: str | Sequence[str],
-    declared: Columns | None = None,
-    multiline: bool = True,
-    **derived: Column,
+    spark: SparkSession, paths: str | Sequence[str], declared: Columns, number_rows: bool = True, **derived: Column
 ) -> DataFrame:
-    """Read CSV files, or folders of parts, that share one header.
+    """Read CSV files, or folders of parts, with ``CsvFiles.typed``."""
+    return CsvFiles(spark, paths).typed(declared, number_rows, **derived)
 
-    Columns are matched to ``declared`` by name. Declared columns that the files lack are null, except ``seq``,
-    which is then numbered in file order. Further columns are kept as text. ``derived`` adds expressions that need
-    the scan's ``_metadata``.
 
-    ``multiline`` allows line breaks inside quotes, at the price of one task per file. Turn it off to have Spark
-    split very large files.
+def file_layouts(spark: SparkSession, paths: str | Sequence[str], **derived: Column) -> DataFrame:
+    """For each ``file`` that has a line: its ``header``, and whether a quoted value holds a line break (``multiline``).
+
+    Finding out takes one scan of plain lines, which Spark splits. ``derived`` adds expressions over ``_metadata``.
+    """
+    lines = spark.read.text(paths, recursiveFileLookup=True).where(F.trim("value") != "")
+    lines = lines.withColumns({"file": F.col("_metadata.file_path"), "place": _place_in_file(), **derived})
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
+    header, multiline = F.min_by("value", "place"), F.max(quotes % 2) == 1
+    return lines.groupBy("file", *derived).agg(header.alias("header"), multiline.alias("multiline"))
+
+
+class CsvFiles:
+    """A data set of CSV files, or folders of parts, each read by its own header.
+
+    Files are grouped by their layout and the groups matched by column name. A large file is split among many tasks
+    unless it has a line break inside quotes.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    declared = declared or {}
-    options = {**READ_OPTIONS, "multiLine": multiline, "recursiveFileLookup": True}
-    types = with_aliases(declared)
-    header = _header(spark, paths) or list(declared)
-    schema = ddl({name: types.get(name, "string") for name in header})
-    rows = spark.read.options(**options).schema(schema).csv(paths).withColumns(derived)
-    if "seq" in declared and "seq" not in header:
-        rows = _numbered_in_file_order(rows)
-    rows = resolve_aliases(rows)
-    missing = [name for name in declared if name not in rows.columns]
-    if missing:
-        logger.warning("%s lacks the columns %s, which are read as null", paths[0], ", ".join(missing))
-    return rows.withColumns({name: F.lit(None).cast(declared[name]) for name in missing})
-
-
-def _header(spark: SparkSession, paths: list[str]) -> list[str]:
-    """One file's column names. Spark's own inference would list all files again and trip over ``[`` in a name."""
-    sample = any_match(spark, paths[0])
-    for source in (escape_glob(sample), paths) if sample else (paths,):
-        line = spark.read.text(source, recursiveFileLookup=True).where(F.trim("value") != "").first()
-        if line:
-            return next(csv.reader([line.value]))
-    return []
-
-
-def _numbered_in_file_order(scan: DataFrame) -> DataFrame:
-    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    return with_row_number(scan.withColumn("_place", place), ["_place"], "seq").drop("_place")
+
+    def __init__(self, spark: SparkSession, paths: str | Sequence[str]):
+        self.spark = spark
+        self.paths = paths
+        # Spark's own listing of these files is on the driver too.
+        layouts = file_layouts(spark, paths).groupBy("header", "multiline").agg(F.sort_array(F.collect_list("file")))
+        self._scans = [self._scan(*layout) for layout in sorted(layouts.collect(), key=lambda layout: layout[2])]
+
+    def as_text(self) -> DataFrame:
+        """Every value exactly as it was written."""
+        return self._union(self._scans)
+
+    def typed(self, declared: Columns, number_rows: bool = True, **derived: Column) -> DataFrame:
+        """The declared columns in their types, where a value that doesn't parse is null, and all others as text.
+
+        Declared columns that a file lacks are null. With ``number_rows``, that doesn't hold for ``seq``: such rows are
+        numbered in file order, after those of the other files. ``derived`` adds expressions over ``_metadata``.
+        """
+        scans = [scan.withColumns(derived) for scan in self._scans]
+        if number_rows and "seq" in declared and any("seq" not in scan.columns for scan in scans):
+            scans = self._numbered(scans)
+        rows = resolve_aliases(self._union(scans))
+        missing = [name for name in (*declared, *derived) if name not in rows.columns]
+        if missing and scans:
+            logger.warning("%s lacks the columns %s, which are read as null", self.paths, ", ".join(missing))
+        rows = rows.withColumns(dict.fromkeys(missing, F.lit(None).cast("string")))
+        return rows.withColumns({name: _parsed(F.col(name), data_type) for name, data_type in declared.items()})
+
+    def _scan(self, header: str, multiline: bool, files: Sequence[str]) -> DataFrame:
+        schema = ddl(dict.fromkeys(next(csv.reader([header])), "string"))
+        reader = self.spark.read.options(**READ_OPTIONS | {"multiLine": multiline, "recursiveFileLookup": True})
+        return reader.schema(schema).csv([escape_glob(unquote(file)) for file in files])
+
+    def _union(self, scans: Sequence[DataFrame]) -> DataFrame:
+        by_name = partial(DataFrame.unionByName, allowMissingColumns=True)
+        return reduce(by_name, scans) if scans else empty_table(self.spark, {"value": "string"})
+
+    def _numbered(self, scans: Sequence[DataFrame]) -> list[DataFrame]:
+        given = [scan.withColumn("seq", F.col("seq").try_cast("bigint")) for scan in scans if "seq" in scan.columns]
+        place = F.struct("_metadata.file_path", _place_in_file())
+        others = self._union([scan.withColumn("_place", place) for scan in scans if "seq" not in scan.columns])
+        last = F.coalesce(self._union(given).agg(F.max("seq")).scalar(), F.lit(0)) if given else 0
+        numbered = with_row_number(others, ["_place"], "seq").drop("_place")
+        return [*given, numbered.withColumn("seq", F.col("seq") + last)]
+
+
+def _place_in_file() -> Column:
+    return F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+
+
+def _parsed(text: Column, data_type: str) -> Column:
+    if data_type == "date":
+        return F.coalesce(parse_date(text), F.when(text.rlike(r"\A\d{4}-\d\d?-\d"), text.try_cast("date")))
+    return whole_number(text.try_cast("double")) if data_type == "int" else text.try_cast(data_type)

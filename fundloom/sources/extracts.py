@@ -9,45 +9,36 @@ from pyspark.sql import functions as F
 from fundloom.schemas import EXTRACTS, ddl, resolve_aliases, with_aliases
 from fundloom.session import run_concurrently
 from fundloom.sources import nav_files, paths
-from fundloom.sources.csv_files import read_csv
+from fundloom.sources.csv_files import CsvFiles, read_csv
 
 SCHEME_FILES = "scheme_nav_files"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, number_rows: bool = True) -> DataFrame:
     """One extract with its declared columns, from ``<name>.parquet``, ``<name>.csv`` or ``<nn>_<name>.csv``.
 
-    Each may be a file or a folder of parts.
+    Each may be a file or a folder of parts. Unless ``number_rows`` is false, CSV rows without ``seq`` are numbered.
     """
     declared = EXTRACTS[name]
     parquet = f"{folder}/{name}.parquet"
-    if paths.any_match(spark, parquet):
+    if paths.exists(spark, parquet):
         return resolve_aliases(spark.read.schema(ddl(with_aliases(declared))).parquet(parquet))
     if name == SCHEME_FILES:
-        return _scheme_files(spark, folder)
+        return read_scheme_files(spark, folder)
     found = [path for path in paths.glob(spark, f"{folder}/*{name}.csv") if _data_set_name(path) == name]
     if not found:
         raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor {name}.csv")
-    return read_csv(spark, found, declared).select(*declared)
+    return read_csv(spark, found, declared, number_rows).select(*declared)
 
 
-def read_raw_folder(spark: SparkSession, folder: str, multiline: bool = True) -> dict[str, DataFrame]:
-    """Every CSV data set of a folder by name. Those without a declared schema are read as text.
-
-    All per-scheme price files together make up ``scheme_nav_files``, which is always present.
-    """
-    found = _discover(spark, folder)
-
-    def read(name: str) -> DataFrame:
-        if name == SCHEME_FILES and name not in found:
-            return _scheme_files(spark, folder)
-        return read_csv(spark, found[name], EXTRACTS.get(name), multiline)
-
-    names = sorted({*found, SCHEME_FILES})
-    return dict(zip(names, run_concurrently(spark, read, names)))
+def read_raw_folder(spark: SparkSession, folder: str) -> dict[str, CsvFiles]:
+    """Every CSV data set of a folder by name, except the per-scheme price files."""
+    found = dict(sorted(_discover(spark, folder).items()))
+    return dict(zip(found, run_concurrently(spark, lambda name: CsvFiles(spark, found[name]), found)))
 
 
-def _scheme_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_scheme_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the per-scheme price files in a folder and in its subfolder ``scheme_nav_files``."""
     return nav_files.scan_nav_files(spark, folder, f"{folder}/{SCHEME_FILES}")
 
 

@@ -4,6 +4,8 @@ A scheme's data set is either a plain file of that name or, when Spark wrote it,
 ``file_name=nav_history_<code>.csv`` of parts.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from fundloom.operators.cleaning import parse_nav
 from fundloom.operators.common import evaluate_once
 from fundloom.schemas import EXTRACTS, empty_table
 from fundloom.sources import paths
-from fundloom.sources.csv_files import read_csv, write_csv_per_value
+from fundloom.sources.csv_files import file_layouts, read_csv, write_csv_per_value
 
 PREFIX = "nav_history_"
 SUFFIX = ".csv"
@@ -24,19 +26,37 @@ def nav_file_name(amfi_code: Column) -> Column:
     return F.concat(F.lit(PREFIX), amfi_code, F.lit(SUFFIX))
 
 
-def scan_nav_files(spark: SparkSession, *folders: str) -> DataFrame:
-    """The unparsed lines (seq, file_name, date, nav) of all per-scheme files in the folders, in one scan."""
-    declared = EXTRACTS["scheme_nav_files"]
-    patterns = [f"{folder}/{form}{PREFIX}?*{SUFFIX}" for folder in folders for form in ("", PARTITION)]
-    found = [pattern for pattern in patterns if paths.any_match(spark, pattern)]
+def scan_nav_files(spark: SparkSession, *folders: str, in_order: bool = True) -> DataFrame:
+    """The unparsed lines (seq, file_name, date, nav) of all per-scheme files in the folders, each read by its header.
+
+    Without ``in_order`` there is no ``seq``, which spares numbering the lines of files that lack it.
+    """
+    declared = {name: kind for name, kind in EXTRACTS["scheme_nav_files"].items() if in_order or name != "seq"}
+    found = _patterns(spark, folders)
     if not found:
         return empty_table(spark, declared)
     in_files = {name: data_type for name, data_type in declared.items() if name != "file_name"}
-    lines = read_csv(spark, found, in_files, entry=_folder_entry())
+    return _with_file_name(read_csv(spark, found, in_files, entry=_folder_entry())).select(*declared)
+
+
+def nav_file_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows (file_name, header) for all per-scheme files of a folder, including those that have only a header."""
+    found = _patterns(spark, [folder])
+    if not found:
+        return empty_table(spark, {"file_name": "string", "header": "string"})
+    parts = _with_file_name(file_layouts(spark, found, entry=_folder_entry()))
+    return parts.groupBy("file_name").agg(F.min_by("header", "file").alias("header"))
+
+
+def _patterns(spark: SparkSession, folders: Sequence[str]) -> list[str]:
+    patterns = [f"{folder}/{form}{PREFIX}?*{SUFFIX}" for folder in folders for form in ("", PARTITION)]
+    return [pattern for pattern in patterns if paths.exists(spark, pattern)]
+
+
+def _with_file_name(rows: DataFrame) -> DataFrame:
     entry = _unescape(F.col("entry"))
     partition_value = _unescape(F.substr(entry, F.lit(len(PARTITION) + 1)))
-    name = F.when(entry.startswith(PARTITION), partition_value).otherwise(entry)
-    return evaluate_once(lines, file_name=name).select(*declared)
+    return evaluate_once(rows, file_name=F.when(entry.startswith(PARTITION), partition_value).otherwise(entry))
 
 
 def _folder_entry() -> Column:
@@ -51,12 +71,17 @@ def _unescape(text: Column) -> Column:
     return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)
 
 
+def fund_code(name: Column) -> Column:
+    """The fund that a file's name stands for, or null if it isn't that of a per-scheme file."""
+    length = F.length(name) - len(PREFIX + SUFFIX)
+    well_named = name.startswith(PREFIX) & name.endswith(SUFFIX) & (length > 0)
+    return F.when(well_named, name.substr(F.lit(len(PREFIX) + 1), length))
+
+
 def with_fund_codes(lines: DataFrame) -> DataFrame:
     """The lines (seq, amfi_code, date, nav) of well-named files, still as text, with the code from the name."""
-    name = F.col("file_name")
-    code_length = F.length(name) - len(PREFIX + SUFFIX)
-    accepted = lines.where(name.startswith(PREFIX) & name.endswith(SUFFIX) & (code_length > 0))
-    return accepted.select("seq", name.substr(F.lit(len(PREFIX) + 1), code_length).alias("amfi_code"), "date", "nav")
+    coded = lines.select("seq", fund_code(F.col("file_name")).alias("amfi_code"), "date", "nav")
+    return coded.where(F.col("amfi_code").isNotNull())
 
 
 def read_nav_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,11 +16,16 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
-def any_match(spark: SparkSession, pattern: str) -> str | None:
-    """One path that matches, however many do, or None."""
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a Hadoop glob pattern."""
     file_system, path = _resolve(spark, pattern)
-    found = file_system.globStatus(path)
-    return found[0].getPath().toString() if found else None
+    return bool(file_system.globStatus(path))
+
+
+def touch(spark: SparkSession, location: str) -> None:
+    """Create an empty file, and any folders that lead to it."""
+    file_system, path = _resolve(spark, location)
+    file_system.create(path).close()
 
 
 def qualified(spark: SparkSession, location: str) -> str:

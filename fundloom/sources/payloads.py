@@ -16,13 +16,15 @@ def _parse_object(payload: Column, *fields: str) -> Column:
     """The given fields of a payload that is exactly one JSON object, else null.
 
     Spark stops reading after the first JSON value and would accept trailing junk. The payload is therefore parsed
-    as the first of two list items, and counts only if the parser arrives at the second.
+    as the first of two list items, and counts only if the parser arrives at the second. That holds the payload's own
+    digest, so no payload can imitate it.
     """
-    enclosed = F.concat(F.lit("["), payload, F.lit(',{"end_of_payload":true}]'))
-    schema = f"array<struct<{', '.join([*fields, 'end_of_payload: boolean'])}>>"
+    digest = F.sha2(payload, 256)
+    enclosed = F.concat(F.lit("["), payload, F.lit(',{"end_of_payload":"'), digest, F.lit('"}]'))
+    schema = f"array<struct<{', '.join([*fields, 'end_of_payload: string'])}>>"
 
     def checked(items: Column) -> Column:
-        return F.when((F.size(items) == 2) & F.get(items, 1)["end_of_payload"], F.get(items, 0))
+        return F.when((F.size(items) == 2) & (F.get(items, 1)["end_of_payload"] == digest), F.get(items, 0))
 
     return F.transform(F.array(F.from_json(enclosed, schema, _STRICT_JSON)), checked)[0]
 
@@ -34,8 +36,13 @@ def _data_list(payload: Column, element_type: str) -> Column:
 def validate_payloads(payloads: DataFrame) -> DataFrame:
     """Add ``entries``, the list of (date, nav) texts. It is null for a response that is rejected."""
     payload = F.col("payload")
-    # One element that isn't an object voids the typed parse; such lists are read again element by element.
-    one_by_one = F.transform(_data_list(payload, "string"), lambda element: F.from_json(element, _ENTRY))
+
+    def entry(text: Column, value: Column) -> Column:
+        return F.when(~F.schema_of_variant(value).eqNullSafe("STRING"), F.from_json(text, _ENTRY))
+
+    # One element that isn't an object voids the typed parse; such lists are read again element by element. As text, a
+    # string that holds JSON looks like an object, so the list is also read as values, which tell the two apart.
+    one_by_one = F.zip_with(_data_list(payload, "string"), F.coalesce(_data_list(payload, "variant"), F.array()), entry)
     entries = F.when(F.col("amfi_code").isNotNull(), F.coalesce(_data_list(payload, _ENTRY), one_by_one))
     return evaluate_once(payloads, entries=entries)
 

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fundloom.schemas import EXTRACTS, ddl
+from fundloom.session import STREAM_DEFAULTS, settings_unless_set
 from fundloom.sources.csv_files import READ_OPTIONS
 
-FILE_FORMATS = {"parquet": {}, "csv": READ_OPTIONS}
+# A stream can't inspect its files first. "csv-lines" promises that no value holds a line break, so files can be split.
+FILE_FORMATS = {"parquet": {}, "csv": READ_OPTIONS, "csv-lines": READ_OPTIONS | {"multiLine": False}}
 
 
 def read_arrivals(
@@ -42,7 +44,8 @@ class StreamJob(ABC):
         stream = self.transform(read_arrivals(self.spark, inbox, self.extract, files_per_batch, file_format))
         writer = stream.writeStream.outputMode(self.output_mode).option("checkpointLocation", f"{self.path}/checkpoint")
         writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
-        return writer.foreachBatch(self.store).start()
+        with settings_unless_set(self.spark, STREAM_DEFAULTS):
+            return writer.foreachBatch(self.store).start()
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         """The streaming part of the job, including any state that Spark keeps."""

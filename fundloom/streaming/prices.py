@@ -60,16 +60,15 @@ class LatestNavBoard(StreamJob):
 class DrawdownMonitor(StreamJob):
     """Tracks how far each fund stands below its peak as prices and restatements arrive.
 
-    Spark keeps the last delivered price per fund and day. A fund's new standing follows from its stored peak and
+    ``prices`` keeps the last delivered price per fund and day. A fund's new standing follows from its stored peak and
     latest price and the days that the batch touched. Its history is read only when the peak itself is marked down.
     """
 
     extract = "nav_history"
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        price = columns("amfi_code string, date date, nav double")
+        price = columns("amfi_code string, date date, nav double, seq bigint")
         standing = columns(
             """amfi_code string, latest_date date, latest_nav double, peak_date date, peak_nav double,
             drawdown_pct double"""
@@ -77,12 +76,13 @@ class DrawdownMonitor(StreamJob):
         self.prices = KeyedTable(spark, f"{path}/prices", price, ["amfi_code", "date"])
         self.board = KeyedTable(spark, f"{path}/board", standing, ["amfi_code"])
 
-    def transform(self, arrivals: DataFrame) -> DataFrame:
-        return usable_prices(arrivals).groupBy("amfi_code", "date").agg(F.max_by("nav", "seq").alias("nav"))
-
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.prices.upsert(batch, rows)
-        touched = self.prices.changes.read([batch])
+        day = self.prices.keys
+        offered = usable_prices(rows).groupBy(day).agg(F.max_by("nav", "seq").alias("nav"), F.max("seq").alias("seq"))
+        with cached(offered):
+            held = self.prices.read(before=batch, matching=offered.select(day))
+            rivals = offered.join(held.select(*day, F.col("seq").alias("held_by")), day, "left")
+            touched = self.prices.upsert(batch, rivals.where("held_by IS NULL OR seq > held_by")).drop("seq")
         stored = self.board.read(before=batch, matching=touched.select("amfi_code"))
         peaks, latest = (stored.select("amfi_code", f"{end}_date", f"{end}_nav") for end in ("peak", "latest"))
         landmarks = peaks.union(latest).toDF(*touched.columns)
@@ -92,7 +92,8 @@ class DrawdownMonitor(StreamJob):
         marked_down = restated_peaks.where(F.col("nav") < F.col("peak_nav")).select("amfi_code")
         with cached(stored):
             if not marked_down.isEmpty():
-                candidates = candidates.unionByName(self.prices.read(before=batch + 1, matching=marked_down))
+                history = self.prices.read(before=batch + 1, matching=marked_down)
+                candidates = candidates.unionByName(history.drop("seq"))
             self.board.upsert(batch, _standings(candidates))
 
     def result(self) -> DataFrame:

@@ -10,10 +10,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fundloom import session
-from fundloom.operators import distributions, joins, ranking
+from fundloom.models import picks
+from fundloom.operators import distributions, joins, ranking, star_schema
 from fundloom.operators.as_of import as_of_join, price_pages
 from fundloom.operators.components import connected_components
-from tests.support import day, frame, rows
+from tests.support import day, frame, rows, transactions
 
 
 @pytest.fixture
@@ -52,14 +53,32 @@ def test_group_aggregates_spread_the_dominant_group(skewed):
     assert largest_partition(sized) < sizes[7] / 2
 
 
-def test_salted_join_equals_a_plain_one_and_spreads_the_dominant_key(spark, skewed):
+def test_salted_join_equals_a_plain_one_and_spreads_the_dominant_key(spark, skewed, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_PIECE", 5)
     tuples, df = skewed
     lookup = frame(spark, "value int, name string", [(value, f"v{value}") for value in range(40)])
-    salted = joins.salted_join(df, lookup, "value", "id", rows_per_piece=5)
+    salted = joins.salted_join(df, lookup, "value", "id")
     assert rows(salted) == rows(df.join(lookup, "value"))
     assert largest_partition(salted) < sum(value == 7 for _, value in tuples) / 2
 
 
+def test_the_busiest_fund_and_the_market_list_spread_without_broadcasts_or_adaptive_help(spark, skewed, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_PIECE", 5)
+    ids = spark.range(400)
+    with session.settings_unless_set(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        payments = transactions(spark, [(f"i{number}", 1, "A", "SIP", 1.0) for number in range(400)])
+        investors = ids.selectExpr("concat('i', id) AS investor_code", "id AS investor_id")
+        funds = frame(spark, "amfi_code string, fund_id bigint", [("A", 1)])
+        dates = star_schema.dim_date(frame(spark, "date date", [(day(1),)]))
+        facts = star_schema.fact_transactions(star_schema.keyed_transactions(payments), investors, funds, dates)
+        assert facts.count() == 400 and largest_partition(facts) < 150
+
+        held = ids.selectExpr("string(id) AS investor_id", "string(NULL) AS fund_house", "0L AS count")
+        market = frame(spark, "fund_house string, place bigint, amfi_code string", [(None, 0, "A")])
+        heads = picks._list_heads(held, market, k=1)
+        assert heads.count() == 400 and largest_partition(heads) < 150
+
+
 def test_each_pair_meets_in_exactly_one_small_tile(skewed):
     _, df = skewed
     fewer = df.where("id < 150")

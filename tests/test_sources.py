@@ -6,13 +6,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from fundloom.plans.nav_feed import reconcile_nav_files
 from fundloom.schemas import columns
 from fundloom.sources import payloads
 from fundloom.sources.batch_tables import BatchTable, KeyedTable
-from fundloom.sources.csv_files import count_csv_rows, read_csv, write_csv, write_csv_per_value
+from fundloom.sources.csv_files import CsvFiles, count_csv_rows, read_csv, write_csv, write_csv_per_value
 from fundloom.sources.extracts import read_table
 from fundloom.sources.nav_files import read_nav_files
-from tests.support import csv_lines, day, extract, frame, rows
+from tests.support import csv_lines, day, extract, frame, prices, rows
 
 
 def test_csv_keeps_every_value(spark, tmp_path):
@@ -58,7 +59,8 @@ def test_split_files_are_numbered_in_file_order_too(spark, tmp_path):
     (tmp_path / "big.csv").write_text("line\n" + "".join(f"{n}\n" for n in range(1, 3001)))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     try:
-        read = read_csv(spark, f"{tmp_path}/big.csv", columns("seq bigint, line bigint"), multiline=False)
+        read = read_csv(spark, f"{tmp_path}/big.csv", columns("seq bigint, line bigint"))
+        assert CsvFiles(spark, f"{tmp_path}/big.csv").as_text().rdd.getNumPartitions() > 5
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert rows(read) == [(n, n) for n in range(1, 3001)]
@@ -108,6 +110,7 @@ def test_only_complete_objects_with_a_list_are_accepted(spark):
         '{"data": [1,]}',
     ]
     trailing = ['{"data": []} x', '{"data": []}}', '{"data": []}]', '{"data": []},{}', '{"data": []}{"data": []}']
+    trailing.append('{"data": [{"nav": "1"}]},{"end_of_payload":true}] junk')
     bodies = [("A", body) for body in good + no_list + broken + trailing] + [(None, good[0])]
     validated = payloads.validate_payloads(extract(spark, "nav_payloads", "amfi_code payload", bodies))
     assert rows(payloads.rejected_payloads(validated), "seq") == [(seq,) for seq in range(3, len(bodies) + 1)]
@@ -115,10 +118,10 @@ def test_only_complete_objects_with_a_list_are_accepted(spark):
 
 def test_every_list_element_gives_a_row(spark):
     body = """{"data": [{"nav": "1,234.5", "date": "02-01-2024", "remark": "x"}, 7, null, "", [1],
-        {"date": "2024-01-03", "nav": -2.5}, {"date": 45321, "nav": "inf"}]}"""
+        {"date": "2024-01-03", "nav": -2.5}, {"date": 45321, "nav": "inf"}, "{\\"nav\\": \\"5\\"}"]}"""
     validated = payloads.validate_payloads(extract(spark, "nav_payloads", "amfi_code payload", [("A", body)]))
     blank = [(position, None, None) for position in (1, 2, 3, 4)]
-    expected = [(0, day(2), 1234.5), *blank, (5, day(3), -2.5), (6, None, None)]
+    expected = [(0, day(2), 1234.5), *blank, (5, day(3), -2.5), (6, None, None), (7, None, None)]
     assert rows(payloads.flatten_payloads(validated), "position", "date", "nav") == expected
 
 
@@ -136,7 +139,35 @@ def test_upserts_survive_compaction_and_earlier_states_stay_readable(spark, tmp_
     for batch, keys in enumerate(["ab", "bc", "a", "cd", "d"]):
         assert table.next_batch() == batch
         table.upsert(batch, frame(spark, declaration, [(key, batch) for key in keys]))
-    assert table.snapshots.batches() == [2]
+    assert [folder.name for folder in sorted(tmp_path.glob("green/batch=*"))] == ["batch=3", "batch=4"]
     assert rows(table.read()) == [("a", 2), ("b", 1), ("c", 3), ("d", 4)]
     assert rows(table.read(before=2)) == [("a", 0), ("b", 1), ("c", 1)]
     assert rows(table.read(matching=frame(spark, "key string", [("b",), ("d",)]))) == [("b", 1), ("d", 4)]
+
+
+def test_upserts_keep_a_bounded_number_of_folders_and_can_be_repeated(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), columns("key int, value int"), ["key"], compact_after=2)
+    for batch in [0, 1, 2, 2, 3, 4, 4, 5, 6, 7, 8]:
+        table.upsert(batch, frame(spark, "key int, value int", [(batch % 4, batch)]))
+        assert len(list(tmp_path.glob("*/batch=*"))) <= 5
+    assert rows(table.read()) == [(0, 8), (1, 5), (2, 6), (3, 7)]
+    assert rows(table.read(before=8)) == [(0, 4), (1, 5), (2, 6), (3, 7)]
+
+
+def test_files_with_different_columns_load_together_and_are_reconciled(spark, tmp_path):
+    files = {
+        "A": "date,nav\n01-01-2024,10.0\n02-01-2024,15\n02-01-2024,18\n09-01-2024,1\nnever,1\n01-01-2024,0\n",
+        "B": 'nav,remark,date\n5,"two\nlines",2024-01-01\n',
+        "C": "seq,date,nav\n40,2024-01-01,N.A.\n",
+        "D": "nav,date\n",
+    }
+    for code, text in files.items():
+        (tmp_path / f"nav_history_{code}.csv").write_text(text)
+    lines = rows(read_nav_files(spark, str(tmp_path)))
+    assert [lines[0], lines[1], lines[-1]] == [(40, "C", day(1), None), (41, "A", day(1), 10.0), (47, "B", day(1), 5.0)]
+    assert rows(reconcile_nav_files(str(tmp_path), prices(spark, A=[10.0, 20.0], B=[5.0])).drop("file_name")) == [
+        ("A", "date,nav", 6, 2, 1, 1, 2, 25.0),
+        ("B", "nav,remark,date", 1, 0, 0, 1, 0, None),
+        ("C", "seq,date,nav", 1, 1, 0, 0, 0, None),
+        ("D", "nav,date", 0, 0, 0, 0, 0, None),
+    ]

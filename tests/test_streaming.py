@@ -59,7 +59,7 @@ def test_late_rows_count_in_their_own_month(spark, tmp_path, arrive):
         ("A", "2020-01", "House", 2, 10.0, 0.0, 12.5, -2.5),
         ("A", "2024-06", "House", 1, 0.0, 7.0, 0.0, 7.0),
     ]
-    assert rows(job.flows.changes.read([1]), "month") == [("2020-01",)]
+    assert rows(job.flows.changes(1), "month") == [("2020-01",)]
 
 
 def test_alerts_are_raised_split_and_withdrawn(spark, tmp_path, arrive):

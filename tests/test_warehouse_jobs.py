@@ -1,5 +1,7 @@
 """Ingestion, full and incremental loads and exports, with reruns and stops. The files are made up for these tests."""
 
+import math
+import re
 from datetime import date
 
 import pytest
@@ -7,11 +9,12 @@ from pyspark.sql import functions as F
 
 from fundloom.cli import main
 from fundloom.operators import reports, star_schema
-from fundloom.plans import etl, exports, incremental
+from fundloom.plans import assets, etl, exports, incremental
+from fundloom.plans.fact_store import FactStore
 from fundloom.plans.inputs import Inputs
 from fundloom.session import run_concurrently
 from fundloom.sources.warehouse import Warehouse
-from tests.support import csv_lines, extract, frame, master, rows
+from tests.support import csv_lines, extract, frame, master, physical_plan, rows
 
 RAW_FILES = {
     "01_fund_master.csv": """amfi_code,fund_house,scheme_name,category,launch_date
@@ -69,7 +72,7 @@ def contents(warehouse):
     return dict(zip(tables, run_concurrently(warehouse.spark, lambda df: rows(df.drop("created_at")), tables.values())))
 
 
-def stop(*_):
+def stop(*_, **__):
     raise InterruptedError
 
 
@@ -99,25 +102,28 @@ def test_ingestion_routes_files_by_name(spark, loaded, tmp_path):
         etl.ingest_directory(spark, raw, f"{raw}/../raw files/")
 
 
-def test_a_refresh_after_a_stop_is_whole_and_leaves_nothing_of_the_old_warehouse(spark, loaded, tmp_path, monkeypatch):
+def test_copied_data_sets_keep_values_that_do_not_parse(spark, tmp_path):
+    text = 'date,fund_house,aum_lakh_crore,aum_crore,num_schemes\n31-03-2024,H,1.5,"1,50,000",12.0\n'
+    raw = raw_folder(tmp_path / "raw", {"03_aum_by_fund_house.csv": text})
+    etl.ingest_directory(spark, raw, f"{tmp_path}/processed")
+    assert csv_lines(tmp_path / "processed/aum_by_fund_house.csv") == text.splitlines()
+    assert rows(Inputs(spark, raw).raw("aum_by_fund_house")) == [(date(2024, 3, 31), "H", 1.5, None, 12)]
+
+
+def test_a_stopped_refresh_keeps_the_old_warehouse_and_a_whole_one_none_of_it(spark, loaded, tmp_path, monkeypatch):
     raw, expected = loaded
     warehouse, locations = Warehouse(spark, f"{tmp_path}/warehouse"), (f"{tmp_path}/processed", f"{tmp_path}/warehouse")
-    for name in ("old", "older"):
-        incremental.merge_delivery(
-            warehouse, name, delivery(spark, (len(name), name, "2020-01-01", "A", "Goa")), master(spark, "A")
-        )
+    earlier = delivery(spark, (3, "old", "2020-01-01", "A", "Goa"))
+    incremental.merge_delivery(warehouse, "earlier", earlier, master(spark, "A"))
+    old = contents(warehouse)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Warehouse, "commit", stop)
         etl.full_refresh(spark, raw, *locations)
-    assert not any(contents(warehouse).values())
-    with pytest.raises(FileNotFoundError):
-        exports.export_reports(warehouse, f"{tmp_path}/reports")
-    later = delivery(spark, (100, "x", "2024-02-01", "20", "Bihar"))
-    with pytest.raises(etl.LoadError, match="hasn't finished"):
-        incremental.merge_delivery(warehouse, "later", later, master(spark, "20"))
+    assert contents(warehouse) == old and old["fact_transactions"]
     etl.full_refresh(spark, raw, *locations)
     assert contents(warehouse) == contents(expected)
-    assert not list(tmp_path.glob("warehouse/*/batch=1"))
+    assert rows(warehouse.deliveries(), "delivery") == [("full refresh",)]
+    later = delivery(spark, (100, "x", "2024-02-01", "20", "Bihar"))
     assert incremental.merge_delivery(warehouse, "later", later, master(spark, "20"))
     assert rows(incremental.investor_activity(warehouse), "investor_code", "transaction_count") == [("x", 4), ("y", 0)]
 
@@ -134,12 +140,12 @@ def test_a_broken_constraint_stops_the_load_before_the_warehouse_is_touched(spar
 
 
 def test_a_load_that_loses_rows_is_not_committed(spark, tmp_path, monkeypatch):
-    complete = star_schema.dim_fund
+    warehouse, complete = Warehouse(spark, str(tmp_path)), star_schema.dim_fund
+    etl.load_warehouse(warehouse, etl.clean_extracts(spark, {"fund_master": master(spark, "earlier")}))
     monkeypatch.setattr(star_schema, "dim_fund", lambda funds: complete(funds).limit(1))
-    warehouse = Warehouse(spark, str(tmp_path))
     with pytest.raises(etl.LoadError, match="dim_fund has 1 rows, not 2"):
         etl.load_warehouse(warehouse, etl.clean_extracts(spark, {"fund_master": master(spark, "A", "B")}))
-    assert warehouse.deliveries().isEmpty()
+    assert rows(warehouse.tables()["dim_fund"], "amfi_code") == [("earlier",)]
 
 
 def test_ranks_have_no_gaps_when_a_third_of_the_funds_tie(spark, like_a_cluster):
@@ -188,6 +194,7 @@ def test_reports_over_the_warehouse_in_their_order(loaded, name):
 def test_report_parameters(loaded):
     views = reports.warehouse_views(loaded[1].tables())
     assert rows(reports.run_report("low_expense_funds", views, lowest=0.0, k=1), "amfi_code") == [("20",)]
+    assert rows(reports.run_report("transactions_by_state", views, k=0)) == []
     with pytest.raises(ValueError):
         reports.run_report("kyc_breakdown", views, k=1)
 
@@ -195,6 +202,7 @@ def test_report_parameters(loaded):
 def test_a_failing_report_keeps_its_earlier_output_and_the_rest_go_on(loaded, tmp_path):
     _, warehouse = loaded
     exports.export_reports(warehouse, str(tmp_path), {"fails later": "SELECT 1 AS earlier"})
+    assert not exports.export_reports(warehouse, str(tmp_path), {"fails later": "SELECT array(1)"}).first().succeeded
     named_sql = {
         "ad hoc/check": "SELECT * FROM missing_table",
         "fails later": "SELECT raise_error(amfi_code) AS x FROM dim_fund",
@@ -274,3 +282,58 @@ def test_the_command_line_runs_queries_on_raw_files_and_reports_misuse(loaded, t
         main(["recommend", raw, "High"])
     with pytest.raises(SystemExit, match="portfolio_holdings"):
         main(["query", "sector_allocation", raw])
+
+
+def test_keys_stay_unique_whatever_the_seq(spark, tmp_path):
+    warehouse, funds = Warehouse(spark, str(tmp_path)), master(spark, "A")
+    extremes = [(seq, "w", "2024-05-01", "A", None) for seq in (-(2**63), 2**62, 2**63 - 1)]
+    first = delivery(spark, (1, "x", "2024-05-01", "unlisted", None), *extremes)
+    incremental.merge_delivery(warehouse, "1", first, funds)
+    incremental.merge_delivery(warehouse, "2", delivery(spark, (1, "y", "2024-05-01", "A", None)), funds)
+    activity = rows(incremental.investor_activity(warehouse), "investor_id", "investor_code", "transaction_count")
+    assert activity == [(1, "w", 3), (2, "x", 0), (3, "y", 1)]
+    keys = {key for (key,) in rows(warehouse.tables()["fact_transactions"], "transaction_id")}
+    assert len(keys) == 4 and min(keys) > 0
+
+
+def test_a_delivery_without_seq_is_refused(loaded, tmp_path):
+    with pytest.raises(SystemExit, match="investor_transactions breaks not_null"):
+        main(["merge", loaded[0], str(tmp_path), "unnumbered"])
+
+
+def test_the_fact_store_answers_lookups_from_the_matching_folders(spark, loaded, tmp_path, capsys):
+    main(["publish", loaded[0], str(tmp_path)])
+    store = FactStore(spark, str(tmp_path))
+    assert rows(store.fund_prices("20", date(2024, 1, 2), date(2024, 1, 3)), "nav") == [(9.0002,), (14.0,)]
+    in_2022 = store.fund_transactions("20", date(2022, 1, 1), date(2022, 12, 31))
+    assert rows(in_2022, "amount_inr") == [(100.0,)]
+    assert rows(store.investor_transactions("x"), "amount_inr") == [(0.015,), (100.0,), (150.0,)]
+    assert store.investor_transactions("X").isEmpty() and store.fund_prices("020", date.min, date.max).isEmpty()
+    assert re.search(r"PartitionFilters.*year.* >= 2022.*\nPushedFilters.*EqualTo\(fund_id,1", physical_plan(in_2022))
+    assert re.search(r"PartitionFilters: .*investor_range", physical_plan(store.investor_transactions("x")))
+    main(["lookup", str(tmp_path), "prices", "20", "--first", "2024-01-03"])
+    assert "9.0002" in capsys.readouterr().out
+
+
+def test_assets_are_merged_without_changing_a_key(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    earlier, march, june = date(2023, 3, 31), date(2024, 3, 31), date(2024, 6, 30)
+
+    def load(*tuples):
+        assets.load_assets(warehouse, frame(spark, "fund_house string, date date, aum_crore double", tuples))
+        return rows(assets.track_assets(warehouse))
+
+    first = [("A", march, 30.0), ("A", march, 20.0), ("A", june, 45.0), ("B", march, 10.0), ("B", june, math.inf)]
+    assert load(*first, (None, march, 5.0)) == [
+        (1, "A", march, 30.0, 75.0, None, None),
+        (2, "A", june, 45.0, 100.0, march, 50.0),
+        (3, "B", march, 10.0, 25.0, None, None),
+        (4, "B", june, None, None, march, None),
+    ]
+    assert len(load(*first)) == 4 and warehouse.deliveries().count() == 1
+    assert load(("B", june, 5.0), ("B", earlier, 0.0))[2:] == [
+        (3, "B", march, 10.0, 25.0, earlier, None),
+        (4, "B", june, 5.0, 10.0, march, -50.0),
+        (5, "B", earlier, 0.0, None, None, None),
+    ]
+    assert rows(spark.table("dim_date"), "date_id", "date") == [(1, march), (2, june), (3, earlier)]
