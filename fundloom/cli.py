@@ -3,18 +3,21 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.operators.recommend import ADMITTED_GRADES, recommend_funds
 from fundloom.operators.reports import standard_reports
 from fundloom.plans import analytics, etl, exports, incremental
+from fundloom.plans.fact_store import FactStore
 from fundloom.plans.inputs import Inputs
-from fundloom.plans.nav_feed import PriceStore
-from fundloom.queries import preparation
+from fundloom.plans.nav_feed import PriceStore, reconcile_nav_files
+from fundloom.queries import preparation, warehouse
 from fundloom.queries.catalog import named_queries
 from fundloom.session import build_session
 from fundloom.sources.csv_files import write_csv
+from fundloom.sources.extracts import read_table
 from fundloom.sources.warehouse import Warehouse
 from fundloom.streaming.base import FILE_FORMATS
 from fundloom.streaming.prices import DrawdownMonitor, LatestNavBoard
@@ -25,12 +28,31 @@ STREAMS_WITH_MASTER = {"transaction-load": TransactionLoad, "fund-flows": Monthl
 STREAMS = {**STREAMS_WITH_MASTER, "sip-gaps": SipGapAlerts, "nav-board": LatestNavBoard, "drawdowns": DrawdownMonitor}
 
 
-def _query(spark: SparkSession, name: str, data_dir: str, csv: str | None) -> DataFrame | None:
+def _query(spark: SparkSession, name: str, data_dir: str, csv: str | None, out_dir: str | None) -> DataFrame | None:
     """Run one named query and show its first rows, or write all of them as CSV."""
-    result = named_queries()[name](spark, data_dir)
+    query = named_queries()[name]
+    if out_dir and "out_dir" not in inspect.signature(query).parameters:
+        raise ValueError(f"{name} writes nothing besides its result; use --csv to keep that.")
+    result = query(spark, data_dir, out_dir=out_dir) if out_dir else query(spark, data_dir)
     return write_csv(result, csv) if csv else result
 
 
+def _lookup(spark: SparkSession, store_dir: str, what: str, code: str, first: date, last: date) -> DataFrame:
+    """Look up a fund's prices or transactions, or an investor's transactions, in a published fact store."""
+    store = FactStore(spark, store_dir)
+    if not store.is_loaded():
+        raise FileNotFoundError(f"{store_dir} holds no published facts")
+    if what == "investor":
+        facts = store.investor_transactions(code)
+        return facts.where(facts["date"].between(first, last)).orderBy("date", "seq")
+    return (store.fund_prices if what == "prices" else store.fund_transactions)(code, first, last).orderBy("date")
+
+
+def _reconcile(spark: SparkSession, files_dir: str, data_dir: str) -> DataFrame:
+    """Compare each per-scheme price file of a folder with the main price history of another."""
+    return reconcile_nav_files(files_dir, Inputs(spark, data_dir).prices).orderBy("file_name")
+
+
 def _export(spark: SparkSession, warehouse_dir: str, out_dir: str, report: list[list[str]] | None) -> DataFrame:
     """Write the standard reports, and any further ones, over a loaded warehouse as CSV."""
     return exports.export_reports(Warehouse(spark, warehouse_dir), out_dir, standard_reports() | dict(report or ()))
@@ -44,7 +66,8 @@ def _dashboard(spark: SparkSession, warehouse_dir: str, out_dir: str) -> DataFra
 def _merge(spark: SparkSession, delivery_dir: str, warehouse_dir: str, name: str) -> DataFrame:
     """Merge a folder's transactions and fund master into the warehouse, unless a delivery of that name is loaded."""
     inputs, stored = Inputs(spark, delivery_dir), Warehouse(spark, warehouse_dir)
-    incremental.merge_delivery(stored, name, inputs.raw("investor_transactions"), inputs.master)
+    delivered = read_table(spark, delivery_dir, "investor_transactions", number_rows=False)
+    incremental.merge_delivery(stored, name, delivered, inputs.master)
     return stored.deliveries().orderBy("batch", ascending=False)
 
 
@@ -87,11 +110,11 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(location)
         return subparser
 
-    refresh = command("refresh", etl.full_refresh, "raw_dir", "processed_dir", "warehouse_dir")
-    ingest = command("ingest", etl.ingest_directory, "raw_dir", "processed_dir")
-    for reader in (refresh, ingest):
-        note = "no value holds a line break, so that large files can be split"
-        reader.add_argument("--single-line", dest="multiline", action="store_false", help=note)
+    command("refresh", etl.full_refresh, "raw_dir", "processed_dir", "warehouse_dir")
+    command("ingest", etl.ingest_directory, "raw_dir", "processed_dir")
+    command("reconcile", _reconcile, "files_dir", "data_dir")
+    command("assets", warehouse.aum_tracking, "data_dir", "out_dir")
+    command("publish", warehouse.publish_fact_store, "data_dir", "out_dir")
     command("merge", _merge, "delivery_dir", "warehouse_dir", "name")
     export = command("export", _export, "warehouse_dir", "out_dir")
     export.add_argument("--report", nargs=2, action="append", metavar=("NAME", "SQL"))
@@ -102,6 +125,12 @@ def _parser() -> argparse.ArgumentParser:
     command("insights", analytics.run_insights, "data_dir", "out_dir")
     command("charts", analytics.run_charts, "data_dir", "out_dir")
 
+    lookup = command("lookup", _lookup, "store_dir")
+    lookup.add_argument("what", choices=["prices", "transactions", "investor"])
+    lookup.add_argument("code", help="the fund's or the investor's code")
+    lookup.add_argument("--first", type=date.fromisoformat, default=date.min, help="earliest date, as yyyy-MM-dd")
+    lookup.add_argument("--last", type=date.fromisoformat, default=date.max, help="latest date, as yyyy-MM-dd")
+
     recommend = command("recommend", _recommend, "data_dir")
     recommend.add_argument("appetite", choices=list(ADMITTED_GRADES))
     recommend.add_argument("--picks", type=int, default=3)
@@ -118,6 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir")
     query.add_argument("--csv", help="folder to write the whole result to")
+    query.add_argument("--out-dir", help="folder for the files that the query writes besides its result")
     return parser
 
 

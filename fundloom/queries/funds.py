@@ -3,7 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.models import forecast
-from fundloom.operators import benchmarks, correlation, market, performance, recommend, returns, risk
+from fundloom.operators import (
+    accounting,
+    benchmarks,
+    correlation,
+    market,
+    performance,
+    recommend,
+    returns,
+    risk,
+    track_record,
+)
 from fundloom.plans import analytics
 from fundloom.plans.inputs import Inputs
 from fundloom.session import scratch_folder
@@ -78,7 +88,8 @@ def alpha_beta_report(spark: SparkSession, data_dir: str, out_dir: str | None =
 def performance_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """All computed return and risk metrics side by side."""
     inputs = Inputs(spark, data_dir)
-    return performance.performance_table(performance.fund_metrics(inputs.prices, inputs.benchmarks))
+    days = performance.daily_figures(inputs.prices, inputs.benchmarks)
+    return performance.performance_table(performance.fund_metrics(days))
 
 
 def fund_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -146,3 +157,24 @@ def recommend_funds(spark: SparkSession, data_dir: str, appetite: str | None = N
 def recommendation_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each appetite's top pick and the mean Sharpe ratio and volatility of its picks."""
     return recommend.recommendation_profiles(recommend_funds(spark, data_dir))
+
+
+def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fall of every fund from a peak, with its depth and the days to recover."""
+    return track_record.drawdown_episodes(Inputs(spark, data_dir).prices)
+
+
+def rolling_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distribution of each fund's one- and three-year returns over all start dates."""
+    return track_record.rolling_returns(Inputs(spark, data_dir).prices)
+
+
+def var_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each fund lost more than the value at risk of the year before."""
+    return track_record.var_backtest(Inputs(spark, data_dir).prices)
+
+
+def fund_asset_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fund's month-end value, and its change split into purchases, redemptions and market movement."""
+    inputs = Inputs(spark, data_dir)
+    return accounting.fund_asset_rollforward(inputs.transactions, inputs.prices)

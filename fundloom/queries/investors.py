@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.models import lapse, picks, segments
-from fundloom.operators import investors, positions
+from fundloom.operators import accounting, investor_lifecycle, investors, positions, risk
 from fundloom.plans.inputs import Inputs
+from fundloom.session import scratch_folder, stored
+from fundloom.sources.data_sets import replace_table
 
 
 def assign_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +92,27 @@ def personalized_fund_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three new funds for every investor."""
     inputs = Inputs(spark, data_dir)
     return picks.personalized_fund_picks(inputs.transactions, inputs.master)
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each cohort that still transacts in each later year."""
+    return investor_lifecycle.cohort_retention(Inputs(spark, data_dir).transactions)
+
+
+def investor_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the dated versions of every investor's address and status as Parquet, and return them as read back."""
+    history = investor_lifecycle.investor_history(Inputs(spark, data_dir).raw("investor_transactions"))
+    return replace_table(history, f"{out_dir or scratch_folder(spark, 'investors')}/investor_history")
+
+
+def realized_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The short- and long-term gains of every redemption, matched to purchases first in, first out."""
+    inputs = Inputs(spark, data_dir)
+    return accounting.realized_gains(inputs.transactions, inputs.prices)
+
+
+def investor_portfolio_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 95% value at risk and expected shortfall of each investor's whole portfolio."""
+    inputs = Inputs(spark, data_dir)
+    prices = stored(inputs.prices)
+    return risk.investor_portfolio_risk(positions.investor_positions(inputs.transactions, prices), prices)

@@ -54,3 +54,8 @@ def sector_concentration_history(spark: SparkSession, data_dir: str) -> DataFram
 def portfolio_overlap_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of funds whose portfolios largely duplicate each other, directly or through other funds."""
     return overlap.portfolio_overlap_groups(Inputs(spark, data_dir).holdings)
+
+
+def portfolio_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each fund's portfolio that changed from one snapshot to the next."""
+    return holdings.portfolio_turnover(Inputs(spark, data_dir).holdings)

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundloom.operators.reports import run_report, views_of
+from fundloom.operators.reports import run_report
 from fundloom.plans.inputs import Inputs
 
 
 def _report(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_report(name, Inputs(spark, data_dir).reporting_views(views_of(name)))
+    return run_report(name, Inputs(spark, data_dir).reporting_views())
 
 
 def top_funds_by_aum(spark: SparkSession, data_dir: str) -> DataFrame:

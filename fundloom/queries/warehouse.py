@@ -5,9 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.operators import quality, star_schema
-from fundloom.plans import etl, exports
+from fundloom.plans import assets, etl, exports
+from fundloom.plans.fact_store import FactStore
 from fundloom.plans.inputs import Inputs
-from fundloom.session import scratch_folder
+from fundloom.session import scratch_folder, stored
 from fundloom.sources.extracts import read_table
 from fundloom.sources.warehouse import Warehouse
 
@@ -35,14 +36,19 @@ def dim_investor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_nav(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price fact."""
-    prices = Inputs(spark, data_dir).combined_prices
-    return star_schema.fact_nav(prices, dim_fund(spark, data_dir), dim_date(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    prices = stored(inputs.combined_prices)
+    dates = star_schema.dim_date(star_schema.observed_dates(prices, inputs.transactions))
+    return star_schema.fact_nav(prices, dim_fund(spark, data_dir), dates).drop("date", "year")
 
 
 def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction fact."""
-    dimensions = (build(spark, data_dir) for build in (dim_investor, dim_fund, dim_date))
-    return star_schema.fact_transactions(Inputs(spark, data_dir).transactions, *dimensions)
+    inputs = Inputs(spark, data_dir)
+    transactions = star_schema.keyed_transactions(inputs.transactions)
+    dates = star_schema.dim_date(star_schema.observed_dates(inputs.combined_prices, transactions))
+    investors, funds = star_schema.dim_investor(transactions), dim_fund(spark, data_dir)
+    return star_schema.fact_transactions(transactions, investors, funds, dates).drop("date", "year")
 
 
 def fact_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +58,7 @@ def fact_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    raw = {name: read_table(spark, data_dir, name) for name in etl.WAREHOUSE_INPUTS}
-    etl.load_warehouse(warehouse, etl.clean_extracts(spark, raw))
+    etl.load_extracts(warehouse, data_dir)
     return warehouse
 
 
@@ -73,3 +78,17 @@ def export_reports(
 def dashboard_extracts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load a warehouse and publish its extracts on funds, flows and investor groups. Returns their row counts."""
     return exports.publish_dashboard(_loaded_warehouse(spark, data_dir), out_dir or scratch_folder(spark, "dashboard"))
+
+
+def publish_fact_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the facts for lookups by fund and date or by investor. Returns the stored facts' figures per month."""
+    store = FactStore(spark, out_dir or scratch_folder(spark, "facts"))
+    etl.load_extracts(store, data_dir)
+    return store.monthly_account()
+
+
+def aum_tracking(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the houses' assets into the warehouse at ``out_dir`` and follow each house's share and growth."""
+    warehouse = Warehouse(spark, out_dir or scratch_folder(spark, "warehouse"))
+    assets.load_assets(warehouse, read_table(spark, data_dir, "aum_by_fund_house"))
+    return assets.track_assets(warehouse)
