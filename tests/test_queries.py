@@ -3,6 +3,7 @@
 import math
 import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -14,29 +15,52 @@ from fundloom.schemas import EXTRACTS
 from tests.support import assert_same_table, duckdb_result, physical_plan, rows, sample_folder
 
 UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+OPEN_KEY = "transaction_id"
 STATED = sorted(set(statement_names()) & set(named_queries()))
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request):
+    """The regular samples and, if they are there, those with nulls and repeats in unusual places."""
+    if request.param == "odd" and not Path(sample_folder("odd")).is_dir():
+        pytest.skip("The odd samples are optional.")
+    return sample_folder(request.param)
+
+
 @pytest.fixture(scope="module")
-def outcomes(spark, request):
-    """The plan and rows of each selected query. They run side by side, as one alone leaves most cores idle."""
+def outcomes(spark, folder, request):
+    """The rows of each selected query. They run side by side, as one alone leaves most cores idle.
+
+    The plan of every result is checked, and so is that of every table that is checkpointed or stored on the way.
+    """
+
+    def checking(action, frame_of):
+        def checked(owner, *arguments, **options):
+            plan = physical_plan(frame_of(owner))
+            assert [node for node in UNSCALABLE_NODES if node in plan] == []
+            return action(owner, *arguments, **options)
 
-    def run(name):
-        result = named_queries()[name](spark, sample_folder("sf0.01"))
-        return physical_plan(result), result.toArrow()
+        return checked
 
     selected = {item.name for item in request.session.items}
-    with ThreadPoolExecutor(4) as pool:
-        names = [name for name in STATED if f"test_query_matches_its_statement[{name}]" in selected]
-        yield {name: pool.submit(run, name) for name in names}
+    names = [name for name in STATED if f"test_query_matches_its_statement[{Path(folder).name}-{name}]" in selected]
+    frames = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        for action in ("checkpoint", "toArrow"):
+            patch.setattr(frames, action, checking(getattr(frames, action), lambda df: df))
+        patch.setattr(frames, "write", property(checking(frames.write.fget, lambda df: df)))
+        yield {name: pool.submit(lambda query: query(spark, folder).toArrow(), named_queries()[name]) for name in names}
         pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(outcomes, name):
-    plan, result = outcomes[name].result()
-    assert [node for node in UNSCALABLE_NODES if node in plan] == []
-    assert_same_table(result, duckdb_result(statement(name), sample_folder("sf0.01")))
+def test_query_matches_its_statement(folder, outcomes, name):
+    result, expected = outcomes[name].result(), duckdb_result(statement(name), folder)
+    if OPEN_KEY in result.column_names:
+        keys = result[OPEN_KEY].to_pylist()
+        assert len(set(keys)) == len(keys) and min(keys) > 0
+        result, expected = result.drop_columns(OPEN_KEY), expected.drop_columns(OPEN_KEY)
+    assert_same_table(result, expected)
 
 
 def test_profiles_match_pandas(spark):
@@ -52,8 +76,13 @@ def test_profiles_match_pandas(spark):
 @pytest.mark.parametrize(
     "query", [preparation.clean_nav, preparation.combine_nav_sources, funds.sharpe_sortino, funds.max_drawdown]
 )
-def test_cleaning_and_per_fund_metrics_share_one_shuffle(spark, query):
-    assert len(re.findall(r"^\(\d+\) Exchange", physical_plan(query(spark, sample_folder("sf0.001"))), re.M)) == 1
+def test_cleaning_and_per_fund_metrics_are_lazy_and_scan_once(spark, query):
+    """One shuffle reduces the deliveries to days, and one more orders those by fund for all that follows."""
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = set(jobs())
+    plan = physical_plan(query(spark, sample_folder("sf0.001")))
+    assert set(jobs()) <= before
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) == 2 and plan.count("nav_history.parquet") == 1
 
 
 def test_cleaning_transactions_needs_no_shuffle(spark):
