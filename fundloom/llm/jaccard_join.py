@@ -1,25 +1,21 @@
 """The self-join of documents on the Jaccard similarity of their word shingles, and near-duplicate removal.
 
-Copies of a text are joined as one. ``chosen_path`` connects the candidates into neighbourhoods, within which the exact
-similarities are computed in tiles of bounded size. Links are counted and chained there; no row per pair is ever made.
+Copies of a text are joined as one. ``chosen_path`` connects the candidates into neighbourhoods, within which
+``verification`` counts and chains the exact links. No row per pair is ever made.
 """
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundloom.llm.arrays import run_starts, shingles, slices
-from fundloom.llm.chosen_path import candidate_forest, connect, embed
-from fundloom.llm.frames import packed, record, text_function, unpacked, whole_text
+from fundloom.llm.arrays import shingles
+from fundloom.llm.chosen_path import candidate_forest, embed
+from fundloom.llm.frames import packed, record, text_function, unpacked, whole_text, with_ids
+from fundloom.llm.verification import Similarity, exact_links
 from fundloom.operators.components import connected_components
 from fundloom.operators.joins import lookup_join
 from fundloom.session import stored
 
-BLOCK_BYTES = 4 << 20
-
-_MATRIX_CELLS = 1 << 22
-
 
 def similarity_classes(
     documents: DataFrame,
@@ -51,8 +47,8 @@ def similarity_classes(
     identified = documents.where(F.col("doc_id").isNotNull())
     texts = identified.select(F.col("doc_id").cast("bigint"), _digest().alias("digest"), whole_text().alias("text"))
     embedding = text_function(embedded, "tokens array<int>, sketch binary")("text")
-    described = texts.select("doc_id", "digest", F.octet_length("text").alias("size"), embedding.alias("set"))
-    described = stored(_first_of_each_id(described, "digest").select("doc_id", "digest", "size", "set.*"))
+    described = texts.select("doc_id", "digest", embedding.alias("set"))
+    described = stored(_first_of_each_id(described, "digest").select("doc_id", "digest", "set.*"))
 
     by_text = described.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
     copied = stored(by_text.where(F.col("copies") > 1))
@@ -62,10 +58,11 @@ def similarity_classes(
     originals = counted.where(F.col("doc_id") == F.col("original"))
 
     forest = candidate_forest(originals.select("doc_id", "tokens", "sketch"), threshold, recall, bucket_limit, seed)
-    members = _groups(forest).join(originals.select("doc_id", "digest", "size", "copies"), "doc_id")
-    verified = stored(_verify(stored(members), texts, threshold, shingle_words, bucket_limit))
-    findings = _groups(verified).unionByName(verified, allowMissingColumns=True).groupBy(F.col("doc_id").alias("original"))
-    linked = stored(findings.agg(F.min("group").alias("group"), F.sum("links").alias("links")))
+    members = stored(_groups(forest).join(originals.select("doc_id", "digest", "copies"), "doc_id"))
+    fetched = with_ids(texts, members).join(members, ["doc_id", "digest"]).dropDuplicates(["doc_id"]).drop("digest")
+    verified = stored(exact_links(stored(fetched), Similarity(threshold, shingle_words), bucket_limit))
+    findings = _groups(verified).unionByName(verified, allowMissingColumns=True).withColumnRenamed("doc_id", "original")
+    linked = stored(findings.groupBy("original").agg(F.min("group").alias("group"), F.sum("links").alias("links")))
     return lookup_join(counted.select("doc_id", "original", "copies"), linked, "original", "doc_id", "left").select(
         "doc_id",
         F.coalesce("group", "original").alias("class_id"),
@@ -80,8 +77,9 @@ def drop_near_duplicates(documents: DataFrame, **options: float) -> DataFrame:
     """
     classes = similarity_classes(documents, **options)
     firsts = classes.where(F.col("doc_id") == F.col("class_id")).select("doc_id")
-    rows = packed(documents, doc_id=F.col("doc_id").cast("bigint"), digest=_digest()).join(firsts, "doc_id", "left_semi")
-    return unpacked(_first_of_each_id(rows, "digest", F.col("row").dropFields("text").cast("string")))
+    rows = packed(documents, doc_id=F.col("doc_id").cast("bigint"), digest=_digest())
+    kept = rows.join(firsts, "doc_id", "left_semi")
+    return unpacked(_first_of_each_id(kept, "digest", F.col("row").dropFields("text").cast("string")))
 
 
 def _digest() -> Column:
@@ -97,56 +95,3 @@ def _groups(edges: DataFrame) -> DataFrame:
     """Rows (doc_id, group) that name, for every end of an edge (doc_id, anchor), the lowest id connected to it."""
     others = connected_components(edges, "doc_id", "anchor").toDF("doc_id", "group")
     return others.union(others.select("group").distinct().select("group", "group"))
-
-
-def _verify(members: DataFrame, texts: DataFrame, threshold: float, shingle_words: int, block_rows: int) -> DataFrame:
-    """Rows (doc_id, links, anchor): a document's links within one tile, and the lowest id that they lead to there.
-
-    A neighbourhood is cut into blocks of about ``block_rows`` texts and ``BLOCK_BYTES`` at most. A tile is an unordered
-    pair of blocks, so any two members meet exactly once.
-    """
-
-    def compare(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("doc_id")
-        tile = tile.take(run_starts(tile["doc_id"].to_numpy()))
-        ids, copies, block, low, high = (tile[name].to_numpy() for name in ("doc_id", "copies", "block", "low", "high"))
-        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-        linked = _jaccard(tile["text"].combine_chunks(), left, right, shingle_words) >= threshold
-        rows, columns = np.nonzero(np.triu(linked, 1) if low[0] == high[0] else linked)
-        a, b = left[rows], right[columns]
-        links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
-        anchors = ids[connect(np.arange(len(ids)), a, b)]
-        return pa.table({"doc_id": ids, "links": links.astype(np.int64), "anchor": anchors}).filter(links > 0)
-
-    needed = F.ceil(F.greatest(F.count("*") / block_rows, F.sum("size") / BLOCK_BYTES))
-    large = members.groupBy("group").agg(F.least(needed, F.count("*")).alias("blocks")).where(F.col("blocks") > 1)
-    placed = lookup_join(members, stored(large), "group", spread_by="doc_id", how="left").fillna({"blocks": 1})
-    fetched = placed.join(texts.withColumnRenamed("digest", "version"), "doc_id")
-    dealt = fetched.where(F.col("digest") == F.col("version")).select(
-        *("group", "doc_id", "copies", "text"),
-        F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
-    )
-    tiles = dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    return tiles.groupBy("group", "low", "high").applyInArrow(compare, "doc_id bigint, links bigint, anchor bigint")
-
-
-def _jaccard(texts: pa.Array, left: np.ndarray, right: np.ndarray, shingle_words: int) -> np.ndarray:
-    """The exact similarities of some texts to others, from products of their shingles' incidence matrix."""
-    sets = [np.sort(row) for rows in slices(texts) for row in shingles(texts[rows], shingle_words).rows()]
-    sets = [row[run_starts(row)] for row in sets]
-    sizes = np.array([len(row) for row in sets])
-    elements = np.concatenate(sets)
-    order = np.argsort(elements)
-    holders = np.diff(run_starts(elements[order]), append=len(order))
-    # A shingle of one text adds to no intersection and gets no column.
-    owners = np.repeat(np.arange(len(sets)), sizes)[order[np.repeat(holders > 1, holders)]]
-    holders = holders[holders > 1]
-    columns = np.repeat(np.arange(len(holders)), holders)
-    shared, width = np.zeros((len(left), len(right))), max(1, _MATRIX_CELLS // len(sets))
-    for first in range(0, len(holders), width):
-        cells = slice(*np.searchsorted(columns, [first, first + width]))
-        incidence = np.zeros((len(sets), min(width, len(holders) - first)), np.float32)
-        incidence[owners[cells], columns[cells] - first] = 1
-        shared += incidence[left] @ incidence[right].T
-    return shared / (sizes[left, None] + sizes[right] - shared)

@@ -7,6 +7,7 @@ import pytest
 
 from fundloom.llm import chosen_path
 from fundloom.llm.jaccard_join import drop_near_duplicates, similarity_classes
+from fundloom.llm.verification import Similarity
 from tests.llm.corpus import VERY_LONG_WORDS, documents, edited, jaccard, prose, shingle_set, with_clashing_columns
 from tests.support import frame
 
@@ -38,6 +39,13 @@ def test_classes_and_links_match_all_pairs(spark, threshold, bucket_limit):
     assert sorted(found.collect()) == brute_force(texts, threshold)
 
 
+def test_a_large_tight_group_is_settled_without_comparing_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(Similarity, "compare", None)
+    texts = [f"{prose('page', 200)} visitor {number // 2}" for number in range(600)]
+    found = similarity_classes(documents(spark, texts), bucket_limit=20)
+    assert found.select("class_id", "n_links").distinct().collect() == [(0, 599)]
+
+
 def test_the_miss_chance_matches_simulated_paths():
     draw, alive = np.random.default_rng(0), np.ones(40_000, np.int64)
     for _ in range(3):
@@ -48,7 +56,8 @@ def test_the_miss_chance_matches_simulated_paths():
 def test_odd_rows(spark):
     long = prose(1, VERY_LONG_WORDS)
     tuples = [(1, None), (2, ""), (3, "a b"), (3, "a b"), (4, "A  b"), (5, "a c"), (6, long), (7, edited(long, 0, 99))]
-    table = with_clashing_columns(frame(spark, "doc_id bigint, text string", [*tuples, (None, "a d")]), ["digest", "place"])
+    tuples.append((None, "a d"))
+    table = with_clashing_columns(frame(spark, "doc_id bigint, text string", tuples), ["digest", "place"])
     expected = [(1, 1, 1), (2, 1, 1), (3, 3, 1), (4, 3, 1), (5, 5, 0), (6, 6, 1), (7, 6, 1)]
     assert sorted(similarity_classes(table).collect()) == expected
     kept = drop_near_duplicates(table)
