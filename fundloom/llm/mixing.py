@@ -17,8 +17,8 @@ from fundloom.llm.frames import packed, row_key, unpacked, whole_text
 from fundloom.operators.joins import lookup_join
 from fundloom.session import stored
 
-# A leaf's order is cut into 2^12 ranges. Only the range in which the budget runs out is sorted.
-_RANGE_SHIFT = 64 - 12
+# Where a leaf's budget runs out is narrowed down by the first 8, the first 16 and then all bits of a document's place.
+_RANGE_SHIFTS = (56, 48, 0)
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,11 @@ def count_words() -> Column:
 
 
 def plan_budgets(
-    documents: DataFrame, levels: Sequence[Level], budget: int | float, max_epochs: int = 3, tokens: Column | None = None
+    documents: DataFrame,
+    levels: Sequence[Level],
+    budget: int | float,
+    max_epochs: int = 3,
+    tokens: Column | None = None,
 ) -> DataFrame:
     """Rows (path, available, budget) that give each leaf's tokens and the number to be drawn from it.
 
@@ -118,11 +122,15 @@ def _budgets(sizes: DataFrame, levels: Sequence[Level], budget: int | float, max
     wanted = F.array_min(F.array(*weights)) > 0
     leaves = stored(leaves.withColumn("capacity", F.when(wanted, F.col("available") * max_epochs).otherwise(0)))
     total = F.floor(F.sum("available") * budget) if isinstance(budget, float) else F.lit(budget).cast("bigint")
-    nodes = leaves.agg(total.alias("budget")).withColumn("path", F.array().cast("array<string>"))
+    nodes = None
     for depth, weight in enumerate(weights, 1):
         children = leaves.groupBy(F.slice("path", 1, depth).alias("path")).agg(F.sum("capacity").alias("capacity"))
         children = children.withColumns({"weight": weight, "parent": F.slice("path", 1, depth - 1)})
-        nodes = _fill(children.where(F.col("capacity") > 0).join(nodes.withColumnRenamed("path", "parent"), "parent"))
+        if nodes is None:
+            funded = children.withColumn("budget", leaves.agg(total).scalar())
+        else:
+            funded = children.join(nodes.withColumnRenamed("path", "parent"), "parent")
+        nodes = _fill(funded.where(F.col("capacity") > 0))
     return leaves.join(nodes, "path", "left").fillna({"budget": 0}).select("path", "available", "budget")
 
 
@@ -150,15 +158,14 @@ def _fill(children: DataFrame) -> DataFrame:
 
 def _last_drawn(ordered: DataFrame) -> DataFrame:
     """Rows (path, last_place, last_tokens) for the document in which each leaf's last, partial epoch ends."""
-
-    def crossing(groups: DataFrame, order: str) -> DataFrame:
-        before = F.sum("tokens").over(Window.partitionBy("path").orderBy(order)) - F.col("tokens")
-        return groups.withColumn("rest", F.col("rest") - before).where(F.col("rest").between(1, F.col("tokens")))
-
-    tokens = F.sum("n_tokens").alias("tokens")
-    ranged = ordered.withColumn("range", F.shiftright("place", _RANGE_SHIFT))
-    last_range = crossing(ranged.groupBy("path", "rest", "range").agg(tokens), "range").drop("tokens")
-    within = ranged.drop("rest").join(last_range, ["path", "range"])
-    last = crossing(within.groupBy("path", "rest", "place").agg(tokens, F.count("*").alias("copies")), "place")
-    share = F.ceil(F.col("rest") / F.col("copies"))
-    return last.select("path", F.col("place").alias("last_place"), share.alias("last_tokens"))
+    running_total = F.sum("tokens").over(Window.partitionBy("path").orderBy("range"))
+    sizes = F.sum("n_tokens").alias("tokens"), F.count("*").alias("rows")
+    key = F.struct("path", "range").alias("key")
+    for shift in _RANGE_SHIFTS:
+        ranged = ordered.withColumn("range", F.shiftright("place", shift))
+        ranges = ranged.groupBy("path", "rest", "range").agg(*sizes)
+        reached = ranges.withColumn("rest", F.col("rest") - running_total + F.col("tokens"))
+        last = stored(reached.where(F.col("rest").between(1, F.col("tokens"))))
+        ordered = lookup_join(ranged.select("path", "place", "n_tokens", key), last.select(key, "rest"), "key", "place")
+    share = F.ceil(F.col("rest") / F.col("rows"))
+    return last.select("path", F.col("range").alias("last_place"), share.alias("last_tokens"))
