@@ -1,7 +1,7 @@
 """Finding the candidates of a Jaccard join by chosen paths (Christiani, Pagh and Sivertsen, ICDE 2018).
 
-Every set is embedded as ``TOKENS`` MinHash tokens. A run starts with all sets in one bucket. A bucket samples one or two
-of the token positions, one over the threshold on average, and splits into a child for each token found there, so a
+Every set is embedded as ``TOKENS`` MinHash tokens. A run starts with all sets in one bucket. A bucket samples some
+token positions, one over the threshold on average, and splits into a child for each token found there, so a
 similar pair expects to stay together in one child. Small buckets are compared by brute force on the tokens' lowest
 bytes. Runs are repeated until a pair at the threshold is missed as rarely as the recall allows.
 

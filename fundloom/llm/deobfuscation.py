@@ -14,7 +14,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fundloom.llm.arrays import SPACE, Ragged, characters, lower_case, pieces, run_starts, to_texts, translate
 from fundloom.llm.frames import text_function, whole_text
@@ -116,7 +115,7 @@ def restore(texts: pa.Array, model: CharacterModel) -> pa.Array:
 
 
 def _totals(texts: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of the lower-cased characters and their counts. Keys come from a fixed range, which bounds the result."""
+    """The keys of the lower-cased characters and their counts. Their fixed range bounds the result."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):

@@ -34,7 +34,7 @@ _RESOLUTION = 2.0**-26
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """A row per ``order`` and ``context``: the discounted ``shares`` of its continuations and its ``backoff`` weight."""
+    """A row per ``order`` and ``context``: its continuations' discounted ``shares`` and its ``backoff`` weight."""
 
     contexts: DataFrame
     order: int

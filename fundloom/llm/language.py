@@ -56,15 +56,15 @@ def learn_profiles(documents: DataFrame, size: int = 1000) -> LanguageProfiles:
 
 
 def identify_language(documents: DataFrame, profiles: LanguageProfiles, document_ngrams: int = 400) -> DataFrame:
-    """Add ``lang_pred``, the language whose profile is nearest to that of the whole ``text``, ``score`` and ``distance``.
+    """Add ``lang_pred``, the language whose profile is nearest to that of the whole ``text``, and two measures.
 
     Each of the document's ``document_ngrams`` most frequent n-grams is out of place by the difference of its two ranks,
     and by the profile size if the language lacks it. ``distance`` is the sum as a share of the worst possible one.
     ``score`` is the share by which it undercuts the runner-up's. Both lie between 0 and 1.
 
-    Every row is kept and only ``text`` is read; the results replace columns of the same name. A text that is null or has
-    no letter, like any text if there are no profiles, gets ``und``, score 0 and distance 1. Equally near languages are
-    decided in text order, with score 0.
+    Every row is kept and only ``text`` is read; the results replace columns of the same name. A text that is null or
+    has no letter, like any text if there are no profiles, gets ``und``, score 0 and distance 1. Equally near languages
+    are decided in text order, with score 0.
     """
     languages = np.array([*profiles.ngrams, UNDETERMINED])
     known = pd.Index(np.unique(np.concatenate([np.zeros(0, np.int64), *profiles.ngrams.values()])))

@@ -194,7 +194,8 @@ def parse_pages(pages: list[str]) -> Forest:
     *numbers, texts = zip(*nodes)
     parents, depths, kinds, holders, linked = map(np.array, numbers)
     shape = _Shape(parents, depths)
-    return Forest(shape.pages, parents, depths, texts, np.array(_features(shape, kinds, holders, linked, texts), "f4").T)
+    features = np.array(_features(shape, kinds, holders, linked, texts), np.float32).T
+    return Forest(shape.pages, parents, depths, texts, features)
 
 
 class _Shape:

@@ -47,7 +47,8 @@ def pseudonym_secret(spark: SparkSession) -> str:
 def standard_mixture(documents: DataFrame) -> DataFrame:
     """The documents with their ``domain``, drawn to the standard weights."""
     listed = (F.when(F.col("source").isin(*sources), name) for name, sources in MIXTURE_DOMAINS.items())
-    return mix_sources(documents.withColumn("domain", F.coalesce(*listed, F.lit("web"))), MIXTURE_LEVELS, MIXTURE_BUDGET)
+    with_domain = documents.withColumn("domain", F.coalesce(*listed, F.lit("web")))
+    return mix_sources(with_domain, MIXTURE_LEVELS, MIXTURE_BUDGET)
 
 
 def pseudonymized_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

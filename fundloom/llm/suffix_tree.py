@@ -40,7 +40,7 @@ class SuffixTree:
     """A trained tree.
 
     ``contexts`` has a row per candidate, the root first: the ``event`` that spells it, the number of its ``suffix`` and
-    its ``backoff``, which is 1 unless it was retained. ``weights`` says what each token and event adds to a text's sums.
+    its ``backoff``, which is 1 unless it was retained. ``weights`` holds what each token and event adds to a score.
     """
 
     contexts: pd.DataFrame
@@ -193,10 +193,10 @@ def _count_events(texts: DataFrame, spelling: np.ndarray, depth: int, shards: in
 
 def _with_inherited(counted: DataFrame, contexts: DataFrame, shorter: DataFrame) -> DataFrame:
     """Add each event's ``context``, its ``occurrences`` and the probability ``inherited`` from its suffix."""
-    placed = counted.withColumn("context", F.col("key").bitwiseAND(_CONTEXT_MASK)).join(F.broadcast(contexts), "context")
+    numbered = counted.withColumn("context", F.col("key").bitwiseAND(_CONTEXT_MASK))
+    placed = numbered.join(F.broadcast(contexts), "context").withColumn("shortened", F.expr("key - context + suffix"))
     inherited = shorter.select(F.col("key").alias("shortened"), F.col("probability").alias("inherited"))
-    joined = placed.withColumn("shortened", F.col("key") - F.col("context") + F.col("suffix")).join(inherited, "shortened")
-    return joined.select("key", "count", "context", "occurrences", "inherited")
+    return placed.join(inherited, "shortened").select("key", "count", "context", "occurrences", "inherited")
 
 
 def _retained(observed: DataFrame, min_divergence: float) -> DataFrame:

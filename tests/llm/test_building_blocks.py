@@ -9,7 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fundloom.llm import arrays, shards
-from tests.llm.corpus import documents, prose, shingle_set
+from fundloom.llm.frames import with_ids
+from tests.llm.corpus import documents, prose, shingle_set, with_clashing_columns
 from tests.support import frame
 
 TEXTS = st.lists(st.text("abé字 \t\n", max_size=40) | st.text("ab", min_size=60, max_size=90), min_size=1, max_size=6)
@@ -27,7 +28,8 @@ def test_words_share_a_hash_exactly_if_they_are_equal(texts):
 @settings(deadline=None)
 @given(TEXTS)
 def test_shingles_match_sets_of_word_tuples(texts):
-    found, expected = [set(row) for row in arrays.shingles(pa.array(texts), 3).rows()], [shingle_set(t, 3) for t in texts]
+    found = [set(row) for row in arrays.shingles(pa.array(texts), 3).rows()]
+    expected = [shingle_set(text, 3) for text in texts]
     assert [len(a & b) for a in found for b in found] == [len(a & b) for a in expected for b in expected]
 
 
@@ -53,3 +55,9 @@ def test_sharded_counts_and_sums_do_not_depend_on_which_keys_are_broadcast(spark
     sums = shards.sum_weights(rows.union(rows.limit(3)), lookups, table, 7).collect()
     weights = dict(counted)
     assert sorted(sums) == [(n, 1 + sum(weights.get(key, 0) for key in row)) for n, row in enumerate(hashed.rows())]
+
+
+def test_ids_that_share_a_bit_of_the_filter_are_still_told_apart(spark):
+    table = frame(spark, "doc_id bigint", [(-5,), (7,), (7,), (7 + 2**40,), (8,), (None,)])
+    found = with_ids(with_clashing_columns(table, ["word"]), frame(spark, "doc_id bigint", [(7,), (-5,), (None,)]))
+    assert sorted((row.doc_id, row.word) for row in found.collect()) == [(-5, "mine"), (7, "mine"), (7, "mine")]

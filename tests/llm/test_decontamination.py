@@ -14,7 +14,8 @@ from tests.llm.corpus import VERY_LONG_WORDS, documents, edited, prose, with_cla
 from tests.support import frame
 
 TEMPLATE = "which of the following is true"
-ITEMS = [prose(number, 36) for number in range(4)] + [f"{TEMPLATE} {prose(-n, 14)}" for n in range(1, TEMPLATE_ITEMS + 3)]
+ITEMS = [prose(number, 36) for number in range(4)]
+ITEMS += [f"{TEMPLATE} {prose(-n, 14)}" for n in range(1, TEMPLATE_ITEMS + 3)]
 
 
 def plain_tiles(pattern, text, min_match):
@@ -72,7 +73,7 @@ def test_tiles_point_into_the_text(spark):
 
 
 def test_odd_rows(spark):
-    items = benchmark(spark, [(1, None), (2, "too short"), (None, ITEMS[0]), (3, ITEMS[1]), (3, ITEMS[1]), (4, "la " * 40)])
+    items = benchmark(spark, [(1, None), (2, "too short"), (None, ITEMS[0]), *[(3, ITEMS[1])] * 2, (4, "la " * 40)])
     texts = [None, "", "too short", ITEMS[0], f"{prose(9, VERY_LONG_WORDS)} {ITEMS[1]}", "la " * 5000]
     table = with_clashing_columns(documents(spark, texts), ["digest", "coverage"])
     found = flag_contamination(table.union(table.where("doc_id = 3")), items).sort("doc_id").collect()

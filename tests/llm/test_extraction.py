@@ -16,7 +16,8 @@ def page(number):
     """A page and its main text. Every other page has no telling element or class."""
     draw = random.Random(number)
     title, *paragraphs = (prose((number, n), draw.randint(3, 70) if n else 4) for n in range(draw.randint(3, 8)))
-    menu, article, comments, footer = ("div",) * 4 if number % 2 else ("nav", "article", 'div class="comments"', "footer")
+    telling = "nav", "article", 'div class="comments"', "footer"
+    menu, article, comments, footer = ("div",) * 4 if number % 2 else telling
 
     def element(opening, inner):
         return f"<{opening}>{inner}</{opening.split()[0]}>"

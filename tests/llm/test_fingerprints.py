@@ -23,7 +23,8 @@ def test_estimates_are_unbiased_even_with_mostly_empty_bins_or_single_bits(spark
 
 def test_equal_unrelated_and_very_long_texts(spark):
     long = prose(1, VERY_LONG_WORDS)
-    pairs = [("One  two", "one two\n"), (prose(2, 300), prose(3, 300)), ("a", "b"), (long, f"{long} {prose(4, VERY_LONG_WORDS)}")]
+    pairs = [("One  two", "one two\n"), (prose(2, 300), prose(3, 300)), ("a", "b")]
+    pairs.append((long, f"{long} {prose(4, VERY_LONG_WORDS)}"))
     same, unrelated, single_words, doubled = estimates(spark, OnePermutationHash(), pairs)
     assert same == 1 and 0 <= unrelated < 0.03 and 0 <= single_words < 0.03 and 0.35 < doubled < 0.65
 

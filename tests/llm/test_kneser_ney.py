@@ -42,8 +42,9 @@ def judged(spark):
     junk = [(50, "%%% ".join(prose(0, 40).split()), "en"), (51, prose(0, 40, "de").upper(), "de")]
     tied = [(60, None, None), (61, "", None), (None, TRUSTED[0], None)]
     odd = [*tied, (62, prose(1, VERY_LONG_WORDS), "xx"), tuples[0]]
-    table = with_clashing_columns(frame(spark, "doc_id bigint, text string, lang string", tuples + junk + odd), ["group"])
-    return classify_quality(table, train_kneser_ney(documents(spark, TRUSTED), ORDER), quantile=0.95).collect()
+    table = frame(spark, "doc_id bigint, text string, lang string", tuples + junk + odd)
+    model = train_kneser_ney(documents(spark, TRUSTED), ORDER)
+    return classify_quality(with_clashing_columns(table, ["group"]), model, quantile=0.95).collect()
 
 
 def test_discounts_follow_the_counts_of_counts():

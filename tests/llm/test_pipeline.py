@@ -1,5 +1,7 @@
 """The corpus pipeline on planted cases. All texts, insults and personal data are made up for the tests."""
 
+from itertools import cycle, pairwise
+
 import pytest
 
 import corpus_pipeline
@@ -22,7 +24,8 @@ PLANTED = {
 
 
 def save_corpus(spark, folder, texts, labels, items):
-    rows = [(n, text, ["en", "de", None][i % 3], ["src1", None][i % 2], len(text or "")) for i, (n, text) in enumerate(texts)]
+    origins = zip(cycle(["en", "de", None]), cycle(["src1", None]))
+    rows = [(number, text, *origin, len(text or "")) for (number, text), origin in zip(texts, origins)]
     documents = frame(spark, "doc_id bigint, text string, lang string, source string, n_chars bigint", rows)
     with_clashing_columns(documents, ["score", "contaminated"]).write.parquet(f"{folder}/documents.parquet")
     frame(spark, "doc_id bigint, toxic int", labels).write.parquet(f"{folder}/labels.parquet")
@@ -44,7 +47,7 @@ def stages(spark, tmp_path_factory):
 
 def test_each_filter_drops_exactly_its_planted_cases(stages):
     ids = [{row.doc_id for row in table.select("doc_id").collect()} for table in stages[:5]]
-    assert [before - after for before, after in zip(ids, ids[1:])] == [{*TOXIC, 200}, {201, 202, 206, None}, {203}, set()]
+    assert [before - after for before, after in pairwise(ids)] == [{*TOXIC, 200}, {201, 202, 206, None}, {203}, set()]
     assert stages[2].count() == len(ids[2])
 
 

@@ -41,7 +41,8 @@ TEXTS = [*VALUES, LOOK_ALIKES, None, "", LONG, "Pay 4111111111111111!! on 1984-0
 
 @pytest.fixture(scope="module")
 def rewritten(spark):
-    return pseudonymize(with_clashing_columns(documents(spark, TEXTS), ["n_pseudonyms"]), "secret").sort("doc_id").collect()
+    table = with_clashing_columns(documents(spark, TEXTS), ["n_pseudonyms"])
+    return pseudonymize(table, "secret").sort("doc_id").collect()
 
 
 @pytest.fixture(scope="module")

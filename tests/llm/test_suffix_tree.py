@@ -45,7 +45,8 @@ class PlainTree:
         seen = self.counts[context]
         others, total = max(seen.total() - len(seen) - 1, 1), 0
         for token, count in seen.items():
-            total += count * math.log(backoff + (1 - backoff) * max(count - 2, 0) / others / self.chance(context[1:], token))
+            ratio = max(count - 2, 0) / others / self.chance(context[1:], token)
+            total += count * math.log(backoff + (1 - backoff) * ratio)
         return total / seen.total()
 
     def chance(self, history, token):
@@ -74,8 +75,8 @@ def test_the_same_contexts_are_retained_and_their_distributions_are_whole(tree):
 def test_scores_of_held_out_and_odd_rows(spark, tree):
     plain = PlainTree(TRAINING)
     texts = {1: story(100, 30), 2: None, 3: " ", 4: "never seen RED fox", 5: story(101, 40_000), None: "a b c"}
-    table = with_clashing_columns(frame(spark, "doc_id bigint, text string", [*texts.items(), (3, " ")]), ["score", "keys"])
-    found = score_documents(table, tree).collect()
+    table = frame(spark, "doc_id bigint, text string", [*texts.items(), (3, " ")])
+    found = score_documents(with_clashing_columns(table, ["score", "keys"]), tree).collect()
     assert len(found) == len(texts) and tree.tokens == plain.counts[()].total()
     for row in found:
         steps = events(texts[row.doc_id])

@@ -75,7 +75,7 @@ def test_a_text_is_restored_alike_whatever_its_neighbours(model, texts):
 
 
 def test_held_out_texts_are_told_apart_in_any_disguise(spark, model):
-    toxic = [f"{prose(n, 80)} {insult} {prose(n, 5)}" for n, insult in enumerate(["Loser!", "1d10t", "s t u p i d"], 500)]
+    toxic = [f"{prose(insult, 80)} {insult} {prose(0, 5)}" for insult in ("Loser!", "1d10t", "s t u p i d")]
     clean = [prose(number, 200) for number in range(600, 640)]
     found = score_toxicity(documents(spark, toxic + clean), model).sort("doc_id").collect()
     assert [row.score >= 0.5 for row in found] == [True] * len(toxic) + [False] * len(clean)
