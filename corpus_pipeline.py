@@ -17,7 +17,7 @@ from fundloom.session import stored
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the labelled documents finds toxic. Null and empty texts stay, as does all without labels."""
+    """Drop what a model of the labelled documents finds toxic. Null and empty texts stay; without labels, all do."""
     model = train_toxicity(docs, read_corpus_table(spark, sf_dir, "labels"))
     return unpacked(score_toxicity(_beside_text(docs), model).where(F.col("score") < TOXIC_FROM))
 
