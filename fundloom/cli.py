@@ -44,7 +44,7 @@ def _lookup(spark: SparkSession, store_dir: str, what: str, code: str, first: da
         raise FileNotFoundError(f"{store_dir} holds no published facts")
     if what == "investor":
         facts = store.investor_transactions(code)
-        return facts.where(facts["date"].between(first, last)).orderBy("date", "seq")
+        return facts.where(facts["date"].between(str(first), str(last))).orderBy("date", "seq")
     return (store.fund_prices if what == "prices" else store.fund_transactions)(code, first, last).orderBy("date")
 
 

@@ -39,8 +39,8 @@ def with_rank(df: DataFrame, by: Sequence[str], key: str, name: str) -> DataFram
     """
     order, value = [F.asc_nulls_last(column) for column in by], F.struct(*by)
     ranged = df.repartitionByRange(*order, key).withColumn("_range", F.spark_partition_id())
-    ranked = materialize(ranged.withColumn("_rank", F.rank().over(Window.partitionBy("_range").orderBy(*order))))
-    ends = F.count("*"), F.min_by(value, "_rank"), F.max_by(value, "_rank"), F.max("_rank")
+    ranked = materialize(ranged.withColumn("_within", F.rank().over(Window.partitionBy("_range").orderBy(*order))))
+    ends = F.count("*"), F.min_by(value, "_within"), F.max_by(value, "_within"), F.max("_within")
     ranges = sorted(ranked.groupBy("_range").agg(*ends).collect())
 
     # A range's first value takes the rank with which an earlier range ended, if the tie began there.
@@ -51,5 +51,5 @@ def with_rank(df: DataFrame, by: Sequence[str], key: str, name: str) -> DataFram
         last_rank = first_ranks[index] if rank_of_last == 1 else seen + rank_of_last
         seen, last_value = seen + size, last
     offset, first_rank = (F.lit(values).cast("array<bigint>")[F.col("_range")] for values in (before, first_ranks))
-    rank = F.when(F.col("_rank") == 1, first_rank).otherwise(offset + F.col("_rank"))
-    return ranked.withColumn(name, rank).drop("_range", "_rank")
+    rank = F.when(F.col("_within") == 1, first_rank).otherwise(offset + F.col("_within"))
+    return ranked.withColumn(name, rank).drop("_range", "_within")

@@ -67,7 +67,7 @@ class FactStore(Warehouse):
 
     def _of_fund(self, name: str, amfi_code: str, first: datetime.date, last: datetime.date) -> DataFrame:
         tables = self.tables()
-        in_period = F.col("year").between(first.year, last.year) & F.col("date").between(first, last)
+        in_period = F.col("year").between(first.year, last.year) & F.col("date").between(str(first), str(last))
         return tables[name].where(in_period & (F.col("fund_id") == _key(tables["dim_fund"], "amfi_code", amfi_code)))
 
 
