@@ -1,8 +1,6 @@
 """Building small inputs and comparing results."""
 
-import contextlib
 import datetime
-import io
 import json
 import os
 from collections.abc import Iterable, Mapping, Sequence
@@ -125,10 +123,8 @@ def transactions(spark: SparkSession, tuples: Iterable[Sequence], further: str =
 
 
 def physical_plan(df: DataFrame) -> str:
-    """What ``explain`` prints."""
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        df.explain("formatted")
-    return printed.getvalue()
+    """What ``explain`` prints. Capturing that instead would mix up the plans of several threads."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
 def payload(*entries: tuple[int, str]) -> str:
