@@ -49,7 +49,9 @@ def with_ids(documents: DataFrame, selected: DataFrame) -> DataFrame:
     bit = F.expr("shiftleft(1L, int(doc_id & 63))")
     bit_set = selected.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
     rows = packed(documents, doc_id=F.col("doc_id"), word=word).join(F.broadcast(bit_set), "word")
-    return unpacked(rows.where(F.col("bits").bitwiseAND(bit) != 0).join(selected, "doc_id", "left_semi"))
+    # Spark would push a semi join below the filter, so this is an inner one.
+    ids = selected.select("doc_id").distinct()
+    return unpacked(rows.where(F.col("bits").bitwiseAND(bit) != 0).join(ids, "doc_id"))
 
 
 def packed(df: DataFrame, **working: Column) -> DataFrame:

@@ -12,6 +12,7 @@ from fundloom.llm.mixing import Level, mix_sources
 from fundloom.llm.pseudonyms import pseudonymize
 from fundloom.llm.suffix_tree import score_documents, train_suffix_tree
 from fundloom.llm.toxicity import score_toxicity, train_toxicity
+from fundloom.session import stored
 
 TOXIC_FROM = 0.5
 
@@ -73,7 +74,8 @@ def quality_by_perplexity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's perplexity under a model of those labelled good, and whether it is low for its language."""
     documents = read_corpus_table(spark, sf_dir, "documents")
     good = read_corpus_table(spark, sf_dir, "labels").where(F.col("quality") == 1).select("doc_id")
-    return classify_quality(documents, train_kneser_ney(with_ids(documents.select("doc_id", "text"), good)))
+    trusted = stored(with_ids(documents.select("doc_id", "text"), good))
+    return classify_quality(documents, train_kneser_ney(trusted))
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

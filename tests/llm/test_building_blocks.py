@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from fundloom.llm import arrays, shards
 from fundloom.llm.frames import with_ids
 from tests.llm.corpus import documents, prose, shingle_set, with_clashing_columns
-from tests.support import frame
+from tests.support import frame, physical_plan
 
 TEXTS = st.lists(st.text("abé字 \t\n", max_size=40) | st.text("ab", min_size=60, max_size=90), min_size=1, max_size=6)
 
@@ -61,3 +61,8 @@ def test_ids_that_share_a_bit_of_the_filter_are_still_told_apart(spark):
     table = frame(spark, "doc_id bigint", [(-5,), (7,), (7,), (7 + 2**40,), (8,), (None,)])
     found = with_ids(with_clashing_columns(table, ["word"]), frame(spark, "doc_id bigint", [(7,), (-5,), (None,)]))
     assert sorted((row.doc_id, row.word) for row in found.collect()) == [(-5, "mine"), (7, "mine"), (7, "mine")]
+
+
+def test_the_id_filter_acts_before_the_texts_are_shuffled(spark, like_a_cluster):
+    plan = physical_plan(with_ids(documents(spark, ["a", "b"]), frame(spark, "doc_id bigint", [(1,)])))
+    assert plan.index("SortMergeJoin") < plan.index("Exchange") < plan.index("BroadcastHashJoin")
