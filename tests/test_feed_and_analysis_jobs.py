@@ -47,7 +47,7 @@ def test_upserts_give_the_same_table_in_any_order_and_after_a_stop(spark, tmp_pa
     store = PriceStore(spark, str(tmp_path))
     store.start_from(prices(spark, A=[10.0, 20.0, 30.0]))
     store.upsert(responses(spark, (9, "A", payload((1, "666")))))
-    (tmp_path / "prices/changes/batch=1/_SUCCESS").unlink()
+    (tmp_path / "prices/green/batch=1/_SUCCESS").unlink()
     for number in order:
         store.upsert(batches[number])
     assert rows(store.read()) == [
