@@ -27,10 +27,12 @@ LEETSPEAK = {
     "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "(": "c", "€": "e",
 }
 
+# The costs of a leetspeak letter, of a letter written twice or more often, and of a mark or a space within a word.
 LEET_COST = 1.0
 DOUBLING_COST = 4.0
 STRETCHING_COST = 0.1
 JOINING_COST = 1.0
+SPLITTING_COST = 7.0
 
 _BOUNDARY, _OTHER_LETTER = 0, 1
 _STATES = SYMBOLS ** (ORDER - 1)
@@ -102,6 +104,8 @@ def restore(texts: pa.Array, model: CharacterModel) -> pa.Array:
     codes = translate(written.values, lower_case)
     symbols = _symbols(codes, model.alphabet)
     dropping, leet = _ambiguities(codes, symbols != _BOUNDARY, written.offsets)
+    splits = _likely_splits(codes, symbols, written.offsets, model.costs)
+    dropping[splits] = np.minimum(dropping[splits], SPLITTING_COST)
     starts, stops = _stretches(np.flatnonzero(np.isfinite(dropping) | leet), symbols)
     restored, kept = codes.copy(), np.ones(len(codes), bool)
     for first in range(0, len(starts), _STRETCHES_AT_ONCE):
@@ -177,6 +181,20 @@ def _ambiguities(codes: np.ndarray, letter: np.ndarray, offsets: np.ndarray) ->
     return dropping, leet & (~alone | np.roll(joinable, 1) | np.roll(joinable, -1))
 
 
+def _likely_splits(codes: np.ndarray, symbols: np.ndarray, offsets: np.ndarray, model: np.ndarray) -> np.ndarray:
+    """The spaces that may split a word: those whose removal would pay, with everything around them as written."""
+    between_letters = (codes == SPACE) & (np.roll(symbols, 1) != _BOUNDARY) & (np.roll(symbols, -1) != _BOUNDARY)
+    between_letters[offsets[1:] - 1] = False
+    places = np.flatnonzero(between_letters)
+    joined, apart = _states_before(symbols, places), np.zeros(len(places), np.int64)
+    saving = model[joined * SYMBOLS + _BOUNDARY]
+    for ahead in range(1, ORDER):
+        following = symbols.take(places + ahead, mode="clip")
+        saving += model[apart * SYMBOLS + following] - model[joined * SYMBOLS + following]
+        joined, apart = _advance(joined, following), _advance(apart, following)
+    return places[saving > SPLITTING_COST]
+
+
 def _stretches(ambiguous: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where decoding starts and stops. A reading is forgotten after a sure boundary or ``ORDER - 1`` sure letters."""
     reach = ambiguous + 2

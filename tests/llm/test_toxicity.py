@@ -38,6 +38,7 @@ def model(spark):
         ("the l.o.s.e.r, 5-t-u-p-1-d.", "the loser, stupid."),
         ("stuuuuupiiid worthlesssss l000ser!!", "stupid worthless loser!!"),
         ("st_upid " + "idi" + "o" * 300 + "t", "stupid idiot"),
+        ("an id iot, wor thl ess in the", "an idiot, worthless in the"),
         ("there | 4 then", "there | 4 then"),
     ],
 )
