@@ -38,6 +38,7 @@ _MAIN_TAGS = _names("article main")
 _MAIN_WORDS = _names("article body content entry main post prose story text")
 
 _ATTRIBUTE_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # What an element can be. A node has these features once for itself and once for its ancestors.
@@ -186,7 +187,7 @@ def parse_pages(pages: list[str]) -> Forest:
     nodes: list[_Node] = []
     for html in pages:
         builder = _TreeBuilder(nodes)
-        builder.feed(html)
+        builder.feed(_OVERLONG_REFERENCE.sub("\ufffd", html))
         # A tag or comment that the page's end cuts off is markup, not text.
         if not builder.rawdata.startswith("<"):
             builder.close()

@@ -5,12 +5,18 @@ import random
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from fundloom.llm.extraction import extract_main_text, sum_product, train_extraction
 from fundloom.llm.page_tree import levels, parse_pages
 from tests.llm.corpus import VERY_LONG_WORDS, prose, with_clashing_columns
 from tests.support import frame
 
+TAGS = "p div h1 li td tr a b nav form article script button br".split()
+FRAGMENTS = [f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")]
+FRAGMENTS += ["text.", "<", ">", "<!--", "<![", "<?", "&", "&#" + "9" * 5000, "<p hidden>", "<b hidden>", '<a href="']
+
 
 def page(number):
     """A page and its main text. Every other page has no telling element or class."""
@@ -66,6 +72,13 @@ def test_blocks_of_malformed_markup(html, blocks):
     assert list(filter(None, parse_pages([html]).texts)) == blocks
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=3))
+def test_any_markup_gives_the_same_features_alone_and_in_a_batch(pages):
+    alone = np.concatenate([parse_pages([html]).features for html in pages])
+    assert np.isfinite(alone).all() and np.array_equal(parse_pages(pages).features, alone)
+
+
 def test_held_out_pages_are_extracted_exactly(spark, model):
     pages, texts = zip(*map(page, range(500, 540)))
     found = extracted(spark, model, pages)
