@@ -210,7 +210,8 @@ FORMATS: Mapping[str, Format] = {
     "ip_address": Format(r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)", _ip_address),
     "date": Format("|".join(_DATE_SHAPES), _date),
     "phone": Format(
-        r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}|\+\d{8,15}|\+\d{1,3}(?:[ .-]\d{1,8}){2,5}",
+        r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[ .-]\d{3}[.-])\d{4}"
+        r"|\+\d{8,15}|\+\d{1,3}[ .-]\d{7,12}|\+\d{1,3}(?:[ .-]\d{1,8}){2,5}",
         _phone,
     ),
 }

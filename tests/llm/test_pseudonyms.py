@@ -26,7 +26,9 @@ VALUES = {
     "25/12/1990": "date",
     "+1 (202) 555-0143": "phone",
     "202-555-0143": "phone",
+    "(202) 555 0143": "phone",
     "+44 20 7946 0958": "phone",
+    "+44 2079460958": "phone",
     "Jo.Doe42@example.org": "email",
     "jo.doe42@EXAMPLE.org": "email",
     "0b96a8c8d79c4a5085c919698889f59b72ab7bb6": "hex_secret",
