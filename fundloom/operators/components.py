@@ -1,43 +1,43 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., SoCC 2014)."""
+"""Connected components by hooking and pointer jumping (Shiloach and Vishkin, Journal of Algorithms 1982)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundloom.operators.joins import with_group_aggregates
-from fundloom.session import materialize
+from fundloom.operators.joins import lookup_join
+from fundloom.session import stored
 
 
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """Rows (node, component) that name each component by its lowest node, which itself gets no row.
 
-    The number of passes grows with the logarithm of the longest chain, and no node's neighbours are collected.
+    In each pass every node hooks on to its lowest lower neighbour, and each resulting tree is contracted to its root.
+    Two passes at least halve the nodes that still have a link. No node's neighbours are collected.
     """
-    links = edges.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
-    links = links.where(F.col("high") != F.col("low"))
-    while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
-
-
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.select("high", "low").union(links.select("low", "high")).toDF("node", "neighbour")
-
-
-def _only_stars(links: DataFrame) -> bool:
-    """Whether every node with a lower neighbour has no other neighbour."""
-    nodes = _both_ways(links).groupBy("node").agg(F.min("neighbour").alias("lowest"), F.count("*").alias("degree"))
-    return nodes.where((F.col("lowest") < F.col("node")) & (F.col("degree") > 1)).isEmpty()
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Hang each node's higher neighbours on the lowest node in sight."""
-    seen = with_group_aggregates(_both_ways(links), ["node"], "neighbour", F.min("neighbour").alias("lowest"))
-    higher = seen.where(F.col("neighbour") > F.col("node"))
-    return higher.select(F.col("neighbour").alias("high"), F.least("node", "lowest").alias("low"))
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Hang each node and its other lower neighbours on the lowest of them."""
-    seen = with_group_aggregates(links, ["high"], "low", F.min("low").alias("lowest"))
-    moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return seen.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
+    # Contraction makes many links equal, so each keeps a number by which a dominant node's links can be spread.
+    links = _links(edges.withColumn("lot", F.hash(a, b)), a, b)
+    found = links.selectExpr("high AS node", "low AS component").limit(0)
+    while not links.isEmpty():
+        hooks = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("component"))
+        roots = _flattened(stored(hooks))
+        found = stored(_moved(found, "component", roots, spread_by="node").union(roots))
+        half_moved = stored(_moved(links, "high", roots, spread_by="lot"))
+        links = stored(_links(_moved(half_moved, "low", roots, spread_by="lot"), "high", "low"))
+    return found
+
+
+def _links(edges: DataFrame, a: str, b: str) -> DataFrame:
+    ordered = edges.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"), "lot")
+    return ordered.where(F.col("high") != F.col("low"))
+
+
+def _moved(rows: DataFrame, column: str, hooks: DataFrame, spread_by: str) -> DataFrame:
+    """Replace each node of a column by the one that it is hooked to, if any."""
+    joined = lookup_join(rows, hooks.toDF(column, "_target"), column, spread_by, "left")
+    return joined.withColumn(column, F.coalesce("_target", column)).select(*rows.columns)
+
+
+def _flattened(hooks: DataFrame) -> DataFrame:
+    """Hook every node straight to the root of its tree. Each step halves the trees' depth."""
+    while not lookup_join(hooks, hooks.select(F.col("node").alias("component")), "component", "node").isEmpty():
+        hooks = stored(_moved(hooks, "component", hooks, spread_by="node"))
+    return hooks

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.operators.common import stack
-from fundloom.session import materialize
+from fundloom.session import materialize, stored
 
 SALT = "_salt"
 SALT_VALUES = 4096
@@ -57,10 +57,10 @@ def with_group_aggregates(df: DataFrame, keys: Sequence[str], spread_by: str, *a
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
     """Inner- or left-join ``rows`` to a large lookup, cutting every frequent key into pieces that join separately.
 
-    Only the lookup rows of those keys are repeated.
+    Only the lookup rows of those keys are repeated. The keys are stored, so that Spark knows if it can broadcast them.
     """
     frequent = rows.groupBy(F.col(key).alias("_hot")).count().where(F.col("count") > ROWS_PER_PIECE)
-    hot = frequent.select("_hot", F.ceil(F.col("count") / ROWS_PER_PIECE).alias("_pieces"))
+    hot = stored(frequent.select("_hot", F.ceil(F.col("count") / ROWS_PER_PIECE).alias("_pieces")))
     pieces = F.coalesce("_pieces", F.lit(1))
 
     def salted(df: DataFrame, salt: Column) -> DataFrame:
