@@ -68,7 +68,7 @@ class CsvFiles:
     def __init__(self, spark: SparkSession, paths: str | Sequence[str]):
         self.spark = spark
         self.paths = paths
-        # Spark's own listing of these files is on the driver too.
+        # These lists are no larger than the listing that Spark itself keeps for the scan.
         layouts = file_layouts(spark, paths).groupBy("header", "multiline").agg(F.sort_array(F.collect_list("file")))
         self._scans = [self._scan(*layout) for layout in sorted(layouts.collect(), key=lambda layout: layout[2])]
 
