@@ -67,15 +67,16 @@ def flag_contamination(
 ) -> DataFrame:
     """Add ``contaminated``, the ``n_items`` that ``find_leaks`` finds, and the best one's ``item_id`` and ``coverage``.
 
-    Every row is kept and only ``text`` is read; the results replace columns of the same name. A clean document has no
-    item and coverage 0. Of equally covered items, the one with the lowest id is named.
+    Every row is kept and the results replace columns of the same name. They depend only on ``text``; ``doc_id``, which
+    may be null or repeated, just spreads the copies of a text. A clean document has no item and coverage 0. Of equally
+    covered items, the one with the lowest id is named.
     """
     leaks = find_leaks(documents, benchmark, min_match, min_coverage)
     best = F.min(F.struct(-F.col("coverage"), "item_id", "coverage")).alias("best")
-    verdicts = stored(leaks.groupBy("digest").agg(F.count("*").alias("n_items"), best))
+    findings = stored(leaks.groupBy("digest").agg(F.count("*").alias("n_items"), best))
     rows = packed(documents, digest=F.sha2(whole_text(), 256), spread=F.col("doc_id"))
     return unpacked(
-        lookup_join(rows, verdicts, "digest", spread_by="spread", how="left"),
+        lookup_join(rows, findings, "digest", spread_by="spread", how="left"),
         contaminated=F.col("n_items").isNotNull(),
         n_items=F.coalesce("n_items", F.lit(0)),
         item_id=F.col("best.item_id"),
