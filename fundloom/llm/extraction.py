@@ -25,7 +25,10 @@ _REMEMBERED_STEPS = 12
 
 @dataclass(frozen=True)
 class ExtractionModel:
-    """The weight of each feature for each label of a node's parent and of the node itself."""
+    """The weight with which each feature speaks for a node's label 1, under either label of its parent.
+
+    Label 0 has the same potential under both. Else slight doubts about its paragraphs would add up against a page.
+    """
 
     weights: np.ndarray
 
@@ -61,7 +64,7 @@ def train_extraction(
     sample = pages.where(lot <= F.lit(last_lot)).distinct()
     nodes = sample.mapInArrow(describe, "back bigint, depth bigint, label boolean, features array<float>").toArrow()
     if not nodes.num_rows:
-        return ExtractionModel(np.zeros((FEATURES, 2, 2)))
+        return ExtractionModel(np.zeros((FEATURES, 2)))
 
     features, labels = flat(nodes["features"]).reshape(-1, FEATURES), nodes["label"].to_numpy().astype(np.int64)
     places, depths = np.arange(len(labels)), nodes["depth"].to_numpy()
@@ -72,10 +75,10 @@ def train_extraction(
         potentials = _potentials(features, weights)
         pairs, log_partition = sum_product(potentials, parents, by_depth)
         pairs[observed] -= 1
-        gradient = (features.T @ pairs.reshape(-1, 4).astype(np.float32)).ravel() + penalty * weights
+        gradient = (features.T @ pairs[:, :, 1].astype(np.float32)).ravel() + penalty * weights
         return log_partition - potentials[observed].sum() + penalty * (weights @ weights) / 2, gradient
 
-    return ExtractionModel(_minimize(loss, np.zeros(FEATURES * 4), iterations).reshape(FEATURES, 2, 2))
+    return ExtractionModel(_minimize(loss, np.zeros(FEATURES * 2), iterations).reshape(FEATURES, 2))
 
 
 def extract_main_text(pages: DataFrame, model: ExtractionModel, min_marginal: float = 0.5) -> DataFrame:
@@ -126,7 +129,9 @@ def sum_product(potentials: np.ndarray, parents: np.ndarray, by_depth: list[np.n
 
 
 def _potentials(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return (features @ weights.reshape(FEATURES, 4).astype(np.float32)).astype(np.float64).reshape(-1, 2, 2)
+    potentials = np.zeros((len(features), 2, 2))
+    potentials[:, :, 1] = features @ weights.reshape(FEATURES, 2).astype(np.float32)
+    return potentials
 
 
 def _minimize(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, iterations: int) -> np.ndarray:

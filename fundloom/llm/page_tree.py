@@ -236,7 +236,7 @@ def _features(
     link_share, page_share = below(linked) / np.maximum(length, 1), length / np.maximum(length[shape.root], 1)
 
     # A form, or a class such as "has-sidebar", around the title and most of the page says nothing about its parts.
-    wraps_page = (page_share > 0.95) | (page_share > 0.5) & (below(kinds & _BITS["h1"]) > 0)
+    wraps_page = (page_share == 1) | (page_share > 0.5) & (below(kinds & _BITS["h1"]) > 0)
     kinds = np.where(wraps_page, kinds & ~(_BITS["form"] | _BITS["named_furniture"]), kinds)
     within = shape.handed_down(kinds)
     in_furniture = within & (_BITS["furniture"] | _BITS["named_furniture"] | _BITS["form"]) > 0
@@ -252,7 +252,9 @@ def _features(
     beside_title = shape.handed_down((places == section) & (places != shape.root))
 
     # The core is the element that directly holds the most plain text, weighted by where that text stands.
-    weight = np.where(in_furniture, 0.02, 1) * np.where(in_main, 4, 1) * np.where(beside_title, 8, 1)
+    # Within the title's section, an element that merely wraps one block doesn't count as holding it.
+    holders = np.where(beside_title & (blocks[holders] == 1), shape.above[holders], holders)
+    weight = np.where(in_furniture, 0.001, 1) * np.where(in_main, 4, 1) * np.where(beside_title, 8, 1)
     held = np.bincount(holders, (own - linked) * weight, size) * np.where(places == section, 4, 1)
     core = shape.first_of_page(held == shape.page_maximum(held))
     in_core, over_core = shape.handed_down(places == core), below(places == core) > 0
