@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundloom.functions.finance import TRADING_DAYS, growth_rate, years_before
-from fundloom.functions.numeric import finite
+from fundloom.functions.numeric import finite, percent_of
 from fundloom.functions.statistics import population_std
 from fundloom.operators.common import latest, stack
 from fundloom.operators.returns import fund_history, fund_history_so_far
@@ -82,6 +82,22 @@ def tracking_error(returns: DataFrame, benchmarks: DataFrame, indexes: Sequence[
     )
 
 
+def capture_ratios(returns: DataFrame, benchmarks: DataFrame, indexes: Sequence[str] = INDEXES) -> DataFrame:
+    """Each fund's mean return as a percentage of each index's, over the days on which the index rose and it fell.
+
+    A ``capture_ratio`` above 1 means that the fund took more part in the rises than in the falls. A side without days
+    is null, and so is the ratio unless the fund lost on the falling days.
+    """
+    fund, index = F.col("daily_return"), F.col("bench_return")
+    figures = []
+    for side, moved in {"up": index > 0, "down": index < 0}.items():
+        captured = percent_of(F.sum(F.when(moved, fund)), F.sum(F.when(moved, index)))
+        figures += [F.count_if(moved).alias(f"{side}_days"), captured.alias(f"{side}_capture_pct")]
+    sides = with_benchmark_returns(returns, benchmarks, indexes).groupBy("amfi_code", "index_name").agg(*figures)
+    up, down = F.col("up_capture_pct"), F.col("down_capture_pct")
+    return sides.withColumn("capture_ratio", F.when(down > 0, up / down))
+
+
 def cumulative_returns(
     returns: DataFrame,
     benchmarks: DataFrame,

@@ -1,11 +1,14 @@
-"""Investors over time: who stays active after their first year, and how their address and status change."""
+"""Investors over time: who stays active, where they move their money, and how their address and status change."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundloom.functions.finance import LUMPSUM, REDEMPTION, SIP, amount_of
 from fundloom.functions.numeric import percent_of
+from fundloom.functions.parsing import month_label
 from fundloom.operators.cleaning import validate_transactions
 from fundloom.operators.common import identified
+from fundloom.operators.joins import lookup_join
 
 TRACKED_ATTRIBUTES = ("state", "city", "city_tier", "kyc_status")
 
@@ -35,6 +38,35 @@ def cohort_retention(transactions: DataFrame) -> DataFrame:
     )
 
 
+def switch_flows(transactions: DataFrame, master: DataFrame, by: str = "sub_category") -> DataFrame:
+    """The money that investors moved, within a calendar month, from one group of funds to another.
+
+    ``by`` is the master's column that names the groups; funds without one are left out. An investor's flows are netted
+    per month and group, which keeps a pooled account small. The group that gained most, of equals the first by name, is
+    the destination. The groups that lost share in its gain by their losses, and never with more than they lost.
+    """
+    groups = master.where(F.col(by).isNotNull()).select("amfi_code", F.col(by).alias("group"))
+    placed = lookup_join(identified(transactions), groups, "amfi_code", spread_by="seq")
+    netted = placed.groupBy("investor_id", F.trunc("transaction_date", "month").alias("first_day"), "group").agg(
+        F.round(amount_of(REDEMPTION) - amount_of(SIP, LUMPSUM), 2).alias("outflow")
+    )
+    outflow, same_month = F.col("outflow"), Window.partitionBy("investor_id", "first_day")
+    compared = netted.withColumns(
+        {
+            "destination": F.min(F.struct("outflow", "group")).over(same_month),
+            "withdrawn": F.sum(F.when(outflow > 0, outflow)).over(same_month),
+        }
+    )
+    gain = -F.col("destination.outflow")
+    routes = compared.where((outflow > 0) & (gain > 0)).groupBy(
+        month_label(F.col("first_day")).alias("month"),
+        F.col("group").alias(f"from_{by}"),
+        F.col("destination.group").alias(f"to_{by}"),
+    )
+    moved = outflow * F.least(gain / F.col("withdrawn"), F.lit(1.0))
+    return routes.agg(F.count("*").alias("investor_count"), F.sum(moved).alias("switched_inr"))
+
+
 def investor_history(raw_transactions: DataFrame) -> DataFrame:
     """Each ``version`` of an investor's address and status, valid from one date up to but excluding another.
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundloom.functions.finance import growth_rate
+from fundloom.functions.finance import growth_rate, month_number
 from fundloom.functions.kernels import trailing_percentiles
 from fundloom.functions.numeric import percent_of, sorted_percentile
 from fundloom.operators.returns import fund_history, fund_history_so_far, lifetime_series
@@ -66,6 +66,27 @@ def rolling_returns(prices: DataFrame, years: Sequence[int] = (1, 3)) -> DataFra
     )
 
 
+def sip_backtest(prices: DataFrame, instalment: float = 1000.0) -> DataFrame:
+    """The outcome of paying an ``instalment`` into each fund at its first price of every month that has one.
+
+    The units are valued at the fund's own last price. ``lumpsum_gain_pct`` is the gain on the first instalment alone.
+    """
+    month = month_number(F.col("date"))
+    opens_month = ~month.eqNullSafe(F.lag(month).over(fund_history()))
+    purchases = prices.withColumn("bought", F.when(opens_month, instalment / F.col("nav")))
+    units, invested, last_nav = F.sum("bought"), F.count("bought") * float(instalment), F.max_by("nav", "date")
+    return purchases.groupBy("amfi_code").agg(
+        F.min("date").alias("first_date"),
+        F.max("date").alias("valuation_date"),
+        F.count("bought").alias("instalments"),
+        invested.alias("invested_inr"),
+        units.alias("units"),
+        (units * last_nav).alias("value_inr"),
+        (percent_of(units * last_nav, invested) - 100).alias("sip_gain_pct"),
+        (percent_of(last_nav, F.min_by("nav", "date")) - 100).alias("lumpsum_gain_pct"),
+    )
+
+
 def var_backtest(prices: DataFrame, window_days: int = 365) -> DataFrame:
     """How often each fund's return fell below the 95% value at risk of the ``window_days`` before it.
 

@@ -57,6 +57,12 @@ def tracking_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return benchmarks.tracking_error(inputs.returns, inputs.benchmarks)
 
 
+def capture_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each index's rises and of its falls every fund took part in."""
+    inputs = Inputs(spark, data_dir)
+    return benchmarks.capture_ratios(inputs.returns, inputs.benchmarks)
+
+
 def cagr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fund's compound annual growth over one, three and five years."""
     return performance.cagr(Inputs(spark, data_dir).prices)
@@ -169,6 +175,11 @@ def rolling_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return track_record.rolling_returns(Inputs(spark, data_dir).prices)
 
 
+def sip_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a monthly plan in each fund would be worth now, beside the same money invested at once."""
+    return track_record.sip_backtest(Inputs(spark, data_dir).prices)
+
+
 def var_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each fund lost more than the value at risk of the year before."""
     return track_record.var_backtest(Inputs(spark, data_dir).prices)

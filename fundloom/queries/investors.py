@@ -99,6 +99,12 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return investor_lifecycle.cohort_retention(Inputs(spark, data_dir).transactions)
 
 
+def switch_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The money that investors moved between sub-categories of funds in each month."""
+    inputs = Inputs(spark, data_dir)
+    return investor_lifecycle.switch_flows(inputs.transactions, inputs.master)
+
+
 def investor_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the dated versions of every investor's address and status as Parquet, and return them as read back."""
     history = investor_lifecycle.investor_history(Inputs(spark, data_dir).raw("investor_transactions"))

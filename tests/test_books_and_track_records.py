@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from fundloom.operators import accounting, holdings, investor_lifecycle, risk, track_record
+from fundloom.operators import accounting, benchmarks, holdings, investor_lifecycle, returns, risk, track_record
 from tests.support import day, extract, frame, prices, rows, transactions
 
 
@@ -115,3 +115,45 @@ def test_history_carries_attributes_forward_and_versions_each_change(spark):
         (3, day(4), day(5), "Assam", "Verified", 2),
         (4, day(5), None, "Goa", "Verified", 1),
     ]
+
+
+def test_capture_ratios_split_the_days_by_the_move_of_the_index(spark):
+    levels = [(day(number), close) for number, close in enumerate([100.0, 100.0, 110.0, 99.0, 99.0], 1)]
+    closes = extract(spark, "benchmark_indices", "date close_value", levels, index_name="NIFTY50")
+    history = prices(spark, A=[10.0, 10.0, 12.0, 11.4, 20.0], flat=[5.0] * 5, young=[1.0])
+    assert rows(benchmarks.capture_ratios(returns.daily_returns(history), closes, ["NIFTY50"])) == [
+        ("A", "NIFTY50", 1, 200.0, 1, 50.0, 4.0),
+        ("flat", "NIFTY50", 1, 0.0, 1, 0.0, None),
+        ("young", "NIFTY50", 0, None, 0, None, None),
+    ]
+
+
+def test_a_monthly_plan_buys_at_the_first_price_of_each_priced_month(spark):
+    navs = {1: 10.0, 2: 99.0, 70: 5.0, 71: 20.0}
+    history = dated_prices(spark, ("B", day(3), 4.0), *(("A", day(n), nav) for n, nav in navs.items()))
+    assert rows(track_record.sip_backtest(history, instalment=100)) == [
+        ("A", day(1), day(71), 2, 200.0, 30.0, 600.0, 200.0, 100.0),
+        ("B", day(3), day(3), 1, 100.0, 25.0, 100.0, 0.0, 0.0),
+    ]
+
+
+def test_switches_are_netted_and_limited_by_both_ends(spark):
+    funds = extract(spark, "fund_master", "amfi_code sub_category", [*zip("ABCD", "abcd"), ("E", None)])
+    trades = [
+        ("shared", 1, "A", "Redemption", 300.0),
+        ("shared", 2, "B", "Redemption", 100.0),
+        ("shared", 3, "C", "Lumpsum", 200.0),
+        ("tied", 1, "A", "Redemption", 30.0),
+        ("tied", 1, "A", "SIP", 20.0),
+        ("tied", 2, "D", "SIP", 50.0),
+        ("tied", 2, "C", "SIP", 50.0),
+        ("late", 31, "A", "Redemption", 5.0),
+        ("late", 31, "E", "SIP", 5.0),
+        ("late", 32, "B", "SIP", 5.0),
+        (None, 1, "A", "Redemption", 5.0),
+        (None, 1, "B", "SIP", 5.0),
+    ]
+    assert rows(investor_lifecycle.switch_flows(transactions(spark, trades), funds)) == [
+        ("2024-01", "a", "c", 2, 160.0),
+        ("2024-01", "b", "c", 1, 50.0),
+    ]
