@@ -18,10 +18,13 @@ MARKET_INDEX = "NIFTY100"
 
 
 def usable_closes(benchmarks: DataFrame, indexes: Sequence[str] = INDEXES) -> DataFrame:
-    """The last delivered positive close per index and day."""
+    """The last delivered positive close per index and day.
+
+    The calendar bounds these rows, so they are kept in one partition, where later steps need no further shuffle.
+    """
     usable = F.col("index_name").isin(*indexes) & F.col("date").isNotNull() & (finite(F.col("close_value")) > 0)
     last_delivered = F.max_by("close_value", "seq").alias("close_value")
-    return benchmarks.where(usable).groupBy("index_name", "date").agg(last_delivered)
+    return benchmarks.where(usable).groupBy("index_name", "date").agg(last_delivered).coalesce(1)
 
 
 def _daily_levels(closes: DataFrame, indexes: Sequence[str]) -> DataFrame:
