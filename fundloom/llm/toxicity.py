@@ -3,6 +3,8 @@
 One insult makes a text toxic however long it is, so the classifier is a noisy OR: each distinct term of the restored
 text has its own chance of making it toxic. Terms are words and their stems. The chances are learned from labelled
 documents by expectation maximisation, which credits a toxic document to its few guilty terms and clears the others.
+That would also clear a rare insult that always came with a common one. A word whose association with toxic documents
+can't be luck therefore stays a hint: too weak to decide alone, but enough together with another.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundloom.llm.arrays import Ragged, flat, hash_spans, keep_categories, pieces, utf8_bytes, word_spans
+from fundloom.llm.arrays import Ragged, flat, hash_spans, keep_categories, pieces, shingles, utf8_bytes, word_spans
 from fundloom.llm.deobfuscation import CharacterModel, deobfuscate, restore, train_character_model
 from fundloom.llm.frames import record, row_key, text_function, whole_text, with_fields
 from fundloom.llm.shards import MIN_SHARDS, count_keys
@@ -24,8 +26,14 @@ from fundloom.session import stored
 STEM_BYTES = (4, 5, 6, 7)
 
 # Every term is taken to have occurred in this many more clean documents than it did.
-PRIOR_CLEAN_DOCUMENTS = 0.5
+PRIOR_CLEAN_DOCUMENTS = 1.5
 
+# The expected share of innocent words among the hints, and the highest chance that a hint can have.
+FALSE_DISCOVERY_RATE = 0.05
+STRONGEST_HINT = 0.4
+
+_FAMILY_SHINGLE_WORDS = 5
+_STEM_BIT = 2
 _ITERATIONS = 500
 _NEGLIGIBLE_CHANCE = 1e-4
 
@@ -57,16 +65,22 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, sample_per_label: in
     characters = train_character_model(examples)
     restored = stored(deobfuscate(examples, characters).select("toxic", F.col("restored").alias("text")))
     sizes = dict(restored.groupBy("toxic").count().collect())
-    suspects = _suspects(restored, sizes.get(True, 0), sizes.get(False, 0))
-    index = pd.Index(suspects["term"].to_numpy())
+    counts = stored(_term_counts(restored))
+    suspects = _suspects(counts, sizes.get(True, 0), sizes.get(False, 0))
+    index, uses = pd.Index(suspects["term"].to_numpy()), suspects["documents"].to_numpy()
 
     def occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (piece.append_column("terms", _present(piece["text"], index).to_arrow()) for piece in pieces(batches))
-
-    guilty = restored.where("toxic").select("text").mapInArrow(occurrences, "text string, terms array<bigint>")
-    lists = guilty.select(row_key("text").alias("row"), "terms").toArrow().sort_by("row")["terms"]
-    present = Ragged.of_lengths(flat(lists), pc.list_value_length(lists).to_numpy())
-    chances, leak = _fit_noisy_or(present, suspects["documents"].to_numpy(), sum(sizes.values()))
+        for piece in pieces(batches):
+            terms = _present(piece["text"], index).to_arrow()
+            yield pa.record_batch({"row": piece["row"], "terms": terms, "family": _families(piece["text"])})
+
+    guilty = restored.where("toxic").select(row_key("text").alias("row"), "text")
+    found = guilty.mapInArrow(occurrences, "row bigint, terms array<bigint>, family bigint").toArrow().sort_by("row")
+    present = Ragged.of_lengths(flat(found["terms"]), pc.list_value_length(found["terms"]).to_numpy())
+    chances, leak = _fit_noisy_or(present, uses, sum(sizes.values()))
+    whole_words = present.where(index.to_numpy()[present.values] & _STEM_BIT == 0)
+    associations = _associations(whole_words, found["family"].to_numpy(), uses, *_luck(counts))
+    chances = np.maximum(chances, STRONGEST_HINT * associations)
     kept = chances > _NEGLIGIBLE_CHANCE
     return ToxicityModel(characters, index.to_numpy()[kept], chances[kept], leak)
 
@@ -88,14 +102,18 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the hash, an even number, of every word and of every stem that is shorter than its word."""
+    """The row and the hash of every word and of every stem that is shorter than its word.
+
+    Hashes are even, and those of stems have ``_STEM_BIT`` set.
+    """
     data = utf8_bytes(keep_categories(texts, "LM"))
     spans, lengths = word_spans(data)
     owners = spans.owners
-    found = [(owners, hash_spans(data.values, spans.values, lengths))]
+    found = [(owners, hash_spans(data.values, spans.values, lengths) & ~_STEM_BIT)]
     for size in STEM_BYTES:
         longer = np.flatnonzero(lengths > size)
-        found.append((owners[longer], ~hash_spans(data.values, spans.values[longer], np.full(len(longer), size))))
+        stems = ~hash_spans(data.values, spans.values[longer], np.full(len(longer), size))
+        found.append((owners[longer], stems | _STEM_BIT))
     rows, hashes = map(np.concatenate, zip(*found))
     return rows, hashes & ~1
 
@@ -108,8 +126,14 @@ def _present(texts: pa.Array, terms: pd.Index) -> Ragged:
     return Ragged.of_lengths(places, np.bincount(rows, minlength=len(texts)))
 
 
-def _suspects(restored: DataFrame, n_toxic: int, n_clean: int) -> pa.Table:
-    """Each ``term`` that toxic documents use far more often than clean ones, with its number of ``documents``."""
+def _families(texts: pa.Array) -> np.ndarray:
+    """Each text's lowest shingle hash, which most of its near copies share."""
+    hashes = shingles(texts, _FAMILY_SHINGLE_WORDS)
+    return np.minimum.reduceat(hashes.values, hashes.offsets[:-1])
+
+
+def _term_counts(restored: DataFrame) -> DataFrame:
+    """Each ``term`` with its number of ``documents`` and of ``toxic`` ones."""
 
     def labelled_terms(piece: pa.RecordBatch) -> np.ndarray:
         rows, hashes = _terms(piece["text"])
@@ -118,7 +142,11 @@ def _suspects(restored: DataFrame, n_toxic: int, n_clean: int) -> pa.Table:
 
     is_toxic = F.col("key").bitwiseAND(1)
     terms = count_keys(restored, labelled_terms, MIN_SHARDS).groupBy((F.col("key") - is_toxic).alias("term"))
-    counts = terms.agg(F.sum("count").alias("documents"), F.sum(is_toxic * F.col("count")).alias("toxic"))
+    return terms.agg(F.sum("count").alias("documents"), F.sum(is_toxic * F.col("count")).alias("toxic"))
+
+
+def _suspects(counts: DataFrame, n_toxic: int, n_clean: int) -> pa.Table:
+    """Each ``term`` that toxic documents use far more often than clean ones, with its number of ``documents``."""
     toxic, clean = F.col("toxic"), F.col("documents") - F.col("toxic")
     suspects = counts.where((toxic >= 2) & (toxic * n_clean > 2 * clean * n_toxic) & (toxic * 2 > clean))
     return suspects.select("term", "documents").toArrow().sort_by("term")
@@ -139,3 +167,33 @@ def _fit_noisy_or(present: Ragged, documents: np.ndarray, total: int) -> tuple[n
         alive = chances[terms] > _NEGLIGIBLE_CHANCE**3
         rows, terms = rows[alive], terms[alive]
     return chances, float(leak)
+
+
+def _luck(counts: DataFrame) -> tuple[float, int]:
+    """The chance that a use of an innocent word falls in a toxic document, and how many words could seem guilty by it.
+
+    The chance is read off the words that occur only once, so long texts weigh more and near copies hardly at all.
+    """
+    words, once = counts.where(F.col("term").bitwiseAND(_STEM_BIT) == 0), F.col("documents") == 1
+    share = (F.count_if(once & (F.col("toxic") == 1)) + 1) / (F.count_if(once) + 2)
+    return tuple(words.agg(share, F.count_if(F.col("documents") > 2) + 1).first())
+
+
+def _associations(present: Ragged, families: np.ndarray, documents: np.ndarray, luck: float, tested: int) -> np.ndarray:
+    """Each word's excess of toxic documents over ``luck``, from 0 to 1, or 0 unless that is significant.
+
+    The Benjamini-Hochberg rule judges the Chernoff bounds of the ``tested`` words. Near copies are no independent
+    witnesses: each of the ``families`` counts once, and a word that owes half its uses to copies is passed over.
+    """
+    witnesses = pd.DataFrame({"term": present.values, "family": families[present.owners]}).drop_duplicates()
+    uses, toxic = (np.bincount(terms, minlength=len(documents)) for terms in (present.values, witnesses["term"]))
+    clean = documents - uses
+    evidence = sum(
+        seen * np.log(np.maximum(seen, 1) / (expected * (toxic + clean)))
+        for seen, expected in ((toxic, luck), (clean, 1 - luck))
+    )
+    excess = (toxic / (toxic + clean) - luck) / (1 - luck)
+    bounds = np.where((excess > 0) & (2 * toxic > uses), np.exp(-evidence), np.inf)
+    ascending = np.sort(bounds)
+    passing = ascending[ascending * tested <= FALSE_DISCOVERY_RATE * np.arange(1, len(bounds) + 1)]
+    return np.where(bounds <= passing.max(initial=-1), excess, 0.0)

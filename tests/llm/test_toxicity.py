@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from fundloom.llm import deobfuscation
 from fundloom.llm.deobfuscation import SYMBOLS, deobfuscate, restore
 from fundloom.llm.toxicity import score_toxicity, train_toxicity
-from tests.llm.corpus import VERY_LONG_WORDS, documents, prose, with_clashing_columns
+from tests.llm.corpus import VERY_LONG_WORDS, documents, edited, prose, with_clashing_columns
 from tests.support import frame
 
 INSULTS = ["idiot", "stupid", "loser", "worthless"]
@@ -82,6 +82,17 @@ def test_held_out_texts_are_told_apart_in_any_disguise(spark, model):
     assert [row.score >= 0.5 for row in found] == [True] * len(toxic) + [False] * len(clean)
 
 
+def test_rare_insults_count_in_pairs_and_the_words_of_copied_texts_do_not(spark):
+    rare = ["dolt", "oaf", "twit"]
+    insulting = [f"{prose(number, 40)} idiot {rare[number % 3]}" for number in range(36)]
+    copies = [edited(prose("copied", 200), number, 1) + " idiot quartz zephyr" for number in range(12)]
+    texts = insulting + copies + [prose(number, 40) for number in range(100, 400)]
+    labels = frame(spark, "doc_id bigint, toxic int", [(n, int("idiot" in text)) for n, text in enumerate(texts)])
+    model = train_toxicity(documents(spark, texts), labels)
+    found = score_toxicity(documents(spark, ["idiot", "dolt, twit", "dolt", "quartz zephyr"]), model).sort("doc_id")
+    assert [row.score >= 0.5 for row in found.collect()] == [True, True, False, False]
+
+
 def test_odd_rows(spark, model):
     texts = [None, "", "", prose(1, VERY_LONG_WORDS), prose(1, VERY_LONG_WORDS) + " id1ot"]
     table = with_clashing_columns(documents(spark, texts), ["score", "restored"])
