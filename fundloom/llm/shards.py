@@ -1,7 +1,8 @@
 """Counting and joining 64-bit keys, of which a text has about as many as words or bytes.
 
 A Spark row per key would cost several times the text itself. Tasks therefore send one row per shard with the keys as
-an array, Spark shuffles those rows, and each shard is merged or joined with array operations.
+an array, Spark shuffles those rows, and each shard is merged or joined with array operations. A table in that
+form, a ``shard`` beside equally long arrays, is called dealt.
 """
 
 import math
@@ -11,20 +12,23 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.llm.arrays import Ragged, flat, pieces, run_starts
 from fundloom.llm.frames import row_key
-from fundloom.session import stored
+from fundloom.session import stored, stored_briefly
 
 MIN_SHARDS = 32
 TEXT_BYTES_PER_SHARD = 32 << 20
 HOT_KEYS = 1 << 19
+FILTER_BYTES = 1 << 24
 
 _KEYS_HELD_BY_A_TASK = 1 << 21
 _ODD_MULTIPLIER = 0x2545F4914F6CDD1D
 
+Columns = dict[str, np.ndarray]
 Tally = tuple[np.ndarray, np.ndarray]
 
 
@@ -36,12 +40,32 @@ class Lookups(NamedTuple):
     known: np.ndarray
 
 
+class KeyFilter(NamedTuple):
+    """A bit set of the lowest bits of a table's keys. It passes all those keys, and more others the fuller it is."""
+
+    bits: Broadcast
+
+    def passes(self, keys: np.ndarray) -> np.ndarray:
+        found = self.bits.value.take((keys >> 3) & (len(self.bits.value) - 1))
+        return (found >> (keys.astype(np.uint8) & 7) & 1).view(bool)
+
+
 def shard_count(rows: DataFrame) -> int:
     """So many shards that each stands for at most ``TEXT_BYTES_PER_SHARD`` of the rows' ``text``."""
     size = stored(rows.agg(F.sum(F.octet_length("text")).alias("size"))).first()["size"] or 0
     return max(MIN_SHARDS, math.ceil(size / TEXT_BYTES_PER_SHARD))
 
 
+def deal(by: np.ndarray, shards: int, **columns: np.ndarray) -> pa.Table:
+    """The columns as a dealt table, with each entry in the shard of its key in ``by``."""
+    return _dealt(_shard_of(by, shards), **columns)
+
+
+def gathered(dealt: pa.Table | pa.RecordBatch) -> Columns:
+    """The entries in some rows of a dealt table."""
+    return {name: flat(dealt[name]) for name in dealt.column_names if name != "shard"}
+
+
 def count_keys(
     rows: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray], shards: int, at_least: int = 1
 ) -> DataFrame:
@@ -64,6 +88,71 @@ def count_keys(
     return sent.groupBy("shard").applyInArrow(merge, "key bigint, count bigint")
 
 
+def count_tagged_keys(
+    rows: DataFrame, pairs_of: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]], shards: int, at_least: int = 1
+) -> DataFrame:
+    """Like ``count_keys`` for keys that always come with the same ``tag`` each. The result is dealt by tag."""
+
+    def tally(key: np.ndarray, tag: np.ndarray, count: np.ndarray | None = None) -> Columns:
+        places, distinct = pd.factorize(key)
+        tags = np.empty_like(distinct)
+        tags[places] = tag
+        return {"key": distinct, "tag": tags, "count": np.bincount(places, count).astype(np.int64)}
+
+    def by_key(held: Sequence[tuple[np.ndarray, np.ndarray]]) -> list[pa.RecordBatch]:
+        counted = tally(*map(np.concatenate, zip(*held)))
+        # Runs of equal counts take next to no room in the shuffle.
+        order = np.argsort(counted["count"].astype(np.uint8), kind="stable")
+        counted = {name: values[order] for name, values in counted.items()}
+        return deal(counted["key"], shards, **counted).to_batches()
+
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for keys, tags in map(pairs_of, pieces(batches)):
+            held.append((keys, tags))
+            size += len(keys)
+            if size > _KEYS_HELD_BY_A_TASK:
+                yield from by_key(held)
+                held, size = [], 0
+        if size:
+            yield from by_key(held)
+
+    def merge(received: pa.Table) -> pa.Table:
+        counted = tally(**gathered(received))
+        frequent = {name: values[counted["count"] >= at_least] for name, values in counted.items()}
+        return deal(frequent["tag"], shards, **frequent)
+
+    schema = "shard int, key array<bigint>, tag array<bigint>, count array<bigint>"
+    return rows.mapInArrow(send, schema).groupBy("shard").applyInArrow(merge, schema)
+
+
+def key_filter(dealt: DataFrame, keys_of: Callable[[Columns], np.ndarray], shards: int) -> KeyFilter:
+    """A filter of at most ``FILTER_BYTES`` for the keys that ``keys_of`` finds in a dealt table with a ``key``.
+
+    It spares a join most of the keys that it wouldn't find, and never changes its result.
+    """
+    entries = dealt.agg(F.sum(F.array_size("key"))).first()[0] or 0
+    size = min(FILTER_BYTES, 1 << entries.bit_length())
+    part = math.ceil(size / shards)
+
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys in map(keys_of, map(gathered, batches)):
+            homes, places = np.divmod((keys & (8 * size - 1)).astype(np.int32), 8 * part)
+            yield from _dealt(homes, places=places).to_batches()
+
+    def pack(received: pa.Table) -> pa.Table:
+        marked = np.zeros(8 * part, bool)
+        marked[flat(received["places"])] = True
+        return pa.table({"shard": received["shard"][:1], "bits": [np.packbits(marked, bitorder="little").tobytes()]})
+
+    sent = dealt.mapInArrow(send, "shard int, places array<int>")
+    bits = np.zeros((shards, part), np.uint8)
+    with stored_briefly(sent.groupBy("shard").applyInArrow(pack, "shard int, bits binary")) as parts:
+        for shard, packed in parts.collect():
+            bits[shard] = np.frombuffer(packed, np.uint8)
+    return KeyFilter(dealt.sparkSession.sparkContext.broadcast(bits.ravel()[:size]))
+
+
 def sum_weights(
     rows: DataFrame, lookups_of: Callable[[pa.RecordBatch], Lookups], table: DataFrame, shards: int
 ) -> DataFrame:
@@ -72,8 +161,11 @@ def sum_weights(
     ``table`` has a unique ``key`` and a double column per weight; keys that it lacks weigh nothing. It is joined shard
     by shard. The ``HOT_KEYS`` keys most asked for in a sample would swamp their shards, so their weights are
     broadcast instead. The sample decides only where a key is looked up, never a result.
+
+    The table may also be dealt by key to the same ``shards`` already. The weights of a repeated key then add up.
     """
-    names = [name for name in table.columns if name != "key"]
+    is_dealt = "shard" in table.columns
+    names = [name for name in table.columns if name not in ("shard", "key")]
     carried = [name for name in rows.columns if name != "text"]
     keyed = rows.withColumn("row", row_key(*rows.columns))
     texts = keyed.select("row", "text")
@@ -92,6 +184,7 @@ def sum_weights(
             yield pa.record_batch({"shard": present, **asked, **begun})
 
     def answer(requests: pa.Table, entries: pa.Table) -> pa.Table:
+        entries = _added_up(gathered(entries)) if is_dealt else entries
         places = pd.Index(entries["key"].to_numpy()).get_indexer(flat(requests["keys"]))
         found = np.flatnonzero(places >= 0)
         owners, askers = pd.factorize(flat(requests["askers"])[found])
@@ -102,7 +195,7 @@ def sum_weights(
     requests = texts.mapInArrow(
         ask, "shard int, askers array<bigint>, keys array<bigint>, rows array<bigint>, sums array<double>"
     )
-    entries = _with_shard(table, shards)
+    entries = table if is_dealt else _with_shard(table, shards)
     schema = ", ".join(["row bigint", *(f"{name} double" for name in names)])
     partial = requests.groupBy("shard").cogroup(entries.groupBy("shard")).applyInArrow(answer, schema)
     copies = keyed.select("row", F.lit(1).alias("copy"), *carried)
@@ -127,10 +220,23 @@ def _hot_weights(
         hot = pd.Index(keys)
         return (batch.filter(hot.get_indexer(batch["key"].to_numpy()) >= 0) for batch in batches)
 
-    entries = table.mapInArrow(pick, table.schema).toArrow()
+    def pick_dealt(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return pick(pa.record_batch(gathered(batch)) for batch in batches)
+
+    if "shard" in table.columns:
+        picked = table.mapInArrow(pick_dealt, ", ".join(["key bigint", *(f"{name} double" for name in names)]))
+        entries = _added_up({name: values.to_numpy() for name, values in zip(picked.columns, picked.toArrow().columns)})
+    else:
+        entries = table.mapInArrow(pick, table.schema).toArrow()
     return keys, _weights(entries, names)[:, [*pd.Index(entries["key"].to_numpy()).get_indexer(keys), -1]]
 
 
+def _added_up(entries: Columns) -> pa.Table:
+    places, keys = pd.factorize(entries["key"])
+    sums = {name: np.bincount(places, values) for name, values in entries.items() if name != "key"}
+    return pa.table({"key": keys, **sums})
+
+
 def _weights(entries: pa.Table, names: Sequence[str]) -> np.ndarray:
     """A row per weight and a column per entry, with a last column of zeros for the place -1 of absent keys."""
     return np.array([np.append(entries[name].to_numpy(), 0.0) for name in names])
@@ -152,6 +258,11 @@ def _with_shard(table: DataFrame, shards: int) -> DataFrame:
     return table.withColumn("shard", F.arrow_udf(shard, "int")("key"))
 
 
+def _dealt(homes: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    present = np.flatnonzero(np.bincount(homes)).astype(np.int32)
+    return pa.table({"shard": present, **_deal(present, homes, **columns)})
+
+
 def _deal(present: np.ndarray, homes: np.ndarray, **columns: np.ndarray) -> dict[str, pa.ListArray]:
     """For each of the ``present`` shards, the list of each column's values whose home it is."""
     order = np.argsort(homes.astype(np.min_scalar_type(present.max(initial=0))), kind="stable")

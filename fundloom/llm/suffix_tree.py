@@ -6,13 +6,18 @@ diverges from that of its suffix. It then predicts
 
     P(token | context) = (1 - backoff) * (count - 1) / mass + backoff * P(token | suffix)
 
-where ``mass`` is the sum of all its counts less one each. Frequent contexts are few, so the tree's shape is broadcast.
-The vocabulary and the next-token counts grow with the corpus and stay in tables.
+where ``mass`` is the sum of all its counts less one each. The vocabulary, the contexts and their next-token counts all
+grow with the corpus and stay in tables.
+
+An event is a token after a context. Both are known by a 64-bit rolling hash of their tokens, so an event has the same
+key as the longer context that it spells.
 """
 
 import math
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -22,16 +27,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.llm.arrays import Ragged, words
-from fundloom.llm.frames import whole_text
-from fundloom.llm.shards import Lookups, count_keys, shard_count, sum_weights
-from fundloom.session import stored
+from fundloom.llm.frames import row_key, whole_text
+from fundloom.llm.shards import (
+    Columns,
+    KeyFilter,
+    Lookups,
+    count_tagged_keys,
+    deal,
+    gathered,
+    key_filter,
+    shard_count,
+    sum_weights,
+)
+from fundloom.session import stored, stored_briefly
 
-ROOT = 0
 BACKOFF_CHOICES = (0.01, 0.03, 0.08, 0.15, 0.25, 0.4, 0.55, 0.7, 0.85, 0.95)
 
-# An event, which is a token after a context, has the token's hash above these many bits of the context's number.
-_CONTEXT_BITS = 22
-_CONTEXT_MASK = (1 << _CONTEXT_BITS) - 1
 _END = 1
 
 
@@ -39,68 +50,61 @@ _END = 1
 class SuffixTree:
     """A trained tree.
 
-    ``contexts`` has a row per candidate, the root first: the ``event`` that spells it, the number of its ``suffix`` and
-    its ``backoff``, which is 1 unless it was retained. ``weights`` holds what each token and event adds to a score.
+    ``contexts`` has a row (context, backoff) per retained context. The other tables are dealt by key to ``shards``:
+    the ``vocabulary`` with its counts, and for runs of 1, 2, ... tokens the ``gains`` that they add to a score, as an
+    event and as the context of the next token.
     """
 
-    contexts: pd.DataFrame
-    weights: DataFrame
+    contexts: DataFrame
+    vocabulary: DataFrame
+    gains: Sequence[DataFrame]
+    shards: int
     tokens: int
+    smoothing: float
     unseen_probability: float
 
 
 def train_suffix_tree(
     documents: DataFrame,
     max_depth: int = 3,
-    min_share: float = 1e-6,
     min_count: int = 4,
     min_divergence: float = 0.01,
     smoothing: float = 0.1,
 ) -> SuffixTree:
     """Grow a tree, one depth per pass, from the whole ``text`` of all documents.
 
-    A candidate occurs ``min_count`` times and before a ``min_share`` of all tokens. It is retained if its
+    A candidate occurs ``min_count`` times or more, however large the corpus is. It is retained if its
     Kullback-Leibler divergence from its suffix is at least ``min_divergence`` nats. That is estimated by leaving one
     occurrence out, so that noise doesn't pass for structure, and the same estimate chooses the backoff weight. The root
     adds ``smoothing`` to the count of each known token and of the one unknown token.
 
     Null counts as empty text and repeated rows count again. An empty table gives a root that knows no token.
     """
-    if max_depth / min_share >= _CONTEXT_MASK:
-        raise ValueError(f"max_depth / min_share bounds the number of contexts and must be below {_CONTEXT_MASK}.")
-    spark = documents.sparkSession
     texts = documents.select(whole_text().alias("text"))
     shards = shard_count(texts)
-    vocabulary = stored(count_keys(texts, lambda piece: _tokens(piece["text"]).values, shards))
-    tokens, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    counted = count_tagged_keys(texts, lambda piece: (_tokens(piece["text"]).values,) * 2, shards)
+    vocabulary = stored(counted.drop("tag"))
+    totals = F.aggregate("count", F.lit(0).cast("bigint"), lambda total, count: total + count), F.array_size("key")
+    tokens, distinct = (total or 0 for total in vocabulary.agg(*map(F.sum, totals)).first())
     denominator = tokens + smoothing * (distinct + 1)
-    over_unseen = F.log10(F.col("count") / smoothing + 1)
-    weights = vocabulary.select("key", F.lit(1.0).alias("known"), over_unseen.alias("base"), F.lit(0.0).alias("gain"))
-
-    contexts = pd.DataFrame({"event": [0], "suffix": [ROOT], "occurrences": [tokens], "backoff": [1.0]})
-    events = (
-        vocabulary.where(F.col("count") > 1)
-        .groupBy(F.shiftleft("key", _CONTEXT_BITS).alias("key"))
-        .agg(F.sum("count").alias("count"), F.sum((F.col("count") + smoothing) / denominator).alias("probability"))
-    )
-    for depth in range(1, max_depth + 1):
-        candidates = _candidates(events, contexts, max(min_count, math.ceil(min_share * tokens)))
-        if candidates.empty:
-            break
-        contexts = pd.concat([contexts, candidates])
-        described = spark.createDataFrame(pa.table(candidates[["suffix", "occurrences"]].reset_index(names="context")))
-        counted = _count_events(texts, contexts["event"].to_numpy(), depth, shards)
-        observed = stored(_with_inherited(counted, described, events))
-        retained = _retained(observed, min_divergence).toArrow()
-        contexts.loc[retained["context"].to_numpy(), "backoff"] = retained["backoff"].to_numpy()
-
-        events = observed.join(F.broadcast(spark.createDataFrame(retained)), "context", "left")
-        own = (1 - F.col("backoff")) * (F.col("count") - 1) / F.col("mass")
-        passed_on = F.col("backoff") * F.col("inherited")
-        events = events.withColumn("probability", F.coalesce(own + passed_on, "inherited"))
-        gains = events.where(F.col("backoff").isNotNull())
-        weights = weights.union(gains.select("key", F.lit(0.0), F.lit(0.0), F.log10(1 + own / passed_on)))
-    return SuffixTree(contexts, weights, tokens, smoothing / denominator)
+
+    at_root = F.transform("count", lambda count: (count + smoothing) / denominator)
+    events = vocabulary.withColumns({"token": F.col("key"), "probability": at_root})
+    gains = [vocabulary.select("shard", "key", _for_each_key(0.0).alias("gain")).limit(0)]
+    contexts = documents.sparkSession.createDataFrame([], "context bigint, backoff double")
+    with ExitStack() as latest:
+        for depth in range(1, max_depth + 1):
+            # A depth's counts and probabilities are needed only until the next has been grown from them.
+            with latest.pop_all(), stored_briefly(_count_events(texts, events, depth, min_count, shards)) as counted:
+                fitted = _fitted(_with_inherited(counted, events, shards), events, min_count, min_divergence, shards)
+                grown = latest.enter_context(stored_briefly(fitted))
+            events = grown.where(F.col("key").isNotNull())
+            kept = stored(grown.select("shard", "key", "gain", "context", "backoff"))
+            retained = kept.where(F.col("context").isNotNull())
+            contexts = contexts.union(retained.select(F.inline(F.arrays_zip("context", "backoff"))))
+            gains[-1] = gains[-1].union(retained.select("shard", "context", F.transform("backoff", F.log10)))
+            gains.append(kept.where(F.col("key").isNotNull()).select("shard", "key", "gain"))
+    return SuffixTree(contexts, vocabulary, gains, shards, tokens, smoothing, smoothing / denominator)
 
 
 def score_documents(documents: DataFrame, tree: SuffixTree, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -111,105 +115,165 @@ def score_documents(documents: DataFrame, tree: SuffixTree, keys: Sequence[str]
     training. Null counts as empty text, whose one token is the end. Keys may be null, rows with the same keys and text
     give one result, other columns are ignored and an empty table gives an empty result.
     """
-    spelling, suffix, backoff = (tree.contexts[name].to_numpy() for name in ("event", "suffix", "backoff"))
-    state = np.arange(len(suffix))
-    while (pruned := (backoff[state] == 1) & (state != ROOT)).any():
-        state[pruned] = suffix[state[pruned]]
-    log_backoff = np.log10(backoff)
-
-    def lookups(piece: pa.RecordBatch) -> Lookups:
-        tokens = _tokens(piece["text"])
-        longest = np.full(len(tokens.values), ROOT)
-        for positions, numbers in _matches(tokens, index):
-            longest[positions] = numbers
-        # The logarithm of the formula above is a sum over the state and its retained suffixes.
-        owners, symbols, states = tokens.owners, tokens.values << _CONTEXT_BITS, state[longest]
-        asked, backed_off = [(owners, tokens.values)], np.zeros(piece.num_rows)
-        while len(inner := np.flatnonzero(states != ROOT)):
-            owners, symbols, states = owners[inner], symbols[inner], states[inner]
-            asked.append((owners, symbols | states))
-            backed_off += np.bincount(owners, log_backoff[states], piece.num_rows)
-            states = state[suffix[states]]
-        known = np.column_stack([np.zeros((piece.num_rows, 2)), backed_off, tokens.lengths])
-        return Lookups(*map(np.concatenate, zip(*asked)), known)
-
-    index = pd.Index(spelling)
     rows = documents.select(F.struct(*keys).alias("keys"), whole_text().alias("text"))
-    sums = sum_weights(rows, lookups, tree.weights.withColumn("tokens", F.lit(0.0)), shard_count(rows))
+    rows = rows.withColumn("identity", row_key("keys", "text"))
+    shards = max(tree.shards, shard_count(rows))
+    runs = key_filter(reduce(DataFrame.union, tree.gains).select("key"), lambda entries: entries["key"], shards)
+
+    nothing = _for_each_key(0.0)
+    over_unseen = F.transform("count", lambda count: F.log10(count / tree.smoothing + 1))
+    odd = reduce(DataFrame.union, tree.gains[::2]).withColumns(dict.fromkeys(("known", "base", "tokens"), nothing))
+    odd = odd.union(tree.vocabulary.select("shard", "key", nothing, _for_each_key(1.0), over_unseen, nothing))
+    even = reduce(DataFrame.union, tree.gains[1::2], tree.gains[0].limit(0))
+    # Runs of odd and of even length take turns, which halves the shuffle that is on disk at a time.
+    first, second = (
+        stored(_sum_runs(rows, table, range(start, len(tree.gains), 2), runs, tree.shards, shards))
+        for start, table in enumerate((odd, even))
+    )
+    sums = first.join(second.select("identity", F.col("gain").alias("further_gain")), "identity")
     base_score = F.col("base") + F.col("tokens") * math.log10(tree.unseen_probability)
     return sums.select(
         "keys.*",
         F.col("tokens").cast("bigint").alias("n_tokens"),
         F.col("known").cast("bigint").alias("n_known"),
         base_score.alias("base_score"),
-        (base_score + F.col("gain")).alias("score"),
+        (base_score + F.col("gain") + F.col("further_gain")).alias("score"),
     )
 
 
+def _sum_runs(
+    rows: DataFrame, weights: DataFrame, depths: range, runs: KeyFilter, dealt_to: int, shards: int
+) -> DataFrame:
+    """Each row's sums of the weights of its events at some depths, with its length as ``tokens`` if that is a weight.
+
+    The logarithm of the tree's formula is a sum over the retained contexts before a token and its events in them. A
+    text's end token stands in for the context that the text starts in.
+    """
+    per_token = [float(name == "tokens") for name in weights.drop("shard", "key").columns]
+
+    def lookups(piece: pa.RecordBatch) -> Lookups:
+        tokens = _tokens(piece["text"])
+        owners, possible = tokens.owners, np.ones(len(tokens.values), bool)
+        asked = [(owners[:0], tokens.values[:0])]
+        for depth, (events, within) in enumerate(_events(tokens, max(depths, default=0))):
+            if depth:
+                # The tree has a run only if it has it without its first and without its last token too.
+                possible = within & possible & np.roll(possible, 1)
+                places = np.flatnonzero(possible)
+                possible[places] = runs.passes(events[places])
+            if depth in depths:
+                places = np.flatnonzero(possible)
+                asked.append((owners[places], events[places]))
+        return Lookups(*map(np.concatenate, zip(*asked)), np.outer(tokens.lengths, per_token))
+
+    def deal_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for entries in map(gathered, batches):
+            yield from deal(entries["key"], shards, **entries).to_batches()
+
+    table = weights if dealt_to == shards else weights.mapInArrow(deal_again, weights.schema)
+    return sum_weights(rows, lookups, table, shards)
+
+
+def _for_each_key(value: float) -> Column:
+    return F.array_repeat(F.lit(value), F.array_size("key")).cast("array<double>")
+
+
 def _tokens(texts: pa.Array) -> Ragged:
     found = words(pc.ascii_lower(texts))
     return Ragged.of_lengths(np.insert(found.values, found.offsets[1:], _END), found.lengths + 1)
 
 
-def _matches(tokens: Ragged, contexts: pd.Index) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For depths 1, 2, ..., the positions that follow a candidate of that depth, and its number at each.
+def _event(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """An event's key is its context's, rotated by one bit, XOR its token's."""
+    return (contexts << 1 | (contexts < 0)) ^ tokens
+
+
+def _context(events: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    rotated = (events ^ tokens).view(np.uint64)
+    return (rotated >> np.uint64(1) | rotated << np.uint64(63)).view(np.int64)
+
+
+def _events(tokens: Ragged, max_depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For depths 0, 1, ..., each token's event and whether that lies within its text, which follows an end token."""
+    places = np.arange(len(tokens.values)) - np.repeat(tokens.offsets[:-1], tokens.lengths)
+    events = tokens.values
+    for depth in range(max_depth + 1):
+        if depth:
+            events = _event(np.roll(events, 1), tokens.values)
+        yield events, places >= depth - 1
+
+
+def _count_events(texts: DataFrame, shorter: DataFrame, depth: int, min_count: int, shards: int) -> DataFrame:
+    """The counts of tokens after the candidates of one depth and after some other contexts that the filter passes.
 
-    A candidate is spelt by the event of its last token after the rest. Each text starts after an end token.
+    An event's tag is the ``shorter`` event in its context's suffix. Counts of 1 have no share in a distribution.
     """
-    symbols = tokens.values << _CONTEXT_BITS
-    positions, events = np.arange(len(symbols)), np.roll(symbols, 1)
-    while len(positions):
-        numbers = contexts.get_indexer(events)
-        found = np.flatnonzero(numbers > ROOT)
-        positions, numbers = positions[found], numbers[found]
-        yield positions, numbers
-        within = np.flatnonzero(tokens.values[positions] != _END)
-        positions, events = positions[within] + 1, (symbols[positions] | numbers)[within]
-
-
-def _candidates(events: DataFrame, contexts: pd.DataFrame, at_least: int) -> pd.DataFrame:
-    """The contexts that frequent events spell. They number at most all tokens divided by ``at_least``."""
-    frequent = events.where(F.col("count") >= at_least).select("key", "count").toArrow().sort_by("key")
-    keys = frequent["key"].to_numpy()
-    before = keys & _CONTEXT_MASK
-    shortened = pd.Index(contexts["event"]).get_indexer(keys - before + contexts["suffix"].to_numpy()[before])
-    columns = {"event": keys, "suffix": np.where(before == ROOT, ROOT, shortened), "occurrences": frequent["count"]}
-    return pd.DataFrame({**columns, "backoff": 1.0}, index=len(contexts) + np.arange(len(keys)))
-
-
-def _count_events(texts: DataFrame, spelling: np.ndarray, depth: int, shards: int) -> DataFrame:
-    """The counts of tokens after the candidates of one depth. Counts of 1 have no share in a distribution."""
-    index = pd.Index(spelling)
-
-    def events_of(piece: pa.RecordBatch) -> np.ndarray:
-        tokens = _tokens(piece["text"])
-        for reached, (positions, numbers) in enumerate(_matches(tokens, index), 1):
-            if reached == depth:
-                return tokens.values[positions] << _CONTEXT_BITS | numbers
-        return np.zeros(0, np.int64)
 
-    return count_keys(texts, events_of, shards, at_least=2)
+    def repeated_and_frequent(events: Columns) -> np.ndarray:
+        # Inverted keys stand for the candidates, so that one filter holds both sets.
+        return np.concatenate([events["key"][events["count"] > 1], ~events["key"][events["count"] >= min_count]])
+
+    seen = key_filter(shorter.select("key", "count"), repeated_and_frequent, shards)
+
+    def events_of(piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        *_, (shortened, _), (events, within) = _events(_tokens(piece["text"]), depth)
+        places = np.flatnonzero(within & seen.passes(~np.roll(shortened, 1)))
+        places = places[seen.passes(shortened[places])]
+        return events[places], shortened[places]
+
+    return count_tagged_keys(texts, events_of, shards, at_least=2)
 
 
-def _with_inherited(counted: DataFrame, contexts: DataFrame, shorter: DataFrame) -> DataFrame:
-    """Add each event's ``context``, its ``occurrences`` and the probability ``inherited`` from its suffix."""
-    numbered = counted.withColumn("context", F.col("key").bitwiseAND(_CONTEXT_MASK))
-    placed = numbered.join(F.broadcast(contexts), "context").withColumn("shortened", F.expr("key - context + suffix"))
-    inherited = shorter.select(F.col("key").alias("shortened"), F.col("probability").alias("inherited"))
-    return placed.join(inherited, "shortened").select("key", "count", "context", "occurrences", "inherited")
+def _with_inherited(counted: DataFrame, shorter: DataFrame, shards: int) -> DataFrame:
+    """Entries (context, token, count) with the probability ``inherited`` from the suffix, dealt by context."""
 
+    def inherit(received: pa.Table, entries: pa.Table) -> pa.Table:
+        events, known = gathered(received), gathered(entries)
+        places = pd.Index(known["key"]).get_indexer(events["tag"])
+        key, count, places = (values[places >= 0] for values in (events["key"], events["count"], places))
+        token, inherited = known["token"][places], known["probability"][places]
+        context = _context(key, token)
+        return deal(context, shards, context=context, token=token, count=count, inherited=inherited)
 
-def _retained(observed: DataFrame, min_divergence: float) -> DataFrame:
-    """Rows (context, mass, backoff) for the contexts that pass the divergence test."""
-    count = F.col("count")
-    masses = observed.groupBy("context").agg(F.sum(count - 1).alias("mass"))
-    without_one = (count - 2) / F.greatest(F.col("mass") - 1, F.lit(1)) / F.col("inherited")
+    probabilities = shorter.select("shard", "key", "token", "probability")
+    schema = "shard int, context array<bigint>, token array<bigint>, count array<bigint>, inherited array<double>"
+    return counted.groupBy("shard").cogroup(probabilities.groupBy("shard")).applyInArrow(inherit, schema)
 
-    def fit(backoff: float) -> Column:
-        repeated = F.sum(count * F.log1p(without_one * ((1 - backoff) / backoff)))
-        divergence = repeated / F.col("occurrences") + math.log(backoff)
-        return F.struct(divergence.alias("divergence"), F.lit(backoff).alias("backoff"))
 
-    grouped = observed.join(F.broadcast(masses), "context").groupBy("context", "occurrences", "mass")
-    fitted = grouped.agg(F.greatest(*map(fit, BACKOFF_CHOICES)).alias("best"))
-    return fitted.where(F.col("best.divergence") >= min_divergence).select("context", "mass", "best.backoff")
+def _fitted(observed: DataFrame, shorter: DataFrame, min_count: int, min_divergence: float, shards: int) -> DataFrame:
+    """Put the candidates that the ``shorter`` events spell to the divergence test.
+
+    Each row holds either events (key, token, count, probability, gain) or retained contexts (context, backoff).
+    """
+    choices = np.array(BACKOFF_CHOICES[::-1])
+
+    def fit(received: pa.Table, entries: pa.Table) -> pa.Table:
+        events, known = gathered(received), gathered(entries)
+        contexts, occurrences = (known[name][known["count"] >= min_count] for name in ("key", "count"))
+        owners = pd.Index(contexts).get_indexer(events["context"])
+        token, count, inherited = (events[name][owners >= 0] for name in ("token", "count", "inherited"))
+        owners = owners[owners >= 0]
+        mass = np.bincount(owners, count - 1, len(contexts))
+        without_one = (count - 2) / np.maximum(mass - 1, 1)[owners] / inherited
+
+        def divergence(backoff: float) -> np.ndarray:
+            repeated = np.bincount(owners, count * np.log1p(without_one * ((1 - backoff) / backoff)), len(contexts))
+            return repeated / occurrences + math.log(backoff)
+
+        divergences = np.array([divergence(backoff) for backoff in choices])
+        retained = (mass > 0) & (divergences.max(axis=0) >= min_divergence)
+        backoff = np.where(retained, choices[divergences.argmax(axis=0)], 1.0)
+        own, passed_on = (1 - backoff[owners]) * (count - 1) / mass[owners], backoff[owners] * inherited
+        key, gain = _event(contexts[owners], token), np.log10(1 + own / passed_on)
+        tables = (
+            deal(key, shards, key=key, token=token, count=count, probability=own + passed_on, gain=gain),
+            deal(contexts[retained], shards, context=contexts[retained], backoff=backoff[retained]),
+        )
+        return pa.concat_tables(tables, promote_options="default")
+
+    schema = (
+        "shard int, key array<bigint>, token array<bigint>, count array<bigint>, probability array<double>, "
+        "gain array<double>, context array<bigint>, backoff array<double>"
+    )
+    spelt = shorter.select("shard", "key", "count")
+    return observed.groupBy("shard").cogroup(spelt.groupBy("shard")).applyInArrow(fit, schema)

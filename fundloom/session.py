@@ -95,8 +95,24 @@ def stored(df: DataFrame) -> DataFrame:
     Like a checkpoint it outlives any executor. It is also compressed, lets readers skip columns and tells the planner
     its size. The shuffle files that led to it are released at once, as nothing can need them again.
     """
+    return _stored_at(df, scratch_folder(df.sparkSession, "step"))
+
+
+@contextmanager
+def stored_briefly(df: DataFrame) -> Iterator[DataFrame]:
+    """``stored`` for the length of a block, after which the new folder that was written here is removed."""
     spark = df.sparkSession
     path = scratch_folder(spark, "step")
+    result = _stored_at(df, path)
+    try:
+        yield result
+    finally:
+        written = spark._jvm.org.apache.hadoop.fs.Path(path)
+        written.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(written, True)
+
+
+def _stored_at(df: DataFrame, path: str) -> DataFrame:
+    spark = df.sparkSession
     with settings_unless_set(spark, {SHUFFLE_CLEANUP: "true"}):
         df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from fundloom.llm import shards
 from fundloom.llm.suffix_tree import BACKOFF_CHOICES, score_documents, train_suffix_tree
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import frame
@@ -66,7 +67,7 @@ def tree(spark):
 
 def test_the_same_contexts_are_retained_and_their_distributions_are_whole(tree):
     plain = PlainTree(TRAINING)
-    assert sorted(weight for weight in tree.contexts["backoff"] if weight < 1) == sorted(plain.backoff.values())
+    assert sorted(row.backoff for row in tree.contexts.collect()) == sorted(plain.backoff.values())
     assert (b"red", b"fox", b"runs") in plain.backoff and (b"b", b"c", b"d") not in plain.backoff
     for context in plain.backoff:
         assert sum(plain.chance(context, token) for token in [*plain.counts[()], b"unseen"]) == pytest.approx(1)
@@ -86,6 +87,26 @@ def test_scores_of_held_out_and_odd_rows(spark, tree):
         assert row.n_tokens < 100 or row.score > row.base_score / 2
 
 
+def test_a_passage_seen_four_times_is_learned_among_millions_of_tokens(spark):
+    passage = "quartz zephyr onyx"
+    large = train_suffix_tree(documents(spark, ["z " * 500_000] * 9 + [passage] * 4))
+    found = score_documents(documents(spark, [passage]), large).first()
+    # Only the first word is in doubt: it opens 4 texts and the filler 9, which count one less each.
+    assert large.tokens > 4_000_000 and 10**found.score == pytest.approx(3 / 11, rel=0.05)
+
+
+def test_full_filters_few_hot_keys_and_more_shards_change_no_score(spark, monkeypatch):
+    monkeypatch.setattr(shards, "FILTER_BYTES", 1)
+    monkeypatch.setattr(shards, "HOT_KEYS", 2)
+    plain, texts = PlainTree(TRAINING), [story(number, 20) for number in range(50, 70)]
+    unfiltered = train_suffix_tree(documents(spark, TRAINING))
+    monkeypatch.setattr(shards, "MIN_SHARDS", 37)
+    found = score_documents(documents(spark, texts), unfiltered).collect()
+    assert len(found) == len(texts)
+    for row in found:
+        assert row.score == pytest.approx(sum(math.log10(plain.chance(*step)) for step in events(texts[row.doc_id])))
+
+
 def test_empty_tables(spark, tree):
     bare = train_suffix_tree(documents(spark, []))
     assert score_documents(documents(spark, ["a b"]), bare).collect() == [(0, 3, 0, 0, 0)]
