@@ -18,7 +18,7 @@ from fundloom.llm.frames import whole_text
 from fundloom.llm.shards import Lookups, count_keys, shard_count, sum_weights
 from fundloom.operators.distributions import exact_percentiles
 from fundloom.operators.joins import lookup_join
-from fundloom.session import stored
+from fundloom.session import SHUFFLE_CLEANUP, run_concurrently, settings_unless_set, stored
 
 SYMBOLS = 256
 
@@ -109,18 +109,53 @@ def perplexities(documents: DataFrame, model: KneserNeyModel) -> DataFrame:
     return scored.withColumn("perplexity", F.pow(10.0, -F.col("log10_probability") / F.col("n_symbols")))
 
 
-def classify_quality(documents: DataFrame, model: KneserNeyModel, quantile: float = 0.9) -> DataFrame:
+def held_out_perplexities(trusted: DataFrame, order: int = 5) -> DataFrame:
+    """The ``perplexities`` of all trusted documents, each half of them under a model of the other half.
+
+    A model favours its own training texts, so a threshold read off those would reject new texts that are just as good.
+    For the same reason copies of a text stay in one half.
+    """
+    spark, half = trusted.sparkSession, F.pmod(F.xxhash64(whole_text()), F.lit(2))
+
+    def score(held_out: int) -> DataFrame:
+        model = train_kneser_ney(trusted.where(half != held_out), order)
+        return stored(perplexities(trusted.where(half == held_out), model))
+
+    with settings_unless_set(spark, {SHUFFLE_CLEANUP: "true"}):
+        return reduce(DataFrame.union, run_concurrently(spark, score, range(2)))
+
+
+def classify_quality(
+    documents: DataFrame,
+    model: KneserNeyModel,
+    quantile: float = 0.9,
+    trusted: DataFrame | None = None,
+    trusted_quantile: float = 0.95,
+) -> DataFrame:
     """The ``perplexities`` with their language's ``threshold`` and ``keep``, which is true up to and including it.
 
-    The threshold is the exact, linearly interpolated ``quantile`` of the perplexities of all documents of the same
-    ``lang``. Documents without a language are judged among themselves, and ties at the threshold are all kept. An
-    empty table gives an empty result.
+    The threshold is the ``trusted_quantile`` of the ``held_out_perplexities`` of the ``trusted`` documents of the same
+    ``lang``, so no amount of junk moves it. A language without any has only its own documents to go by and is cut at
+    their ``quantile``, whatever share of them is junk. Quantiles are exact and linearly interpolated, a null language
+    is one of its own, and ties at the threshold are all kept. An empty table gives an empty result.
     """
-    if not 0 <= quantile <= 1:
-        raise ValueError("quantile must lie between 0 and 1.")
+    if not (0 <= quantile <= 1 and 0 <= trusted_quantile <= 1):
+        raise ValueError("quantile and trusted_quantile must lie between 0 and 1.")
+    group = F.to_json(F.array("lang"))
+
+    def cut(rows: DataFrame, fraction: float) -> DataFrame:
+        return stored(exact_percentiles(rows, "perplexity", {"threshold": fraction}, ["group"]))
+
     scored = stored(perplexities(documents, model))
-    grouped = scored.withColumn("group", F.to_json(F.array("lang")))
-    thresholds = stored(exact_percentiles(grouped, "perplexity", {"threshold": quantile}, ["group"]))
+    grouped = scored.withColumn("group", group)
+    if trusted is None:
+        thresholds = cut(grouped, quantile)
+    else:
+        thresholds = cut(held_out_perplexities(trusted, model.order).withColumn("group", group), trusted_quantile)
+        matched = lookup_join(grouped, thresholds, "group", spread_by="doc_id", how="left")
+        unmatched = matched.where(F.col("threshold").isNull())
+        if not unmatched.isEmpty():
+            thresholds = thresholds.union(cut(unmatched, quantile))
     judged = lookup_join(grouped, thresholds, "group", spread_by="doc_id")
     return judged.select(*scored.columns, "threshold", (F.col("perplexity") <= F.col("threshold")).alias("keep"))
 

@@ -71,11 +71,11 @@ def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def quality_by_perplexity(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's perplexity under a model of those labelled good, and whether it is low for its language."""
+    """Every document's perplexity under a model of those labelled good, and whether it is as low as theirs."""
     documents = read_corpus_table(spark, sf_dir, "documents")
     good = read_corpus_table(spark, sf_dir, "labels").where(F.col("quality") == 1).select("doc_id")
-    trusted = stored(with_ids(documents.select("doc_id", "text"), good))
-    return classify_quality(documents, train_kneser_ney(trusted))
+    trusted = stored(with_ids(documents.select("doc_id", "lang", "text"), good))
+    return classify_quality(documents, train_kneser_ney(trusted), trusted=trusted)
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

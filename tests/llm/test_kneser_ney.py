@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from fundloom.llm.kneser_ney import END, START, classify_quality, discounts, perplexities, train_kneser_ney
+from fundloom.llm.queries import quality_by_perplexity
 from tests.llm.corpus import VERY_LONG_WORDS, documents, prose, with_clashing_columns
 from tests.support import frame
 
@@ -70,6 +71,19 @@ def test_each_language_has_its_exact_threshold_and_ties_stay(judged):
         assert row.threshold == pytest.approx(np.quantile(peers, 0.95))
 
 
+def test_junk_is_rejected_however_common_and_unlabelled_good_texts_stay(spark, tmp_path):
+    # The texts and the corrupted one that is copied 80 times are made up for this test.
+    good = [(number, prose(number, 60), "en") for number in range(120)]
+    junk = [(number, "%%% ".join(prose("junk", 40).split()), "en") for number in range(120, 200)]
+    without_labels = [(number, prose(number, 60, "ru"), "ru") for number in range(200, 210)]
+    table = frame(spark, "doc_id bigint, text string, lang string", good + junk + without_labels)
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    frame(spark, "doc_id bigint, quality int", [(n, 1) for n in range(60)]).write.parquet(f"{tmp_path}/labels.parquet")
+    kept = [row.keep for row in quality_by_perplexity(spark, str(tmp_path)).sort("doc_id").collect()]
+    assert len(kept) == 210 and not any(kept[120:200])
+    assert all(kept[:60]) and sum(kept[60:120]) >= 54 and sum(kept[200:]) == 9
+
+
 def test_empty_tables(spark):
     uniform, declared = train_kneser_ney(documents(spark, []), 2), "doc_id bigint, text string, lang string"
     assert perplexities(frame(spark, declared, [(1, "any", "en")]), uniform).first().perplexity == pytest.approx(256)
