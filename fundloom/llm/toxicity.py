@@ -54,6 +54,8 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, sample_per_label: in
     The sample is the ``sample_per_label`` ids of each label that hash lowest. Rows with a null id or label are skipped,
     a document with both labels is toxic, null counts as empty text and a repeated text counts once per label. Without
     toxic examples the model scores every text near 0.
+
+    Only the classifier is fitted on the sample. The character model needs no labels and counts every document.
     """
     marked = labels.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max(F.col("toxic") == 1).alias("toxic"))
     toxic, clean = (
@@ -62,7 +64,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, sample_per_label: in
     )
     examples = documents.select("doc_id", whole_text().alias("text")).join(F.broadcast(toxic.union(clean)), "doc_id")
     examples = stored(examples.select("toxic", "text").distinct())
-    characters = train_character_model(examples)
+    characters = train_character_model(documents)
     restored = stored(deobfuscate(examples, characters).select("toxic", F.col("restored").alias("text")))
     sizes = dict(restored.groupBy("toxic").count().collect())
     counts = stored(_term_counts(restored))

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fundloom.llm import deobfuscation
-from fundloom.llm.deobfuscation import SYMBOLS, deobfuscate, restore
+from fundloom.llm.deobfuscation import SYMBOLS, deobfuscate, restore, train_character_model
 from fundloom.llm.toxicity import score_toxicity, train_toxicity
 from tests.llm.corpus import VERY_LONG_WORDS, documents, edited, prose, with_clashing_columns
 from tests.support import frame
@@ -93,6 +93,14 @@ def test_rare_insults_count_in_pairs_and_the_words_of_copied_texts_do_not(spark)
     assert [row.score >= 0.5 for row in found.collect()] == [True, True, False, False]
 
 
+def test_letters_are_learned_from_unlabelled_and_unsampled_documents_too(spark):
+    table = documents(spark, [prose(n, 30) for n in range(20)] + [f"{prose(n, 30, 'ru')} quiz" for n in range(20)])
+    labels = frame(spark, "doc_id bigint, toxic int", [(n, n % 2) for n in range(20)])
+    characters = train_toxicity(table, labels, sample_per_label=2).characters
+    assert "ж" in characters.alphabet and np.array_equal(characters.costs, train_character_model(table).costs)
+    assert restore(pa.array(["qu1z"]), characters).to_pylist() == ["quiz"]
+
+
 def test_odd_rows(spark, model):
     texts = [None, "", "", prose(1, VERY_LONG_WORDS), prose(1, VERY_LONG_WORDS) + " id1ot"]
     table = with_clashing_columns(documents(spark, texts), ["score", "restored"])
