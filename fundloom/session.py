@@ -8,10 +8,13 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from contextvars import ContextVar, copy_context
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from fundloom.sources.paths import resolve
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -44,6 +47,9 @@ STREAM_DEFAULTS = {
 
 _checkpoint_setup = threading.Lock()
 
+# The intermediate folders that were written within the innermost open ``scratch_scope``.
+_scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Create or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -83,10 +89,45 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """The lifetime of a job's intermediate tables.
+
+    Whatever ``stored`` and ``materialize`` write within the block, also through ``run_concurrently``, is removed when
+    the block ends or fails, so nothing that leaves it may still read those tables. Scopes nest, and those of other
+    threads are independent. Tables written outside any scope last until the application ends.
+    """
+    written: list[str] = []
+    token = _scope.set(written)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in written:
+            _remove(spark, folder)
+
+
+def _expire(spark: SparkSession, folder: str) -> None:
+    """Have a folder that was just written removed with the open scope or, without one, with the application."""
+    written = _scope.get()
+    if written is None:
+        file_system, path = resolve(spark, folder)
+        file_system.deleteOnExit(path)
+    else:
+        written.append(folder)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    file_system, path = resolve(spark, folder)
+    file_system.delete(path, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and cut its lineage with a reliable checkpoint, which outlives any executor."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    result = df.checkpoint()
+    _expire(df.sparkSession, result._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return result
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -95,20 +136,31 @@ def stored(df: DataFrame) -> DataFrame:
     Like a checkpoint it outlives any executor. It is also compressed, lets readers skip columns and tells the planner
     its size. The shuffle files that led to it are released at once, as nothing can need them again.
     """
-    return _stored_at(df, scratch_folder(df.sparkSession, "step"))
+    folder = scratch_folder(df.sparkSession, "step")
+    try:
+        return _stored_at(df, folder)
+    finally:
+        _expire(df.sparkSession, folder)
+
+
+def stored_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """``stored(build())``, after which every table that ``build`` stored on the way is removed."""
+    folder = scratch_folder(spark, "result")
+    try:
+        with scratch_scope(spark):
+            return _stored_at(build(), folder)
+    finally:
+        _expire(spark, folder)
 
 
 @contextmanager
 def stored_briefly(df: DataFrame) -> Iterator[DataFrame]:
     """``stored`` for the length of a block, after which the new folder that was written here is removed."""
-    spark = df.sparkSession
-    path = scratch_folder(spark, "step")
-    result = _stored_at(df, path)
+    folder = scratch_folder(df.sparkSession, "step")
     try:
-        yield result
+        yield _stored_at(df, folder)
     finally:
-        written = spark._jvm.org.apache.hadoop.fs.Path(path)
-        written.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(written, True)
+        _remove(df.sparkSession, folder)
 
 
 def _stored_at(df: DataFrame, path: str) -> DataFrame:
@@ -118,6 +170,17 @@ def _stored_at(df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def measured(df: DataFrame, write: Callable[[DataFrame], Result], **figures: Column) -> tuple[Result, dict[str, Any]]:
+    """``write(df)``, and aggregates over the rows that it wrote, which cost no further scan.
+
+    ``write`` must not shuffle. Spark counts each task of a job's last stage once, however often it had to be run again,
+    but may count a task of an earlier stage twice.
+    """
+    observation = Observation()
+    result = write(df.observe(observation, *(figure.alias(name) for name, figure in figures.items())))
+    return result, observation.get
+
+
 @contextmanager
 def settings_unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those of the settings that the session leaves open."""
@@ -145,5 +208,5 @@ def cached(*frames: DataFrame) -> Iterator[None]:
 def run_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark actions side by side, so that a small one doesn't leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]

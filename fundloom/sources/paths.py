@@ -5,32 +5,33 @@ import re
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str):
+    """Hadoop's file system and path for a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern, in text order."""
-    file_system, path = _resolve(spark, pattern)
+    file_system, path = resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether any path matches a Hadoop glob pattern."""
-    file_system, path = _resolve(spark, pattern)
+    file_system, path = resolve(spark, pattern)
     return bool(file_system.globStatus(path))
 
 
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file, and any folders that lead to it."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     file_system.create(path).close()
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """The full spelling of a path, with scheme and without relative parts."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.makeQualified(path).toString()
 
 
