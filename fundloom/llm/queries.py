@@ -4,18 +4,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundloom.llm.decontamination import flag_contamination
-from fundloom.llm.frames import with_ids
+from fundloom.llm.frames import whole_text, with_ids
 from fundloom.llm.jaccard_join import similarity_classes
 from fundloom.llm.kneser_ney import classify_quality, train_kneser_ney
 from fundloom.llm.language import identify_language, learn_profiles
 from fundloom.llm.mixing import Level, mix_sources
 from fundloom.llm.pseudonyms import pseudonymize
+from fundloom.llm.sharding import ShardTree, shard_documents
 from fundloom.llm.suffix_tree import score_documents, train_suffix_tree
 from fundloom.llm.toxicity import score_toxicity, train_toxicity
 from fundloom.session import stored
 
 TOXIC_FROM = 0.5
 
+# The standard number of shards, and the bytes that a stored document takes besides its text.
+SHARDS = 40
+RECORD_OVERHEAD = 16
+
 # Set this to a secret of your own. Pseudonyms under the public default can be undone by anyone.
 SECRET_SETTING = "spark.fundloom.pseudonyms.secret"
 PUBLIC_SECRET = "fundloom example secret"
@@ -105,3 +110,20 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document, whether it contains a benchmark item and which one most fully."""
     documents = read_corpus_table(spark, sf_dir, "documents").select("doc_id", "text")
     return flag_contamination(documents, read_corpus_table(spark, sf_dir, "benchmark")).drop("text")
+
+
+def shard_assignments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's shard and slot, with its size and checksum, and the shard it would have among one more.
+
+    The ``law`` is ``key``: the id and the number of shards decide, and a new shard takes rows only into itself.
+    """
+    documents = read_corpus_table(spark, sf_dir, "documents").select(
+        "doc_id",
+        "text",
+        (F.octet_length(whole_text()).cast("bigint") + RECORD_OVERHEAD).alias("size"),
+        F.crc32(whole_text().cast("binary")).alias("text_crc32"),
+    )
+    grown = ShardTree.even(SHARDS + 1).place(F.col("doc_id"))["shard"].alias("grown_shard")
+    return shard_documents(documents, ShardTree.even(SHARDS)).select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", grown, "region", "rack"
+    )
