@@ -1,6 +1,6 @@
 """Data-quality reports: profiles, anomalies, an audit of the cleaning, and constraint checks."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from functools import partial, reduce
@@ -146,15 +146,34 @@ def _as_rows(df: DataFrame, counts: Mapping[str, Column], name: str) -> DataFram
     return df.agg(*(count.alias(rule) for rule, count in counts.items())).unpivot([], list(counts), "rule", name)
 
 
+def row_violations(constraints: Constraints) -> dict[str, Column]:
+    """Aggregates that count the violations of the declared rules which a row can break on its own."""
+    counts = {"not_null": F.count_if(_any_null(constraints.not_null))} if constraints.not_null else {}
+    return counts | ({"positive": F.count_if(F.col(constraints.positive) <= 0)} if constraints.positive else {})
+
+
+def repeated_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Rows whose ``repeats`` add up to the rows that repeat an earlier one's non-null key. No rows if it is unique.
+
+    Where the key ends in a whole number or a date, 64 neighbouring values travel as the bits of one word.
+    """
+    *leading, last = key
+    kind = dict(df.dtypes)[last]
+    if kind in ("int", "bigint", "date"):
+        number = F.unix_date(last) if kind == "date" else F.col(last)
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(63).cast("int"))
+        group, distinct = F.shiftright(number, 6), F.bit_count(F.bit_or(bit))
+    else:
+        group, distinct = F.col(last), F.lit(1)
+    groups = df.dropna(subset=list(key)).groupBy(*leading, group).agg((F.count("*") - distinct).alias("repeats"))
+    return groups.where(F.col("repeats") > 0).select("repeats")
+
+
 def constraint_violations(df: DataFrame, constraints: Constraints, master: DataFrame | None = None) -> DataFrame:
     """The ``violations`` of each declared rule, from one scan. Only ``fund_key`` needs the ``master``."""
     keys = list(dict.fromkeys([*constraints.unique, *(["amfi_code"] if constraints.fund_key else [])]))
-    flags = {}
-    if constraints.not_null:
-        flags["not_null"] = _any_null(constraints.not_null)
-    if constraints.positive:
-        flags["positive"] = F.col(constraints.positive) <= 0
-    flagged = [F.count_if(flag).alias(rule) for rule, flag in flags.items()]
+    flags = row_violations(constraints)
+    flagged = [count.alias(rule) for rule, count in flags.items()]
     groups = df.groupBy(*keys).agg(F.count("*").alias("rows"), *flagged)
     violations = {rule: _total(rule) for rule in flags}
     if constraints.unique:

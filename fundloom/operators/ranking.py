@@ -6,10 +6,13 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundloom.operators.sizing import fits_one_task
 from fundloom.session import materialize
 
 Order = Sequence[Column | str]
 
+RANGES_PER_PARTITION = 8
+
 
 def top_k(df: DataFrame, k: int, order: Order) -> DataFrame:
     """The first ``k`` rows with their ``rank`` in front. Each task keeps ``k`` rows and only those are numbered."""
@@ -31,6 +34,31 @@ def with_row_number(df: DataFrame, order: Order, name: str) -> DataFrame:
     return ranged.withColumn(name, F.col("_id") + F.get(F.lit(shifts), F.col("_range"))).drop(*placed)
 
 
+def with_lazy_row_number(df: DataFrame, key: Column, name: str) -> DataFrame:
+    """Number all rows 1, 2, 3, ... by an ascending, unique ``key`` in one plan that starts no work and stores nothing.
+
+    The keys with the lowest hashes are the bounds of the ranges. They depend on the data alone, so the branch that
+    counts the ranges and the one that numbers within them agree, even after a retry. ``df`` is read three times. If it
+    ``fits_one_task`` it is a single range and is read once.
+    """
+    if fits_one_task(df):
+        return df.coalesce(1).withColumn(name, F.row_number().over(Window.orderBy(key)).cast("bigint"))
+    ranges = RANGES_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = df.withColumn("_key", key)
+    drawn = keyed.select("_key").orderBy(F.xxhash64("_key"), "_key").limit(ranges - 1)
+
+    def bisect(passed: Column, step: Column) -> Column:
+        return F.when(F.get("_bounds", passed + step - 1) <= F.col("_key"), passed + step).otherwise(passed)
+
+    steps = F.lit([1 << power for power in reversed(range(ranges.bit_length()))])
+    bounded = keyed.withColumn("_bounds", drawn.agg(F.sort_array(F.collect_list("_key"))).scalar())
+    ranged = bounded.withColumn("_range", F.aggregate(steps, F.lit(0), bisect)).drop("_bounds")
+    before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
+    offsets = F.broadcast(ranged.groupBy("_range").count().select("_range", before.alias("_before")))
+    numbered = ranged.withColumn("_within", F.row_number().over(Window.partitionBy("_range").orderBy("_key")))
+    return numbered.join(offsets, "_range").select(*df.columns, (F.col("_before") + F.col("_within")).alias(name))
+
+
 def with_rank(df: DataFrame, by: Sequence[str], key: str, name: str) -> DataFrame:
     """Rank all rows by ascending ``by``, nulls last. Ties share the lowest rank and leave a gap.
 

@@ -9,10 +9,13 @@ The views come either from the stored star schema or straight from cleaned extra
 - ``investors``: investor_id, state, kyc_status and, over a warehouse, the other attributes
 - ``transactions``: seq, investor_id, fund_key, date, transaction_type, amount_inr, of known investors in listed funds
 
-Two more are derived from these when a report needs them, since building them starts work:
+The others are aggregates. A warehouse serves them from its summaries; otherwise they are derived from the views above.
 
+- ``price_months``: per fund_key and month, the number (facts), sum and range of the prices, the first and the last
+- ``investor_accounts``: the investors with the number (facts) and amount_inr of their transactions, null without any
+- ``fund_activity``: per fund_key, the transactions (facts), their amount_inr and their distinct investors
+- ``scheme_activity``: the same per scheme_name and transaction_type
 - ``ranked_funds``: the funds with a three-year return, numbered by it
-- ``named_transactions``: the transactions with their fund's scheme_name
 
 ``fund_metrics`` and ``prices`` may hold funds that ``funds`` lacks. Reports drop those by a join, after aggregating.
 """
@@ -23,9 +26,11 @@ from importlib import resources
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundloom.operators import summaries
 from fundloom.operators.joins import lookup_join
 from fundloom.operators.quality import VALID_EXPENSE_RATIO_PCT
-from fundloom.operators.ranking import with_row_number
+from fundloom.operators.ranking import with_lazy_row_number
+from fundloom.operators.sizing import compact
 
 VIEWS = ("funds", "fund_metrics", "prices", "investors", "transactions")
 
@@ -69,7 +74,8 @@ def run_report(name: str, views: Mapping[str, DataFrame], **parameters: float) -
     unknown = parameters.keys() - REPORTS[name].keys()
     if unknown:
         raise ValueError(f"{name} has no parameter {', '.join(sorted(unknown))}")
-    used = {view: DERIVED_VIEWS[view](views) if view in DERIVED_VIEWS else views[view] for view in views_of(name)}
+    derived = DERIVED_VIEWS.keys() - views.keys()
+    used = {view: DERIVED_VIEWS[view](views) if view in derived else views[view] for view in views_of(name)}
     text = _filled_in(name, {view: f"{{{view}}}" for view in used}, parameters)
     return next(iter(used.values())).sparkSession.sql(text, **used)
 
@@ -79,15 +85,51 @@ def _ranked_funds(views: Mapping[str, DataFrame]) -> DataFrame:
     figures = ("return_1yr_pct", "return_3yr_pct", "return_5yr_pct", "sharpe_ratio", "aum_crore")
     rated = views["fund_metrics"].where(F.col("return_3yr_pct").isNotNull()).select("fund_key", *figures)
     named = views["funds"].select("fund_key", "amfi_code", "scheme_name", "fund_house").join(rated, "fund_key")
-    return with_row_number(named, [F.desc("return_3yr_pct"), "amfi_code"], "place")
+    return with_lazy_row_number(named, F.struct(-F.col("return_3yr_pct"), "amfi_code"), "place")
 
 
-def _named_transactions(views: Mapping[str, DataFrame]) -> DataFrame:
+def _price_months(views: Mapping[str, DataFrame]) -> DataFrame:
+    """The hint keeps the monthly rows in a shuffle, so that sampling them for a sort doesn't compute them twice."""
+    return summaries.price_months(views["prices"], "fund_key").hint("rebalance")
+
+
+def _investor_accounts(views: Mapping[str, DataFrame]) -> DataFrame:
+    """Summing before the join keeps a pooled account small, and makes a distinct count of investors a plain one."""
+    return views["investors"].join(summaries.investor_totals(views["transactions"]), "investor_id", "left")
+
+
+def _activity(transactions: DataFrame, *keys: str) -> DataFrame:
+    totals = F.count("*").alias("facts"), F.sum("amount_inr").alias("amount_inr")
+    return transactions.groupBy(*keys).agg(*totals, F.count_distinct("investor_id").alias("investors"))
+
+
+def _scheme_activity(views: Mapping[str, DataFrame]) -> DataFrame:
     names = views["funds"].select("fund_key", "scheme_name")
-    return lookup_join(views["transactions"], names, "fund_key", spread_by="seq")
+    return _activity(lookup_join(views["transactions"], names, "fund_key", "seq"), "scheme_name", "transaction_type")
+
 
+DERIVED_VIEWS = {
+    "price_months": _price_months,
+    "investor_accounts": _investor_accounts,
+    "fund_activity": lambda views: _activity(views["transactions"], "fund_key"),
+    "scheme_activity": _scheme_activity,
+    "ranked_funds": _ranked_funds,
+}
 
-DERIVED_VIEWS = {"ranked_funds": _ranked_funds, "named_transactions": _named_transactions}
+
+def summary_views(views: Mapping[str, DataFrame], merged: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The aggregate views from a warehouse's plain views and its merged summaries. None of them reads a large fact."""
+    months, totals, sets = (merged[name].withColumnRenamed("fund_id", "fund_key") for name in summaries.SUMMARIES)
+    named_sets = compact(sets.join(views["funds"].select("fund_key", "scheme_name"), "fund_key"))
+    return {
+        "funds": compact(views["funds"]),
+        "price_months": compact(months),
+        # The two sides are bucketed alike, so they are merged where they lie.
+        "investor_accounts": compact(views["investors"].join(totals.hint("merge"), "investor_id", "left")),
+        "fund_activity": summaries.activity_from_sets(compact(sets), "fund_key"),
+        "scheme_activity": summaries.activity_from_sets(named_sets, "scheme_name", "transaction_type"),
+        "ranked_funds": _ranked_funds(views),
+    }
 
 
 def warehouse_views(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

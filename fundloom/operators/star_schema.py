@@ -68,9 +68,14 @@ def numbered_after(new: DataFrame, known: DataFrame, key: str) -> DataFrame:
     return new.withColumn(key, F.col(key) + F.coalesce(known.agg(F.max(key)).scalar(), F.lit(0)))
 
 
+def with_transaction_ids(transactions: DataFrame) -> DataFrame:
+    """Add a positive, unique ``transaction_id``. It depends on the partitioning, so store it before using it."""
+    return transactions.withColumn("transaction_id", F.monotonically_increasing_id() + 1)
+
+
 def keyed_transactions(transactions: DataFrame) -> DataFrame:
-    """The transactions with a positive, unique ``transaction_id``, stored so that they are cleaned only once."""
-    return stored(transactions.withColumn("transaction_id", F.monotonically_increasing_id() + 1))
+    """The transactions with their ids, stored so that they are cleaned only once."""
+    return stored(with_transaction_ids(transactions))
 
 
 def _with_fund_and_date_keys(rows: DataFrame, funds: DataFrame, dates: DataFrame, spread_by: str) -> DataFrame:

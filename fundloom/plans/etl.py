@@ -1,25 +1,35 @@
-"""From a folder of raw CSV files through cleaned files to a rebuilt star schema."""
+"""From a folder of raw CSV files through cleaned files to a rebuilt star schema.
 
+Each extract is cleaned once. The pass that stores it also counts what breaks a rule, the facts that it should give and
+the dates that it has, so none of these takes a scan of its own. Every job here leaves nothing behind but its outputs.
+"""
+
+import datetime
+from collections import ChainMap
 from collections.abc import Callable, Mapping
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundloom.operators import cleaning, star_schema
-from fundloom.operators.common import identified, stack
-from fundloom.operators.joins import restrict_to
-from fundloom.operators.quality import EXTRACT_CONSTRAINTS, Constraints, constraint_violations, table_row_counts
+from fundloom.operators.common import stack
+from fundloom.operators.joins import lookup_join
+from fundloom.operators.quality import EXTRACT_CONSTRAINTS, Constraints, repeated_keys, row_violations
+from fundloom.operators.summaries import SUMMARIES
+from fundloom.plans.deliveries import write_quarantine
 from fundloom.schemas import EXTRACTS, WAREHOUSE, columns, empty_table, literal_table
-from fundloom.session import run_concurrently, stored
+from fundloom.session import measured, run_concurrently, scratch_scope, stored
 from fundloom.sources import paths
-from fundloom.sources.csv_files import count_csv_rows, write_csv
-from fundloom.sources.extracts import SCHEME_FILES, read_raw_folder, read_scheme_files, read_table
-from fundloom.sources.nav_files import with_fund_codes
+from fundloom.sources.csv_files import write_counted_csv
+from fundloom.sources.extracts import SCHEME_FILES, open_scheme_files, read_raw_folder, read_table
+from fundloom.sources.nav_files import nav_file_lines, with_fund_codes
 from fundloom.sources.warehouse import FULL_REFRESH, Warehouse
 
 CLEANED = ("nav_history", "investor_transactions", "scheme_performance")
 WAREHOUSE_INPUTS = ("fund_master", SCHEME_FILES, *CLEANED)
+QUARANTINE = "quarantine"
 
 # Part of the schema, but a refresh leaves them empty.
 RESERVED_TABLES = ("dim_location", "fact_aum")
@@ -34,129 +44,199 @@ LOAD_CONSTRAINTS = {
     "scheme_performance": Constraints(unique=("amfi_code",)),
 }
 
+_LOADED_INTO = {
+    "fund_master": "dim_fund",
+    "nav_history": "fact_nav",
+    "investor_transactions": "fact_transactions",
+    "scheme_performance": "fact_performance",
+}
+_DATED_BY = {"nav_history": "date", "investor_transactions": "transaction_date"}
+_ACCOUNT = columns("dataset string, action string, rows_in bigint, rows_out bigint, rows_quarantined bigint")
+
 
 class LoadError(RuntimeError):
     """The data breaks a rule of the warehouse, or what was written doesn't add up."""
 
 
-def clean_extracts(spark: SparkSession, raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The fund master and the three cleaned data sets. An extract that is absent counts as empty.
+class Cleaned(NamedTuple):
+    """A cleaned data set as stored, and what was counted while it was written.
 
-    Each is cleaned once and stored, as a load reads it several times.
+    ``loadable`` rows are those of listed funds and, among transactions, known investors. ``violations`` counts the rows
+    that break each rule which a row can break on its own.
     """
+
+    rows: DataFrame
+    loadable: int
+    violations: Mapping[str, int]
+    dates: frozenset[datetime.date]
+
+
+def clean_extracts(spark: SparkSession, raw: Mapping[str, DataFrame]) -> dict[str, Cleaned]:
+    """The fund master and the three cleaned data sets, stored. An extract that is absent counts as empty."""
+    return store_cleaned(_cleaning_plans(spark, raw))
+
+
+def _cleaning_plans(spark: SparkSession, raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     tables = {name: raw[name] if name in raw else empty_table(spark, EXTRACTS[name]) for name in WAREHOUSE_INPUTS}
-    cleaned = {
+    return {
         "fund_master": tables["fund_master"],
         "nav_history": cleaning.combine_nav_sources(with_fund_codes(tables[SCHEME_FILES]), tables["nav_history"]),
         "investor_transactions": cleaning.clean_transactions(tables["investor_transactions"]),
         "scheme_performance": cleaning.clean_performance(tables["scheme_performance"]),
     }
 
-    def keep(name: str) -> DataFrame:
-        return (star_schema.keyed_transactions if name == "investor_transactions" else stored)(cleaned[name])
 
-    return dict(zip(cleaned, run_concurrently(spark, keep, cleaned)))
+def store_cleaned(cleaned: Mapping[str, DataFrame]) -> dict[str, Cleaned]:
+    """Store the ``fund_master`` and any of the cleaned data sets side by side. Transactions get their key here."""
+    master = cleaned["fund_master"]
+    listed = stored(master.select("amfi_code", F.lit(True).alias("_listed")).distinct())
+
+    def store(name: str) -> Cleaned:
+        rows, loadable, constraints = cleaned[name], F.lit(True), LOAD_CONSTRAINTS[name]
+        if name != "fund_master":
+            rows, loadable = lookup_join(rows, listed, "amfi_code", constraints.unique[-1], "left"), F.col("_listed")
+        kept = list(map(_quoted, cleaned[name].columns))
+        if name == "investor_transactions":
+            rows, loadable = star_schema.with_transaction_ids(rows), loadable & F.col("investor_id").isNotNull()
+            kept.append("transaction_id")
+        figures = {"loadable": F.count_if(loadable), **row_violations(constraints)}
+        figures |= {"dates": F.collect_set(_DATED_BY[name])} if name in _DATED_BY else {}
+        rows, found = measured(rows, lambda df: stored(df.select(kept)), **figures)
+        dates = frozenset(map(datetime.date.fromisoformat, found.pop("dates", ())))
+        return Cleaned(rows, found.pop("loadable"), found, dates)
+
+    return dict(zip(cleaned, run_concurrently(master.sparkSession, store, cleaned)))
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
+
+
+def observed_dates(cleaned: Mapping[str, Cleaned]) -> DataFrame:
+    """Every ``date`` of the stored data sets. The calendar bounds them."""
+    dates = frozenset().union(*(data_set.dates for data_set in cleaned.values()))
+    return literal_table(cleaned["fund_master"].rows.sparkSession, columns("date date"), [(date,) for date in dates])
+
+
+def enforce_constraints(cleaned: Mapping[str, Cleaned]) -> None:
+    """Raise ``LoadError`` if a data set breaks its ``LOAD_CONSTRAINTS``. Only the keys are read, to find repeats."""
+    keys = {name: repeated_keys(data_set.rows, LOAD_CONSTRAINTS[name].unique) for name, data_set in cleaned.items()}
+    repeats = dict(stack(keys, "data_set").groupBy("data_set").sum("repeats").collect())
+    broken = [
+        f"{name} breaks {rule} in {rows} row(s)"
+        for name, data_set in cleaned.items()
+        for rule, rows in {**data_set.violations, "unique": repeats.get(name)}.items()
+        if rows
+    ]
+    if broken:
+        raise LoadError("; ".join(broken))
+
 
+class _Ingestion:
+    """The CSV data sets of a raw folder, each surveyed once, on their way to the processed folder."""
 
-def _process(spark: SparkSession, raw_dir: str, processed_dir: str) -> tuple[dict[str, DataFrame], ...]:
-    """Write every delivered data set as ``<name>.csv``, cleaned if it has a cleaner and otherwise value for value.
+    def __init__(self, spark: SparkSession, raw_dir: str, processed_dir: str):
+        if paths.qualified(spark, raw_dir) == paths.qualified(spark, processed_dir):
+            raise ValueError("The processed folder must differ from the raw folder, whose files it would replace.")
+        self.spark = spark
+        self.processed_dir = processed_dir
+        self.quarantine_dir = f"{processed_dir}/{QUARANTINE}"
+        if paths.contains(spark, self.quarantine_dir, raw_dir):
+            raise ValueError("The raw folder must lie outside the quarantine, which is replaced.")
+        readers = [read_raw_folder, open_scheme_files]
+        self.files, self.scheme_files = run_concurrently(spark, lambda read: read(spark, raw_dir), readers)
 
-    Returns the raw rows behind each output, and the result of ``clean_extracts``.
-    """
-    if paths.qualified(spark, raw_dir) == paths.qualified(spark, processed_dir):
-        raise ValueError("The processed folder must differ from the raw folder, whose files it would replace.")
-    files = read_raw_folder(spark, raw_dir)
-    typed = {name: files[name].typed(EXTRACTS[name]) for name in WAREHOUSE_INPUTS if name in files}
-    if SCHEME_FILES not in typed:
-        typed[SCHEME_FILES] = read_scheme_files(spark, raw_dir)
-    cleaned = clean_extracts(spark, typed)
-
-    raw = {name: found.as_text() for name, found in files.items() if name != SCHEME_FILES}
-    # Per-scheme files make a price history even if no main file came with them.
-    scheme_lines = with_fund_codes(typed[SCHEME_FILES])
-    raw["nav_history"] = scheme_lines.unionByName(typed.get("nav_history", scheme_lines.limit(0)), True)
-    outputs = {name: cleaned[name].drop("transaction_id") if name in CLEANED else rows for name, rows in raw.items()}
-    run_concurrently(spark, lambda name: write_csv(outputs[name], f"{processed_dir}/{name}.csv"), outputs)
-    return raw, cleaned
+        def typed(name: str) -> DataFrame:
+            return self.files[name].typed(EXTRACTS[name]) if name in self.files else nav_file_lines(self.scheme_files)
+
+        present = [name for name in WAREHOUSE_INPUTS if name in self.files or name == SCHEME_FILES]
+        self.extracts = dict(zip(present, run_concurrently(spark, typed, present)))
+
+    def write_processed(self, cleaned: Mapping[str, DataFrame]) -> DataFrame:
+        """Write every data set as ``<name>.csv``, cleaned or else value for value, and account for its records."""
+
+        def write(name: str) -> tuple[str, str, int, int, int]:
+            rows = cleaned[name].drop("transaction_id") if name in CLEANED else self.files[name].as_text()
+            written = write_counted_csv(rows, f"{self.processed_dir}/{name}.csv")
+            read, defective = self._records_behind(name)
+            return name, "cleaned" if name in CLEANED else "copied", read, written, defective
+
+        # Per-scheme files make a price history even if no main file came with them.
+        account = run_concurrently(self.spark, write, sorted({"nav_history", *self.files} - {SCHEME_FILES}))
+        write_quarantine(self.spark, {SCHEME_FILES: self.scheme_files} | self.files, self.quarantine_dir)
+        return literal_table(self.spark, _ACCOUNT, account)
+
+    def _records_behind(self, name: str) -> tuple[int, int]:
+        sources, stray = [self.files[name]] if name in self.files else [], 0
+        if name == "nav_history":
+            sources.append(self.files.get(SCHEME_FILES, self.scheme_files))
+            if SCHEME_FILES in self.files:
+                lines = self.extracts[SCHEME_FILES]
+                stray = lines.count() - with_fund_codes(lines).count()
+        return sum(files.record_count for files in sources) - stray, sum(files.defect_count for files in sources)
 
 
 def ingest_directory(spark: SparkSession, raw_dir: str, processed_dir: str) -> DataFrame:
     """Route each CSV data set of a raw folder to its cleaner or a plain copy, and write the processed folder.
 
-    Returns each data set's ``action``, the rows read and the rows found in the output.
+    Records with surplus fields or an unclosed quote go to its Parquet table ``quarantine``. Returns each data set's
+    ``action`` and the rows read, written and quarantined, all counted by the passes that do the work.
     """
-    raw, _ = _process(spark, raw_dir, processed_dir)
-
-    def account(name: str) -> tuple[str, str, int, int]:
-        rows_out = count_csv_rows(spark, f"{processed_dir}/{paths.escape_glob(name)}.csv")
-        return name, "cleaned" if name in CLEANED else "copied", raw[name].count(), rows_out
-
-    summary = columns("dataset string, action string, rows_in bigint, rows_out bigint")
-    return literal_table(spark, summary, run_concurrently(spark, account, raw))
+    with scratch_scope(spark):
+        raw = _Ingestion(spark, raw_dir, processed_dir)
+        return raw.write_processed(_cleaning_plans(spark, raw.extracts))
 
 
-def load_warehouse(warehouse: Warehouse, cleaned: Mapping[str, DataFrame]) -> DataFrame:
+def load_warehouse(warehouse: Warehouse, cleaned: Mapping[str, Cleaned]) -> DataFrame:
     """Replace the warehouse with the data of ``clean_extracts`` and register its tables as views.
 
     Constraints and row counts are checked before the new warehouse becomes visible. Either failure raises ``LoadError``
     and, like a stop, leaves the old one as it was. Returns each table's ``row_count`` as read back.
     """
-    enforce_constraints(cleaned)
-    load = warehouse.next_load()
-    counts = _verified_counts(_stage_all_tables(warehouse, load, cleaned), cleaned)
-    warehouse.commit(load, FULL_REFRESH, refresh=True)
+    with scratch_scope(warehouse.spark):
+        enforce_constraints(cleaned)
+        load = warehouse.next_load()
+        counts = _verified_counts(_stage_all_tables(warehouse, load, cleaned), cleaned)
+        warehouse.commit(load, FULL_REFRESH, refresh=True)
     warehouse.register()
-    return literal_table(warehouse.spark, columns("table_name string, row_count bigint"), list(counts.items()))
+    rows = [(name, counts[name]) for name in WAREHOUSE]
+    return literal_table(warehouse.spark, columns("table_name string, row_count bigint"), rows)
 
 
-def _stage_all_tables(warehouse: Warehouse, load: int, cleaned: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def _stage_all_tables(warehouse: Warehouse, load: int, cleaned: Mapping[str, Cleaned]) -> dict[str, DataFrame]:
     """The dimensions go first, so that the facts join the stored ones, whose size is known."""
-    prices, transactions = cleaned["nav_history"], cleaned["investor_transactions"]
+    master, prices, transactions, performance = (cleaned[name].rows for name in _LOADED_INTO)
 
     def stage(**builders: Callable[[], DataFrame]) -> dict[str, DataFrame]:
-        def write(name: str) -> DataFrame:
-            return warehouse.stage(load, {name: builders[name]()}, refresh=True)[name]
+        def write(name: str) -> dict[str, DataFrame]:
+            return warehouse.stage(load, {name: builders[name]()}, refresh=True)
 
-        return dict(zip(builders, run_concurrently(warehouse.spark, write, builders)))
+        return dict(ChainMap(*run_concurrently(warehouse.spark, write, builders)))
 
-    dimensions = stage(
-        dim_fund=lambda: star_schema.dim_fund(cleaned["fund_master"]),
-        dim_date=lambda: star_schema.dim_date(star_schema.observed_dates(prices, transactions)),
+    first = stage(
+        dim_fund=lambda: star_schema.dim_fund(master),
+        dim_date=lambda: star_schema.dim_date(observed_dates(cleaned)),
         dim_investor=lambda: star_schema.dim_investor(transactions),
+        **{name: partial(empty_table, warehouse.spark, WAREHOUSE[name]) for name in RESERVED_TABLES},
     )
-    funds, dates, investors = dimensions.values()
-    return dimensions | stage(
+    funds, dates, investors = first["dim_fund"], first["dim_date"], first["dim_investor"]
+    return first | stage(
         fact_nav=lambda: star_schema.fact_nav(prices, funds, dates),
         fact_transactions=lambda: star_schema.fact_transactions(transactions, investors, funds, dates),
-        fact_performance=lambda: star_schema.fact_performance(cleaned["scheme_performance"], funds),
-        **{name: partial(empty_table, warehouse.spark, WAREHOUSE[name]) for name in RESERVED_TABLES},
+        fact_performance=lambda: star_schema.fact_performance(performance, funds),
     )
 
 
-def enforce_constraints(cleaned: Mapping[str, DataFrame]) -> None:
-    """Raise ``LoadError`` if any of the given data sets breaks its ``LOAD_CONSTRAINTS``."""
-    checks = {name: constraint_violations(df, LOAD_CONSTRAINTS[name]) for name, df in cleaned.items()}
-    broken = stack(checks, "data_set").where(F.col("violations") > 0).collect()
-    if broken:
-        raise LoadError("; ".join(f"{name} breaks {rule} in {rows} row(s)" for name, rule, rows in broken))
-
-
-def _verified_counts(written: Mapping[str, DataFrame], cleaned: Mapping[str, DataFrame]) -> dict[str, int]:
-    """The rows of each written table, after checking them against the cleaned rows that it should hold.
+def _verified_counts(written: Mapping[str, DataFrame], cleaned: Mapping[str, Cleaned]) -> dict[str, int]:
+    """The rows of each written table, from its files' footers, checked against the cleaned rows that it should hold.
 
-    A missing or repeated date or investor shows in the counts of the facts, which were joined to them.
+    A missing or repeated date or investor shows in the counts of the facts, which were joined to them. A summary
+    counts as the facts that it sums up.
     """
-    sources = {
-        "dim_fund": cleaned["fund_master"],
-        "fact_nav": cleaned["nav_history"],
-        "fact_transactions": identified(cleaned["investor_transactions"]),
-        "fact_performance": cleaned["scheme_performance"],
-    }
-    codes = stack({name: rows.select("amfi_code") for name, rows in sources.items()}, "table_name")
-    listed = restrict_to(codes.groupBy(*codes.columns).count(), cleaned["fund_master"])
-    tallies = [table_row_counts(written), listed.groupBy("table_name").sum("count")]
-    found, counted = run_concurrently(codes.sparkSession, lambda tally: dict(tally.collect()), tallies)
-    expected = dict.fromkeys(sources, 0) | counted
+    weights = {name: df.selectExpr("facts" if name in SUMMARIES else "1 AS facts") for name, df in written.items()}
+    found = dict.fromkeys(written, 0) | dict(stack(weights, "table").groupBy("table").sum("facts").collect())
+    expected = {table: cleaned[name].loadable for name, table in _LOADED_INTO.items()}
+    expected |= {name: expected[summary.fact] for name, summary in SUMMARIES.items()}
     wrong = [f"{name} has {found[name]} rows, not {rows}" for name, rows in expected.items() if found[name] != rows]
     if wrong:
         raise LoadError("; ".join(wrong))
@@ -165,11 +245,15 @@ def _verified_counts(written: Mapping[str, DataFrame], cleaned: Mapping[str, Dat
 
 def load_extracts(warehouse: Warehouse, data_dir: str) -> DataFrame:
     """Rebuild a warehouse from the extracts of a folder, in Parquet or CSV. Returns the tables' row counts."""
-    raw = {name: read_table(warehouse.spark, data_dir, name) for name in WAREHOUSE_INPUTS}
-    return load_warehouse(warehouse, clean_extracts(warehouse.spark, raw))
+    with scratch_scope(warehouse.spark):
+        raw = {name: read_table(warehouse.spark, data_dir, name) for name in WAREHOUSE_INPUTS}
+        return load_warehouse(warehouse, clean_extracts(warehouse.spark, raw))
 
 
 def full_refresh(spark: SparkSession, raw_dir: str, processed_dir: str, warehouse_dir: str) -> DataFrame:
     """Write the processed folder and rebuild the warehouse from a raw CSV folder. Returns the tables' row counts."""
-    _, cleaned = _process(spark, raw_dir, processed_dir)
-    return load_warehouse(Warehouse(spark, warehouse_dir), cleaned)
+    with scratch_scope(spark):
+        raw = _Ingestion(spark, raw_dir, processed_dir)
+        cleaned = clean_extracts(spark, raw.extracts)
+        raw.write_processed({name: cleaned[name].rows for name in CLEANED})
+        return load_warehouse(Warehouse(spark, warehouse_dir), cleaned)

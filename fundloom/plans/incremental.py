@@ -1,5 +1,7 @@
 """Merging a new delivery of transactions into the stored warehouse instead of rebuilding it."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,8 +9,8 @@ from fundloom.operators import star_schema
 from fundloom.operators.cleaning import clean_transactions
 from fundloom.operators.joins import restrict_to
 from fundloom.operators.reports import warehouse_views
-from fundloom.plans.etl import LoadError, enforce_constraints
-from fundloom.session import materialize
+from fundloom.plans.etl import Cleaned, LoadError, enforce_constraints, observed_dates, store_cleaned
+from fundloom.session import materialize, scratch_scope
 from fundloom.sources.warehouse import Warehouse
 
 
@@ -21,15 +23,22 @@ def merge_delivery(warehouse: Warehouse, name: str, raw_transactions: DataFrame,
     """
     if not warehouse.deliveries().where(F.col("delivery") == name).isEmpty():
         return False
+    with scratch_scope(warehouse.spark):
+        cleaned = store_cleaned({"fund_master": master, "investor_transactions": clean_transactions(raw_transactions)})
+        enforce_constraints(cleaned)
+        warehouse.commit(_stage_delivery(warehouse, cleaned), name)
+    return True
+
+
+def _stage_delivery(warehouse: Warehouse, cleaned: Mapping[str, Cleaned]) -> int:
+    """Write what is new in a delivery as an open load, and return its number."""
     known, load = warehouse.tables(), warehouse.next_load()
-    transactions = star_schema.keyed_transactions(clean_transactions(raw_transactions))
-    enforce_constraints({"fund_master": master, "investor_transactions": transactions})
-    days = transactions.select(F.col("transaction_date").alias("date")).distinct()
+    master, transactions = cleaned["fund_master"].rows, cleaned["investor_transactions"].rows
     known_codes = known["dim_investor"].select(F.col("investor_code").alias("investor_id"))
     newcomers = star_schema.first_investor_rows(transactions).join(known_codes, "investor_id", "left_anti")
     additions = {
         "dim_fund": star_schema.dim_fund(master.join(known["dim_fund"], "amfi_code", "left_anti")),
-        "dim_date": star_schema.dim_date(days.join(known["dim_date"], "date", "left_anti")),
+        "dim_date": star_schema.dim_date(observed_dates(cleaned).join(known["dim_date"], "date", "left_anti")),
         "dim_investor": star_schema.dim_investor(newcomers),
     }
     numbered = {kind: star_schema.numbered_after(new, known[kind], new.columns[0]) for kind, new in additions.items()}
@@ -39,8 +48,7 @@ def merge_delivery(warehouse: Warehouse, name: str, raw_transactions: DataFrame,
     facts = star_schema.fact_transactions(transactions, investors, funds, dates)
     new_facts = _not_yet_loaded(facts, _in_seq_range_of(loaded, transactions))
     warehouse.stage(load, {"fact_transactions": star_schema.numbered_after(new_facts, loaded, "transaction_id")})
-    warehouse.commit(load, name)
-    return True
+    return load
 
 
 def _in_seq_range_of(stored: DataFrame, delivery: DataFrame) -> DataFrame:

@@ -7,9 +7,10 @@ from fundloom.functions.parsing import parse_number
 from fundloom.operators.cleaning import parse_nav
 from fundloom.schemas import columns
 from fundloom.session import cached, materialize
+from fundloom.sources import nav_files
 from fundloom.sources import payloads as feed
 from fundloom.sources.batch_tables import KeyedTable
-from fundloom.sources.nav_files import fund_code, nav_file_headers, nav_file_name, scan_nav_files, write_nav_files
+from fundloom.sources.nav_files import fund_code, nav_file_name, write_nav_files
 
 _PRICE_KEY = ["amfi_code", "date"]
 
@@ -87,8 +88,9 @@ def reconcile_nav_files(files_dir: str, prices: DataFrame) -> DataFrame:
     A line is unusable without a date or a positive price. Otherwise it is new, matching or conflicting, and the largest
     conflict is given in percent of the main price. Every file is read by its own ``header``.
     """
-    spark, code = prices.sparkSession, fund_code(F.col("file_name")).alias("amfi_code")
-    lines = parse_nav(scan_nav_files(spark, files_dir, in_order=False))
+    delivered = nav_files.open_nav_files(prices.sparkSession, files_dir)
+    code = fund_code(F.col("file_name")).alias("amfi_code")
+    lines = parse_nav(nav_files.nav_file_lines(delivered, in_order=False))
     usable = F.coalesce(F.col("date").isNotNull() & (F.col("nav") > 0), F.lit(False))
     distinct = lines.withColumn("nav", F.when(usable, F.col("nav"))).groupBy("file_name", code, "date", "nav").count()
     compared = distinct.join(prices.withColumnRenamed("nav", "main"), _PRICE_KEY, "left")
@@ -104,5 +106,5 @@ def reconcile_nav_files(files_dir: str, prices: DataFrame) -> DataFrame:
         *(F.sum(F.when(applies, F.col("count"))).alias(name) for name, applies in outcomes.items()),
         F.max(F.when(nav != main, F.abs((nav / main - 1) * 100))).alias("max_deviation_pct"),
     )
-    files = nav_file_headers(spark, files_dir).select("file_name", code, "header")
+    files = nav_files.nav_file_headers(delivered).select("file_name", code, "header")
     return files.join(counts, "file_name", "left").fillna(0, subset=list(outcomes))

@@ -1,6 +1,7 @@
 """The Spark session, its shared scratch folder and helpers for jobs with several outputs."""
 
 import atexit
+import json
 import shutil
 import tempfile
 import threading
@@ -13,6 +14,7 @@ from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from fundloom.sources.paths import resolve
 
@@ -154,13 +156,20 @@ def stored_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFr
 
 
 @contextmanager
-def stored_briefly(df: DataFrame) -> Iterator[DataFrame]:
-    """``stored`` for the length of a block, after which the new folder that was written here is removed."""
-    folder = scratch_folder(df.sparkSession, "step")
+def brief_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """An unused path in the shared folder for the length of a block, after which what was written there is removed."""
+    folder = scratch_folder(spark, label)
     try:
-        yield _stored_at(df, folder)
+        yield folder
     finally:
-        _remove(df.sparkSession, folder)
+        _remove(spark, folder)
+
+
+@contextmanager
+def stored_briefly(df: DataFrame) -> Iterator[DataFrame]:
+    """``stored`` for the length of a block."""
+    with brief_folder(df.sparkSession, "step") as folder:
+        yield _stored_at(df, folder)
 
 
 def _stored_at(df: DataFrame, path: str) -> DataFrame:
@@ -171,14 +180,14 @@ def _stored_at(df: DataFrame, path: str) -> DataFrame:
 
 
 def measured(df: DataFrame, write: Callable[[DataFrame], Result], **figures: Column) -> tuple[Result, dict[str, Any]]:
-    """``write(df)``, and aggregates over the rows that it wrote, which cost no further scan.
+    """``write(df)``, and aggregates over the rows that it wrote, which cost no further scan. They come as JSON values.
 
     ``write`` must not shuffle. Spark counts each task of a job's last stage once, however often it had to be run again,
     but may count a task of an earlier stage twice.
     """
-    observation = Observation()
-    result = write(df.observe(observation, *(figure.alias(name) for name, figure in figures.items())))
-    return result, observation.get
+    observation, together = Observation(), F.struct(*(figure.alias(name) for name, figure in figures.items()))
+    result = write(df.observe(observation, F.to_json(together, {"ignoreNullFields": "false"}).alias("figures")))
+    return result, json.loads(observation.get["figures"])
 
 
 @contextmanager

@@ -4,8 +4,10 @@ A batch is a folder that counts once it holds a ``_SUCCESS`` marker. Writing a b
 it, so a job that restarts repeats its last batch without losing or doubling rows. A table has one writer.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from fundloom.sources import paths
 SIDES = ("blue", "green")
 
 _MARKER = "_SUCCESS"
+_BUCKETS_MARKER = "_BUCKETS_"
 
 
 @dataclass(frozen=True)
@@ -62,6 +65,51 @@ class BatchTable:
         return f"{self.path}/batch={batch}"
 
 
+@dataclass(frozen=True)
+class BucketedTable(BatchTable):
+    """A ``BatchTable`` whose files are hash buckets of ``key``, so that joins and groupings on it need no shuffle.
+
+    ``buckets`` applies to what is written; each batch records its own number. Spark knows buckets only of tables in its
+    catalog, so the folder is entered there as an external table for as long as it takes to write or to plan a read.
+    """
+
+    key: str = field(kw_only=True)
+    buckets: int = field(kw_only=True)
+
+    def bucket_counts(self) -> dict[int, int]:
+        """The number of buckets of each batch that has them."""
+        markers = (path.split("/")[-2:] for path in paths.glob(self.spark, f"{self._folder('*')}/{_BUCKETS_MARKER}*"))
+        return {int(batch.partition("=")[2]): int(marker.removeprefix(_BUCKETS_MARKER)) for batch, marker in markers}
+
+    def read_bucketed(self, batches: Sequence[int]) -> DataFrame:
+        """``read`` with a partition per bucket. Batches that don't agree on their buckets are read plainly."""
+        counts = set(map(self.bucket_counts().get, batches))
+        if len(counts) != 1 or None in counts:
+            return self.read(batches)
+        folders = paths.qualified(self.spark, self._folder(f"{{{','.join(map(str, batches))}}}"))
+        with self._catalog_entry() as name:
+            layout = f"CLUSTERED BY ({self.key}) SORTED BY ({self.key}) INTO {counts.pop()} BUCKETS"
+            definition = f"CREATE TABLE {name} ({ddl(self.columns)}) USING parquet {layout} LOCATION {{folders}}"
+            self.spark.sql(definition, folders=folders)
+            return self.spark.table(name)
+
+    def _overwrite(self, folder: str, rows: DataFrame, batch: int, *outer: str) -> None:
+        writer = rows.repartition(self.buckets, self.key).write.bucketBy(self.buckets, self.key).sortBy(self.key)
+        writer = writer.options(path=paths.qualified(self.spark, folder), partitionOverwriteMode="static")
+        with self._catalog_entry() as name:
+            writer.saveAsTable(name, "parquet", "overwrite", partitionBy=[*outer, *self.partition_by])
+        for marker in (f"{_BUCKETS_MARKER}{self.buckets}", _MARKER):
+            paths.touch(self.spark, f"{self._folder(batch)}/{marker}")
+
+    @contextmanager
+    def _catalog_entry(self) -> Iterator[str]:
+        name = f"fundloom_{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 class KeyedTable:
     """A table with one row per key, changed by upserts. Keys are never null.
 

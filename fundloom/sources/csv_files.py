@@ -2,18 +2,22 @@
 
 import csv
 import logging
+from collections import defaultdict
 from collections.abc import Sequence
-from functools import partial, reduce
-from urllib.parse import unquote
+from functools import reduce
+from itertools import count
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundloom.functions.numeric import whole_number
 from fundloom.functions.parsing import parse_date
+from fundloom.operators.joins import lookup_join
 from fundloom.operators.ranking import with_row_number
 from fundloom.schemas import Columns, ddl, empty_table, resolve_aliases
-from fundloom.sources.paths import escape_glob
+from fundloom.session import measured, stored, stored_result
+from fundloom.sources import csv_records
 
 logger = logging.getLogger(__name__)
 
@@ -22,12 +26,26 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 # Spark reads a quoted empty field as null unless the null marker is something else. A bare empty field stays null.
 READ_OPTIONS = {**_DIALECT, "nullValue": "\uffff", "multiLine": True, "enforceSchema": False}
 
+# Columns that say where a record came from and how many fields it had. No file's own column keeps such a name.
+FILE, FIELD_COUNT = "_file", "_field_count"
+_PLACE, _UNPARSED = "_place", "_unparsed"
+
+DEFECTS = {"file": "string", "header": "array<string>", "defect": "string", "fields": "array<string>"}
+
+_BY_POSITION = {**READ_OPTIONS, "multiLine": False, "enforceSchema": True, "columnNameOfCorruptRecord": _UNPARSED}
+_LINES = {"file": "string", "place": "struct<major: bigint, minor: bigint>", "text": "string"}
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace ``path`` with a folder of CSV parts. Each has a header, and their names follow the row order."""
     df.write.mode("overwrite").options(**_DIALECT).csv(path)
 
 
+def write_counted_csv(df: DataFrame, path: str) -> int:
+    """``write_csv``, which returns the number of rows that it wrote."""
+    return measured(df, lambda rows: write_csv(rows, path), rows=F.count("*"))[1]["rows"]
+
+
 def write_csv_per_value(df: DataFrame, path: str, column: str, header: bool = True) -> None:
     """Write one ``<column>=<value>`` folder of CSV parts per value, leaving the folders of other values alone."""
     writer = df.write.mode("overwrite").options(**_DIALECT, partitionOverwriteMode="dynamic")
@@ -36,82 +54,241 @@ def write_csv_per_value(df: DataFrame, path: str, column: str, header: bool = Tr
 
 def count_csv_rows(spark: SparkSession, path: str) -> int:
     """The data rows of a CSV data set, whatever its columns."""
-    return CsvFiles(spark, path).as_text().count()
+    return CsvFiles(spark, path).record_count
 
 
-def read_csv(
-    spark: SparkSession, paths: str | Sequence[str], declared: Columns, number_rows: bool = True, **derived: Column
-) -> DataFrame:
+def read_csv(spark: SparkSession, paths: str | Sequence[str], declared: Columns, number_rows: bool = True) -> DataFrame:
     """Read CSV files, or folders of parts, with ``CsvFiles.typed``."""
-    return CsvFiles(spark, paths).typed(declared, number_rows, **derived)
+    return CsvFiles(spark, paths).typed(declared, number_rows)
 
 
-def file_layouts(spark: SparkSession, paths: str | Sequence[str], **derived: Column) -> DataFrame:
-    """For each ``file`` that has a line: its ``header``, and whether a quoted value holds a line break (``multiline``).
+def column_names(header: str) -> list[str]:
+    """A distinct name for each field of a header: ``unnamed_<position>`` for none, ``<name>_2`` for a repeated one.
 
-    Finding out takes one scan of plain lines, which Spark splits. ``derived`` adds expressions over ``_metadata``.
+    Names compare without case, as in Spark, and a generated name never takes one that the header spells out.
     """
-    lines = spark.read.text(paths, recursiveFileLookup=True).where(F.trim("value") != "")
-    lines = lines.withColumns({"file": F.col("_metadata.file_path"), "place": _place_in_file(), **derived})
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
-    header, multiline = F.min_by("value", "place"), F.max(quotes % 2) == 1
-    return lines.groupBy("file", *derived).agg(header.alias("header"), multiline.alias("multiline"))
+    written = next(csv.reader([header]))
+    spelled, taken, names = {name.lower() for name in written}, {FILE, FIELD_COUNT, _PLACE, _UNPARSED}, []
+    for position, name in enumerate(written, 1):
+        if not name.strip() or name.lower() in taken:
+            stem = name if name.strip() else f"unnamed_{position}"
+            variants = (f"{stem}_{number}" if number > 1 else stem for number in count(1))
+            name = next(variant for variant in variants if variant.lower() not in taken | spelled)
+        taken.add(name.lower())
+        names.append(name)
+    return names
+
+
+class _Totals(NamedTuple):
+    """What the survey found over all files. Nothing in it grows with their number, only with their distinct headers."""
+
+    headers: list[str]
+    first_header: str | None
+    records: int
+    defects: int
+    any_by_line: bool
+    any_ragged: bool
+    first_unclosed: str | None
+    last_unclosed: str | None
 
 
 class CsvFiles:
-    """A data set of CSV files, or folders of parts, each read by its own header.
+    """A data set of CSV files, or folders of parts, each read by its own header and matched by ``column_names``.
+
+    Opening it surveys the files in one scan of plain lines, which finds their headers and counts their records. A file
+    of any size is read by many tasks, also if it has line breaks within quotes; the records of such files are put
+    together once and stored.
 
-    Files are grouped by their layout and the groups matched by column name. A large file is split among many tasks
-    unless it has a line break inside quotes.
+    A record with too few fields has nulls for the rest. One with more fields than its header, or with a quote that is
+    never closed, is *defective*: its values can't be assigned to columns, so it is counted and set aside.
     """
 
     def __init__(self, spark: SparkSession, paths: str | Sequence[str]):
         self.spark = spark
         self.paths = paths
-        # These lists are no larger than the listing that Spark itself keeps for the scan.
-        layouts = file_layouts(spark, paths).groupBy("header", "multiline").agg(F.sort_array(F.collect_list("file")))
-        self._scans = [self._scan(*layout) for layout in sorted(layouts.collect(), key=lambda layout: layout[2])]
+        self._assembled = None
+        self._files, self._totals = _totalled(_survey(self._lines(), by_line=True))
+        if self._totals.first_unclosed is not None:
+            self._assembled = stored_result(spark, self._records_across_lines)
+            by_line = self._files.where(~F.col("unclosed"))
+            self._files, self._totals = _totalled(by_line.union(_survey(self._assembled, by_line=False)))
+        self._headers = sorted(self._totals.headers, key=lambda header: (header != self._totals.first_header, header))
+        self._layouts = [column_names(header) for header in self._headers]
+        self._widest = max(self._layouts, key=len, default=["value"])
+        self._fields = [f"field_{position}" for position in range(len(self._widest))]
+
+    @property
+    def record_count(self) -> int:
+        """The records of all files without their headers, defective ones included."""
+        return self._totals.records
+
+    @property
+    def defect_count(self) -> int:
+        """The number of defective records."""
+        return self._totals.defects
+
+    def headers(self) -> DataFrame:
+        """The path (``FILE``) and the ``header`` as written of each file that has a line."""
+        return self._files.select(F.col("file").alias(FILE), "header")
 
-    def as_text(self) -> DataFrame:
-        """Every value exactly as it was written."""
-        return self._union(self._scans)
+    def as_text(self, with_origin: bool = False) -> DataFrame:
+        """Every value of the sound records exactly as written. ``with_origin`` adds ``FILE`` and ``FIELD_COUNT``."""
+        origin = [F.col("file").alias(FILE), F.col("field_count").alias(FIELD_COUNT)] if with_origin else []
+        return self._records().where(F.col("defect").isNull()).select(*self._values(), *origin)
 
-    def typed(self, declared: Columns, number_rows: bool = True, **derived: Column) -> DataFrame:
+    def typed(self, declared: Columns, number_rows: bool = True, every_record: bool = False) -> DataFrame:
         """The declared columns in their types, where a value that doesn't parse is null, and all others as text.
 
         Declared columns that a file lacks are null. With ``number_rows``, that doesn't hold for ``seq``: such rows are
-        numbered in file order, after those of the other files. ``derived`` adds expressions over ``_metadata``.
+        numbered in file order, after those of the other files. Defective records are left out. With ``every_record``
+        they are rows of nulls instead, and each row names its ``FILE``.
         """
-        scans = [scan.withColumns(derived) for scan in self._scans]
-        if number_rows and "seq" in declared and any("seq" not in scan.columns for scan in scans):
-            scans = self._numbered(scans)
-        rows = resolve_aliases(self._union(scans))
-        missing = [name for name in (*declared, *derived) if name not in rows.columns]
-        if missing and scans:
+        records, values = self._records(), self._values()
+        if every_record:
+            values.append(F.col("file").alias(FILE))
+            records = records.withColumns({name: F.when(F.isnull("defect"), F.col(name)) for name in self._fields})
+        elif self.defect_count:
+            logger.warning("%s has %d defective records, which are left out", self.paths, self.defect_count)
+            records = records.where(F.col("defect").isNull())
+        rows = self._numbered(records, values) if number_rows and "seq" in declared else records.select(*values)
+        rows = resolve_aliases(rows)
+        missing = [name for name in declared if name not in map(str.lower, rows.columns)]
+        if missing and self._layouts:
             logger.warning("%s lacks the columns %s, which are read as null", self.paths, ", ".join(missing))
         rows = rows.withColumns(dict.fromkeys(missing, F.lit(None).cast("string")))
         return rows.withColumns({name: _parsed(F.col(name), data_type) for name, data_type in declared.items()})
 
-    def _scan(self, header: str, multiline: bool, files: Sequence[str]) -> DataFrame:
-        schema = ddl(dict.fromkeys(next(csv.reader([header])), "string"))
-        reader = self.spark.read.options(**READ_OPTIONS | {"multiLine": multiline, "recursiveFileLookup": True})
-        return reader.schema(schema).csv([escape_glob(unquote(file)) for file in files])
+    def defects(self) -> DataFrame:
+        """The ``file``, its ``header`` names, the ``defect`` and all ``fields`` of each defective record."""
+        if not self.defect_count:
+            return empty_table(self.spark, DEFECTS)
+        parsed = F.array(*(F.coalesce(name, F.lit("")) for name in self._fields))
+        fields = F.coalesce(csv_records.split_fields(F.col("text")), parsed)
+        header = F.array(*map(F.lit, self._layouts))[F.col("layout")]
+        return self._records().dropna(subset="defect").select("file", header, "defect", fields).toDF(*DEFECTS)
+
+    def _lines(self, files: tuple[str, str] | None = None, **options: str) -> DataFrame:
+        if not self.paths:
+            return empty_table(self.spark, _LINES)
+        lines = self.spark.read.options(recursiveFileLookup=True, **options).text(self.paths)
+        lines = lines.where(F.col("_metadata.file_path").between(*files)) if files else lines
+        return lines.select(*_origin(F.col("_metadata")), F.col("value").alias("text"))
+
+    def _records_across_lines(self) -> DataFrame:
+        """The range of paths keeps most other files from being opened, without a list of files on the way."""
+        lines = self._lines((self._totals.first_unclosed, self._totals.last_unclosed), lineSep="\n")
+        if self._totals.any_by_line:
+            lines = lookup_join(lines, self._files.where("unclosed").select("file"), "file", spread_by="place")
+        return csv_records.whole_records(lines)
+
+    def _records(self) -> DataFrame:
+        """Each record's file, place, ``layout``, fields by position, ``field_count`` and ``defect``.
+
+        Its ``text`` is known if it was put together from lines or doesn't have as many fields as the widest header.
+        """
+        text, parts = F.col("text"), []
+        if self._totals.any_by_line:
+            parts.append(self._parsed_by_line().withColumn("by_line", F.lit(True)))
+        if self._assembled is not None:
+            parsed = F.from_csv(text, ddl(dict.fromkeys(self._fields, "string")), _BY_POSITION)
+            parts.append(self._assembled.select("*", F.inline(F.array(parsed)), F.lit(False).alias("by_line")))
+        nothing = _LINES | dict.fromkeys(self._fields, "string")
+        records = reduce(DataFrame.unionByName, parts or [empty_table(self.spark, nothing)])
+
+        if self._assembled is None and len(self._layouts) <= 1:
+            records = records.withColumn("layout", F.lit(0))
+        else:
+            layout = (F.array_position(F.lit(self._headers), F.col("header")) - 1).alias("layout")
+            files = self._files.select("file", layout, "header_place", F.col("by_line").alias("file_by_line"))
+            is_data = F.when(F.col("by_line"), F.col("file_by_line")).otherwise(F.col("place") != F.col("header_place"))
+            records = lookup_join(records, files, "file", spread_by="place").where(is_data)
+
+        width = F.lit([len(names) for names in self._layouts] or [1])[F.col("layout")]
+        without_text = F.lit(len(self._fields)) if self._totals.any_ragged else width
+        fields = F.coalesce(csv_records.field_count(text), without_text)
+        defect = F.when(csv_records.ends_inside_quotes(text), "unclosed_quote").when(fields > width, "surplus_fields")
+        return records.withColumns({"field_count": fields, "defect": F.when(F.lit(self.defect_count > 0), defect)})
+
+    def _parsed_by_line(self) -> DataFrame:
+        """One scan reads all files by position. Unless some record is ragged, it parses only the columns asked for."""
+        ragged = self._totals.any_ragged
+        reader = self.spark.read.options(**_BY_POSITION, recursiveFileLookup=True, columnPruning=not ragged)
+        scan = reader.schema(ddl(dict.fromkeys(self._widest + [_UNPARSED] * ragged, "string"))).csv(self.paths)
+        rows = scan.select(*_origin(scan.metadataColumn("_metadata")), "*")
+        if not ragged:
+            return rows.toDF("file", "place", *self._fields).withColumn("text", F.lit(None).cast("string"))
+        # Spark refuses to scan for the unparsed text alone, so that is made to depend on a field.
+        text = F.concat("text", F.coalesce(F.left(self._fields[0], F.lit(0)), F.lit("")))
+        return rows.toDF("file", "place", *self._fields, "text").withColumn("text", text)
+
+    def _values(self) -> list[Column]:
+        """Each named column, taken from wherever each layout has it."""
+        spelling, sources = {}, defaultdict(lambda: defaultdict(list))
+        for layout, names in enumerate(self._layouts or [self._widest]):
+            for field, name in zip(self._fields, names):
+                sources[spelling.setdefault(name.lower(), name)][field].append(layout)
+        return [
+            F.coalesce(*(F.when(F.col("layout").isin(own), F.col(field)) for field, own in fields.items())).alias(name)
+            for name, fields in sources.items()
+        ]
+
+    def _numbered(self, records: DataFrame, values: Sequence[Column]) -> DataFrame:
+        with_seq = [layout for layout, names in enumerate(self._layouts) if "seq" in map(str.lower, names)]
+        if len(with_seq) == len(self._layouts):
+            return records.select(*values)
+        others = records.where(~F.col("layout").isin(with_seq)).select(*values, F.struct("file", "place").alias(_PLACE))
+        numbered = with_row_number(others, [_PLACE], "seq").drop(_PLACE)
+        if not with_seq:
+            return numbered
+        given = records.where(F.col("layout").isin(with_seq)).select(*values)
+        given = given.withColumn("seq", F.col("seq").try_cast("bigint"))
+        last = F.coalesce(given.agg(F.max("seq")).scalar(), F.lit(0))
+        return given.unionByName(numbered.withColumn("seq", F.col("seq") + last))
+
+
+def _origin(metadata: Column) -> list[Column]:
+    place = csv_records.place(metadata["file_block_start"], F.monotonically_increasing_id())
+    return [metadata["file_path"].alias("file"), place.alias("place")]
 
-    def _union(self, scans: Sequence[DataFrame]) -> DataFrame:
-        by_name = partial(DataFrame.unionByName, allowMissingColumns=True)
-        return reduce(by_name, scans) if scans else empty_table(self.spark, {"value": "string"})
 
-    def _numbered(self, scans: Sequence[DataFrame]) -> list[DataFrame]:
-        given = [scan.withColumn("seq", F.col("seq").try_cast("bigint")) for scan in scans if "seq" in scan.columns]
-        place = F.struct("_metadata.file_path", _place_in_file())
-        others = self._union([scan.withColumn("_place", place) for scan in scans if "seq" not in scan.columns])
-        last = F.coalesce(self._union(given).agg(F.max("seq")).scalar(), F.lit(0)) if given else 0
-        numbered = with_row_number(others, ["_place"], "seq").drop("_place")
-        return [*given, numbered.withColumn("seq", F.col("seq") + last)]
+def _survey(lines: DataFrame, by_line: bool) -> DataFrame:
+    """Per file its header and the counts of its records, if each line is one. Otherwise it has an ``unclosed`` line."""
+    text, fields = F.col("text"), F.col("fields")
+    # Asking for a set makes Spark aggregate in a hash map. For the first line alone it would sort all lines.
+    unclosed = F.array_max(F.collect_set(csv_records.ends_inside_quotes(text))).alias("open")
+    shapes = lines.where(~csv_records.is_blank(text)).groupBy("file", csv_records.field_count(text).alias("fields"))
+    shapes = shapes.agg(F.count("*").alias("lines"), F.min(F.struct("place", text)).alias("first"), unclosed)
+    defects = F.when(fields > F.col("width"), F.col("lines")).otherwise(F.col("open").cast("int"))
+    return (
+        shapes.withColumn("width", F.min_by(fields, "first").over(Window.partitionBy("file")))
+        .groupBy("file")
+        .agg(
+            F.make_valid_utf8(F.min("first")["text"]).alias("header"),
+            F.min("first")["place"].alias("header_place"),
+            (F.sum("lines") - 1).alias("records"),
+            F.sum(defects).alias("defects"),
+            (F.count("*") > 1).alias("ragged"),
+            F.max("open").alias("unclosed"),
+            (F.lit(by_line) & ~F.max("open")).alias("by_line"),
+        )
+    )
 
 
-def _place_in_file() -> Column:
-    return F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+def _totalled(survey: DataFrame) -> tuple[DataFrame, _Totals]:
+    unclosed_file = F.when(F.col("unclosed"), F.col("file"))
+    files, totals = measured(
+        survey,
+        stored,
+        headers=F.collect_set("header"),
+        first_header=F.min_by("header", "file"),
+        records=F.coalesce(F.sum("records"), F.lit(0)),
+        defects=F.coalesce(F.sum("defects"), F.lit(0)),
+        any_by_line=F.count_if("by_line") > 0,
+        any_ragged=F.count_if(F.col("by_line") & F.col("ragged")) > 0,
+        first_unclosed=F.min(unclosed_file),
+        last_unclosed=F.max(unclosed_file),
+    )
+    return files, _Totals(**totals)
 
 
 def _parsed(text: Column, data_type: str) -> Column:

@@ -24,7 +24,7 @@ def read_table(spark: SparkSession, folder: str, name: str, number_rows: bool =
     if paths.exists(spark, parquet):
         return resolve_aliases(spark.read.schema(ddl(with_aliases(declared))).parquet(parquet))
     if name == SCHEME_FILES:
-        return read_scheme_files(spark, folder)
+        return nav_files.nav_file_lines(open_scheme_files(spark, folder))
     found = [path for path in paths.glob(spark, f"{folder}/*{name}.csv") if _data_set_name(path) == name]
     if not found:
         raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor {name}.csv")
@@ -37,9 +37,9 @@ def read_raw_folder(spark: SparkSession, folder: str) -> dict[str, CsvFiles]:
     return dict(zip(found, run_concurrently(spark, lambda name: CsvFiles(spark, found[name]), found)))
 
 
-def read_scheme_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the per-scheme price files in a folder and in its subfolder ``scheme_nav_files``."""
-    return nav_files.scan_nav_files(spark, folder, f"{folder}/{SCHEME_FILES}")
+def open_scheme_files(spark: SparkSession, folder: str) -> CsvFiles:
+    """The per-scheme price files in a folder and in its subfolder ``scheme_nav_files``."""
+    return nav_files.open_nav_files(spark, folder, f"{folder}/{SCHEME_FILES}")
 
 
 def _data_set_name(path: str) -> str:

@@ -4,16 +4,14 @@ A scheme's data set is either a plain file of that name or, when Spark wrote it,
 ``file_name=nav_history_<code>.csv`` of parts.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundloom.operators.cleaning import parse_nav
 from fundloom.operators.common import evaluate_once
-from fundloom.schemas import EXTRACTS, empty_table
+from fundloom.schemas import EXTRACTS
 from fundloom.sources import paths
-from fundloom.sources.csv_files import file_layouts, read_csv, write_csv_per_value
+from fundloom.sources.csv_files import FILE, CsvFiles, write_csv_per_value
 
 PREFIX = "nav_history_"
 SUFFIX = ".csv"
@@ -26,44 +24,34 @@ def nav_file_name(amfi_code: Column) -> Column:
     return F.concat(F.lit(PREFIX), amfi_code, F.lit(SUFFIX))
 
 
-def scan_nav_files(spark: SparkSession, *folders: str, in_order: bool = True) -> DataFrame:
-    """The unparsed lines (seq, file_name, date, nav) of all per-scheme files in the folders, each read by its header.
+def open_nav_files(spark: SparkSession, *folders: str) -> CsvFiles:
+    """All per-scheme files of the folders as one data set. Other files aren't opened."""
+    patterns = [f"{folder}/{form}{PREFIX}?*{SUFFIX}" for folder in folders for form in ("", PARTITION)]
+    return CsvFiles(spark, [pattern for pattern in patterns if paths.exists(spark, pattern)])
+
+
+def nav_file_lines(files: CsvFiles, in_order: bool = True) -> DataFrame:
+    """The unparsed lines (seq, file_name, date, nav), each read by its file's header. A defective one has no values.
 
     Without ``in_order`` there is no ``seq``, which spares numbering the lines of files that lack it.
     """
     declared = {name: kind for name, kind in EXTRACTS["scheme_nav_files"].items() if in_order or name != "seq"}
-    found = _patterns(spark, folders)
-    if not found:
-        return empty_table(spark, declared)
     in_files = {name: data_type for name, data_type in declared.items() if name != "file_name"}
-    return _with_file_name(read_csv(spark, found, in_files, entry=_folder_entry())).select(*declared)
+    return _with_file_name(files.typed(in_files, every_record=True)).select(*declared)
 
 
-def nav_file_headers(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows (file_name, header) for all per-scheme files of a folder, including those that have only a header."""
-    found = _patterns(spark, [folder])
-    if not found:
-        return empty_table(spark, {"file_name": "string", "header": "string"})
-    parts = _with_file_name(file_layouts(spark, found, entry=_folder_entry()))
-    return parts.groupBy("file_name").agg(F.min_by("header", "file").alias("header"))
-
-
-def _patterns(spark: SparkSession, folders: Sequence[str]) -> list[str]:
-    patterns = [f"{folder}/{form}{PREFIX}?*{SUFFIX}" for folder in folders for form in ("", PARTITION)]
-    return [pattern for pattern in patterns if paths.exists(spark, pattern)]
+def nav_file_headers(files: CsvFiles) -> DataFrame:
+    """Rows (file_name, header) for all files, including those that have only a header."""
+    return _with_file_name(files.headers()).groupBy("file_name").agg(F.min_by("header", FILE).alias("header"))
 
 
 def _with_file_name(rows: DataFrame) -> DataFrame:
-    entry = _unescape(F.col("entry"))
-    partition_value = _unescape(F.substr(entry, F.lit(len(PARTITION) + 1)))
-    return evaluate_once(rows, file_name=F.when(entry.startswith(PARTITION), partition_value).otherwise(entry))
-
-
-def _folder_entry() -> Column:
-    """The name of the scanned file or, for a part, of its folder."""
-    own_name = F.col("_metadata.file_name")
-    folder_name = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    return F.when(own_name.startswith(PREFIX), own_name).otherwise(folder_name)
+    """The name is that of the scanned file or, for a part, of its folder."""
+    own_name, folder_name = (F.split_part(FILE, F.lit("/"), F.lit(level)) for level in (-1, -2))
+    entry = _unescape(F.when(own_name.startswith(PREFIX), own_name).otherwise(folder_name))
+    rows, name = evaluate_once(rows, file_name=entry), F.col("file_name")
+    partition_value = _unescape(F.substr(name, F.lit(len(PARTITION) + 1)))
+    return evaluate_once(rows, file_name=F.when(name.startswith(PARTITION), partition_value).otherwise(name))
 
 
 def _unescape(text: Column) -> Column:
@@ -86,7 +74,7 @@ def with_fund_codes(lines: DataFrame) -> DataFrame:
 
 def read_nav_files(spark: SparkSession, folder: str) -> DataFrame:
     """All per-scheme files of a folder as one typed table, nothing filled or dropped. Other files aren't opened."""
-    return parse_nav(with_fund_codes(scan_nav_files(spark, folder)))
+    return parse_nav(with_fund_codes(nav_file_lines(open_nav_files(spark, folder))))
 
 
 def write_nav_files(price_lists: DataFrame, folder: str) -> None:

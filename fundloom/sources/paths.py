@@ -38,3 +38,8 @@ def qualified(spark: SparkSession, location: str) -> str:
 def escape_glob(name: str) -> str:
     """A pattern that matches only this name."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)
+
+
+def contains(spark: SparkSession, folder: str, location: str) -> bool:
+    """Whether a location is a folder or lies within it."""
+    return f"{qualified(spark, location)}/".startswith(f"{qualified(spark, folder).rstrip('/')}/")

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.operators.cleaning import clean_transactions
 from fundloom.schemas import EXTRACTS, Columns, columns
+from fundloom.session import shared_folder
+from fundloom.sources import paths
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -90,6 +92,11 @@ def csv_lines(folder: Path) -> list[str]:
     return parts[0][:1] + [line for part in parts for line in part[1:]]
 
 
+def scratch_entries(spark: SparkSession) -> set[str]:
+    """What lies in the application's shared folder."""
+    return set(paths.glob(spark, f"{shared_folder(spark)}/*"))
+
+
 def duckdb_result(sql: str, folder: str) -> pa.Table:
     """Run SQL over views of a folder's Parquet extracts."""
     with duckdb.connect(config={"threads": 2}) as connection:

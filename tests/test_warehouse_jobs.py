@@ -89,11 +89,11 @@ def loaded(spark, tmp_path_factory):
 def test_ingestion_routes_files_by_name(spark, loaded, tmp_path):
     raw, _ = loaded
     assert rows(etl.ingest_directory(spark, raw, str(tmp_path))) == [
-        ("branch notes [v2]", "copied", 2, 2),
-        ("fund_master", "copied", 2, 2),
-        ("investor_transactions", "cleaned", 6, 5),
-        ("nav_history", "cleaned", 7, 5),
-        ("scheme_performance", "cleaned", 3, 3),
+        ("branch notes [v2]", "copied", 2, 2, 0),
+        ("fund_master", "copied", 2, 2, 0),
+        ("investor_transactions", "cleaned", 6, 5, 0),
+        ("nav_history", "cleaned", 7, 5, 0),
+        ("scheme_performance", "cleaned", 3, 3, 0),
     ]
     assert csv_lines(tmp_path / "branch notes [v2].csv") == RAW_FILES["branch notes [v2].csv"].splitlines()
     assert "20,2024-01-02,14.0,scheme_file" in csv_lines(tmp_path / "nav_history.csv")
@@ -185,9 +185,14 @@ REPORT_ROWS = {
 }
 
 
+@pytest.fixture(scope="module", params=["facts", "summaries"])
+def views(loaded, request):
+    return loaded[1].views() if request.param == "summaries" else reports.warehouse_views(loaded[1].tables())
+
+
 @pytest.mark.parametrize("name", reports.REPORTS)
-def test_reports_over_the_warehouse_in_their_order(loaded, name):
-    report = reports.run_report(name, reports.warehouse_views(loaded[1].tables()))
+def test_reports_over_the_warehouse_in_their_order(views, name):
+    report = reports.run_report(name, views)
     assert list(map(tuple, report.collect())) == [pytest.approx(row, abs=1e-9) for row in REPORT_ROWS[name]]
 
 
