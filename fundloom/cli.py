@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.operators.recommend import ADMITTED_GRADES, recommend_funds
 from fundloom.operators.reports import standard_reports
-from fundloom.plans import analytics, etl, exports, incremental
+from fundloom.plans import analytics, deliveries, etl, exports, incremental
 from fundloom.plans.fact_store import FactStore
 from fundloom.plans.inputs import Inputs
 from fundloom.plans.nav_feed import PriceStore, reconcile_nav_files
+from fundloom.plans.platform import PlatformRun
 from fundloom.queries import preparation, warehouse
 from fundloom.queries.catalog import named_queries
 from fundloom.session import build_session
@@ -37,6 +38,14 @@ def _query(spark: SparkSession, name: str, data_dir: str, csv: str | None, out_d
     return write_csv(result, csv) if csv else result
 
 
+def _run(spark: SparkSession, raw_dir: str, out_dir: str, restart: bool) -> DataFrame:
+    """Refresh the warehouse and write every report and analysis, or resume such a run where it stopped."""
+    run = PlatformRun(spark, raw_dir, out_dir)
+    journal = run.run(restart)
+    run.fund_account()
+    return journal
+
+
 def _lookup(spark: SparkSession, store_dir: str, what: str, code: str, first: date, last: date) -> DataFrame:
     """Look up a fund's prices or transactions, or an investor's transactions, in a published fact store."""
     store = FactStore(spark, store_dir)
@@ -110,6 +119,8 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(location)
         return subparser
 
+    command("run", _run, "raw_dir", "out_dir").add_argument("--restart", action="store_true", help="don't resume")
+    command("load", deliveries.load_csv_deliveries, "raw_dir", "out_dir", "quarantine_dir")
     command("refresh", etl.full_refresh, "raw_dir", "processed_dir", "warehouse_dir")
     command("ingest", etl.ingest_directory, "raw_dir", "processed_dir")
     command("reconcile", _reconcile, "files_dir", "data_dir")

@@ -1,4 +1,7 @@
-"""The analysis jobs: fund performance, risk and investor insights, and the data behind the charts."""
+"""The analysis jobs: fund performance, risk and investor insights, and the data behind the charts.
+
+Each reads a folder of extracts or, with ``ProcessedInputs`` as its ``reader``, a processed folder.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,9 +41,9 @@ def leaders_growth(inputs: Inputs) -> DataFrame:
     return _growth_of_best(inputs, days, metrics, fund_scores(performance.performance_table(metrics), inputs.master))
 
 
-def run_performance(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def run_performance(spark: SparkSession, data_dir: str, out_dir: str, reader: type[Inputs] = Inputs) -> DataFrame:
     """Write ``fund_scorecard``, ``alpha_beta_report`` and ``cumulative_returns`` as CSV. Returns the scorecard."""
-    inputs = Inputs(spark, data_dir)
+    inputs = reader(spark, data_dir)
     days = performance.daily_figures(inputs.prices, inputs.benchmarks)
     metrics = stored(performance.fund_metrics(days))
     scorecard = fund_scorecard(performance.performance_table(metrics), inputs.master)
@@ -53,12 +56,12 @@ def run_performance(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
     return best_first(scorecard)
 
 
-def run_insights(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def run_insights(spark: SparkSession, data_dir: str, out_dir: str, reader: type[Inputs] = Inputs) -> DataFrame:
     """Run every risk and investor analysis on the same cleaned inputs and return one row of headline findings.
 
     ``var_cvar_report`` and ``rolling_sharpe`` are written as CSV. A finding whose section is empty is null.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = reader(spark, data_dir)
     prices, master, supplied = inputs.prices, inputs.master, inputs.performance
 
     def tail_risk() -> list[DataFrame]:
@@ -107,9 +110,9 @@ def _findings(frames: list[DataFrame]) -> list[tuple[str, str, object]]:
     return [(*column, value) for frame, row in zip(frames, rows) for column, value in zip(frame.dtypes, row)]
 
 
-def run_charts(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def run_charts(spark: SparkSession, data_dir: str, out_dir: str, reader: type[Inputs] = Inputs) -> DataFrame:
     """Write the data behind every market, investor and holdings chart as Parquet. Returns the row counts."""
-    inputs = Inputs(spark, data_dir)
+    inputs = reader(spark, data_dir)
     trend = market.nav_trend(inputs.prices, inputs.master)
     houses = market.aum_by_house_year(inputs.raw("aum_by_fund_house"))
     charts = {

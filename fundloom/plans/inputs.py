@@ -11,6 +11,9 @@ from fundloom.operators.common import identified
 from fundloom.operators.joins import lookup_join
 from fundloom.operators.returns import daily_returns
 from fundloom.operators.star_schema import first_investor_rows
+from fundloom.schemas import EXTRACTS, SUPPLIED_METRICS, Columns, columns, empty_table
+from fundloom.sources import paths
+from fundloom.sources.csv_files import read_csv
 from fundloom.sources.extracts import read_table
 from fundloom.sources.nav_files import with_fund_codes
 
@@ -83,6 +86,37 @@ class Inputs:
         return renamed.select("seq", "investor_id", "fund_key", "date", "transaction_type", "amount_inr")
 
 
+class ProcessedInputs(Inputs):
+    """Tables over a processed folder. Its cleaned data sets are read as they are; its prices are the merged ones."""
+
+    @cached_property
+    def prices(self) -> DataFrame:
+        """The main history merged with the per-scheme files."""
+        return self._cleaned("nav_history", columns("amfi_code string, date date, nav double"))
+
+    @cached_property
+    def combined_prices(self) -> DataFrame:
+        """The same as ``prices``."""
+        return self.prices
+
+    @cached_property
+    def transactions(self) -> DataFrame:
+        """The cleaned transactions."""
+        return self._cleaned("investor_transactions", {**EXTRACTS["investor_transactions"], "transaction_date": "date"})
+
+    @cached_property
+    def performance(self) -> DataFrame:
+        """The cleaned performance sheet."""
+        return self._cleaned("scheme_performance", {**EXTRACTS["scheme_performance"], **SUPPLIED_METRICS})
+
+    def _cleaned(self, name: str, declared: Columns) -> DataFrame:
+        """As in the warehouse, a data set that wasn't delivered is empty."""
+        path = f"{self.folder}/{name}.csv"
+        if not paths.exists(self.spark, path):
+            return empty_table(self.spark, declared)
+        return read_csv(self.spark, path, declared).select(*declared)
+
+
 class _OnDemand(dict):
     def __init__(self, **builders: Callable[[], DataFrame]):
         self.builders = builders
