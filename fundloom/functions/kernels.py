@@ -99,3 +99,61 @@ def trailing_percentiles(series: pa.Array, window_days: int, fraction: float) ->
         percentiles[tested] = below + (above - below) * (position % 1)
         found.append(pa.array(percentiles, mask=np.isnan(percentiles)))
     return pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)], dtype=np.int32), pa.concat_arrays(found))
+
+
+def robust_scores(series: pa.Array, window: int, least_deviation: float) -> pa.Array:
+    """Each list entry's distance from the median of the ``window`` before it, in their median absolute deviations.
+
+    It is null until there are that many, and where they deviate by ``least_deviation`` or less.
+    """
+    found = []
+    for entries in series:
+        values = entries.values.to_numpy()
+        scores = np.full(len(values), np.nan)
+        if len(values) > window:
+            earlier = np.lib.stride_tricks.sliding_window_view(values[:-1], window)
+            middle = np.median(earlier, axis=1)
+            deviation = np.median(np.abs(earlier - middle[:, None]), axis=1)
+            np.divide(values[window:] - middle, deviation, out=scores[window:], where=deviation > least_deviation)
+        found.append(pa.array(scores, mask=np.isnan(scores)))
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)], dtype=np.int32), pa.concat_arrays(found))
+
+
+def fit_mixtures(series: pa.Array, parts: np.ndarray) -> pa.StructArray:
+    """For equally long lists that vary: the weights of the closest mixture of the rows of ``parts``, and its fit."""
+    targets = series.flatten().to_numpy().reshape(len(series), -1)
+    targets, parts = (rows - rows.mean(axis=1, keepdims=True) for rows in (targets, parts))
+    among, shared, own = parts @ parts.T, targets @ parts.T, (targets * targets).sum(axis=1)
+    weights = np.array([nearest_mixture((among - row - row[:, None]) / size + 1) for row, size in zip(shared, own)])
+    unexplained = np.square(targets - weights @ parts).sum(axis=1) / own
+    lists = pa.ListArray.from_arrays(np.arange(len(weights) + 1, dtype=np.int32) * len(parts), weights.ravel())
+    fields = {"weights": lists, "fund_variance": own / targets.shape[1], "r_squared": 1 - unexplained}
+    return pa.RecordBatch.from_pydict(fields).to_struct_array()
+
+
+def nearest_mixture(products: np.ndarray, tolerance: float = 1e-10) -> np.ndarray:
+    """Weights of the point nearest to 0 in the convex hull of points with these dot products (Wolfe, 1976).
+
+    The point that promises most joins the mixture, which then moves to the best place that its members span. A member
+    whose weight would turn negative on the way leaves.
+    """
+    weights = np.zeros(len(products))
+    weights[products.diagonal().argmin()] = 1
+    previous = np.inf
+    while True:
+        pulls = products @ weights
+        distance = weights @ pulls
+        if distance - pulls.min() <= tolerance or not tolerance < distance < previous:
+            return weights / weights.sum()
+        previous, members = distance, np.union1d(np.flatnonzero(weights), pulls.argmin())
+        while True:
+            lifted = products[np.ix_(members, members)] + distance
+            scale = lifted.diagonal() ** -0.5
+            best = np.linalg.lstsq(lifted * scale * scale[:, None], scale, rcond=None)[0] * scale
+            step = best / best.sum() - weights[members]
+            room = np.divide(weights[members], -step, out=np.full(len(members), np.inf), where=step < 0)
+            weights[members] = np.maximum(weights[members] + min(room.min(), 1) * step, 0)
+            if room.min() >= 1:
+                break
+            weights[members[room.argmin()]] = 0
+            members = np.delete(members, room.argmin())

@@ -5,10 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from fundloom.models import forecast
 from fundloom.operators import (
     accounting,
+    attribution,
+    backtest,
     benchmarks,
     correlation,
     market,
     performance,
+    price_alerts,
     recommend,
     returns,
     risk,
@@ -189,3 +192,20 @@ def fund_asset_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fund's month-end value, and its change split into purchases, redemptions and market movement."""
     inputs = Inputs(spark, data_dir)
     return accounting.fund_asset_rollforward(inputs.transactions, inputs.prices)
+
+
+def scorecard_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scorecard at every past quarter end, with each fund's and each quintile's return in the next quarter."""
+    inputs = Inputs(spark, data_dir)
+    return backtest.scorecard_backtest(performance.daily_figures(inputs.prices, inputs.benchmarks), inputs.master)
+
+
+def nav_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every jump, frozen stretch, gap and stopped feed in the cleaned prices."""
+    return price_alerts.price_alerts(Inputs(spark, data_dir).returns)
+
+
+def fund_style_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mix of sub-categories that best reproduces each fund's returns, beside the one that it declares."""
+    inputs = Inputs(spark, data_dir)
+    return attribution.style_analysis(inputs.prices, inputs.master)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.models import lapse, picks, segments
-from fundloom.operators import accounting, investor_lifecycle, investors, positions, risk
+from fundloom.operators import accounting, investor_lifecycle, investor_statements, investors, positions, risk
+from fundloom.operators.cleaning import dedupe_nav_keep_last
 from fundloom.plans.inputs import Inputs
 from fundloom.session import scratch_folder, stored
 from fundloom.sources.data_sets import replace_table
@@ -122,3 +123,15 @@ def investor_portfolio_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     prices = stored(inputs.prices)
     return risk.investor_portfolio_risk(positions.investor_positions(inputs.transactions, prices), prices)
+
+
+def nav_restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each investor is owed, or received in excess, for having dealt at prices that were later restated."""
+    inputs = Inputs(spark, data_dir)
+    return investor_statements.restatement_impact(inputs.transactions, dedupe_nav_keep_last(inputs.raw("nav_history")))
+
+
+def investor_fee_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fees that each fund's expense ratio accrued on each investor's holding, per year."""
+    inputs = Inputs(spark, data_dir)
+    return investor_statements.fee_statement(inputs.transactions, inputs.prices, inputs.master)

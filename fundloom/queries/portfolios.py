@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundloom.operators import holdings, overlap
+from fundloom.operators import attribution, holdings, overlap
 from fundloom.operators.common import stack
 from fundloom.plans.inputs import Inputs
 
@@ -59,3 +59,8 @@ def portfolio_overlap_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def portfolio_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each fund's portfolio that changed from one snapshot to the next."""
     return holdings.portfolio_turnover(Inputs(spark, data_dir).holdings)
+
+
+def sector_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fund's return against the average fund's between snapshots, by sector allocation and stock selection."""
+    return attribution.sector_attribution(Inputs(spark, data_dir).holdings)
