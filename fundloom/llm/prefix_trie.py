@@ -16,14 +16,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundloom.llm.frames import whole_text
-from fundloom.operators.joins import salted_join
-from fundloom.session import stored
+from fundloom.operators import joins
+from fundloom.session import measured, stored
 
 TURNS_PER_BLOCK = 1 << 12
 IDS_PER_PAGE = 1 << 16
 
 _HALVES = ("high", "low")
-_BLOCK = ["conv_id", "block"]
 
 
 class PrefixTrie(NamedTuple):
@@ -40,6 +39,19 @@ class PrefixTrie(NamedTuple):
     ends: DataFrame
 
 
+class Span(NamedTuple):
+    """The lowest and highest position that any conversation has, or None."""
+
+    lowest: int | None
+    highest: int | None
+
+    def blocked(self, rows: DataFrame, position: Column) -> DataFrame:
+        """Add the ``block`` of each row's position, unless one holds them all. Null counts as the lowest."""
+        if self.highest is None or self.highest - self.lowest < TURNS_PER_BLOCK:
+            return rows
+        return rows.withColumn("block", _block_of(F.coalesce(position, F.lit(self.lowest))))
+
+
 def build_prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> PrefixTrie:
     """The trie of the rows (conv_id, turn, role, text), whose ids and turns are integers.
 
@@ -48,48 +60,56 @@ def build_prefix_trie(turns: DataFrame, conversations: DataFrame | None = None)
     belong to no conversation. ``conversations`` may list further ids; those without turns end at the root. Other
     columns are ignored. Without any conversation there is no node, not even a root.
     """
-    steps = stored(_steps(turns))
-    ends = stored(_end_lists(steps, conversations))
+    steps = _steps(turns)
+    ends, found = measured(_end_lists(steps, conversations), stored, deepest=F.max("depth"))
+    depths = Span(0, found["deepest"])
     sequences = ends.groupBy("node").agg(
         F.min(F.col("conv_ids")[0]).alias("conv_id"),
         F.max("depth").alias("depth"),
         F.sum(F.size("conv_ids")).alias("weight"),
     )
-    prefixes = stored(_weighted_prefixes(steps, sequences))
+    prefixes = stored(_weighted_prefixes(steps, sequences, depths))
     leaves = sequences.join(prefixes.select(F.col("parent").alias("node")).distinct(), "node", "left_anti")
-    nodes = stored(_aggregated(prefixes, leaves))
-    parents = nodes.where(F.col("n_children") > 0).select("node", "conv_id").toDF("parent", "parent_conv_id")
-    return PrefixTrie(salted_join(nodes, parents, "parent", spread_by="node", how="left"), ends.drop("depth"))
+    return PrefixTrie(_with_parents(_aggregated(prefixes, leaves, depths)), ends.drop("depth"))
+
 
+def turn_span(turns: DataFrame) -> Span:
+    """The lowest and the highest ``turn`` of a table."""
+    return Span(*turns.agg(F.min("turn"), F.max("turn")).first())
 
-def with_depth(turns: DataFrame, ties: Sequence[str]) -> DataFrame:
+
+def with_depth(turns: DataFrame, ties: Sequence[str], span: Span) -> DataFrame:
     """Add each row's ``depth`` in its conversation, from 1: by ``turn`` with null first, and then by ``ties``."""
-    rows = turns.withColumns({"block": F.coalesce(_block_of("turn"), F.lit(-(2**63))), "one": F.lit(1)})
+    rows = span.blocked(turns.withColumn("one", F.lit(1)), F.col("turn"))
     return _accumulated(rows, ["turn", *ties], {"depth": "one"}).drop("block", "one")
 
 
-def _block_of(position: str) -> Column:
-    return F.shiftright(F.col(position).cast("bigint"), TURNS_PER_BLOCK.bit_length() - 1)
+def _block_of(position: Column) -> Column:
+    return F.shiftright(position.cast("bigint"), TURNS_PER_BLOCK.bit_length() - 1)
+
+
+def _piece(rows: DataFrame) -> list[str]:
+    """The key of as much of a conversation as one task may hold."""
+    return ["conv_id", "block"] if "block" in rows.columns else ["conv_id"]
 
 
 def _accumulated(
     rows: DataFrame, order: Sequence[Column | str], totals: Mapping[str, str], xor: bool = False
 ) -> DataFrame:
-    """Add running sums, or exclusive ors, along each conversation by ``block`` and ``order``.
+    """Add running sums, or exclusive ors, along each conversation. Its blocks, if any, are added up separately."""
+    total, piece = F.bit_xor if xor else F.sum, _piece(rows)
+    so_far = Window.partitionBy(piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = rows.withColumns({name: total(value).over(so_far) for name, value in totals.items()})
+    if "block" not in piece:
+        return within
 
-    Blocks are added up separately. Only those after a conversation's first have anything carried into them.
-    """
-    total = F.bit_xor if xor else F.sum
     carried = {name: f"carried_{name}" for name in totals}
     earlier = Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = rows.groupBy(_BLOCK).agg(*(total(value).alias(name) for name, value in totals.items()))
-    carries = blocks.select(*_BLOCK, *(total(name).over(earlier).alias(carried[name]) for name in totals)).dropna()
-
-    so_far = Window.partitionBy(_BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within = rows.withColumns({name: total(value).over(so_far) for name, value in totals.items()})
+    blocks = rows.groupBy(piece).agg(*(total(value).alias(name) for name, value in totals.items()))
+    carries = blocks.select(*piece, *(total(name).over(earlier).alias(carried[name]) for name in totals)).dropna()
     parts = {name: (F.col(name), F.coalesce(carried[name], F.lit(0))) for name in totals}
     combined = {name: own.bitwiseXOR(carry) if xor else own + carry for name, (own, carry) in parts.items()}
-    return within.join(carries, _BLOCK, "left").withColumns(combined).drop(*carried.values())
+    return within.join(carries, piece, "left").withColumns(combined).drop(*carried.values())
 
 
 def _node_key(halves: Sequence[Column]) -> Column:
@@ -104,7 +124,8 @@ def _steps(turns: DataFrame) -> DataFrame:
         F.regexp_count(whole_text(), F.lit(r"[^\x20\x09-\x0D]+")).cast("bigint").alias("n_tokens"),
         *(F.xxhash64(F.lit(half), whole_text("role"), whole_text()).alias(half) for half in _HALVES),
     )
-    placed = with_depth(digests, _HALVES)
+    digests, found = measured(digests, stored, lowest=F.min("turn"), highest=F.max("turn"))
+    placed = with_depth(digests, _HALVES, Span(**found))
     return placed.select("conv_id", "depth", "n_tokens", *(F.xxhash64("depth", half).alias(half) for half in _HALVES))
 
 
@@ -120,10 +141,11 @@ def _end_lists(steps: DataFrame, conversations: DataFrame | None) -> DataFrame:
     return whole.groupBy("node", "depth", page).agg(F.sort_array(F.collect_list("conv_id")).alias("conv_ids"))
 
 
-def _weighted_prefixes(steps: DataFrame, sequences: DataFrame) -> DataFrame:
+def _weighted_prefixes(steps: DataFrame, sequences: DataFrame, depths: Span) -> DataFrame:
     """Every prefix of every distinct sequence, the empty one too. Its smallest conversation stands for a sequence."""
-    chosen = sequences.select("conv_id", "weight", F.explode(F.sequence(F.lit(0), _block_of("depth"))).alias("block"))
-    paths = steps.withColumn("block", _block_of("depth")).join(chosen, _BLOCK)
+    pieces = sequences.withColumn("block", F.explode(F.sequence(F.lit(0), _block_of(F.col("depth")))))
+    steps = depths.blocked(steps, F.col("depth"))
+    paths = steps.join(pieces.select(*_piece(steps), "weight"), _piece(steps))
     prefixes = _accumulated(paths, ["depth"], {f"all_{half}": half for half in _HALVES}, xor=True).select(
         _node_key([F.col(f"all_{half}") for half in _HALVES]).alias("node"),
         _node_key([F.col(f"all_{half}").bitwiseXOR(F.col(half)) for half in _HALVES]).alias("parent"),
@@ -136,7 +158,7 @@ def _weighted_prefixes(steps: DataFrame, sequences: DataFrame) -> DataFrame:
     return prefixes.unionByName(sequences.withColumns(root), allowMissingColumns=True)
 
 
-def _aggregated(prefixes: DataFrame, leaves: DataFrame) -> DataFrame:
+def _aggregated(prefixes: DataFrame, leaves: DataFrame, depths: Span) -> DataFrame:
     """The nodes with their subtrees' figures.
 
     Each node's own figures are booked on the sequence of its smallest member. Every node of a subtree then lies on just
@@ -151,7 +173,7 @@ def _aggregated(prefixes: DataFrame, leaves: DataFrame) -> DataFrame:
         leaves.select("conv_id", "depth", F.lit(1).alias("leaf")),
     )
     entries = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), bookings, prefixes)
-    entries = entries.fillna(0, subset=["saving", "leaf"]).withColumn("block", -_block_of("depth"))
+    entries = depths.blocked(entries.fillna(0, subset=["saving", "leaf"]), -F.col("depth"))
     is_prefix = F.col("weight").isNotNull()
     tails = _accumulated(entries, [F.desc("depth"), is_prefix], {"n_leaves": "leaf", "saved_tokens": "saving"})
     return (
@@ -164,3 +186,12 @@ def _aggregated(prefixes: DataFrame, leaves: DataFrame) -> DataFrame:
             *(F.sum(F.when(is_prefix, F.col(name))).alias(name) for name in ("n_leaves", "saved_tokens")),
         )
     )
+
+
+def _with_parents(nodes: DataFrame) -> DataFrame:
+    """The root, or a common opening, can be the parent of most nodes. Its children are then salted."""
+    nodes, found = measured(nodes, stored, most_children=F.coalesce(F.max("n_children"), F.lit(0)))
+    parents = nodes.where(F.col("n_children") > 0).select("node", "conv_id").toDF("parent", "parent_conv_id")
+    if found["most_children"] > joins.ROWS_PER_PIECE:
+        return joins.salted_join(nodes, parents, "parent", spread_by="node", how="left")
+    return nodes.join(parents, "parent", "left")
