@@ -20,22 +20,35 @@ DIGITS = "0123456789"
 HEX_LETTERS = "abcdef"
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
-# Dates are permuted among the 73,049 days of the years 1900 to 2099, which are numbered with these two radices.
-_FIRST_DAY = datetime.date(1900, 1, 1)
-_DAY_RADICES = (17, 4297)
-
-# Each written shape of a date and how it is read. Slashes mean month first; dots and dashes mean day first.
-_DATE_SHAPES = {
-    r"\d{4}-\d\d-\d\d": "yyyy-MM-dd",
-    r"\d{4}/\d\d/\d\d": "yyyy/MM/dd",
-    r"\d\d/\d\d/\d{4}": "MM/dd/yyyy",
-    r"\d\d\.\d\d\.\d{4}": "dd.MM.yyyy",
-    r"\d\d-\d\d-\d{4}": "dd-MM-yyyy",
+# Dates are permuted within the 50 four-year cycles from 1900 to 2099.
+_FIRST_YEAR, _CYCLES = 1900, 50
+
+# The countries that have bank account numbers of each length.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
 }
 
-# The days of a common year from the 13th of each month on, as "13/01/,14/01/,...".
-_COMMON_YEAR = [_FIRST_DAY + datetime.timedelta(days) for days in range(365)]
-_LATE_DAYS = ",".join(f"{date:%d/%m/}" for date in _COMMON_YEAR if date.day > 12)
+# Country codes by the digits that complete a national phone number. All other countries are taken to need ten.
+_NATIONAL_DIGITS = {8: "45|47|65|852", 9: "27|31|32|33|34|41|46|48|61|351|353|420", 10: r"\d{1,3}"}
+
+# What continues a word. Scripts without case, such as Chinese, put no space around a number.
+_WORD = r"\p{Lu}\p{Ll}\d"
 
 
 class Format(NamedTuple):
@@ -89,11 +102,12 @@ def _luhn_digit(payload: Column) -> Column:
 
 
 def _card(value: Column, cipher: Feistel) -> Column:
-    """The first digit, which names the network, stays. The check digit is computed anew."""
+    """The first digit stays, and after 1 or 2 the second, lest it look like a year. The check digit is new."""
 
     def pseudonym(digits: Column) -> Column:
         payload = F.left(digits, F.length(digits) - 1)
-        moved = F.concat(F.left(digits, F.lit(1)), _permute(F.substr(payload, F.lit(2)), cipher, F.lit("card")))
+        kept = F.when(digits.rlike("^[12]"), 2).otherwise(1)
+        moved = F.concat(F.left(digits, kept), _permute(F.substr(payload, kept + 1), cipher, F.lit("card")))
         checked = let(moved, lambda new: F.concat(new, _luhn_digit(new)))
         return F.when(digits.endswith(_luhn_digit(payload)), _refill(value, DIGITS, checked))
 
@@ -152,30 +166,46 @@ def _ip_address(value: Column, cipher: Feistel) -> Column:
     return F.when(valid, F.array_join(written, "."))
 
 
-def _date(value: Column, cipher: Feistel) -> Column:
-    """A day gets the same pseudonym in each of ``_DATE_SHAPES``."""
-    first_day, (high, low) = F.lit(_FIRST_DAY), _DAY_RADICES
-
-    def by_shape(convert: Callable[[str], Column]) -> Column:
-        return F.coalesce(*(F.when(value.rlike(shape), convert(layout)) for shape, layout in _DATE_SHAPES.items()))
-
-    def pseudonym(day: Column) -> Column:
-        moved = cipher(F.array(F.floor(day / low), day % low), F.lit([high, low]), F.lit("date"))
-        date = F.date_add(first_day, let(moved, lambda new: new[0] * low + new[1]).cast("int"))
-        written = let(date, lambda new: by_shape(lambda layout: F.date_format(new, layout)))
-        return F.when(day.between(0, high * low - 1), written)
+def _cycle_days() -> list[str]:
+    """The days of a cycle as "<year in cycle>-<month>-<day>", listed apart for each look that a date can have."""
+    days = [datetime.date(2000, 1, 1) + datetime.timedelta(number) for number in range(4 * 365 + 1)]
+    looks = {day: 3 * (day.month > 9) + (day.day > 9) + (day.day > 12) for day in days}
+    return [",".join(f"{day.year % 4}-{day.month}-{day.day}" for day in days if looks[day] == n) for n in range(6)]
 
-    read = let(F.datediff(by_shape(lambda layout: F.try_to_date(value, layout)), first_day), pseudonym)
-    return F.coalesce(read, _day_first_date(value, cipher))
 
+def _date(value: Column, cipher: Feistel) -> Column:
+    """Slashes mean month first wherever that is possible, and dots and dashes day first.
 
-def _day_first_date(value: Column, cipher: Feistel) -> Column:
-    """A date with slashes that can only be day first, such as 25/12/1990, stays among those."""
-    day, year = F.find_in_set(F.left(value, F.lit(6)), F.lit(_LATE_DAYS)), F.right(value, F.lit(4)).try_cast("int")
-    days = F.split(F.lit(_LATE_DAYS), ",")
-    moved = cipher(F.array(day - 1, year - 1900), F.array(F.size(days), F.lit(200)), F.lit("day first"))
-    written = let(moved, lambda new: F.concat(days[new[0]], (new[1] + 1900).cast("string")))
-    return F.when((day > 0) & year.between(1900, 2099), written)
+    Days and months of one digit stay so, and so do days after the 12th. A day therefore gets the same pseudonym in
+    every spelling, and each spelling is still read the same way afterwards.
+    """
+    parts = F.split(value, "[-./]")
+    month_first = value.contains("/") & (parts[0].cast("int") <= 12)
+    # Which of year, month and day each written part is.
+    roles = F.when(F.length(parts[0]) == 4, F.lit([0, 1, 2])).when(month_first, F.lit([1, 2, 0]))
+    roles = roles.otherwise(F.lit([2, 1, 0]))
+    year, month, day = (parts[F.array_position(roles, role) - 1].cast("int") for role in range(3))
+    name = F.concat_ws("-", year % 4, month, day)
+
+    def pseudonym(alike: Column) -> Column:
+        def moved(digits: Column, attempt: Column) -> Column:
+            # 1900 had no 29 February, so a date that lands on it moves once more.
+            due = (attempt == 1) | (digits[1] == 0) & (alike[digits[0]] == "0-2-29")
+            return F.when(due, cipher(digits, F.array(F.size(alike), F.lit(_CYCLES)), F.lit("date"))).otherwise(digits)
+
+        def written(digits: Column) -> Column:
+            in_cycle = F.split(alike[digits[0]], "-").cast("array<int>")
+            new = F.array(_FIRST_YEAR + 4 * digits[1] + in_cycle[0], in_cycle[1], in_cycle[2])
+            numbers = F.zip_with(parts, roles, lambda part, role: F.lpad(new[role], F.length(part), F.lit("0")))
+            return _refill(value, DIGITS, F.array_join(numbers, ""))
+
+        start = F.array(F.array_position(alike, name) - 1, F.floor((year - _FIRST_YEAR) / 4))
+        return F.aggregate(F.lit([1, 2]), start, moved, written)
+
+    listed = F.filter(F.lit(_cycle_days()), lambda days: F.find_in_set(name, days) > 0)
+    valid = year.between(_FIRST_YEAR, _FIRST_YEAR + 4 * _CYCLES - 1)
+    valid &= F.concat_ws("-", year, month, day).try_cast("date").isNotNull()
+    return F.when(valid, let(F.split(listed[0], ","), pseudonym))
 
 
 def _phone(value: Column, cipher: Feistel) -> Column:
@@ -200,20 +230,30 @@ def _hex_secret(value: Column, cipher: Feistel) -> Column:
     return _refill(value, DIGITS + HEX_LETTERS, _permute(F.lower(value), cipher, F.lit("secret"), HEX_LETTERS))
 
 
-# Where several patterns match at one place, the first wins.
+_IBANS = [
+    *(rf"(?:{'|'.join(codes.split())})\d\d(?: ?[A-Z\d]){{{size - 4}}}" for size, codes in _IBAN_COUNTRIES.items()),
+    r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}| [A-Z\d]{4}(?: \d{4}){1,6}(?: \d{1,3})?)",
+]
+_PHONES = [
+    # An international number ends with the group that completes it, whatever number follows.
+    *(rf"\+(?:{codes})(?=[ .-])(?:[ .-]?\d){{{digits}}}\d*+" for digits, codes in _NATIONAL_DIGITS.items()),
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[ .-]\d{3}[.-])\d{4}",
+    # With spaces alone, the last group mustn't begin a date or a card number.
+    r"\d{3} \d{3} \d{4}(?![-./]\d|(?: \d{4}){3}(?! ?\d))",
+    r"\+\d{8,15}|\+\d{1,3}(?:[ .-]\d{1,9}){1,5}",
+]
+_CARDS = r"\d{13,19}|(?!19|20)(?:\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})"
+
+# Where several patterns match at one place, the first wins. No value holds a line feed, a comma or a semicolon.
 FORMATS: Mapping[str, Format] = {
-    "email": Format(r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[A-Za-z\d-]{1,63}+\.){1,8}[A-Za-z]{2,24}", _email),
+    "email": Format(rf"[{_WORD}][{_WORD}._%+-]{{0,63}}+@(?:[A-Za-z\d-]{{1,63}}+\.){{1,8}}[A-Za-z]{{2,24}}", _email),
     "hex_secret": Format(r"[\da-fA-F]{32,128}+", _hex_secret),
-    "iban": Format(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}| [A-Z\d]{4}(?: \d{4}){1,6}(?: \d{1,3})?)", _iban),
-    "card": Format(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
+    "iban": Format(rf"(?=[A-Z]{{2}}\d)(?:{'|'.join(_IBANS)})", _iban),
+    "card": Format(_CARDS, _card),
     "ssn": Format(r"\d{3}-\d\d-\d{4}", _social_security_number),
     "ip_address": Format(r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)", _ip_address),
-    "date": Format("|".join(_DATE_SHAPES), _date),
-    "phone": Format(
-        r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[ .-]\d{3}[.-])\d{4}"
-        r"|\+\d{8,15}|\+\d{1,3}[ .-]\d{7,12}|\+\d{1,3}(?:[ .-]\d{1,8}){2,5}",
-        _phone,
-    ),
+    "date": Format(r"\d{4}(?:-\d\d-|/\d\d/)\d\d|(?:\d\d?/\d\d?/|\d\d\.\d\d\.|\d\d-\d\d-)\d{4}", _date),
+    "phone": Format("|".join(_PHONES), _phone),
 }
 
 
@@ -225,6 +265,9 @@ def pseudonymize(documents: DataFrame, secret: str, formats: Mapping[str, Format
     is its own pseudonym with a chance of one in the size of its format. Whoever knows the secret, or can read its
     digest in the query plan, can ``reidentify`` the text.
 
+    Candidates may overlap, and each is validated, so a look-alike never hides a value within or beside it. Of valid
+    ones that overlap, the first is replaced.
+
     Every row is kept and only ``text`` is read; the results replace columns of the same name. A null text stays null
     and an empty one empty, with no pseudonyms. A text never changes its length.
     """
@@ -238,7 +281,9 @@ def reidentify(documents: DataFrame, secret: str, formats: Mapping[str, Format]
 
 def _rewritten(text: Column, cipher: Feistel, formats: Mapping[str, Format]) -> Column:
     alternatives = "|".join(found.pattern for found in formats.values())
-    candidate = rf"(?<![\p{{L}}\d])(?:{alternatives})(?:(?![\p{{L}}\d])|(?=T\d\d:))"
+    # Looking ahead consumes nothing, which finds a candidate wherever one begins, also within another.
+    candidate = rf"(?<![{_WORD}])(?=({alternatives})(?:(?![{_WORD}])|(?=T\d\d:)))"
+    no_kinds = F.array().cast("array<string>")
 
     def judged(value: Column) -> Column:
         def add_format(cases: Column, kind: str) -> Column:
@@ -248,18 +293,39 @@ def _rewritten(text: Column, cipher: Feistel, formats: Mapping[str, Format]) ->
 
         return reduce(add_format, reversed(formats), F.lit(None))
 
-    def result(new_text: Column, kinds: Column) -> Column:
+    def progress(done: Column, kinds: Column, ahead: Column) -> Column:
+        """The text so far, which runs ``ahead`` of the pieces by the rest of the last replaced value."""
+        return F.struct(done.alias("text"), kinds.alias("kinds"), ahead.alias("ahead"))
+
+    def advance(so_far: Column, piece: Column) -> Column:
+        def past(done: Column, kinds: Column, covered: Column) -> Column:
+            rest = F.substr(piece["text"], covered + 1)
+            return progress(F.concat(done, rest), kinds, F.greatest(covered - F.length(piece["text"]), F.lit(0)))
+
+        def replaced(found: Column) -> Column:
+            done = F.concat(so_far["text"], found["pseudonym"])
+            kinds = F.concat(so_far["kinds"], F.array(found["kind"]))
+            return F.when(found["pseudonym"].isNotNull(), past(done, kinds, F.length(found["value"])))
+
+        attempt = F.when(so_far["ahead"] == 0, let(let(piece["value"], judged), replaced))
+        return F.coalesce(attempt, past(so_far["text"], so_far["kinds"], so_far["ahead"]))
+
+    def spliced(clause: Column) -> Column:
+        # The text is cut where candidates begin. The space keeps the piece before a candidate at the very start.
+        padded = F.concat(F.lit(" "), clause)
+
+        def through(cut: Column) -> Column:
+            values = F.regexp_extract_all(padded, F.lit(candidate), 1)
+            pieces = F.arrays_zip(F.slice(cut, 2, F.size(cut)), values).cast("array<struct<text string, value string>>")
+            return F.aggregate(pieces, progress(F.substr(cut[0], F.lit(2)), no_kinds, F.lit(0)), advance)
+
+        # Every format has a digit or an at sign, and looking for one is far cheaper than looking for the formats.
+        untouched = progress(clause, no_kinds, F.lit(0))
+        return F.when(clause.rlike(r"[\d@]"), let(F.split(padded, candidate), through)).otherwise(untouched)
+
+    def result(clauses: Column) -> Column:
+        kinds = F.coalesce(F.flatten(clauses["kinds"]), no_kinds)
         found = F.size(kinds).alias("n_pseudonyms"), F.array_sort(F.array_distinct(kinds)).alias("pseudonym_kinds")
-        return F.struct(new_text.alias("text"), *found)
-
-    def spliced(values: Column) -> Column:
-        parts = F.zip_with(
-            F.split(text, candidate),
-            values,
-            lambda before, one: F.concat(before, F.coalesce(one["pseudonym"], one["value"], F.lit(""))),
-        )
-        return result(F.array_join(parts, ""), F.filter(values, lambda one: one["pseudonym"].isNotNull())["kind"])
-
-    # Every format has a digit or an at sign, and looking for one is far cheaper than looking for the formats.
-    values = F.transform(F.regexp_extract_all(text, F.lit(candidate), 0), judged)
-    return F.when(text.rlike(r"[\d@]"), let(values, spliced)).otherwise(result(text, F.array().cast("array<string>")))
+        return F.struct(F.array_join(clauses["text"], "").alias("text"), *found)
+
+    return let(F.transform(F.regexp_extract_all(text, F.lit(r"[^\n,;]*+[\n,;]?"), 0), spliced), result)

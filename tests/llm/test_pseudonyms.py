@@ -1,10 +1,12 @@
 """Format-preserving pseudonyms. All names, numbers and secrets here are made up for the tests."""
 
 import datetime
+import hashlib
 import itertools
 import re
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from fundloom.llm.feistel import Feistel
@@ -17,6 +19,8 @@ VALUES = {
     "3782-822463-10005": "card",
     "DE89370400440532013000": "iban",
     "GB82 WEST 1234 5698 7654 32": "iban",
+    "BE68 5390 0754 7034": "iban",
+    "FR14 2004 1010 0505 0001 3M02 606": "iban",
     "078-05-1120": "ssn",
     "899-99-9999": "ssn",
     "192.0.2.17": "ip_address",
@@ -24,6 +28,11 @@ VALUES = {
     "02/29/1984": "date",
     "29.02.1984": "date",
     "25/12/1990": "date",
+    "1990-12-25": "date",
+    "3/7/1990": "date",
+    "1990/03/07": "date",
+    "202 555 0143": "phone",
+    "+33 6 12 34 56 78": "phone",
     "+1 (202) 555-0143": "phone",
     "202-555-0143": "phone",
     "(202) 555 0143": "phone",
@@ -52,6 +61,17 @@ def pseudonym(rewritten):
     return {text: row.text for text, row in zip(TEXTS, rewritten)}
 
 
+def plain_feistel(digits, radices, secret, tweak="tweak"):
+    key, digits = hashlib.sha256(secret.encode()).hexdigest(), list(digits)
+    for number in range(10):
+        message = f"{key}|{tweak}|{number}|{radices}|{digits[1 - number % 2 :: 2]}|{key}"
+        seed = xxhash.xxh64_intdigest(hashlib.sha256(message.encode()).hexdigest(), 42)
+        for place in range(number % 2, len(digits), 2):
+            shift = int.from_bytes(xxhash.xxh64_digest(place.to_bytes(4, "little"), seed), "big", signed=True)
+            digits[place] = (digits[place] + shift) % radices[place]
+    return digits
+
+
 def test_the_cipher_is_a_keyed_permutation_with_an_inverse(spark):
     numerals = [list(digits) for digits in itertools.product(range(3), range(7), range(4))]
     radices, tweak = F.lit([3, 7, 4]), F.lit("tweak")
@@ -60,7 +80,7 @@ def test_the_cipher_is_a_keyed_permutation_with_an_inverse(spark):
     )
     found = moved.withColumn("back", Feistel("one", inverse=True)(F.col("one"), radices, tweak)).collect()
     assert sorted(row.one for row in found) == numerals
-    assert all(row.back == row.plain for row in found)
+    assert all(row.back == row.plain and row.one == plain_feistel(row.plain, [3, 7, 4], "one") for row in found)
     assert sum(row.one in (row.plain, row.other) for row in found) < 10
 
 
@@ -87,10 +107,27 @@ def test_equal_values_stay_linked_across_documents_and_spellings(pseudonym):
     assert pseudonym["4111 1111 1111 1111"].replace(" ", "") == card
     date = datetime.date.fromisoformat(day)
     assert (pseudonym["02/29/1984"], pseudonym["29.02.1984"]) == (f"{date:%m/%d/%Y}", f"{date:%d.%m.%Y}")
+    assert pseudonym["25/12/1990"].split("/")[::-1] == pseudonym["1990-12-25"].split("-")
+    assert pseudonym["3/7/1990"] == "{1}/{2}/{0}".format(*map(int, pseudonym["1990/03/07"].split("/")))
     assert pseudonym["+1 (202) 555-0143"] == re.sub(r"^(\d+)-", r"+1 (\1) ", pseudonym["202-555-0143"])
     assert pseudonym["Jo.Doe42@example.org"].lower() == pseudonym["jo.doe42@EXAMPLE.org"].lower()
 
 
+def test_a_value_gets_its_pseudonym_whatever_stands_beside_it(spark, pseudonym):
+    settings = ["in 2020 {}", "{} 100 EUR", "{} 24 hours", "卡号{}请", "100 200 {}", "a,{};b"]
+    expected = {setting.format(value): setting.format(pseudonym[value]) for setting in settings for value in VALUES}
+    expected |= {f"{one} {other}": f"{pseudonym[one]} {pseudonym[other]}" for one in VALUES for other in VALUES}
+    found = pseudonymize(documents(spark, expected), "secret").collect()
+    assert dict(zip(expected, (row.text for row in sorted(found)))) == expected
+
+
+def test_the_days_of_two_centuries_are_permuted_among_themselves(spark):
+    days = (datetime.date(1900, 1, 1) + datetime.timedelta(number) for number in range(73_049))
+    texts = [str(day) for day in days if day.month > 9 and 9 < day.day < 13]
+    found = pseudonymize(documents(spark, texts), "secret", {"date": FORMATS["date"]}).collect()
+    assert sorted(row.text for row in found) == texts
+
+
 def test_look_alikes_and_odd_rows(rewritten, pseudonym):
     assert [pseudonym[text] for text in (LOOK_ALIKES, None, "")] == [LOOK_ALIKES, None, ""]
     assert pseudonym[LONG] == LONG.replace("jo.doe42@EXAMPLE.org", pseudonym["jo.doe42@EXAMPLE.org"])
