@@ -9,18 +9,26 @@ at a time. Costs are negative natural logarithms.
 import string
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fundloom.llm.arrays import SPACE, Ragged, characters, lower_case, pieces, run_starts, to_texts, translate
 from fundloom.llm.frames import text_function, whole_text
 
 ORDER = 4
+
+# Up to this many symbols, the cost of every possible n-gram is worked out in advance.
 SYMBOLS = 40
 
+# The most symbols whose n-grams 63 bits can number.
+_MOST_SYMBOLS = 55_108
+
 # The letters that each character may stand for in leetspeak.
 LEETSPEAK = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "gq",
@@ -35,23 +43,43 @@ JOINING_COST = 1.0
 SPLITTING_COST = 7.0
 
 _BOUNDARY, _OTHER_LETTER = 0, 1
-_STATES = SYMBOLS ** (ORDER - 1)
 _AS_WRITTEN, _DROPPED = 0, 1
 
-# Longer stretches are decoded in parts of this length. With the number of stretches per batch it bounds memory.
-_LONGEST_STRETCH = 64
-_STRETCHES_AT_ONCE = 4096
+# Whole stretches are decoded in batches of about this many characters, which bounds memory.
+_BATCH_CHARACTERS = 1 << 15
+
+
+class SparseCosts:
+    """Witten-Bell costs over any number of symbols, indexed like an array but worked out from the n-grams seen."""
+
+    def __init__(self, ngrams: np.ndarray, counts: np.ndarray, size: int):
+        self.size = size
+        seen = pd.Series(counts, ngrams).drop(0, errors="ignore")
+        by_order = [seen.groupby(seen.index % size**order).sum() for order in range(1, ORDER + 1)]
+        self._orders = [(found, found.groupby(found.index // size).agg(["sum", "size"])) for found in by_order]
+
+    def __getitem__(self, ngrams: np.ndarray) -> np.ndarray:
+        probabilities = np.full(len(ngrams), 1 / self.size)
+        for order, (counts, contexts) in enumerate(self._orders, 1):
+            ending = ngrams % self.size**order
+            total, followers = contexts.reindex(ending // self.size, fill_value=0).to_numpy().T
+            novelty = np.maximum(followers, 1)
+            seen = counts.reindex(ending, fill_value=0).to_numpy()
+            probabilities = (seen + novelty * probabilities) / (total + novelty)
+        # Several boundaries in a row count as one.
+        return np.where(ngrams == 0, np.float32(0), -np.log(probabilities, dtype=np.float32))
 
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """The cost of each symbol after the last three of the same word, at ``costs[state * SYMBOLS + symbol]``.
+    """The cost of each symbol after the last three of the same word, at ``costs[state * size + symbol]``.
 
-    Symbol 0 is the word boundary, symbol 1 any letter outside the alphabet, and the ``alphabet`` follows.
+    Symbol 0 is the word boundary, symbol 1 any letter that training never saw, and the ``alphabet`` follows.
     """
 
     alphabet: str
-    costs: np.ndarray
+    costs: np.ndarray | SparseCosts
+    size: int
 
 
 class _Lattice(NamedTuple):
@@ -62,31 +90,28 @@ class _Lattice(NamedTuple):
     costs: np.ndarray
 
 
-def train_character_model(documents: DataFrame) -> CharacterModel:
-    """A Witten-Bell model of the words in all whole texts, over a-z and the most frequent other letters.
+def train_character_model(documents: DataFrame, max_ngrams: int = 4_000_000) -> CharacterModel:
+    """A Witten-Bell model of the words in all whole texts, over a-z and every other letter that they use.
 
+    Every task gets the model, so it keeps the ``max_ngrams`` most frequent n-grams; rarer ones back off to their ends.
     Null counts as empty text. An empty table gives the model to which all symbols are equally likely.
     """
     texts = documents.select(whole_text().alias("text"))
-    codes, counts = _totals(texts, lambda folded: folded[folded >= 128])
+    codes, counts = _columns(_totals(texts, lambda folded: folded[folded >= 128]))
     by_frequency = (chr(code) for code in codes[np.lexsort((codes, -counts))])
-    alphabet = (string.ascii_lowercase + "".join(filter(str.isalpha, by_frequency)))[: SYMBOLS - 2]
+    alphabet = (string.ascii_lowercase + "".join(filter(str.isalpha, by_frequency)))[: _MOST_SYMBOLS - 2]
+    size = max(len(alphabet) + 2, SYMBOLS)
 
     def ngrams(folded: np.ndarray) -> np.ndarray:
         symbols = _symbols(folded, alphabet)
-        return _states_before(symbols, np.arange(len(symbols))) * SYMBOLS + symbols
+        return _states_before(symbols, np.arange(len(symbols)), size) * size + symbols
 
-    counts = np.bincount(*_totals(texts, ngrams), minlength=SYMBOLS**ORDER).reshape((SYMBOLS,) * ORDER)
-    counts.flat[0] = 0
-    probabilities = np.full(SYMBOLS, 1 / SYMBOLS)
-    for forgotten in reversed(range(ORDER)):
-        seen = counts.sum(axis=tuple(range(forgotten)))
-        novelty = np.maximum(np.count_nonzero(seen, axis=-1, keepdims=True), 1)
-        probabilities = (seen + novelty * probabilities) / (seen.sum(axis=-1, keepdims=True) + novelty)
-    costs = -np.log(probabilities, dtype=np.float32).ravel()
-    # Several boundaries in a row count as one.
-    costs[0] = 0
-    return CharacterModel(alphabet, costs)
+    totals = _totals(texts, ngrams)
+    kept = totals if size**ORDER <= max_ngrams else totals.orderBy(F.desc("count"), "key").limit(max_ngrams)
+    costs = SparseCosts(*_columns(kept), size)
+    if size == SYMBOLS:
+        costs = np.concatenate([costs[part] for part in np.split(np.arange(size**ORDER), size)])
+    return CharacterModel(alphabet, costs, size)
 
 
 def deobfuscate(documents: DataFrame, model: CharacterModel) -> DataFrame:
@@ -103,23 +128,21 @@ def restore(texts: pa.Array, model: CharacterModel) -> pa.Array:
     written = characters(texts)
     codes = translate(written.values, lower_case)
     symbols = _symbols(codes, model.alphabet)
-    dropping, leet = _ambiguities(codes, symbols != _BOUNDARY, written.offsets)
-    splits = _likely_splits(codes, symbols, written.offsets, model.costs)
-    dropping[splits] = np.minimum(dropping[splits], SPLITTING_COST)
+    dropping, leet = _channel(codes, symbols, written.offsets, model)
     starts, stops = _stretches(np.flatnonzero(np.isfinite(dropping) | leet), symbols)
     restored, kept = codes.copy(), np.ones(len(codes), bool)
-    for first in range(0, len(starts), _STRETCHES_AT_ONCE):
-        begin, end = starts[first : first + _STRETCHES_AT_ONCE], stops[first : first + _STRETCHES_AT_ONCE]
+    for first, last in pairwise([*run_starts(np.cumsum(stops - starts) // _BATCH_CHARACTERS), len(starts)]):
+        begin, end = starts[first:last], stops[first:last]
         offsets = np.concatenate([[0], np.cumsum(end - begin)])
         places = np.arange(offsets[-1]) + np.repeat(begin - offsets[:-1], end - begin)
         lattice = _lattice(codes[places], symbols[places], dropping[places], leet[places])
-        chosen = _viterbi(lattice, offsets, _states_before(symbols, begin), model.costs)
+        chosen = _viterbi(lattice, offsets, _states_before(symbols, begin, model.size), model.costs, model.size)
         restored[places], kept[places] = lattice.codes[np.arange(len(places)), chosen], chosen != _DROPPED
     return to_texts(Ragged(restored, written.offsets).where(kept))
 
 
-def _totals(texts: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of the lower-cased characters and their counts. Their fixed range bounds the result."""
+def _totals(texts: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Each ``key`` of the lower-cased characters with its ``count``."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
@@ -127,27 +150,31 @@ def _totals(texts: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray]) -> tu
             keys, counts = np.unique(keys_of(folded), return_counts=True)
             yield pa.record_batch({"key": keys.astype(np.int64), "count": counts})
 
-    totals = texts.mapInArrow(count, "key bigint, count bigint").groupBy("key").sum("count").toArrow()
-    return totals[0].to_numpy(), totals[1].to_numpy()
+    return texts.mapInArrow(count, "key bigint, count bigint").groupBy("key").agg(F.sum("count").alias("count"))
+
+
+def _columns(bounded: DataFrame) -> list[np.ndarray]:
+    return [column.to_numpy() for column in bounded.toArrow().columns]
 
 
 def _symbols(codes: np.ndarray, alphabet: str) -> np.ndarray:
     def symbol(character: str) -> int:
         return alphabet.find(character) + _OTHER_LETTER + 1 if character.isalpha() else _BOUNDARY
 
-    return translate(codes, symbol, np.uint8)
+    return translate(codes, symbol, np.min_scalar_type(len(alphabet) + _OTHER_LETTER))
 
 
-def _states_before(symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
+def _states_before(symbols: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
     """The model's state at some places if everything before them is read as written."""
     states = np.zeros(len(places), np.int64)
     for back in range(ORDER - 1, 0, -1):
-        states = _advance(states, symbols.take(places - back, mode="wrap"))
+        earlier = symbols.take(places - back, mode="wrap")
+        states = (states * size + earlier) * (earlier != _BOUNDARY)
     return states
 
 
-def _advance(states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    return np.where(symbols == _BOUNDARY, 0, (states * SYMBOLS + symbols) % _STATES)
+def _advance(states: np.ndarray, symbols: np.ndarray, size: int) -> np.ndarray:
+    return np.where(symbols == _BOUNDARY, 0, (states * size + symbols) % size ** (ORDER - 1))
 
 
 def _leet_letters() -> np.ndarray:
@@ -181,18 +208,38 @@ def _ambiguities(codes: np.ndarray, letter: np.ndarray, offsets: np.ndarray) ->
     return dropping, leet & (~alone | np.roll(joinable, 1) | np.roll(joinable, -1))
 
 
-def _likely_splits(codes: np.ndarray, symbols: np.ndarray, offsets: np.ndarray, model: np.ndarray) -> np.ndarray:
-    """The spaces that may split a word: those whose removal would pay, with everything around them as written."""
-    between_letters = (codes == SPACE) & (np.roll(symbols, 1) != _BOUNDARY) & (np.roll(symbols, -1) != _BOUNDARY)
+def _channel(
+    codes: np.ndarray, symbols: np.ndarray, offsets: np.ndarray, model: CharacterModel
+) -> tuple[np.ndarray, np.ndarray]:
+    """``_ambiguities`` together with the spaces that may split a word.
+
+    Near a disguise that is every space between letters, and the search decides. In plain text the letters around a
+    space are known, so it is one only if its removal would pay.
+    """
+    letter = symbols != _BOUNDARY
+    dropping, leet = _ambiguities(codes, letter, offsets)
+    between_letters = (codes == SPACE) & np.roll(letter | leet, 1) & np.roll(letter | leet, -1)
     between_letters[offsets[1:] - 1] = False
-    places = np.flatnonzero(between_letters)
-    joined, apart = _states_before(symbols, places), np.zeros(len(places), np.int64)
-    saving = model[joined * SYMBOLS + _BOUNDARY]
+    disguised, near_disguise = np.flatnonzero(leet | (dropping < DOUBLING_COST)), np.zeros(len(codes), bool)
+    row = np.searchsorted(offsets, disguised, "right")
+    for distance in range(1 - ORDER, ORDER):
+        near_disguise[np.clip(disguised + distance, offsets[row - 1], offsets[row] - 1)] = True
+    spaces = np.flatnonzero(between_letters)
+    splits = spaces[near_disguise[spaces] | (_joining_savings(spaces, symbols, model) > SPLITTING_COST)]
+    dropping[splits] = np.minimum(dropping[splits], SPLITTING_COST)
+    return dropping, leet
+
+
+def _joining_savings(spaces: np.ndarray, symbols: np.ndarray, model: CharacterModel) -> np.ndarray:
+    """What the language model saves by the removal of each space, with everything around it as written."""
+    costs, size = model.costs, model.size
+    joined, apart = _states_before(symbols, spaces, size), np.zeros(len(spaces), np.int64)
+    saving = costs[joined * size + _BOUNDARY]
     for ahead in range(1, ORDER):
-        following = symbols.take(places + ahead, mode="clip")
-        saving += model[apart * SYMBOLS + following] - model[joined * SYMBOLS + following]
-        joined, apart = _advance(joined, following), _advance(apart, following)
-    return places[saving > SPLITTING_COST]
+        following = symbols.take(spaces + ahead, mode="clip")
+        saving += costs[apart * size + following] - costs[joined * size + following]
+        joined, apart = _advance(joined, following, size), _advance(apart, following, size)
+    return saving
 
 
 def _stretches(ambiguous: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -201,11 +248,7 @@ def _stretches(ambiguous: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray,
     for _ in range(ORDER - 2):
         reach += symbols[reach - 1] != _BOUNDARY
     opens = np.flatnonzero(ambiguous >= np.concatenate([[0], reach[:-1]])[: len(reach)])
-    starts, stops = ambiguous[opens], np.maximum.reduceat(reach, opens)
-    parts = -((starts - stops) // _LONGEST_STRETCH)
-    part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-    starts = np.repeat(starts, parts) + part * _LONGEST_STRETCH
-    return starts, np.minimum(starts + _LONGEST_STRETCH, np.repeat(stops, parts))
+    return ambiguous[opens], np.maximum.reduceat(reach, opens)
 
 
 def _lattice(codes: np.ndarray, symbols: np.ndarray, dropping: np.ndarray, leet: np.ndarray) -> _Lattice:
@@ -217,7 +260,9 @@ def _lattice(codes: np.ndarray, symbols: np.ndarray, dropping: np.ndarray, leet:
     )
 
 
-def _viterbi(lattice: _Lattice, offsets: np.ndarray, states: np.ndarray, model: np.ndarray) -> np.ndarray:
+def _viterbi(
+    lattice: _Lattice, offsets: np.ndarray, states: np.ndarray, model: np.ndarray | SparseCosts, size: int = SYMBOLS
+) -> np.ndarray:
     """The reading of each character on the cheapest path through its stretch. All stretches advance in step."""
     lengths, possible = np.diff(offsets), np.isfinite(lattice.costs)
     stretches, costs, trellis = np.arange(len(lengths)), np.zeros(len(lengths)), []
@@ -228,9 +273,9 @@ def _viterbi(lattice: _Lattice, offsets: np.ndarray, states: np.ndarray, model:
         stretches, states = stretches[sources], states[sources]
         cells = offsets[stretches] + step, readings
         symbols, read = lattice.symbols[cells], readings != _DROPPED
-        costs = costs[sources] + lattice.costs[cells] + read * model[states * SYMBOLS + symbols]
-        states = np.where(read, _advance(states, symbols), states)
-        best = _cheapest(stretches * _STATES + states, costs)
+        costs = costs[sources] + lattice.costs[cells] + read * model[states * size + symbols]
+        states = np.where(read, _advance(states, symbols, size), states)
+        best = _cheapest(stretches * size ** (ORDER - 1) + states, costs)
         stretches, states, costs = stretches[best], states[best], costs[best]
         ending = np.flatnonzero(lengths[stretches] == step + 1)
         trellis.append((stretches, sources[best], readings[best], ending[_cheapest(stretches[ending], costs[ending])]))

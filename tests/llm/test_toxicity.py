@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fundloom.llm import deobfuscation
-from fundloom.llm.deobfuscation import SYMBOLS, deobfuscate, restore, train_character_model
+from fundloom.llm.deobfuscation import LEET_COST, LEETSPEAK, SYMBOLS, deobfuscate, restore, train_character_model
 from fundloom.llm.toxicity import score_toxicity, train_toxicity
 from tests.llm.corpus import VERY_LONG_WORDS, documents, edited, prose, with_clashing_columns
 from tests.support import frame
@@ -68,6 +68,41 @@ def test_viterbi_finds_the_cheapest_of_all_paths():
         assert cost(start, chosen[start:stop]) == pytest.approx(cheapest)
 
 
+def plain_restore(text, characters):
+    """One Viterbi search over the whole text, with each state's cheapest reading. On a tie it drops the least."""
+    codes, size = np.array([*map(ord, text), ord(" ")]), characters.size
+    symbols = deobfuscation._symbols(codes, characters.alphabet)
+    paths = {0: (0.0, "")}
+    channel = deobfuscation._channel(codes, symbols, np.array([0, len(codes)]), characters)
+    for written, dropping, leet in zip(f"{text} ", *channel):
+        readings = [(written, 0)] + [(letter, LEET_COST) for letter in LEETSPEAK.get(written, "") if leet]
+        steps = [(cost + float(dropping), read, state) for state, (cost, read) in paths.items() if dropping < np.inf]
+        for (state, (cost, read)), (letter, price) in itertools.product(paths.items(), readings):
+            event = state * size + (characters.alphabet.find(letter) + 2) * letter.isalpha()
+            total = cost + price + float(characters.costs[np.array([event])][0])
+            steps.append((total, read + letter, event % size**3 * letter.isalpha()))
+        steps.sort(key=lambda step: (-step[0], len(step[1])))
+        paths = {state: (cost, read) for cost, read, state in steps}
+    return min(paths.values())[1][:-1]
+
+
+def test_long_disguised_passages_are_restored_as_by_one_search_over_the_whole_text(model):
+    leetspeak = str.maketrans("aeiost", "431057")
+    passages = [f"{prose(number, 100)} stupid idiot".translate(leetspeak) for number in range(6)]
+    texts = passages + [mark.join(passage.replace(" ", "")) for passage in passages for mark in ("", ".", " ")]
+    assert min(map(len, texts)) > 450
+    expected = [plain_restore(text, model.characters) for text in texts]
+    assert restore(pa.array(texts), model.characters).to_pylist() == expected
+
+
+def test_every_letter_of_every_script_is_modelled(spark):
+    greek, russian = "ξεσκεπάζω την ψυχοφθόρα βδελυγμία", "съешь же ещё этих мягких французских булок"
+    characters = train_character_model(documents(spark, [f"{greek} {russian} idiot"] * 50))
+    assert set(greek + russian) - {" "} <= set(characters.alphabet)
+    disguised = documents(spark, ["ψυχοοοοφθόρα м я г к и х 1d10t"])
+    assert deobfuscate(disguised, characters).first().restored == "ψυχοφθόρα мягких idiot"
+
+
 @settings(deadline=None)
 @given(st.lists(st.text("ido1!$ .\né", max_size=20), min_size=1, max_size=4))
 def test_a_text_is_restored_alike_whatever_its_neighbours(model, texts):
