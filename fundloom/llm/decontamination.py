@@ -1,10 +1,11 @@
 """Finding benchmark items in documents by greedy string tiling, even where their passages are reordered or apart.
 
-Tokens are lower-cased runs of letters and digits, and a seed is a run of ``min_match`` tokens. Every tile consists of
-seeds, so a document shrinks to an excerpt of the tokens that some item's seeds cover, and only excerpts are shuffled.
+Tokens are lower-cased runs of letters and digits or, in scripts without spaces, single characters. A seed is a run of
+``min_match`` tokens, or all of a shorter item. Every tile consists of seeds, so a document shrinks to an excerpt of the
+tokens that some item's seeds cover, and only excerpts are shuffled.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from fundloom.llm.arrays import Ragged, keep_categories, ngrams, pieces, words
 from fundloom.llm.frames import packed, record, text_function, unpacked, whole_text
 from fundloom.llm.tiling import greedy_tiles
 from fundloom.operators.joins import lookup_join, salted_join
-from fundloom.session import stored
+from fundloom.session import measured, stored
 
 # A seed of more items than this is taken for part of a template.
 TEMPLATE_ITEMS = 16
@@ -24,6 +25,9 @@ TEMPLATE_ITEMS = 16
 # The filter that tasks use to skip seeds of no item has at most 2^28 bits, however large the benchmark is.
 _FILTER_BITS_PER_SEED, _MAX_FILTER_BITS = 1 << 12, 1 << 28
 
+# The scripts that are written without spaces between words.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+
 _GAP = 0
 _TILES = pa.list_(pa.struct([(name, pa.int64()) for name in ("item_start", "start", "length")]))
 
@@ -35,31 +39,31 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_match: int = 4, m
     tokens under tiles of at least ``min_match`` tokens, and has to reach ``min_coverage``. Each tile gives its length
     and where it starts in the item and in the text, in tokens from 0.
 
-    Null counts as empty text. Texts and items of under ``min_match`` tokens match nothing, ``item_id`` may be null and
-    a repeated item counts once. Other columns are ignored, and the result is empty if either table is.
+    An item of under ``min_match`` tokens is found wherever it occurs whole. Null counts as empty text, which matches
+    nothing. ``item_id`` may be null and a repeated item counts once. Other columns are ignored, and the result is empty
+    if either table is.
     """
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1.")
-    items = stored(_items(benchmark, min_match))
+    seed_length = F.when(F.size("seeds") > 0, F.least(F.size("item_tokens"), F.lit(min_match)))
+    items, found = measured(_items(benchmark, min_match), stored, lengths=F.collect_set(seed_length))
     seeds = stored(items.select("item", F.size("item_tokens").alias("size"), F.posexplode("seeds").alias("at", "seed")))
-    excerpts = stored(_excerpts(documents, _seed_filter(seeds), min_match))
+    excerpts = stored(_excerpts(documents, _seed_filter(seeds), found["lengths"] or [min_match]))
     pairs = stored(_candidates(excerpts, seeds, min_match, min_coverage))
 
     def tile(item_tokens: pa.Array, tokens: pa.Array, positions: pa.Array) -> pa.Array:
-        return pa.array(
-            [
-                [(i, places[j].as_py(), length) for i, j, length in greedy_tiles(item.as_py(), text.as_py(), min_match)]
-                for item, text, places in zip(item_tokens, tokens, positions)
-            ],
-            _TILES,
-        )
+        laid = []
+        for item, text, places in zip(item_tokens, tokens, positions):
+            matches = greedy_tiles(item.as_py(), text.as_py(), min(min_match, len(item)))
+            laid.append([(i, places[j].as_py(), length) for i, j, length in matches])
+        return pa.array(laid, _TILES)
 
     tiles = F.arrow_udf(tile, "array<struct<item_start bigint, start bigint, length bigint>>").asNondeterministic()
     both = salted_join(pairs, items.drop("seeds"), "item", spread_by="digest").join(excerpts.drop("seeds"), "digest")
     covered = F.aggregate("tiles", F.lit(0.0), lambda total, one: total + one["length"])
     tiled = both.withColumn("tiles", tiles("item_tokens", "tokens", "positions"))
-    measured = tiled.select("digest", "item_id", (covered / F.size("item_tokens")).alias("coverage"), "tiles")
-    return measured.where(F.col("coverage") >= min_coverage)
+    leaks = tiled.select("digest", "item_id", (covered / F.size("item_tokens")).alias("coverage"), "tiles")
+    return leaks.where(F.col("coverage") >= min_coverage)
 
 
 def flag_contamination(
@@ -85,7 +89,7 @@ def flag_contamination(
 
 
 def _tokens(texts: pa.Array) -> Ragged:
-    return words(keep_categories(texts, "LMN"))
+    return words(pc.replace_substring_regex(keep_categories(texts, "LMN"), _UNSPACED, r" \0 "))
 
 
 def _items(benchmark: DataFrame, min_match: int) -> DataFrame:
@@ -94,6 +98,9 @@ def _items(benchmark: DataFrame, min_match: int) -> DataFrame:
     def tokenize(texts: pa.Array) -> pa.StructArray:
         tokens = _tokens(texts)
         seeds, whole = ngrams(tokens, min_match)
+        for length in range(1, min_match):
+            short = tokens.offsets[:-1][tokens.lengths == length]
+            seeds.values[short], whole[short] = ngrams(tokens, length)[0].values[short], True
         return record(item_tokens=tokens.to_arrow(), seeds=seeds.where(whole).to_arrow())
 
     parsed = text_function(tokenize, "item_tokens array<bigint>, seeds array<bigint>")("text").alias("parsed")
@@ -112,7 +119,7 @@ def _seed_filter(seeds: DataFrame) -> np.ndarray:
     return bits
 
 
-def _excerpts(documents: DataFrame, seed_filter: np.ndarray, min_match: int) -> DataFrame:
+def _excerpts(documents: DataFrame, seed_filter: np.ndarray, seed_lengths: Sequence[int]) -> DataFrame:
     """For each distinct text with seeds that pass the filter: those ``seeds`` and the ``tokens`` that they cover.
 
     A gap token follows each run of tokens, and ``positions`` says where each stood in the text.
@@ -121,14 +128,18 @@ def _excerpts(documents: DataFrame, seed_filter: np.ndarray, min_match: int) ->
     def excerpt(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             tokens = _tokens(piece["text"])
-            seeds, hit = ngrams(tokens, min_match)
-            hit &= (seed_filter.take(seeds.values >> 5 & len(seed_filter) - 1) >> (seeds.values & 31) & 1) > 0
-            covered = np.zeros(len(hit), bool)
-            covered[np.flatnonzero(hit)[:, None] + np.arange(min_match)] = True
-            places = Ragged(np.arange(len(hit)), tokens.offsets).where(covered | np.roll(covered, 1))
+            covered, passed = np.zeros(len(tokens.values), bool), []
+            for length in seed_lengths:
+                (hashes, _), hit = ngrams(tokens, length)
+                hit &= (seed_filter.take(hashes >> 5 & len(seed_filter) - 1) >> (hashes & 31) & 1) > 0
+                covered[np.flatnonzero(hit)[:, None] + np.arange(length)] = True
+                passed.append((np.flatnonzero(hit), hashes[hit]))
+            starts, hashes = map(np.concatenate, zip(*passed))
+            seeds = Ragged(hashes[np.argsort(starts)], np.searchsorted(np.sort(starts), tokens.offsets))
+            places = Ragged(np.arange(len(covered)), tokens.offsets).where(covered | np.roll(covered, 1))
             columns = {
                 "digest": piece["digest"],
-                "seeds": seeds.where(hit).to_arrow(),
+                "seeds": seeds.to_arrow(),
                 "tokens": places._replace(values=np.where(covered, tokens.values, _GAP)[places.values]).to_arrow(),
                 "positions": places._replace(values=places.values - tokens.offsets[places.owners]).to_arrow(),
             }

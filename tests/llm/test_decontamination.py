@@ -73,11 +73,14 @@ def test_tiles_point_into_the_text(spark):
 
 
 def test_odd_rows(spark):
-    items = benchmark(spark, [(1, None), (2, "too short"), (None, ITEMS[0]), *[(3, ITEMS[1])] * 2, (4, "la " * 40)])
-    texts = [None, "", "too short", ITEMS[0], f"{prose(9, VERY_LONG_WORDS)} {ITEMS[1]}", "la " * 5000]
+    odd = [(1, None), (2, "very short"), (None, ITEMS[0]), *[(3, ITEMS[1])] * 2, (4, "la " * 40), (5, "法国的首都是哪里？")]
+    items = benchmark(spark, odd)
+    texts = [None, "", "short, very 首都", ITEMS[0], f"{prose(9, VERY_LONG_WORDS)} {ITEMS[1]}", "la " * 5000]
+    texts += ["a very short text", "请问法国的首都是哪里呢"]
     table = with_clashing_columns(documents(spark, texts), ["digest", "coverage"])
     found = flag_contamination(table.union(table.where("doc_id = 3")), items).sort("doc_id").collect()
-    assert [(row.n_items, row.item_id) for row in found] == [(0, None)] * 3 + [(1, None)] * 2 + [(1, 3), (1, 4)]
+    expected = [(0, None)] * 3 + [(1, None)] * 2 + [(1, 3), (1, 4), (1, 2), (1, 5)]
+    assert [(row.n_items, row.item_id) for row in found] == expected
     assert {row.digest for row in found} == {"mine"}
 
 
