@@ -19,7 +19,6 @@ from fundloom.llm.shards import count_keys, shard_count
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 5
-MAX_LANGUAGES = 500
 
 _NGRAM_BITS = 8 * LONGEST_NGRAM
 
@@ -36,13 +35,11 @@ def learn_profiles(documents: DataFrame, size: int = 1000) -> LanguageProfiles:
     """The ``size`` most frequent n-grams of each ``lang``, counted over all of its documents' whole ``text``.
 
     Documents without a language are skipped, repeated rows count again and equally frequent n-grams rank in byte
-    order. A table without labelled letters gives no profiles. The profiles are broadcast later, so over
-    ``MAX_LANGUAGES`` distinct labels raise ``ValueError``.
+    order. A table without labelled letters gives no profiles. There may be any number of languages; each adds
+    ``size`` n-grams to the profiles, however much text it has.
     """
     labelled = documents.where(F.col("lang").isNotNull()).select("lang", whole_text().alias("text"))
-    languages = sorted(row.lang for row in labelled.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"The column lang has over {MAX_LANGUAGES} distinct values.")
+    languages = sorted(row.lang for row in labelled.select("lang").distinct().collect())
 
     def keys_of(piece: pa.RecordBatch) -> np.ndarray:
         numbers = pc.index_in(piece["lang"], pa.array(languages)).to_numpy().astype(np.int64) << _NGRAM_BITS
@@ -67,16 +64,22 @@ def identify_language(documents: DataFrame, profiles: LanguageProfiles, document
     are decided in text order, with score 0.
     """
     languages = np.array([*profiles.ngrams, UNDETERMINED])
-    known = pd.Index(np.unique(np.concatenate([np.zeros(0, np.int64), *profiles.ngrams.values()])))
-    # The last row answers for n-grams of no profile, and the last column is a language that has none.
-    ranks = np.full((len(known) + 1, len(languages)), -profiles.size, np.min_scalar_type(-profiles.size))
-    for column, ngrams in enumerate(profiles.ngrams.values()):
-        ranks[known.get_indexer(ngrams), column] = np.arange(len(ngrams))
+    # For each known n-gram, the languages that list it and its rank there. A last, empty row answers for all others.
+    sizes = np.array([len(ngrams) for ngrams in profiles.ngrams.values()], np.int64)
+    listed = Ragged.of_lengths(np.concatenate([np.zeros(0, np.int64), *profiles.ngrams.values()]), sizes)
+    by_ngram = np.argsort(listed.values)
+    distinct, firsts, counts = np.unique(listed.values[by_ngram], return_index=True, return_counts=True)
+    known, firsts, counts = pd.Index(distinct), np.append(firsts, 0), np.append(counts, 0)
+    owners = listed.owners[by_ngram]
+    ranks = by_ngram - listed.offsets[owners]
 
     def distances(ngrams: np.ndarray) -> np.ndarray:
-        profile = _most_frequent(ngrams, document_ngrams)
-        displaced = np.abs(ranks[known.get_indexer(profile)] - np.arange(len(profile))[:, None])
-        return np.minimum(displaced, profiles.size).sum(axis=0) / (len(profile) * profiles.size)
+        rows = known.get_indexer(_most_frequent(ngrams, document_ngrams))
+        listings, worst = counts[rows], len(rows) * profiles.size
+        own_ranks = np.repeat(np.arange(len(rows)), listings)
+        entries = np.arange(len(own_ranks)) + (firsts[rows] + listings - np.cumsum(listings))[own_ranks]
+        spared = np.maximum(profiles.size - np.abs(ranks[entries] - own_ranks), 0)
+        return (worst - np.bincount(owners[entries], spared, len(languages))) / worst
 
     def identify(texts: pa.Array) -> pa.StructArray:
         lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)

@@ -39,6 +39,11 @@ def test_distances_match_brute_force_and_held_out_texts_are_recognised(spark, pr
         assert (row.distance, row.score) == pytest.approx((best / 200 / len(own), 1 - best / second))
 
 
+def test_six_hundred_languages_are_told_apart(spark):
+    table = frame(spark, "lang string, text string", [(f"l{number}", prose(number, 12)) for number in range(600)])
+    assert identify_language(table, learn_profiles(table)).where("lang_pred = lang AND distance = 0").count() == 600
+
+
 def test_odd_rows(spark, profiles):
     texts = [None, "", "12 %$ ́", prose(1, VERY_LONG_WORDS, "ru"), "q"]
     table = documents(spark, texts).union(frame(spark, "doc_id bigint, text string", [(None, "ung keit")] * 2))
