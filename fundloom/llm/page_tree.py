@@ -34,6 +34,9 @@ _FURNITURE_WORDS = _names(
     " related replies reply respond responses search share sharing side sidebar signup social sponsor sponsored"
     " subscribe teaser toolbar topbar widget"
 )
+# An id often spells out a section's title, in which these words are topics like any other.
+_TOPIC_WORDS = _names("advertising consent discussion legal recommended related responses search sharing side social")
+_ADVERT_WORDS = _names("ad ads advert adverts advertisement promo sponsor sponsored")
 _MAIN_TAGS = _names("article main")
 _MAIN_WORDS = _names("article body content entry main post prose story text")
 
@@ -75,12 +78,22 @@ class _Node(NamedTuple):
     text: str | None = None
 
 
+class _Open(NamedTuple):
+    """An open element. ``block`` is the nearest tag that isn't inline, and ``held`` the text that it interrupts."""
+
+    tag: str
+    node: int
+    unseen: bool
+    block: str
+    held: tuple[list[str], int] | None = None
+
+
 class _TreeBuilder(HTMLParser):
     """Appends the nodes of one page to a list. As in a browser, unclosed and stray tags do no harm."""
 
     def __init__(self, nodes: list[_Node]) -> None:
         HTMLParser.__init__(self, convert_charrefs=True)
-        self.nodes, self.open, self.open_tags = nodes, [("", len(nodes), False)], Counter()
+        self.nodes, self.open, self.open_tags = nodes, [_Open("", len(nodes), False, "")], Counter()
         self.parts, self.linked, self.in_link, self.after_break = [], 0, False, False
         nodes.append(_Node(-1, 0, 0, len(nodes)))
 
@@ -97,24 +110,30 @@ class _TreeBuilder(HTMLParser):
         is_block = tag not in _INLINE and tag not in _UNSEEN
         if is_block:
             self._end_implied(tag)
-        _, parent, unseen = self.open[-1]
-        if is_block and not (hidden or unseen):
+        outer, held = self.open[-1], None
+        node, unseen = outer.node, hidden or outer.unseen
+        if is_block and not unseen:
             self.end_block()
-            parent = self._add(parent, _kinds(tag, named))
-        self.in_link |= tag == "a" and "href" in named
-        self.open.append((tag, parent, hidden or unseen))
+            node = self._add(node, _kinds(tag, named))
+        elif not unseen and "class" in named and not _words(named["class"]).isdisjoint(_ADVERT_WORDS):
+            # It gets a node of its own, and the block around it goes on afterwards.
+            held, self.parts, self.linked = (self.parts, self.linked), [], 0
+            node = self._add(node, _BITS["furniture"] | _BITS["named_furniture"])
+        if tag == "a" and "href" in named:
+            self.in_link |= not (outer.block in _HEADINGS and (named["href"] or "").startswith("#"))
+        self.open.append(_Open(tag, node, unseen, outer.block if tag in _INLINE else tag, held))
         self.open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         self.in_link &= tag != "a"
         if self.open_tags[tag]:
             # The end of an inline element doesn't end a block that began within it.
-            while tag not in _INLINE or self.open[-1][0] in _INLINE or self.open[-1][2]:
+            while tag not in _INLINE or self.open[-1].tag in _INLINE or self.open[-1].unseen:
                 if self._close() == tag:
                     break
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1][2]:
+        if not self.open[-1].unseen:
             self.parts.append(data)
             self.linked += len(data.strip()) * self.in_link
             self.after_break &= data.isspace()
@@ -125,7 +144,7 @@ class _TreeBuilder(HTMLParser):
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            self._add(self.open[-1][1], 0, text, min(self.linked, len(text)))
+            self._add(self.open[-1].node, 0, text, min(self.linked, len(text)))
         self.parts, self.linked, self.after_break = [], 0, False
 
     def _add(self, parent: int, kinds: int, text: str | None = None, linked: int = 0) -> int:
@@ -136,9 +155,11 @@ class _TreeBuilder(HTMLParser):
         return len(self.nodes) - 1
 
     def _close(self) -> str:
-        tag, _, unseen = self.open[-1]
-        if tag not in _INLINE and not unseen:
+        tag, _, unseen, _, held = self.open[-1]
+        if held or (tag not in _INLINE and not unseen):
             self.end_block()
+        if held:
+            self.parts, self.linked = held
         self.in_link &= tag != "a"
         self.open.pop()
         self.open_tags[tag] -= 1
@@ -148,17 +169,24 @@ class _TreeBuilder(HTMLParser):
         """Close the paragraph, heading, item or cell that a new block element ends."""
         ended = _ENDED_BY.get(starting, ())
         while True:
-            nearest = next((tag for tag, _, _ in self.open[:-9:-1] if tag not in _INLINE), "")
+            nearest = self.open[-1].block
             if nearest != "p" and nearest not in _HEADINGS and nearest not in ended:
                 return
             self.handle_endtag(nearest)
 
 
+def _words(*values: str | None) -> set[str]:
+    return {word.lower() for value in values if value for word in _ATTRIBUTE_WORD.findall(value)}
+
+
 def _kinds(tag: str, attributes: dict[str, str | None]) -> int:
     kinds = _BITS.get(_KINDS_OF_TAGS.get(tag), 0)
     if attributes:
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-        words = {word.lower() for word in _ATTRIBUTE_WORD.findall(names)}
+        words, own_name = _words(*map(attributes.get, ("class", "role", "itemprop"))), _words(attributes.get("id"))
+        # The id of a heading or paragraph is only a link's target, and so is a section's if it reads like a title.
+        is_title = tag == "section" and (len(own_name) > 2 or not own_name.isdisjoint(_TOPIC_WORDS))
+        if not (is_title or tag in _HEADINGS or tag == "p"):
+            words |= own_name
         if not words.isdisjoint(_FURNITURE_WORDS):
             kinds |= _BITS["named_furniture"]
         elif not words.isdisjoint(_MAIN_WORDS):

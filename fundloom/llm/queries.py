@@ -51,7 +51,7 @@ def pseudonym_secret(spark: SparkSession) -> str:
 
 
 def standard_mixture(documents: DataFrame) -> DataFrame:
-    """The documents with their ``domain``, drawn to the standard weights."""
+    """The documents drawn to the standard weights. ``domain`` follows from the source and replaces any given one."""
     listed = (F.when(F.col("source").isin(*sources), name) for name, sources in MIXTURE_DOMAINS.items())
     with_domain = documents.withColumn("domain", F.coalesce(*listed, F.lit("web")))
     return mix_sources(with_domain, MIXTURE_LEVELS, MIXTURE_BUDGET)

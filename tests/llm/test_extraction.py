@@ -65,6 +65,8 @@ def test_messages_give_the_marginals_of_enumeration():
         ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- c --><div>a<p>b</p>c</div>', ["a", "b", "c"]),
         ('<p hidden>a<p>b<span style="display: none">c</span><button>d</button></i></div> e', ["b e"]),
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table>", list("abcde")),
+        ('<p>a <span class="advert">b <i>c</i></span> d</p>', ["b c", "a d"]),
+        ("<p hidden>" + "<b>" * 20 + "a<p>b", ["b"]),
         ('<![bad]><p>a < b &lt;p&gt; <a href="cut', ["a < b <p>"]),
     ],
 )
