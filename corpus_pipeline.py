@@ -1,7 +1,8 @@
 """From raw documents to a training mixture: drop toxic texts, near duplicates and benchmark leaks, replace personal
 data by pseudonyms, and draw the rest to the target weights.
 
-Each stage takes the session, the documents that the stage before it kept, and the corpus folder.
+Each stage takes the session, the documents that the stage before it kept, and the corpus folder. All read texts
+of any length whole, pass extra columns through and leave an empty table empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +14,14 @@ from fundloom.llm.jaccard_join import drop_near_duplicates
 from fundloom.llm.pseudonyms import pseudonymize
 from fundloom.llm.queries import TOXIC_FROM, pseudonym_secret, read_corpus_table, standard_mixture
 from fundloom.llm.toxicity import score_toxicity, train_toxicity
-from fundloom.session import stored
+from fundloom.session import stored_result
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the labelled documents finds toxic. Null and empty texts stay; without labels, all do."""
+    """Drop what a model of the labelled documents finds toxic. Null and empty texts stay; without labels, all do.
+
+    Repeated rows share their fate, and a score exactly at the threshold goes.
+    """
     model = train_toxicity(docs, read_corpus_table(spark, sf_dir, "labels"))
     return unpacked(score_toxicity(_beside_text(docs), model).where(F.col("score") < TOXIC_FROM))
 
@@ -31,19 +35,25 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain half or more of a benchmark item. Null and empty texts stay."""
+    """Drop the documents that contain half or more of a benchmark item.
+
+    Null and empty texts stay, and repeated rows share their fate.
+    """
     flagged = flag_contamination(_beside_text(docs), read_corpus_table(spark, sf_dir, "benchmark"))
     return unpacked(flagged.where(~F.col("contaminated")))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms into the text of every row. Lengths don't change, and null texts stay null."""
+    """Put pseudonyms into the text of every row, repeated ones too. Lengths don't change; null texts stay null."""
     rewritten = pseudonymize(_beside_text(docs), pseudonym_secret(spark))
     return unpacked(rewritten.withColumn("row", F.col("row").withField("text", F.col("text"))))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per draw, with its domain, epoch and tokens. Null and empty texts are never drawn."""
+    """One row per draw, with its domain, epoch and tokens. Null and empty texts are never drawn.
+
+    Repeated rows and ties are treated as by ``mix_sources``. The domain follows from the source and replaces any other.
+    """
     return standard_mixture(docs)
 
 
@@ -60,11 +70,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, each result written as Parquet and read again.
 
     Extra columns pass through untouched, unless the last stage adds one of the same name. An empty table stays empty.
+    Once a stage's result is written, its input and all that it stored are removed, so no copy with personal data stays.
     """
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+
+    def through(stages: list) -> DataFrame:
+        if not stages:
+            return read_corpus_table(spark, sf_dir, "documents")
+        *earlier, (_, last) = stages
+        return stored_result(spark, lambda: last(spark, through(earlier), sf_dir))
+
+    return through(STAGES)
 
 
 def _beside_text(docs: DataFrame) -> DataFrame:
