@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from fundloom.session import stored
 from tests.llm.corpus import VERY_LONG_WORDS, edited, prose, with_clashing_columns
-from tests.support import frame
+from tests.support import frame, scratch_entries
 
 CARD = "4111111111111111"
 CLEAN, TOXIC = range(80), range(100, 120)
@@ -63,5 +63,8 @@ def test_the_mixture_fills_its_budget_from_what_is_left(stages):
     assert sum(row.tokens_taken for row in stages[5].collect()) == int(0.6 * available)
 
 
-def test_an_empty_corpus(spark, tmp_path):
+def test_an_empty_corpus_stays_empty_and_a_run_leaves_only_its_result(spark, tmp_path):
+    before = scratch_entries(spark)
     assert corpus_pipeline.run(spark, save_corpus(spark, tmp_path, [], [], [])).collect() == []
+    (left,) = scratch_entries(spark) - before
+    assert "/result-" in left
