@@ -70,7 +70,8 @@ def build_prefix_trie(turns: DataFrame, conversations: DataFrame | None = None)
     )
     prefixes = stored(_weighted_prefixes(steps, sequences, depths))
     leaves = sequences.join(prefixes.select(F.col("parent").alias("node")).distinct(), "node", "left_anti")
-    return PrefixTrie(_with_parents(_aggregated(prefixes, leaves, depths)), ends.drop("depth"))
+    nodes = _aggregated(_with_root(prefixes, ends), leaves, depths)
+    return PrefixTrie(_with_parents(nodes), ends.drop("depth"))
 
 
 def turn_span(turns: DataFrame) -> Span:
@@ -131,22 +132,21 @@ def _steps(turns: DataFrame) -> DataFrame:
 
 def _end_lists(steps: DataFrame, conversations: DataFrame | None) -> DataFrame:
     """The conversations of each distinct sequence. Paging by id splits a sequence that a great many of them share."""
+    whole = steps.groupBy("conv_id").agg(F.count("*").alias("depth"), *(F.bit_xor(h).alias(h) for h in _HALVES))
     if conversations is not None:
-        listed = conversations.select(F.col("conv_id").cast("bigint").alias("conv_id")).dropna()
-        steps = steps.unionByName(listed.withColumns(dict.fromkeys(steps.columns[1:], F.lit(0))))
-    whole = steps.groupBy("conv_id").agg(
-        _node_key([F.bit_xor(half) for half in _HALVES]).alias("node"), F.max("depth").alias("depth")
-    )
+        listed = conversations.select(F.col("conv_id").cast("bigint").alias("conv_id")).dropna().distinct()
+        whole = whole.join(listed, "conv_id", "full").fillna(0)
+    node = _node_key(list(map(F.col, _HALVES))).alias("node")
     page = F.shiftright("conv_id", IDS_PER_PAGE.bit_length() - 1).alias("page")
-    return whole.groupBy("node", "depth", page).agg(F.sort_array(F.collect_list("conv_id")).alias("conv_ids"))
+    return whole.groupBy(node, "depth", page).agg(F.sort_array(F.collect_list("conv_id")).alias("conv_ids"))
 
 
 def _weighted_prefixes(steps: DataFrame, sequences: DataFrame, depths: Span) -> DataFrame:
-    """Every prefix of every distinct sequence, the empty one too. Its smallest conversation stands for a sequence."""
+    """Every prefix of every distinct sequence but the empty one. Its smallest conversation stands for a sequence."""
     pieces = sequences.withColumn("block", F.explode(F.sequence(F.lit(0), _block_of(F.col("depth")))))
     steps = depths.blocked(steps, F.col("depth"))
     paths = steps.join(pieces.select(*_piece(steps), "weight"), _piece(steps))
-    prefixes = _accumulated(paths, ["depth"], {f"all_{half}": half for half in _HALVES}, xor=True).select(
+    return _accumulated(paths, ["depth"], {f"all_{half}": half for half in _HALVES}, xor=True).select(
         _node_key([F.col(f"all_{half}") for half in _HALVES]).alias("node"),
         _node_key([F.col(f"all_{half}").bitwiseXOR(F.col(half)) for half in _HALVES]).alias("parent"),
         "conv_id",
@@ -154,8 +154,14 @@ def _weighted_prefixes(steps: DataFrame, sequences: DataFrame, depths: Span) ->
         "n_tokens",
         "weight",
     )
+
+
+def _with_root(prefixes: DataFrame, ends: DataFrame) -> DataFrame:
+    """Add the empty prefix of each sequence that has a first turn, and of the conversations that have none."""
+    turnless = ends.where(F.col("depth") == 0).select(F.col("conv_ids")[0], F.size("conv_ids"))
+    members = prefixes.where(F.col("depth") == 1).select("conv_id", "weight").union(turnless)
     root = {"node": _node_key([F.lit(0)] * len(_HALVES)), "depth": F.lit(0), "n_tokens": F.lit(0)}
-    return prefixes.unionByName(sequences.withColumns(root), allowMissingColumns=True)
+    return prefixes.unionByName(members.withColumns(root), allowMissingColumns=True)
 
 
 def _aggregated(prefixes: DataFrame, leaves: DataFrame, depths: Span) -> DataFrame:
