@@ -13,6 +13,7 @@ The others are aggregates. A warehouse serves them from its summaries; otherwise
 
 - ``price_months``: per fund_key and month, the number (facts), sum and range of the prices, the first and the last
 - ``investor_accounts``: the investors with the number (facts) and amount_inr of their transactions, null without any
+- ``yearly_totals``: per year and transaction_type, the transactions (facts) and their amount_inr, in one partition
 - ``fund_activity``: per fund_key, the transactions (facts), their amount_inr and their distinct investors
 - ``scheme_activity``: the same per scheme_name and transaction_type
 - ``ranked_funds``: the funds with a three-year return, numbered by it
@@ -111,6 +112,7 @@ def _scheme_activity(views: Mapping[str, DataFrame]) -> DataFrame:
 DERIVED_VIEWS = {
     "price_months": _price_months,
     "investor_accounts": _investor_accounts,
+    "yearly_totals": lambda views: summaries.yearly_totals(views["transactions"]).coalesce(1),
     "fund_activity": lambda views: _activity(views["transactions"], "fund_key"),
     "scheme_activity": _scheme_activity,
     "ranked_funds": _ranked_funds,
@@ -119,11 +121,13 @@ DERIVED_VIEWS = {
 
 def summary_views(views: Mapping[str, DataFrame], merged: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The aggregate views from a warehouse's plain views and its merged summaries. None of them reads a large fact."""
-    months, totals, sets = (merged[name].withColumnRenamed("fund_id", "fund_key") for name in summaries.SUMMARIES)
+    merged = {name: summary.withColumnRenamed("fund_id", "fund_key") for name, summary in merged.items()}
+    totals, sets = merged["sum_investor_totals"], merged["sum_investor_sets"]
     named_sets = compact(sets.join(views["funds"].select("fund_key", "scheme_name"), "fund_key"))
     return {
         "funds": compact(views["funds"]),
-        "price_months": compact(months),
+        "price_months": compact(merged["sum_price_months"]),
+        "yearly_totals": merged["sum_yearly_totals"].coalesce(1),
         # The two sides are bucketed alike, so they are merged where they lie.
         "investor_accounts": compact(views["investors"].join(totals.hint("merge"), "investor_id", "left")),
         "fund_activity": summaries.activity_from_sets(compact(sets), "fund_key"),

@@ -1,12 +1,12 @@
 """Summaries of the two large facts, which every load writes for its own rows and readers merge across loads.
 
-The reports then read a row per fund and month, per investor, or per fund and block of investors instead of every fact.
+The reports then read a row per year, per fund and month, per investor, or per fund and block of investors.
 """
 
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.functions.parsing import month_label
@@ -46,8 +46,14 @@ def investor_totals(transactions: DataFrame) -> DataFrame:
     return transactions.groupBy("investor_id").agg(F.count("*").alias("facts"), F.sum("amount_inr").alias("amount_inr"))
 
 
-def _merged_investor_totals(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("investor_id").agg(*(F.sum(name).alias(name) for name in ("facts", "amount_inr")))
+def yearly_totals(transactions: DataFrame) -> DataFrame:
+    """The number and amount of each year's transactions of each type."""
+    years = transactions.groupBy(F.year("date").alias("year"), "transaction_type")
+    return years.agg(F.count("*").alias("facts"), F.sum("amount_inr").alias("amount_inr"))
+
+
+def _added_up(parts: DataFrame, keys: Sequence[str], *further: Column) -> DataFrame:
+    return parts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("facts", "amount_inr")), *further)
 
 
 def investor_sets(transactions: DataFrame) -> DataFrame:
@@ -66,10 +72,7 @@ def investor_sets(transactions: DataFrame) -> DataFrame:
 
 
 def _united(sets: DataFrame, keys: Sequence[str] = ("fund_id", "transaction_type")) -> DataFrame:
-    return sets.groupBy(*keys, "block").agg(
-        *(F.sum(name).alias(name) for name in ("facts", "amount_inr")),
-        F.array_distinct(F.flatten(F.collect_list("members"))).alias("members"),
-    )
+    return _added_up(sets, [*keys, "block"], F.array_distinct(F.flatten(F.collect_list("members"))).alias("members"))
 
 
 def activity_from_sets(sets: DataFrame, *keys: str) -> DataFrame:
@@ -77,8 +80,7 @@ def activity_from_sets(sets: DataFrame, *keys: str) -> DataFrame:
 
     Blocks share no investor, so each is united on its own and a popular fund spreads over as many tasks as blocks.
     """
-    totals = (F.sum(name).alias(name) for name in ("facts", "amount_inr"))
-    return _united(sets, keys).groupBy(*keys).agg(*totals, F.sum(F.size("members")).alias("investors"))
+    return _added_up(_united(sets, keys), keys, F.sum(F.size("members")).alias("investors"))
 
 
 class Summary(NamedTuple):
@@ -104,7 +106,13 @@ SUMMARIES = {
         "fact_transactions",
         columns("investor_id bigint, facts bigint, amount_inr double"),
         investor_totals,
-        _merged_investor_totals,
+        lambda parts: _added_up(parts, ["investor_id"]),
+    ),
+    "sum_yearly_totals": Summary(
+        "fact_transactions",
+        columns("year int, transaction_type string, facts bigint, amount_inr double"),
+        yearly_totals,
+        lambda parts: _added_up(parts, ["year", "transaction_type"]),
     ),
     "sum_investor_sets": Summary(
         "fact_transactions",

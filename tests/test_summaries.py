@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundloom import session
+from fundloom.functions.finance import TRANSACTION_TYPES
 from fundloom.operators import quality, ranking, reports
 from fundloom.plans import etl
 from fundloom.schemas import WAREHOUSE, empty_table
@@ -20,6 +21,7 @@ FROM_SUMMARIES = (
     "monthly_nav_trend",
     "transactions_by_state",
     "kyc_breakdown",
+    "sip_yoy_growth",
     "lumpsum_vs_sip",
     "top_funds_by_investors",
 )
@@ -39,7 +41,7 @@ def warehouse(spark, tmp_path_factory):
         investors = [(key, draw.choice(["Goa", "Assam", None]), draw.choice(["Verified", "Pending"])) for key in joined]
         navs = [(fund, day(n), 2024, draw.randrange(1, 999) / 8) for fund in (1, 2, 3) for n in range(1 + load, 70, 2)]
         payments = [
-            (draw.choice(known), draw.randint(1, 3), draw.choice(["SIP", "Lumpsum", "Redemption"]), n / 4, 2024)
+            (draw.choice(known), draw.randint(1, 3), draw.choice(TRANSACTION_TYPES), n / 4, day(5 * n), day(5 * n).year)
             for n in range(1, 150)
         ]
         funds = [(1, "A", "Shared"), (2, "B", "Shared"), (3, "C", "Own")] * (1 - load)
@@ -48,7 +50,7 @@ def warehouse(spark, tmp_path_factory):
             "dim_investor": ("investor_id bigint, state string, kyc_status string", investors),
             "fact_nav": ("fund_id bigint, date date, year int, nav double", navs),
             "fact_transactions": (
-                "investor_id bigint, fund_id bigint, transaction_type string, amount_inr double, year int",
+                "investor_id bigint, fund_id bigint, transaction_type string, amount_inr double, date date, year int",
                 payments,
             ),
         }
