@@ -55,6 +55,9 @@ def _longest_matches(left: _Tokens, right: _Tokens, search: int) -> list[Tile]:
         starts[hashed].append(j)
     for i, hashed in left.windows(search):
         for j in starts.get(hashed, ()):
+            # A match that continues an earlier one is shorter than it. The mark after the end also precedes the start.
+            if not (left.marked[i - 1] or right.marked[j - 1]) and left.values[i - 1] == right.values[j - 1]:
+                continue
             length = _match_length(left, i, right, j)
             if length > 2 * search:
                 return _longest_matches(left, right, length)
