@@ -23,11 +23,11 @@ from fundloom.llm.frames import text_function, whole_text
 
 ORDER = 4
 
-# Up to this many symbols, the cost of every possible n-gram is worked out in advance.
-SYMBOLS = 40
+# The fewest symbols of a model, and the most whose n-grams 63 bits can number.
+SYMBOLS, _MOST_SYMBOLS = 40, 55_108
 
-# The most symbols whose n-grams 63 bits can number.
-_MOST_SYMBOLS = 55_108
+# Up to this many possible n-grams, which take 64 MB, the cost of every one is worked out in advance.
+_TABLE_ENTRIES = 1 << 24
 
 # The letters that each character may stand for in leetspeak.
 LEETSPEAK = {
@@ -57,8 +57,18 @@ class SparseCosts:
         seen = pd.Series(counts, ngrams).drop(0, errors="ignore")
         by_order = [seen.groupby(seen.index % size**order).sum() for order in range(1, ORDER + 1)]
         self._orders = [(found, found.groupby(found.index // size).agg(["sum", "size"])) for found in by_order]
+        self._known = pd.Index(np.append(seen.index, 0))
+        self._costs = self._interpolated(self._known.to_numpy())
 
     def __getitem__(self, ngrams: np.ndarray) -> np.ndarray:
+        places = self._known.get_indexer(ngrams)
+        costs, unseen = self._costs[places], np.flatnonzero(places < 0)
+        if len(unseen):
+            repeats, distinct = pd.factorize(ngrams[unseen])
+            costs[unseen] = self._interpolated(distinct)[repeats]
+        return costs
+
+    def _interpolated(self, ngrams: np.ndarray) -> np.ndarray:
         probabilities = np.full(len(ngrams), 1 / self.size)
         for order, (counts, contexts) in enumerate(self._orders, 1):
             ending = ngrams % self.size**order
@@ -109,7 +119,7 @@ def train_character_model(documents: DataFrame, max_ngrams: int = 4_000_000) ->
     totals = _totals(texts, ngrams)
     kept = totals if size**ORDER <= max_ngrams else totals.orderBy(F.desc("count"), "key").limit(max_ngrams)
     costs = SparseCosts(*_columns(kept), size)
-    if size == SYMBOLS:
+    if size**ORDER <= _TABLE_ENTRIES:
         costs = np.concatenate([costs[part] for part in np.split(np.arange(size**ORDER), size)])
     return CharacterModel(alphabet, costs, size)
 
