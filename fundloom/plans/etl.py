@@ -133,7 +133,7 @@ def enforce_constraints(cleaned: Mapping[str, Cleaned]) -> None:
 
 
 class _Ingestion:
-    """The CSV data sets of a raw folder, each surveyed once, on their way to the processed folder."""
+    """The CSV data sets of a raw folder, each inspected once, on their way to the processed folder."""
 
     def __init__(self, spark: SparkSession, raw_dir: str, processed_dir: str):
         if paths.qualified(spark, raw_dir) == paths.qualified(spark, processed_dir):

@@ -80,7 +80,7 @@ def column_names(header: str) -> list[str]:
 
 
 class _Totals(NamedTuple):
-    """What the survey found over all files. Nothing in it grows with their number, only with their distinct headers."""
+    """What the census found over all files. Nothing in it grows with their number, only with their distinct headers."""
 
     headers: list[str]
     first_header: str | None
@@ -95,7 +95,7 @@ class _Totals(NamedTuple):
 class CsvFiles:
     """A data set of CSV files, or folders of parts, each read by its own header and matched by ``column_names``.
 
-    Opening it surveys the files in one scan of plain lines, which finds their headers and counts their records. A file
+    Opening it inspects the files in one scan of plain lines, which finds their headers and counts their records. A file
     of any size is read by many tasks, also if it has line breaks within quotes; the records of such files are put
     together once and stored.
 
@@ -107,11 +107,11 @@ class CsvFiles:
         self.spark = spark
         self.paths = paths
         self._assembled = None
-        self._files, self._totals = _totalled(_survey(self._lines(), by_line=True))
+        self._files, self._totals = _totalled(_census(self._lines(), by_line=True))
         if self._totals.first_unclosed is not None:
             self._assembled = stored_result(spark, self._records_across_lines)
             by_line = self._files.where(~F.col("unclosed"))
-            self._files, self._totals = _totalled(by_line.union(_survey(self._assembled, by_line=False)))
+            self._files, self._totals = _totalled(by_line.union(_census(self._assembled, by_line=False)))
         self._headers = sorted(self._totals.headers, key=lambda header: (header != self._totals.first_header, header))
         self._layouts = [column_names(header) for header in self._headers]
         self._widest = max(self._layouts, key=len, default=["value"])
@@ -251,7 +251,7 @@ def _origin(metadata: Column) -> list[Column]:
     return [metadata["file_path"].alias("file"), place.alias("place")]
 
 
-def _survey(lines: DataFrame, by_line: bool) -> DataFrame:
+def _census(lines: DataFrame, by_line: bool) -> DataFrame:
     """Per file its header and the counts of its records, if each line is one. Otherwise it has an ``unclosed`` line."""
     text, fields = F.col("text"), F.col("fields")
     # Asking for a set makes Spark aggregate in a hash map. For the first line alone it would sort all lines.
@@ -274,10 +274,10 @@ def _survey(lines: DataFrame, by_line: bool) -> DataFrame:
     )
 
 
-def _totalled(survey: DataFrame) -> tuple[DataFrame, _Totals]:
+def _totalled(census: DataFrame) -> tuple[DataFrame, _Totals]:
     unclosed_file = F.when(F.col("unclosed"), F.col("file"))
     files, totals = measured(
-        survey,
+        census,
         stored,
         headers=F.collect_set("header"),
         first_header=F.min_by("header", "file"),
