@@ -12,6 +12,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DAYS_PER_YEAR = 365
+CODE_BITS = 62
 
 
 def unit_rows(series: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -48,6 +49,29 @@ def best_columns(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np
     return row[kept], column[kept], score[kept]
 
 
+def closest_pairs(visitors: pa.Table, residents: pa.Table, k: int) -> pa.Table:
+    """Rows (amfi_code, peer_code, correlation) of each visitor's ``k`` most correlated residents other than itself."""
+    residents = residents.sort_by("amfi_code")
+    scores = np.full((len(visitors), 1), -np.inf)
+    if len(visitors) and len(residents):
+        own, other = (side["amfi_code"].to_numpy().astype(str) for side in (visitors, residents))
+        scores = np.where(own[:, None] == other, -np.inf, correlations(visitors, residents))
+    visitor, resident, score = best_columns(scores, k)
+    codes = {"amfi_code": visitors["amfi_code"].take(visitor), "peer_code": residents["amfi_code"].take(resident)}
+    return pa.table({**codes, "correlation": score})
+
+
+def projection_codes(rows: np.ndarray, landmarks: np.ndarray, seed: int) -> np.ndarray:
+    """A number per row whose bits tell its side of ``CODE_BITS`` hyperplanes, each of which halves the landmarks.
+
+    Their normals are random mixtures of the landmarks, so they point where the rows differ most.
+    """
+    weights = np.random.default_rng(seed).normal(size=(CODE_BITS, len(landmarks)))
+    normals = weights @ (landmarks - landmarks.mean(axis=0))
+    above = rows @ normals.T > np.median(landmarks @ normals.T, axis=0)
+    return above @ (1 << np.arange(CODE_BITS, dtype=np.int64))
+
+
 def solve_rates(flows: pa.Array, lowest: float, highest: float, tolerance: float) -> pa.Array:
     """Per list of (date, cash), an annual rate at which the cash compounded to one day adds up to 0, by bisection.
 

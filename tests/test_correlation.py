@@ -1,12 +1,15 @@
 """Correlation matrices and peer search, against NumPy on all pairs."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from fundloom.operators.correlation import correlated_peers, return_correlation
+from fundloom.operators.peer_forest import grow_forest
 from fundloom.queries import funds as queries
 from fundloom.queries.statements import statement
+from fundloom.session import stored
 from tests.support import duckdb_result, prices, rows, sample_folder
 
 
@@ -15,7 +18,11 @@ def priced(spark, codes, moves, **further):
     return prices(spark, **dict(zip(codes, navs.tolist())), **further)
 
 
-def assert_good_peers(found, codes, moves):
+def vectors_of(spark, codes, moves):
+    return stored(spark.createDataFrame(pa.table({"amfi_code": codes, "returns": moves.tolist()})))
+
+
+def assert_good_peers(found, codes, moves, share=1.0):
     true = np.corrcoef(moves)
     np.fill_diagonal(true, -np.inf)
     peers = found.toPandas().sort_values("rank").groupby("amfi_code")
@@ -28,7 +35,7 @@ def assert_good_peers(found, codes, moves):
         ranking = list(zip(-own.correlation, own.peer_code))
         assert ranking == sorted(ranking)
         shortfalls.append(np.sort(row)[-5:].mean() - own.correlation.mean())
-    assert max(shortfalls) <= 0.02
+    assert np.mean(np.array(shortfalls) <= 0.02) >= share
 
 
 def test_a_house_split_into_tiles_gives_its_whole_triangle(spark):
@@ -52,7 +59,31 @@ def test_peers_are_good_whatever_the_structure_and_despite_many_copies(spark, st
     moves = (style_strength * rng.normal(size=(12, 50))[rng.integers(12, size=450)] + rng.normal(size=(450, 50))) / 100
     moves[:150] = moves[0]
     codes = [f"F{n:03d}" for n in range(450)]
-    assert_good_peers(correlated_peers(priced(spark, codes, moves, flat=[1.0, 1.0]), cell_funds=25), codes, moves)
+    history = priced(spark, codes, moves, flat=[1.0, 1.0])
+    assert_good_peers(correlated_peers(history, cell_funds=25, share=1), codes, moves)
+
+
+def test_a_few_trees_find_the_peers_although_a_third_of_the_funds_are_copies(spark):
+    rng = np.random.default_rng(2)
+    styles = rng.normal(size=(60, 80))[rng.integers(60, size=3000)]
+    moves = 3 * rng.normal(size=80) + 2 * styles + rng.normal(size=(3000, 80))
+    moves[:1000] = moves[0]
+    codes = [f"F{n:04d}" for n in range(3000)]
+    forest = grow_forest(vectors_of(spark, codes, moves), 5, 0.02, 0.95, cell_funds=100)
+    assert forest.trees <= 6 and forest.audited_share > 0.97
+    assert_good_peers(forest.peers, codes, moves, share=0.95)
+
+
+def test_trees_are_added_until_the_audit_passes_and_pairs_found_twice_count_once(spark):
+    codes, moves = [f"F{n:04d}" for n in range(2000)], np.random.default_rng(3).normal(size=(2000, 6))
+    forest = grow_forest(vectors_of(spark, codes, moves), 5, 0.02, 0.95, cell_funds=200)
+    assert 2 < forest.trees < 10
+    assert_good_peers(forest.peers, codes, moves, share=0.95)
+
+
+def test_a_forest_that_fails_its_audit_gives_way_to_the_assured_search(spark):
+    codes, moves = [f"F{n:03d}" for n in range(300)], np.random.default_rng(4).normal(0, 0.01, (300, 30))
+    assert_good_peers(correlated_peers(priced(spark, codes, moves), cell_funds=100), codes, moves)
 
 
 def test_few_funds_get_each_other(spark):
