@@ -12,7 +12,9 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DAYS_PER_YEAR = 365
-CODE_BITS = 62
+CODE_BITS = 40
+LANDMARKS_PER_PIVOT = 4
+POWER_STEPS = 2
 
 
 def unit_rows(series: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -62,14 +64,31 @@ def closest_pairs(visitors: pa.Table, residents: pa.Table, k: int) -> pa.Table:
 
 
 def projection_codes(rows: np.ndarray, landmarks: np.ndarray, seed: int) -> np.ndarray:
-    """A number per row whose bits tell its side of ``CODE_BITS`` hyperplanes, each of which halves the landmarks.
+    """A number per unit row, by which like rows sort close together. Each seed parts them in other places.
 
-    Their normals are random mixtures of the landmarks, so they point where the rows differ most.
+    It starts with the nearest of some pivots drawn from the landmarks. Its last ``CODE_BITS`` bits are the row's sides
+    of hyperplanes that halve the landmarks. The normals are random mixtures of those and point where rows differ.
     """
-    weights = np.random.default_rng(seed).normal(size=(CODE_BITS, len(landmarks)))
-    normals = weights @ (landmarks - landmarks.mean(axis=0))
+    draw = np.random.default_rng(seed)
+    pivots = _like_beside_like(draw.permutation(landmarks)[::LANDMARKS_PER_PIVOT], draw)
+    normals = draw.normal(size=(CODE_BITS, len(landmarks))) @ (landmarks - landmarks.mean(axis=0))
     above = rows @ normals.T > np.median(landmarks @ normals.T, axis=0)
-    return above @ (1 << np.arange(CODE_BITS, dtype=np.int64))
+    return (rows @ pivots.T).argmax(axis=1) << CODE_BITS | above @ (1 << np.arange(CODE_BITS, dtype=np.int64))
+
+
+def _like_beside_like(points: np.ndarray, draw: np.random.Generator) -> np.ndarray:
+    """The points as the leaves of a tree that splits each group at its mean, roughly along its widest direction."""
+    leaves, groups = [], [points]
+    while groups:
+        group = groups.pop()
+        if len(group) <= 2:
+            leaves.append(group)
+            continue
+        centred, along = group - group.mean(axis=0), draw.normal(size=len(group))
+        for _ in range(POWER_STEPS):
+            along = centred @ (centred.T @ along)
+        groups += np.split(group[along.argsort()], [np.clip((along < 0).sum(), 1, len(group) - 1)])
+    return np.concatenate(leaves)
 
 
 def solve_rates(flows: pa.Array, lowest: float, highest: float, tolerance: float) -> pa.Array:

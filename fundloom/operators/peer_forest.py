@@ -1,8 +1,8 @@
 """Each fund's closest peers from a forest of random projections, grown until an audit finds them good enough.
 
-A tree sorts the funds by the sides that they take of some hyperplanes and cuts that order into cells of equal size,
-which no group of like funds can swell. Funds are compared exactly within their cell, so a tree costs one shuffle of
-the vectors. A bounded sample of funds is also compared with all others, and shows when there are enough trees.
+A tree sorts the funds by their nearest pivot and their sides of some hyperplanes, and cuts that order into cells of
+equal size, which no group of like funds can swell. Funds are compared exactly within their cell, so a tree costs one
+shuffle of the vectors. A bounded sample of funds is also compared with all others, and shows when the trees suffice.
 """
 
 import math
@@ -42,7 +42,7 @@ def grow_forest(
     """``k`` peers per fund whose mean correlation is, for at least ``share`` of them, within ``tolerance`` of the best.
 
     ``vectors`` is a stored table of a unique ``amfi_code`` and equally long ``returns`` that vary. Two samples of
-    ``audit_funds`` vectors are sent to the tasks: one places the hyperplanes and the other is audited. The result is
+    ``audit_funds`` vectors are sent to the tasks: one shapes the trees and the other is audited. The result is
     None if it takes as many trees as a tree has cells, since comparing all funds costs no more than that.
     """
     funds = vectors.count()

@@ -75,7 +75,7 @@ def test_a_few_trees_find_the_peers_although_a_third_of_the_funds_are_copies(spa
 
 
 def test_trees_are_added_until_the_audit_passes_and_pairs_found_twice_count_once(spark):
-    codes, moves = [f"F{n:04d}" for n in range(2000)], np.random.default_rng(3).normal(size=(2000, 6))
+    codes, moves = [f"F{n:04d}" for n in range(2000)], np.random.default_rng(3).normal(size=(2000, 10))
     forest = grow_forest(vectors_of(spark, codes, moves), 5, 0.02, 0.95, cell_funds=200)
     assert 2 < forest.trees < 10
     assert_good_peers(forest.peers, codes, moves, share=0.95)
