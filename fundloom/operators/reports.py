@@ -18,7 +18,8 @@ The others are aggregates. A warehouse serves them from its summaries; otherwise
 - ``scheme_activity``: the same per scheme_name and transaction_type
 - ``ranked_funds``: the funds with a three-year return, numbered by it
 
-``fund_metrics`` and ``prices`` may hold funds that ``funds`` lacks. Reports drop those by a join, after aggregating.
+``fund_metrics``, ``prices`` and ``fund_activity`` may hold funds that ``funds`` lacks. Reports drop those by a join,
+after aggregating.
 """
 
 from collections.abc import Mapping
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.operators import summaries
-from fundloom.operators.joins import lookup_join
+from fundloom.operators.joins import lookup_join, restrict_to
 from fundloom.operators.quality import VALID_EXPENSE_RATIO_PCT
 from fundloom.operators.ranking import with_lazy_row_number
 from fundloom.operators.sizing import compact
@@ -99,6 +100,12 @@ def _investor_accounts(views: Mapping[str, DataFrame]) -> DataFrame:
     return views["investors"].join(summaries.investor_totals(views["transactions"]), "investor_id", "left")
 
 
+def _yearly_totals(views: Mapping[str, DataFrame]) -> DataFrame:
+    """Only a row per fund, year and type meets the list of funds, so no fund is frequent in that join."""
+    listed = restrict_to(summaries.yearly_totals(views["transactions"], "fund_key"), views["funds"], "fund_key")
+    return summaries.SUMMARIES["sum_yearly_totals"].merge(listed).coalesce(1)
+
+
 def _activity(transactions: DataFrame, *keys: str) -> DataFrame:
     totals = F.count("*").alias("facts"), F.sum("amount_inr").alias("amount_inr")
     return transactions.groupBy(*keys).agg(*totals, F.count_distinct("investor_id").alias("investors"))
@@ -112,12 +119,15 @@ def _scheme_activity(views: Mapping[str, DataFrame]) -> DataFrame:
 DERIVED_VIEWS = {
     "price_months": _price_months,
     "investor_accounts": _investor_accounts,
-    "yearly_totals": lambda views: summaries.yearly_totals(views["transactions"]).coalesce(1),
+    "yearly_totals": _yearly_totals,
     "fund_activity": lambda views: _activity(views["transactions"], "fund_key"),
     "scheme_activity": _scheme_activity,
     "ranked_funds": _ranked_funds,
 }
 
+# These meet the list of funds anyway, so their transactions needn't be joined to it first.
+JOINED_TO_FUNDS = ("yearly_totals", "fund_activity", "scheme_activity")
+
 
 def summary_views(views: Mapping[str, DataFrame], merged: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The aggregate views from a warehouse's plain views and its merged summaries. None of them reads a large fact."""

@@ -46,9 +46,9 @@ def investor_totals(transactions: DataFrame) -> DataFrame:
     return transactions.groupBy("investor_id").agg(F.count("*").alias("facts"), F.sum("amount_inr").alias("amount_inr"))
 
 
-def yearly_totals(transactions: DataFrame) -> DataFrame:
-    """The number and amount of each year's transactions of each type."""
-    years = transactions.groupBy(F.year("date").alias("year"), "transaction_type")
+def yearly_totals(transactions: DataFrame, *keys: str) -> DataFrame:
+    """The number and amount of each year's transactions of each type, apart by any further ``keys``."""
+    years = transactions.groupBy(F.year("date").alias("year"), "transaction_type", *keys)
     return years.agg(F.count("*").alias("facts"), F.sum("amount_inr").alias("amount_inr"))
 
 

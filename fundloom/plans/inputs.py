@@ -1,7 +1,7 @@
 """The extracts of one folder, raw and cleaned, as jobs and queries take them."""
 
-from collections.abc import Callable, Mapping
-from functools import cached_property
+from collections.abc import Callable, Iterator, Mapping
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fundloom.operators import cleaning
 from fundloom.operators.common import identified
 from fundloom.operators.joins import lookup_join
+from fundloom.operators.reports import DERIVED_VIEWS, JOINED_TO_FUNDS
 from fundloom.operators.returns import daily_returns
 from fundloom.operators.star_schema import first_investor_rows
 from fundloom.schemas import EXTRACTS, SUPPLIED_METRICS, Columns, columns, empty_table
@@ -71,19 +72,26 @@ class Inputs:
 
     def reporting_views(self) -> Mapping[str, DataFrame]:
         """The reporting views straight from the extracts, under natural keys and each built on first use."""
-        code = F.col("amfi_code")
+        unjoined = _OnDemand(funds=self._funds, transactions=self._identified_transactions)
         return _OnDemand(
-            funds=lambda: self.master.withColumns({"fund_key": code, "listing_order": F.col("seq")}),
+            funds=self._funds,
             fund_metrics=lambda: self.performance.withColumnRenamed("amfi_code", "fund_key"),
             prices=lambda: self.combined_prices.withColumnRenamed("amfi_code", "fund_key"),
             investors=lambda: first_investor_rows(self.transactions, ["state", "kyc_status"]),
             transactions=self._listed_transactions,
+            **{view: partial(DERIVED_VIEWS[view], unjoined) for view in JOINED_TO_FUNDS},
         )
 
+    def _funds(self) -> DataFrame:
+        return self.master.withColumns({"fund_key": F.col("amfi_code"), "listing_order": F.col("seq")})
+
+    def _identified_transactions(self) -> DataFrame:
+        rows = identified(self.transactions).withColumnsRenamed({"amfi_code": "fund_key", "transaction_date": "date"})
+        return rows.select("seq", "investor_id", "fund_key", "date", "transaction_type", "amount_inr")
+
     def _listed_transactions(self) -> DataFrame:
-        listed = lookup_join(identified(self.transactions), self.master.select("amfi_code"), "amfi_code", "seq")
-        renamed = listed.withColumnsRenamed({"amfi_code": "fund_key", "transaction_date": "date"})
-        return renamed.select("seq", "investor_id", "fund_key", "date", "transaction_type", "amount_inr")
+        rows = self._identified_transactions()
+        return lookup_join(rows, self._funds().select("fund_key"), "fund_key", "seq").select(*rows.columns)
 
 
 class ProcessedInputs(Inputs):
@@ -117,9 +125,18 @@ class ProcessedInputs(Inputs):
         return read_csv(self.spark, path, declared).select(*declared)
 
 
-class _OnDemand(dict):
+class _OnDemand(Mapping):
     def __init__(self, **builders: Callable[[], DataFrame]):
-        self.builders = builders
+        self.builders = {name: cache(build) for name, build in builders.items()}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.builders[name]()
+
+    def __contains__(self, name: object) -> bool:
+        return name in self.builders
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self.builders)
 
-    def __missing__(self, name: str) -> DataFrame:
-        return self.setdefault(name, self.builders[name]())
+    def __len__(self) -> int:
+        return len(self.builders)

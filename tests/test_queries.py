@@ -8,7 +8,7 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
-from fundloom.queries import funds, investors, preparation
+from fundloom.queries import funds, investors, preparation, reports
 from fundloom.queries.catalog import named_queries
 from fundloom.queries.statements import statement, statement_names
 from fundloom.schemas import EXTRACTS
@@ -85,6 +85,15 @@ def test_cleaning_and_per_fund_metrics_are_lazy_and_scan_once(spark, query):
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) == 2 and plan.count("nav_history.parquet") == 1
 
 
+@pytest.mark.parametrize("query", [reports.sip_yoy_growth, reports.top_funds_by_investors])
+def test_transactions_are_summed_before_they_meet_the_funds(spark, like_a_cluster, query):
+    """Even a list of funds that is too large to broadcast then needs no search for frequent keys."""
+    plan = physical_plan(query(spark, sample_folder("sf0.001")))
+    steps = re.findall(r"^\(\d+\) (\w+)", plan, re.M)
+    assert steps.count("SortMergeJoin") == 1 and steps.index("HashAggregate") < steps.index("SortMergeJoin")
+    assert plan.count("investor_transactions.parquet") == 1 and "_salt" not in plan
+
+
 def test_cleaning_transactions_needs_no_shuffle(spark):
     assert "Exchange" not in physical_plan(preparation.clean_transactions(spark, sample_folder("sf0.001")))
 
