@@ -1,7 +1,10 @@
-"""One-permutation MinHash against exact similarities."""
+"""One-permutation MinHash against a plain Python version and exact similarities."""
+
+import struct
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from fundloom.llm.fingerprints import OnePermutationHash, fingerprint_documents
@@ -14,6 +17,46 @@ def estimates(spark, scheme, pairs):
     return np.array(prints.select(scheme.similarity(F.col("a"), F.col("b"))).collect()).ravel()
 
 
+def chained_hash(*parts):
+    """Spark's ``xxhash64``, unsigned, of bytes and 32-bit numbers: each part's hash is the seed of the next."""
+    hashed = 42
+    for part in parts:
+        hashed = xxhash.xxh64_intdigest(part if isinstance(part, bytes) else struct.pack("<i", part), hashed)
+    return hashed
+
+
+def plain_bins(scheme, text):
+    words, width, minima = (text or "").lower().encode().split(), scheme.shingle_words, {}
+    for start in range(max(len(words) - width, 0) + 1):
+        hashed = chained_hash(scheme.seed, *words[start : start + width])
+        number = hashed * scheme.bins >> 64
+        minima[number] = min(hashed, minima.get(number, hashed))
+    values = []
+    for number in range(scheme.bins):
+        probes = [chained_hash(scheme.seed, number, attempt) * scheme.bins >> 64 for attempt in range(6)]
+        _, drawn = min((chained_hash(number, filled) ^ 1 << 63, filled) for filled in minima)
+        source = next(source for source in (number, *probes, drawn) if source in minima)
+        values.append(chained_hash(struct.pack("<Q", minima[source]), number) % 2**scheme.bits)
+    return values
+
+
+def plain_fingerprint(scheme, text):
+    bits = "".join(f"{value:0{scheme.bits}b}" for value in plain_bins(scheme, text))
+    return f"{int(bits, 2):0{len(bits) // 4}x}"
+
+
+@pytest.mark.parametrize("scheme", [OnePermutationHash(), OnePermutationHash(64, 1, shingle_words=2, seed=7)])
+def test_fingerprints_and_estimates_equal_the_plain_ones(spark, scheme):
+    texts = [None, "", "one", "Ünder\tThe  sky\n", "a b " * 50, prose(1, 12), prose(2, 90), prose(3, 5000)]
+    found = fingerprint_documents(documents(spark, texts), scheme).select("doc_id", "fingerprint").collect()
+    assert [row.fingerprint for row in sorted(found)] == [plain_fingerprint(scheme, text) for text in texts]
+
+    pairs = [(prose(n, 60), edited(prose(n, 60), n, n)) for n in range(1, 6)] + [(prose(8, 60), prose(9, 60))]
+    agreeing = np.array([np.equal(*(plain_bins(scheme, text) for text in pair)).mean() for pair in pairs])
+    by_chance = 2.0**-scheme.bits
+    assert estimates(spark, scheme, pairs) == pytest.approx(((agreeing - by_chance) / (1 - by_chance)).clip(0))
+
+
 @pytest.mark.parametrize("bins, bits, words", [(128, 8, 600), (128, 8, 16), (256, 1, 100), (128, 16, 100)])
 def test_estimates_are_unbiased_even_with_mostly_empty_bins_or_single_bits(spark, bins, bits, words):
     pairs = [(prose(n, words), edited(prose(n, words), n, 1 + n % max(1, words // 12))) for n in range(150)]
