@@ -2,6 +2,7 @@
 
 import math
 import re
+import shutil
 import zlib
 from collections import Counter
 
@@ -39,6 +40,17 @@ def test_quality_agrees_with_the_labels(spark):
     assert kept[0] < 0.05 and kept[1] > 0.97
 
 
+def test_held_out_quality(spark, tmp_path):
+    """The threshold is meant to keep 95% of unseen good texts; the margin allows for so few of them."""
+    labels = table("labels")
+    held_out = fold(labels.index, 4) == 0
+    labels[~held_out].reset_index().to_parquet(tmp_path / "labels.parquet")
+    shutil.copyfile(f"{sample_folder('sf0.01')}/documents.parquet", tmp_path / "documents.parquet")
+    found = queries.quality_by_perplexity(spark, str(tmp_path)).toPandas().set_index("doc_id")
+    kept = found.join(labels[held_out], how="inner").groupby("quality").keep.mean()
+    assert kept[0] < 0.15 and kept[1] > 0.88
+
+
 def test_held_out_toxicity(spark):
     found = result(spark, queries.toxicity_scores)
     assert (found.held_out == (fold(found.index, 5) == 0)).all() and (found.predicted == (found.score >= 0.5)).all()
