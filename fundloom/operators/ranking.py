@@ -63,9 +63,12 @@ def with_rank(df: DataFrame, by: Sequence[str], key: str, name: str) -> DataFram
     """Rank all rows by ascending ``by``, nulls last. Ties share the lowest rank and leave a gap.
 
     Rows are ranked within ranges, and the sizes of the earlier ranges are added. ``key`` tells tied rows apart, which
-    lets any number of them spread over the cluster. ``by`` holds no NaN.
+    lets any number of them spread over the cluster. ``by`` holds no NaN. A table that ``fits_one_task`` is a single
+    range, which needs no sample, checkpoint or count.
     """
     order, value = [F.asc_nulls_last(column) for column in by], F.struct(*by)
+    if fits_one_task(df):
+        return df.coalesce(1).withColumn(name, F.rank().over(Window.orderBy(*order)).cast("bigint"))
     ranged = df.repartitionByRange(*order, key).withColumn("_range", F.spark_partition_id())
     ranked = materialize(ranged.withColumn("_within", F.rank().over(Window.partitionBy("_range").orderBy(*order))))
     ends = F.count("*"), F.min_by(value, "_within"), F.max_by(value, "_within"), F.max("_within")

@@ -14,7 +14,7 @@ from fundloom.models import picks
 from fundloom.operators import distributions, joins, ranking, star_schema
 from fundloom.operators.as_of import as_of_join, price_pages
 from fundloom.operators.components import connected_components
-from tests.support import day, frame, rows, transactions
+from tests.support import day, frame, physical_plan, rows, transactions
 
 
 @pytest.fixture
@@ -41,6 +41,13 @@ def test_ties_share_the_lowest_rank(skewed):
     assert rows(ranking.with_rank(df, ["value"], "id", "rank"), "id", "rank") == expected
 
 
+def test_a_small_table_is_ranked_in_one_range(spark):
+    df = frame(spark, "id int, value int", enumerate([7, None, 3, 7, 9, None]))
+    ranked = ranking.with_rank(df, ["value"], "id", "n")
+    assert "Exchange" not in physical_plan(ranked) and dict(ranked.dtypes)["n"] == "bigint"
+    assert rows(ranked, "id", "n") == list(enumerate([2, 5, 1, 2, 4, 5]))
+
+
 def largest_partition(df):
     return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
