@@ -1,5 +1,6 @@
 """Cleaning of prices, transactions and the vendor's performance sheet."""
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +10,7 @@ from fundloom.functions.finance import TRANSACTION_TYPES
 from fundloom.functions.numeric import finite, whole_number
 from fundloom.functions.parsing import parse_choice, parse_date, parse_number
 from fundloom.operators.common import evaluate_once, stack
+from fundloom.operators.sizing import may_swamp_a_task
 from fundloom.schemas import SUPPLIED_METRICS
 
 # Outcomes of the identity check, and the one assumed when a row has none of them.
@@ -66,15 +68,27 @@ def placeable(parsed_nav: DataFrame) -> DataFrame:
     return parsed_nav.where(F.col("amfi_code").isNotNull() & F.col("date").isNotNull())
 
 
-def _deliveries(raw_nav: DataFrame) -> DataFrame:
-    return placeable(parse_nav(raw_nav.select("seq", "amfi_code", "date", "nav")))
+def _deliveries(**sources: DataFrame) -> DataFrame:
+    """The placeable rows of raw price tables, each with its ``source``.
+
+    Tables too small for any fund to swamp a task go to their funds' partitions at once. That is their only shuffle,
+    and it lets all cores parse even a file that can't be split.
+    """
+    texts = [F.col(name).cast("string") for name in ("date", "nav")]
+    rows = stack({name: raw.select("seq", "amfi_code", *texts) for name, raw in sources.items()}, "source")
+    return placeable(parse_nav(rows if may_swamp_a_task(rows) else rows.repartition("amfi_code")))
+
+
+def last_delivered_day(raw_nav: DataFrame) -> datetime.date | None:
+    """The latest day with a price row of any fund. Clean prices end there too, unless cleaning drops that whole day."""
+    return raw_nav.where(F.col("amfi_code").isNotNull()).agg(F.max(parse_date(F.col("date")))).first()[0]
 
 
 def _per_day(deliveries: DataFrame, **sources: Column) -> DataFrame:
     """One row per fund and day with, for each source, its first price, which wins, and its last readable one.
 
     Tasks reduce their own rows first, so neither a day nor a fund can swamp one. The windows that follow shuffle these
-    days by fund, and all per-fund analytics reuse that partitioning.
+    days by fund unless they are there already, and all per-fund analytics reuse that partitioning.
     """
     decisive = []
     for name, delivered in sources.items():
@@ -104,7 +118,7 @@ def clean_nav(raw_nav: DataFrame) -> DataFrame:
     An unreadable price takes the nearest earlier readable one, in order of date and ``seq``; each day keeps its
     first delivery; then prices of 0 or less go. A day filled from such a price therefore goes too.
     """
-    return filled_days(_deliveries(raw_nav)).where(F.col("nav") > 0)
+    return filled_days(_deliveries(main=raw_nav)).where(F.col("nav") > 0)
 
 
 def combine_nav_sources(scheme_lines: DataFrame, raw_nav: DataFrame) -> DataFrame:
@@ -114,7 +128,7 @@ def combine_nav_sources(scheme_lines: DataFrame, raw_nav: DataFrame) -> DataFram
     the latest earlier price of either source. Both cleanings share their shuffles and their sort.
     """
     is_main, in_file = F.col("source") == "main", F.col("file_present")
-    deliveries = stack({"scheme_file": _deliveries(scheme_lines), "main": _deliveries(raw_nav)}, "source")
+    deliveries = _deliveries(scheme_file=scheme_lines, main=raw_nav)
     days = _per_day(deliveries, main=is_main, file=~is_main).withColumn("main", _filled("main_first", "main_last"))
     clean_main = F.when(F.col("main_present") & (F.col("main") > 0), F.col("main"))
     nav = F.when(in_file, _filled("file_first", F.coalesce(clean_main, "file_last"))).otherwise(clean_main)

@@ -7,6 +7,7 @@ no join between metrics and no further shuffle of the prices.
 import datetime
 import math
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,11 +19,19 @@ from fundloom.operators.benchmarks import MARKET_INDEX, with_benchmark_returns
 from fundloom.operators.common import latest
 from fundloom.operators.joins import with_fund_attributes
 from fundloom.operators.returns import daily_returns, fund_history, fund_history_so_far
-from fundloom.session import stored
+from fundloom.operators.sizing import compact
+from fundloom.session import measured, stored
 
 CAGR_YEARS = (1, 3, 5)
 
 
+class MarketMetrics(NamedTuple):
+    """The stored ``fund_metrics`` of all funds and the day of the latest price, which is None without any."""
+
+    funds: DataFrame
+    end: datetime.date | None
+
+
 def _per_fund(rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
     return rows.groupBy("amfi_code").agg(*(value.alias(name) for name, value in aggregates.items()))
 
@@ -148,21 +157,40 @@ def max_drawdown(prices: DataFrame) -> DataFrame:
     return _per_fund(_with_troughs(prices), _drawdown())
 
 
+def _daily_rows(prices: DataFrame, benchmarks: DataFrame) -> DataFrame:
+    return with_benchmark_returns(_with_troughs(daily_returns(prices)), benchmarks, [MARKET_INDEX]).drop("index_name")
+
+
 def daily_figures(prices: DataFrame, benchmarks: DataFrame) -> DataFrame:
     """The prices with all that the metrics need of their order, stored so that they are cleaned and sorted once."""
-    rows = with_benchmark_returns(_with_troughs(daily_returns(prices)), benchmarks, [MARKET_INDEX])
-    return stored(rows.drop("index_name"))
+    return stored(_daily_rows(prices, benchmarks))
 
 
-def fund_metrics(days: DataFrame) -> DataFrame:
+def fund_metrics(days: DataFrame, end: Column | None = None) -> DataFrame:
     """From ``daily_figures``: the columns of ``cagr``, ``sharpe_sortino``, ``alpha_beta`` and ``max_drawdown``, and
-    the fund's ``last_date``.
+    the fund's ``last_date``. Growth is measured up to ``end``, by default the latest price of any fund.
     """
     aggregates = {**_growth(CAGR_YEARS), **_ratios(RISK_FREE_RATE, TRADING_DAYS), **_regression(), **_drawdown()}
-    rows = days.withColumn("_end", latest(days))
+    rows = days.withColumn("_end", latest(days) if end is None else end)
     return _with_significance(_per_fund(rows, {**aggregates, "last_date": F.max("date")}))
 
 
+def market_metrics(prices: DataFrame, benchmarks: DataFrame, expected_end: datetime.date | None) -> MarketMetrics:
+    """``fund_metrics`` up to the latest price of any fund, in a pass that stores a row per fund and none per day.
+
+    That day is known only once all prices are cleaned. The pass therefore assumes ``expected_end`` and observes the
+    true day as it writes. If they differ it is repeated, so a wrong expectation costs time and never changes a result.
+    """
+    days = _daily_rows(prices, benchmarks)
+
+    def up_to(end: datetime.date | None) -> MarketMetrics:
+        funds, seen = measured(fund_metrics(days, F.lit(end).cast("date")), stored, end=F.max("last_date"))
+        return MarketMetrics(compact(funds), seen["end"] and datetime.date.fromisoformat(seen["end"]))
+
+    metrics = up_to(expected_end)
+    return metrics if metrics.end in (expected_end, None) else up_to(metrics.end)
+
+
 def performance_table(metrics: DataFrame) -> DataFrame:
     """The headline columns of ``fund_metrics``, with growth in percent."""
     return metrics.select(

@@ -3,12 +3,20 @@
 from pyspark.sql import DataFrame
 
 
+def _bytes_read(df: DataFrame) -> int:
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+
+
 def fits_one_task(df: DataFrame) -> bool:
     """Whether all that ``df`` reads is no more than Spark's smallest file split (4 MB) and could be broadcast."""
     settings = df.sparkSession._jsparkSession.sessionState().conf()
-    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
-    return size <= min(settings.filesOpenCostInBytes(), settings.autoBroadcastJoinThreshold())
+    return _bytes_read(df) <= min(settings.filesOpenCostInBytes(), settings.autoBroadcastJoinThreshold())
+
+
+def may_swamp_a_task(df: DataFrame) -> bool:
+    """Whether ``df`` reads more than Spark's largest file split (128 MB), so that one key could overload a task."""
+    return _bytes_read(df) > df.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
 
 def compact(df: DataFrame) -> DataFrame:

@@ -3,13 +3,15 @@
 Each reads a folder of extracts or, with ``ProcessedInputs`` as its ``reader``, a processed folder.
 """
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundloom.operators import benchmarks, correlation, holdings, investors, market, performance, returns, risk
-from fundloom.operators.common import latest
 from fundloom.operators.recommend import ADMITTED_GRADES, recommend_funds
 from fundloom.operators.scorecard import best_first, fund_scorecard, fund_scores
+from fundloom.operators.sizing import compact
 from fundloom.plans.inputs import Inputs
 from fundloom.schemas import literal_table
 from fundloom.session import cached, materialize, run_concurrently, stored
@@ -26,31 +28,28 @@ def write_report(report: DataFrame, path: str, *order: Column | str) -> DataFram
     return ordered
 
 
-def _growth_of_best(inputs: Inputs, days: DataFrame, metrics: DataFrame, scores: DataFrame) -> DataFrame:
-    """The few codes and the last date are fetched first, so that they filter the scan of the days."""
-    best = best_first(scores).limit(CHARTED_FUNDS).select("amfi_code", latest(metrics, "last_date")).collect()
-    end = F.lit(best[0][1] if best else None).cast("date")
-    lines = benchmarks.cumulative_returns(days, inputs.benchmarks, [fund.amfi_code for fund in best], end)
+def _growth_of_best(inputs: Inputs, end: datetime.date | None, scores: DataFrame) -> DataFrame:
+    """The few codes are fetched first, so that they filter the scan and only their prices are cleaned again."""
+    best = [fund.amfi_code for fund in best_first(scores).limit(CHARTED_FUNDS).select("amfi_code").collect()]
+    lines = benchmarks.cumulative_returns(inputs.returns, inputs.benchmarks, best, F.lit(end).cast("date"))
     return lines.sortWithinPartitions("kind", "series", "date")
 
 
 def leaders_growth(inputs: Inputs) -> DataFrame:
     """Score all funds and give the cumulative returns of the best beside the indexes."""
-    days = performance.daily_figures(inputs.prices, inputs.benchmarks)
-    metrics = stored(performance.fund_metrics(days))
-    return _growth_of_best(inputs, days, metrics, fund_scores(performance.performance_table(metrics), inputs.master))
+    metrics, end = inputs.market_metrics()
+    return _growth_of_best(inputs, end, fund_scores(performance.performance_table(metrics), inputs.master))
 
 
 def run_performance(spark: SparkSession, data_dir: str, out_dir: str, reader: type[Inputs] = Inputs) -> DataFrame:
     """Write ``fund_scorecard``, ``alpha_beta_report`` and ``cumulative_returns`` as CSV. Returns the scorecard."""
     inputs = reader(spark, data_dir)
-    days = performance.daily_figures(inputs.prices, inputs.benchmarks)
-    metrics = stored(performance.fund_metrics(days))
-    scorecard = fund_scorecard(performance.performance_table(metrics), inputs.master)
+    metrics, end = inputs.market_metrics()
+    scorecard = compact(stored(fund_scorecard(performance.performance_table(metrics), inputs.master)))
     outputs = {
         "fund_scorecard": lambda: best_first(scorecard),
         "alpha_beta_report": lambda: performance.alpha_beta_report(metrics, inputs.master).orderBy("amfi_code"),
-        "cumulative_returns": lambda: _growth_of_best(inputs, days, metrics, scorecard),
+        "cumulative_returns": lambda: _growth_of_best(inputs, end, scorecard),
     }
     run_concurrently(spark, lambda name: write_csv(outputs[name](), f"{out_dir}/{name}"), outputs)
     return best_first(scorecard)

@@ -1,5 +1,6 @@
 """The extracts of one folder, raw and cleaned, as jobs and queries take them."""
 
+import datetime
 from collections.abc import Callable, Iterator, Mapping
 from functools import cache, cached_property, partial
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from fundloom.operators import cleaning
 from fundloom.operators.common import identified
 from fundloom.operators.joins import lookup_join
+from fundloom.operators.performance import MarketMetrics, market_metrics
 from fundloom.operators.reports import DERIVED_VIEWS, JOINED_TO_FUNDS
 from fundloom.operators.returns import daily_returns
 from fundloom.operators.star_schema import first_investor_rows
@@ -70,6 +72,13 @@ class Inputs:
         """The cleaned performance sheet."""
         return cleaning.clean_performance(self.raw("scheme_performance"))
 
+    def market_metrics(self) -> MarketMetrics:
+        """Compute and store every fund's return and risk metrics."""
+        return market_metrics(self.prices, self.benchmarks, self._expected_end())
+
+    def _expected_end(self) -> datetime.date | None:
+        return cleaning.last_delivered_day(self.raw("nav_history"))
+
     def reporting_views(self) -> Mapping[str, DataFrame]:
         """The reporting views straight from the extracts, under natural keys and each built on first use."""
         unjoined = _OnDemand(funds=self._funds, transactions=self._identified_transactions)
@@ -117,6 +126,9 @@ class ProcessedInputs(Inputs):
         """The cleaned performance sheet."""
         return self._cleaned("scheme_performance", {**EXTRACTS["scheme_performance"], **SUPPLIED_METRICS})
 
+    def _expected_end(self) -> datetime.date | None:
+        return self.prices.agg(F.max("date")).first()[0]
+
     def _cleaned(self, name: str, declared: Columns) -> DataFrame:
         """As in the warehouse, a data set that wasn't delivered is empty."""
         path = f"{self.folder}/{name}.csv"

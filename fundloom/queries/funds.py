@@ -96,9 +96,7 @@ def alpha_beta_report(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def performance_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """All computed return and risk metrics side by side."""
-    inputs = Inputs(spark, data_dir)
-    days = performance.daily_figures(inputs.prices, inputs.benchmarks)
-    return performance.performance_table(performance.fund_metrics(days))
+    return performance.performance_table(Inputs(spark, data_dir).market_metrics().funds)
 
 
 def fund_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -32,3 +32,19 @@ def like_a_cluster(spark):
     yield
     for key in settings:
         spark.conf.unset(key)
+
+
+@pytest.fixture
+def many_splits(spark):
+    """Make file splits so small that even small inputs span several, as large ones would."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.fixture(params=["one_split", "many_splits"])
+def spans_splits(request):
+    """Run a test with the plan for small inputs and again with that for large ones, for which this is true."""
+    if request.param == "many_splits":
+        request.getfixturevalue("many_splits")
+    return request.param == "many_splits"

@@ -7,7 +7,8 @@ from collections import Counter
 import pytest
 
 from fundloom.operators import cleaning, quality
-from tests.support import day, extract, frame, master, rows
+from fundloom.operators.sizing import may_swamp_a_task
+from tests.support import day, extract, frame, master, physical_plan, rows
 
 PRICE_TEXTS = {
     "10": 10.0,
@@ -65,15 +66,16 @@ def test_filling_comes_before_the_positivity_test(spark):
     assert rows(cleaned, "date", "nav") == [(day(2), 1000.5), (day(3), 1000.5), (day(6), 12.0)]
 
 
-def test_clean_nav_matches_a_row_by_row_walk_and_is_idempotent(spark):
+def test_clean_nav_matches_a_row_by_row_walk_and_is_idempotent(spark, spans_splits):
     lines = random_lines(1, 500)
+    assert may_swamp_a_task(as_extract(spark, lines)) == spans_splits
     cleaned = cleaning.clean_nav(as_extract(spark, lines))
     expected = [row[1:4] for row in walk(placed(lines, 0)) if row[0] == "kept"]
     assert rows(cleaned) == expected
     assert rows(cleaning.clean_nav(cleaned.selectExpr("0L AS seq", "*"))) == expected
 
 
-def test_combining_equals_cleaning_twice(spark):
+def test_combining_equals_cleaning_twice(spark, spans_splits):
     history, files = random_lines(2, 400), random_lines(3, 150)
     main = [(fund, d, 1, 0, nav) for rule, fund, d, nav, _ in walk(placed(history, 1)) if rule == "kept"]
     expected = [
@@ -82,11 +84,12 @@ def test_combining_equals_cleaning_twice(spark):
     assert rows(cleaning.combine_nav_sources(as_extract(spark, files), as_extract(spark, history))) == expected
 
 
-def test_a_crowded_fund_reaches_its_partition_with_one_row_a_day(spark):
+def test_a_crowded_fund_reaches_its_partition_with_one_row_a_day(spark, many_splits):
     copies = spark.range(24_000).selectExpr(
         "id AS seq", "'A' AS amfi_code", "concat('2024-01-0', id % 5 + 1) AS date", "string(id + 1) AS nav"
     )
-    assert cleaning._per_day(cleaning._deliveries(copies), main=copies.seq >= 0).count() == 5
+    assert "Exchange" not in physical_plan(cleaning._deliveries(main=copies))
+    assert cleaning._per_day(cleaning._deliveries(main=copies), main=copies.seq >= 0).count() == 5
     assert rows(cleaning.clean_nav(copies), "nav") == [(1.0,), (2.0,), (3.0,), (4.0,), (5.0,)]
 
 

@@ -76,13 +76,14 @@ def test_profiles_match_pandas(spark):
 @pytest.mark.parametrize(
     "query", [preparation.clean_nav, preparation.combine_nav_sources, funds.sharpe_sortino, funds.max_drawdown]
 )
-def test_cleaning_and_per_fund_metrics_are_lazy_and_scan_once(spark, query):
-    """One shuffle reduces the deliveries to days, and one more orders those by fund for all that follows."""
+def test_cleaning_and_per_fund_metrics_are_lazy_and_scan_once(spark, spans_splits, query):
+    """One shuffle orders the rows by fund for all that follows. Large input is first reduced to days by another."""
     jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
     before = set(jobs())
     plan = physical_plan(query(spark, sample_folder("sf0.001")))
     assert set(jobs()) <= before
-    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) == 2 and plan.count("nav_history.parquet") == 1
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) == (2 if spans_splits else 1)
+    assert plan.count("nav_history.parquet") == 1
 
 
 @pytest.mark.parametrize("query", [reports.sip_yoy_growth, reports.top_funds_by_investors])
