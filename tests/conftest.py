@@ -2,7 +2,7 @@
 
 import pytest
 
-from fundloom.session import build_session
+from fundloom.session import build_session, settings_unless_set
 
 
 @pytest.fixture(scope="session")
@@ -48,3 +48,11 @@ def spans_splits(request):
     if request.param == "many_splits":
         request.getfixturevalue("many_splits")
     return request.param == "many_splits"
+
+
+@pytest.fixture
+def large_files(spark):
+    """Make files of a few kilobytes count as several splits, and their rows as too many for one partition."""
+    settings = {"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.files.openCostInBytes": "2k"}
+    with settings_unless_set(spark, settings):
+        yield
