@@ -142,3 +142,14 @@ def test_ingestion_sets_shifted_records_aside(spark, tmp_path):
     quarantined = rows(spark.read.parquet(f"{tmp_path}/processed/quarantine").selectExpr("dataset", "size(fields)"))
     assert quarantined == [("nav_history", 5), ("notes", 3), ("scheme_nav_files", 4)]
     assert CsvFiles(spark, f"{tmp_path}/raw/notes.csv").as_text().count() == 1
+
+
+@pytest.mark.parametrize("block_bytes", [1, 40])
+def test_records_are_whole_wherever_the_blocks_end(spark, tmp_path, monkeypatch, block_bytes):
+    monkeypatch.setattr(csv_records, "BLOCK_BYTES", block_bytes)
+    text = "".join(random.Random(2).choices('""",,aab\n\n\r', k=6000)) + "a"
+    (tmp_path / "noise.csv").write_bytes(text.encode())
+    place = csv_records.place(F.lit(0), F.monotonically_increasing_id())
+    lines = spark.read.text(f"{tmp_path}/noise.csv", lineSep="\n").select(F.lit("noise"), place, "value")
+    records = csv_records.whole_records(lines.toDF("file", "place", "text")).collect()
+    assert [parsed(record.text) for record in sorted(records)] == [[fields] for fields in parsed(text)]
