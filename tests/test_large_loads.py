@@ -1,9 +1,12 @@
 """What loading large extracts shuffles and writes."""
 
+import gzip
+
 import pyarrow.parquet as pq
 
 from fundloom.operators import cleaning
 from fundloom.plans import etl
+from fundloom.plans.inputs import ProcessedInputs
 from fundloom.schemas import columns
 from fundloom.sources.batch_tables import BatchTable
 from fundloom.sources.extracts import read_table
@@ -27,3 +30,14 @@ def test_facts_are_stored_densely(spark, tmp_path):
     table.write(0, spark.range(50_000, numPartitions=1).selectExpr("id", "2024 AS year"))
     (part,) = tmp_path.rglob("*.parquet")
     assert part.stat().st_size < 5000 and pq.ParquetFile(part).read()["id"].to_pylist() == list(range(50_000))
+
+
+def test_large_data_sets_are_processed_into_gzipped_csv(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(etl, "PART_RECORDS", 1)
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw/nav_history.csv").write_text('seq,amfi_code,date,nav\n1,A,2024-01-01,1\n2,"B\nC",2024-01-02,2\n')
+    account = etl.ingest_directory(spark, f"{tmp_path}/raw", f"{tmp_path}/out")
+    assert rows(account) == [("nav_history", "cleaned", 2, 2, 0)]
+    parts = list((tmp_path / "out/nav_history.csv").glob("part-*"))
+    assert {gzip.decompress(part.read_bytes()).splitlines()[0] for part in parts} == {b"amfi_code,date,nav,source"}
+    assert rows(ProcessedInputs(spark, f"{tmp_path}/out").prices) == [("A", day(1), 1.0), ("B\nC", day(2), 2.0)]
