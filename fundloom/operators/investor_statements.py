@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from fundloom.functions.finance import REDEMPTION, month_number
 from fundloom.functions.numeric import finite
 from fundloom.operators.accounting import NEGLIGIBLE_UNITS
-from fundloom.operators.as_of import price_pages
+from fundloom.operators.as_of import PAGE, paged_prices, price_pages
 from fundloom.operators.common import latest
-from fundloom.operators.joins import lookup_join, salted_join, with_fund_attributes
+from fundloom.operators.joins import SALT, lookup_join, salted_sides, with_fund_attributes
 from fundloom.operators.positions import price_transactions
 from fundloom.operators.returns import fund_history
+from fundloom.operators.sizing import partitioned
 from fundloom.session import stored
 
 # Fees accrue at this share of the yearly ratio a day, in leap years too.
@@ -61,31 +62,36 @@ def fee_statement(transactions: DataFrame, prices: DataFrame, master: DataFrame)
     where the master has no finite ratio.
 
     No row per investor and day is made. A balance stands from one transaction to the next, so its values add up to the
-    balance times the sum of the fund's prices on those days, which is the difference of two running sums.
+    balance times the sum of the fund's prices on those days, which is the difference of two running sums. Balances,
+    sums and years are all worked out in one partitioning by fund, in which a popular fund is cut by investor.
     """
-    prices = stored(prices)
     pages = price_pages(prices)
-    priced = price_transactions(transactions, pages).where(F.col("nav").isNotNull())
-    changes = stored(priced.groupBy(*_FOLIO, "date").agg(F.sum(F.col("paid_in") / F.col("nav")).alias("units")))
+    priced = price_transactions(transactions, pages, keep_page=True).where(F.col("nav").isNotNull())
+    netted = priced.groupBy(*_FOLIO, PAGE, "date").agg(F.sum(F.col("paid_in") / F.col("nav")).alias("units"))
+    changes = stored(netted.drop(PAGE), dense=True)
     end = F.greatest(latest(pages, "last_date"), latest(changes))
+    sums = with_fund_attributes(_price_sums(paged_prices(pages), end), master, "expense_ratio_pct")
+    cut, sums = salted_sides(changes, sums, "amfi_code", spread_by="investor_id")
 
-    history = Window.partitionBy(_FOLIO).orderBy("date")
+    piece = ["amfi_code", SALT]
+    history = Window.partitionBy(*piece, "investor_id").orderBy("date")
     standing = {"balance": F.sum("units").over(history), "last": _last_day(history)}
-    balances = changes.withColumn("end", end).withColumns(standing)
+    balances = partitioned(cut, *piece).withColumn("end", end).withColumns(standing)
     spans = _by_year(balances.where(F.col("balance") > NEGLIGIBLE_UNITS))
-    sums = stored(with_fund_attributes(_price_sums(prices, end), master, "expense_ratio_pct").drop("amfi_code"))
 
     def sum_until(day: Column) -> Column:
-        return F.coalesce(F.get("sums", F.datediff(day, "first_day")), F.lit(0.0))
+        year = F.col("years")[F.col("year")]
+        return F.coalesce(F.get(year["sums"], F.datediff(day, year["first_day"])), F.lit(0.0))
 
     value = F.sum(F.col("balance") * (sum_until(F.col("last")) - sum_until(F.date_sub("date", 1))))
     days = F.sum(F.datediff("last", "date") + 1)
-    valued = salted_join(spans, sums, "fund_year", spread_by="investor_id")
-    return valued.groupBy(*_FOLIO, "year").agg(
+    valued = spans.join(sums.hint("merge"), piece)
+    statements = valued.groupBy(*_FOLIO, SALT, "year").agg(
         days.cast("int").alias("days_held"),
         (value / days).alias("avg_value_inr"),
         (value * F.max(finite(F.col("expense_ratio_pct"))) / 100 / ACCRUAL_DAYS).alias("fee_inr"),
     )
+    return statements.drop(SALT)
 
 
 def _by_year(spans: DataFrame) -> DataFrame:
@@ -95,19 +101,19 @@ def _by_year(spans: DataFrame) -> DataFrame:
         {
             "date": F.greatest("date", new_year),
             "last": F.least("last", F.last_day(F.add_months(new_year, 11))),
-            "fund_year": F.struct("amfi_code", "year"),
         }
     )
 
 
 def _price_sums(prices: DataFrame, end: Column) -> DataFrame:
-    """Per fund and year, the running ``sums`` of the price in force on each day from its ``first_day`` on."""
+    """Per fund its ``years``, each with the running ``sums`` of the price in force from its ``first_day`` on."""
     in_force = _by_year(prices.withColumn("end", end).withColumn("last", _last_day(fund_history())))
     days = in_force.withColumn("day", F.explode(F.sequence(F.unix_date("date"), F.unix_date("last"))))
     running = days.withColumn("sum", F.sum("nav").over(Window.partitionBy("amfi_code", "year").orderBy("day")))
     # Prices are positive, so the sums ascend with the days.
     sums = F.sort_array(F.collect_list("sum")).alias("sums")
-    return running.groupBy("amfi_code", "fund_year").agg(F.min("date").alias("first_day"), sums)
+    years = running.groupBy("amfi_code", "year").agg(F.struct(F.min("date").alias("first_day"), sums).alias("prices"))
+    return years.groupBy("amfi_code").agg(F.map_from_entries(F.collect_list(F.struct("year", "prices"))).alias("years"))
 
 
 def _last_day(history: WindowSpec) -> Column:
