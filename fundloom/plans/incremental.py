@@ -39,7 +39,7 @@ def _stage_delivery(warehouse: Warehouse, cleaned: Mapping[str, Cleaned]) -> int
     additions = {
         "dim_fund": star_schema.dim_fund(master.join(known["dim_fund"], "amfi_code", "left_anti")),
         "dim_date": star_schema.dim_date(observed_dates(cleaned).join(known["dim_date"], "date", "left_anti")),
-        "dim_investor": star_schema.dim_investor(newcomers),
+        "dim_investor": star_schema.numbered_investors(newcomers),
     }
     numbered = {kind: star_schema.numbered_after(new, known[kind], new.columns[0]) for kind, new in additions.items()}
     staged = warehouse.stage(load, numbered)

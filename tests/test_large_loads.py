@@ -4,13 +4,13 @@ import gzip
 
 import pyarrow.parquet as pq
 
-from fundloom.operators import cleaning
+from fundloom.operators import cleaning, star_schema
 from fundloom.plans import etl
 from fundloom.plans.inputs import ProcessedInputs
 from fundloom.schemas import columns
 from fundloom.sources.batch_tables import BatchTable
 from fundloom.sources.extracts import read_table
-from tests.support import day, physical_plan, rows, save_extract
+from tests.support import day, physical_plan, rows, save_extract, transactions
 
 
 def test_a_load_shuffles_prices_once_unless_a_fund_is_crowded(spark, tmp_path, large_files, monkeypatch):
@@ -41,3 +41,10 @@ def test_large_data_sets_are_processed_into_gzipped_csv(spark, tmp_path, monkeyp
     parts = list((tmp_path / "out/nav_history.csv").glob("part-*"))
     assert {gzip.decompress(part.read_bytes()).splitlines()[0] for part in parts} == {b"amfi_code,date,nav,source"}
     assert rows(ProcessedInputs(spark, f"{tmp_path}/out").prices) == [("A", day(1), 1.0), ("B\nC", day(2), 2.0)]
+
+
+def test_newcomers_are_numbered_from_their_first_rows(spark):
+    delivered = transactions(spark, [(code, 1, "A", "SIP", 1.0, str(n)) for n, code in enumerate("cabca")], "city")
+    newcomers = star_schema.first_investor_rows(delivered).where("investor_id != 'a'")
+    numbered = star_schema.numbered_investors(newcomers)
+    assert rows(numbered, "investor_id", "investor_code", "city") == [(1, "c", "0"), (2, "b", "2")]
