@@ -51,16 +51,19 @@ class FactStore(Warehouse):
         tables = self.tables()
 
         def account(name: str, of_investors: bool) -> DataFrame:
-            investors = F.count_distinct("investor_id") if of_investors else F.lit(None).cast("bigint")
+            dated = tables[name].withColumn("month", F.trunc("date", "month"))
             amount = F.sum("amount_inr") if of_investors else F.lit(None).cast("double")
-            return tables[name].groupBy(month_label(F.col("date")).alias("month")).agg(
+            months = dated.groupBy("month").agg(
                 F.count("*").alias("row_count"),
                 F.count_distinct("fund_id").alias("fund_count"),
-                investors.alias("investor_count"),
+                F.lit(None).cast("bigint").alias("investor_count"),
                 F.min("date").alias("first_date"),
                 F.max("date").alias("last_date"),
                 amount.alias("total_amount_inr"),
             )
+            if of_investors:
+                months = months.drop("investor_count").join(_monthly_investors(dated), "month").select(months.columns)
+            return months.withColumn("month", month_label(F.col("month")))
 
         facts = {"fact_nav": account("fact_nav", False), "fact_transactions": account("fact_transactions", True)}
         return stack(facts, "table_name")
@@ -71,6 +74,13 @@ class FactStore(Warehouse):
         return tables[name].where(in_period & (F.col("fund_id") == _key(tables["dim_fund"], "amfi_code", amfi_code)))
 
 
+def _monthly_investors(facts: DataFrame) -> DataFrame:
+    """The exact ``investor_count`` of each ``month``. The keys are dense, so they travel as bitmaps."""
+    members = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("investor_id")))
+    blocks = facts.groupBy("month", F.bitmap_bucket_number("investor_id")).agg(members.alias("members"))
+    return blocks.groupBy("month").agg(F.sum("members").alias("investor_count"))
+
+
 def _key(dimension: DataFrame, column: str, code: str) -> int:
     """A code's surrogate key, or 0, which no row has. As a literal it reaches the folders and Parquet statistics."""
     found = dimension.where(F.col(column) == code).first()

@@ -6,11 +6,12 @@ import pyarrow.parquet as pq
 
 from fundloom.operators import cleaning, star_schema
 from fundloom.plans import etl
+from fundloom.plans.fact_store import FactStore
 from fundloom.plans.inputs import ProcessedInputs
 from fundloom.schemas import columns
 from fundloom.sources.batch_tables import BatchTable
 from fundloom.sources.extracts import read_table
-from tests.support import day, physical_plan, rows, save_extract, transactions
+from tests.support import day, frame, physical_plan, rows, save_extract, transactions
 
 
 def test_a_load_shuffles_prices_once_unless_a_fund_is_crowded(spark, tmp_path, large_files, monkeypatch):
@@ -48,3 +49,15 @@ def test_newcomers_are_numbered_from_their_first_rows(spark):
     newcomers = star_schema.first_investor_rows(delivered).where("investor_id != 'a'")
     numbered = star_schema.numbered_investors(newcomers)
     assert rows(numbered, "investor_id", "investor_code", "city") == [(1, "c", "0"), (2, "b", "2")]
+
+
+def test_the_monthly_account_does_not_multiply_the_facts(spark, tmp_path, monkeypatch):
+    held = [(day(n), key % 2, key, 1.0) for n in (1, 2) for key in (1, 32_768, 32_769, 65_537)] + [(day(32), 1, 1, 1.0)]
+    facts = frame(spark, "date date, fund_id bigint, investor_id bigint, amount_inr double", held)
+    monkeypatch.setattr(FactStore, "tables", lambda _: {"fact_nav": facts.limit(0), "fact_transactions": facts})
+    account = FactStore(spark, str(tmp_path)).monthly_account()
+    assert "Expand" not in physical_plan(account)
+    assert rows(account) == [
+        ("fact_transactions", "2024-01", 8, 2, 4, day(1), day(2), 8.0),
+        ("fact_transactions", "2024-02", 1, 1, 1, day(32), day(32), 1.0),
+    ]
