@@ -1,17 +1,19 @@
 """What loading large extracts shuffles and writes."""
 
 import gzip
+from contextlib import nullcontext
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 
 from fundloom.operators import cleaning, star_schema
-from fundloom.plans import etl
+from fundloom.plans import etl, exports
 from fundloom.plans.fact_store import FactStore
 from fundloom.plans.inputs import ProcessedInputs
 from fundloom.schemas import columns
 from fundloom.sources.batch_tables import BatchTable
 from fundloom.sources.extracts import read_table
-from tests.support import day, frame, physical_plan, rows, save_extract, transactions
+from tests.support import csv_lines, day, frame, physical_plan, rows, save_extract, transactions
 
 
 def test_a_load_shuffles_prices_once_unless_a_fund_is_crowded(spark, tmp_path, large_files, monkeypatch):
@@ -61,3 +63,11 @@ def test_the_monthly_account_does_not_multiply_the_facts(spark, tmp_path, monkey
         ("fact_transactions", "2024-01", 8, 2, 4, day(1), day(2), 8.0),
         ("fact_transactions", "2024-02", 1, 1, 1, day(32), day(32), 1.0),
     ]
+
+
+def test_a_report_is_plain_and_only_its_trial_copy_gzipped(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "brief_folder", lambda *_: nullcontext(f"{tmp_path}/trial"))
+    warehouse = SimpleNamespace(spark=spark, is_loaded=lambda: True, register=lambda: None)
+    outcome = exports.export_reports(warehouse, f"{tmp_path}/out", {"one": "SELECT 1 AS n"})
+    assert rows(outcome) == [("one", "one", True, 1, None)] and csv_lines(tmp_path / "out/one") == ["n", "1"]
+    assert {part.suffix for part in (tmp_path / "trial").glob("part-*")} == {".gz"}
