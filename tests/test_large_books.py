@@ -5,7 +5,7 @@ import random
 import duckdb
 import pytest
 
-from fundloom.queries import investors
+from fundloom.queries import funds, investors
 from fundloom.queries.statements import statement
 from tests.support import assert_same_table, day, physical_plan, save_extract
 
@@ -42,3 +42,8 @@ def checked_plan(spark, query, folder):
 def test_fees_are_accrued_without_a_shuffle_by_investor(spark, books):
     plan = checked_plan(spark, investors.investor_fee_statement, books)
     assert not [line for line in plan.splitlines() if "hashpartitioning" in line and "investor_id" in line]
+
+
+def test_rolling_returns_are_sorted_in_partitions_sized_by_the_input(spark, books):
+    plan = checked_plan(spark, funds.rolling_returns, books)
+    assert plan.count("hashpartitioning") == plan.count("REPARTITION_BY_NUM") == 2
