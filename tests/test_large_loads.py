@@ -13,7 +13,8 @@ from fundloom.plans.inputs import ProcessedInputs
 from fundloom.schemas import columns
 from fundloom.sources.batch_tables import BatchTable
 from fundloom.sources.extracts import read_table
-from tests.support import csv_lines, day, frame, physical_plan, rows, save_extract, transactions
+from fundloom.sources.warehouse import Warehouse
+from tests.support import csv_lines, day, extract, frame, master, physical_plan, rows, save_extract, transactions
 
 
 def test_a_load_shuffles_prices_once_unless_a_fund_is_crowded(spark, tmp_path, large_files, monkeypatch):
@@ -71,3 +72,18 @@ def test_a_report_is_plain_and_only_its_trial_copy_gzipped(spark, tmp_path, monk
     outcome = exports.export_reports(warehouse, f"{tmp_path}/out", {"one": "SELECT 1 AS n"})
     assert rows(outcome) == [("one", "one", True, 1, None)] and csv_lines(tmp_path / "out/one") == ["n", "1"]
     assert {part.suffix for part in (tmp_path / "trial").glob("part-*")} == {".gz"}
+
+
+def codecs(df):
+    parts = [pq.read_metadata(path.removeprefix("file://")) for path in df.inputFiles()]
+    return {part.row_group(0).column(0).compression for part in parts if part.num_rows}
+
+
+def test_the_dashboard_reads_and_writes_dense_tables(spark, tmp_path):
+    history = extract(spark, "nav_history", "amfi_code date nav", [("A", "2024-01-01", "1")])
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    cleaned = etl.clean_extracts(spark, {"fund_master": master(spark, "A"), "nav_history": history})
+    etl.load_warehouse(warehouse, cleaned)
+    assert ("fund_overview", 1) in rows(exports.publish_dashboard(warehouse, f"{tmp_path}/out"))
+    overview = spark.read.parquet(f"{tmp_path}/out/fund_overview")
+    assert codecs(warehouse.tables()["fact_nav"]) == codecs(overview) == {"ZSTD"}
