@@ -87,3 +87,9 @@ def test_the_dashboard_reads_and_writes_dense_tables(spark, tmp_path):
     assert ("fund_overview", 1) in rows(exports.publish_dashboard(warehouse, f"{tmp_path}/out"))
     overview = spark.read.parquet(f"{tmp_path}/out/fund_overview")
     assert codecs(warehouse.tables()["fact_nav"]) == codecs(overview) == {"ZSTD"}
+
+
+def test_a_load_keeps_its_facts_densely_but_not_its_lookups(spark):
+    bought = transactions(spark, [("x", 1, "A", "SIP", 1.0)])
+    cleaned = etl.store_cleaned({"fund_master": master(spark, "A"), "investor_transactions": bought})
+    assert [(codecs(kept.rows), kept.loadable) for kept in cleaned.values()] == [({"SNAPPY"}, 1), ({"ZSTD"}, 1)]
