@@ -16,6 +16,7 @@ from fundloom.functions.finance import LUMPSUM, SIP
 from fundloom.operators.common import identified, latest
 from fundloom.operators.joins import lookup_join, with_group_aggregates
 from fundloom.operators.ranking import with_row_number
+from fundloom.operators.sizing import partitioned
 from fundloom.session import materialize
 
 _LOYALTIES = [step / 20 for step in range(20)]
@@ -46,9 +47,11 @@ def personalized_fund_picks(
     score = (1 - loyalty) * F.col("market_share") + loyalty * familiarity
     offers = _list_heads(held, lists, k).select("investor_id", "amfi_code", score.alias("score"))
     best_first = Window.partitionBy("investor_id").orderBy(F.desc("score"), "amfi_code")
+    folio = ["investor_id", "amfi_code"]
     return (
-        offers.join(owned, ["investor_id", "amfi_code"], "left_anti")
-        .groupBy("investor_id", "amfi_code")
+        partitioned(offers, *folio, like=transactions)
+        .join(owned, folio, "left_anti")
+        .groupBy(folio)
         .agg(F.max("score").alias("score"))
         .select("investor_id", F.row_number().over(best_first).alias("rank"), "amfi_code", "score")
         .where(F.col("rank") <= k)

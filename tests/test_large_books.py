@@ -1,6 +1,7 @@
 """The plans for large price histories and transaction books, on small files that count as large."""
 
 import random
+import re
 
 import duckdb
 import pytest
@@ -47,3 +48,12 @@ def test_fees_are_accrued_without_a_shuffle_by_investor(spark, books):
 def test_rolling_returns_are_sorted_in_partitions_sized_by_the_input(spark, books):
     plan = checked_plan(spark, funds.rolling_returns, books)
     assert plan.count("hashpartitioning") == plan.count("REPARTITION_BY_NUM") == 2
+
+
+def test_offers_are_scored_in_partitions_sized_by_the_input(spark, books):
+    bought = [(f"I{n}", "AB"[n % 2], str(day(1))) for n in range(50)] + [("late", "A", str(day(400)))]
+    fields, shared = "investor_id amfi_code transaction_date", {"transaction_type": "SIP", "amount_inr": 1.0}
+    save_extract(books / "investor_transactions.parquet", "investor_transactions", fields, bought, **shared)
+    picks = investors.personalized_fund_picks(spark, str(books))
+    assert re.search(r"hashpartitioning\(investor_id\S+ amfi_code.*REPARTITION_BY_NUM", physical_plan(picks))
+    assert sorted(row[:3] for row in picks.collect()) == sorted((f"I{n}", 1, "BA"[n % 2]) for n in range(50))
