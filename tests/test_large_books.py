@@ -57,3 +57,8 @@ def test_offers_are_scored_in_partitions_sized_by_the_input(spark, books):
     picks = investors.personalized_fund_picks(spark, str(books))
     assert re.search(r"hashpartitioning\(investor_id\S+ amfi_code.*REPARTITION_BY_NUM", physical_plan(picks))
     assert sorted(row[:3] for row in picks.collect()) == sorted((f"I{n}", 1, "BA"[n % 2]) for n in range(50))
+
+
+def test_lots_are_formed_without_a_shuffle_by_day_and_price(spark, books):
+    plan = checked_plan(spark, investors.realized_gains, books)
+    assert not re.search(r"hashpartitioning\(.*nav#", plan)
