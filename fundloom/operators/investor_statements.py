@@ -30,7 +30,7 @@ def restatement_impact(transactions: DataFrame, versions: DataFrame) -> DataFram
     """
     whole_history = fund_history().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     in_force = {"until": F.lead("date").over(fund_history()), "latest_nav": F.last("nav").over(whole_history)}
-    restated = stored(versions.withColumns(in_force).where("restated"))
+    restated = stored(partitioned(versions, "amfi_code").withColumns(in_force).where("restated"))
     # The last month in which such a price began or ended stands for all later ones.
     final_month = F.lit(restated.agg(month_number(F.max(F.coalesce("until", "date")))).first()[0] or 0)
     months = F.sequence(month_number(F.col("date")), F.coalesce(month_number(F.col("until")), final_month))

@@ -6,7 +6,7 @@ import re
 import duckdb
 import pytest
 
-from fundloom.queries import funds, investors
+from fundloom.queries import funds, investors, preparation
 from fundloom.queries.statements import statement
 from tests.support import assert_same_table, day, physical_plan, save_extract
 
@@ -62,3 +62,9 @@ def test_offers_are_scored_in_partitions_sized_by_the_input(spark, books):
 def test_lots_are_formed_without_a_shuffle_by_day_and_price(spark, books):
     plan = checked_plan(spark, investors.realized_gains, books)
     assert not re.search(r"hashpartitioning\(.*nav#", plan)
+
+
+def test_restatements_are_found_in_partitions_sized_by_the_input(spark, books):
+    plan = checked_plan(spark, preparation.dedupe_nav_keep_last, books)
+    assert plan.count("hashpartitioning") == plan.count("REPARTITION_BY_NUM") == 1
+    checked_plan(spark, investors.nav_restatement_impact, books)
