@@ -68,3 +68,16 @@ def test_restatements_are_found_in_partitions_sized_by_the_input(spark, books):
     plan = checked_plan(spark, preparation.dedupe_nav_keep_last, books)
     assert plan.count("hashpartitioning") == plan.count("REPARTITION_BY_NUM") == 1
     checked_plan(spark, investors.nav_restatement_impact, books)
+
+
+def test_more_prices_are_deduplicated_by_more_tasks_and_not_by_larger_ones(spark, tmp_path, large_files):
+    def tasks(count):
+        quotes = [(f"F{n}", str(day(1)), str(n + 1)) for n in range(count)]
+        save_extract(tmp_path / f"{count}/nav_history.parquet", "nav_history", "amfi_code date nav", quotes)
+        plan = physical_plan(preparation.dedupe_nav_keep_last(spark, f"{tmp_path}/{count}"))
+        steps = re.findall(r"^\(\d+\) (\w+)", plan, re.M)
+        assert steps.index("Exchange") < steps.index("HashAggregate")
+        return int(re.search(r"(\d+)\), REPARTITION_BY_NUM", plan)[1])
+
+    count = 500 * spark.sparkContext.defaultParallelism
+    assert tasks(4 * count) > 3 * tasks(count)
