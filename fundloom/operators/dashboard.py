@@ -16,8 +16,10 @@ _INVESTOR_TRAITS = ("state", "city_tier", "age_group", "gender", "kyc_status")
 def fund_overview(views: Mapping[str, DataFrame]) -> DataFrame:
     """One row per listed fund: its description, supplied figures, latest price, investors and lifetime flows."""
     latest = F.max("date").alias("latest_date"), F.max_by("nav", "date").alias("latest_nav")
-    investors = F.count_distinct("investor_id").alias("investor_count")
-    flows = views["transactions"].groupBy("fund_key").agg(investors, *flow_totals())
+    by_fund = views["transactions"].groupBy("fund_key")
+    # In one grouping with the distinct count, the sums would be shuffled per fund and investor.
+    investors = by_fund.agg(F.count_distinct("investor_id").alias("investor_count"))
+    flows = investors.join(by_fund.agg(*flow_totals()), "fund_key")
     return (
         views["funds"]
         .select("fund_key", *_FUND_DESCRIPTION)

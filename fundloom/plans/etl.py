@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from fundloom.operators import cleaning, star_schema
 from fundloom.operators.common import stack
-from fundloom.operators.joins import lookup_join
+from fundloom.operators.joins import PIECE, lookup_join, with_pieces
 from fundloom.operators.quality import EXTRACT_CONSTRAINTS, Constraints, repeated_keys, row_violations
+from fundloom.operators.sizing import bucket_count
 from fundloom.operators.summaries import SUMMARIES
 from fundloom.plans.deliveries import write_quarantine
 from fundloom.schemas import EXTRACTS, WAREHOUSE, columns, empty_table, literal_table
-from fundloom.session import measured, run_concurrently, scratch_scope, stored
+from fundloom.session import measured, run_concurrently, scratch_scope, stored, stored_in_buckets
 from fundloom.sources import paths
 from fundloom.sources.csv_files import PART_RECORDS, write_counted_csv
 from fundloom.sources.extracts import SCHEME_FILES, open_scheme_files, read_raw_folder, read_table
@@ -88,21 +89,29 @@ def _cleaning_plans(spark: SparkSession, raw: Mapping[str, DataFrame]) -> dict[s
 
 
 def store_cleaned(cleaned: Mapping[str, DataFrame]) -> dict[str, Cleaned]:
-    """Store the ``fund_master`` and any of the cleaned data sets side by side. Transactions get their key here."""
+    """Store the ``fund_master`` and any of the cleaned data sets side by side. Transactions get their key here.
+
+    Large transactions also get a ``PIECE`` and lie in buckets by investor, which spares them both the shuffle that
+    finds the investors and the one that joins them.
+    """
     master = cleaned["fund_master"]
     listed = stored(master.select("amfi_code", F.lit(True).alias("_listed")).distinct())
 
     def store(name: str) -> Cleaned:
         rows, loadable, constraints = cleaned[name], F.lit(True), LOAD_CONSTRAINTS[name]
+        write = partial(stored, dense=name in _DATED_BY)
+        if name == "investor_transactions" and (buckets := bucket_count(rows)):
+            rows = with_pieces(rows, "investor_id", spread_by="seq")
+            write = partial(stored_in_buckets, buckets=buckets, keys=["investor_id", PIECE])
+        kept = list(map(_quoted, rows.columns))
         if name != "fund_master":
             rows, loadable = lookup_join(rows, listed, "amfi_code", constraints.unique[-1], "left"), F.col("_listed")
-        kept = list(map(_quoted, cleaned[name].columns))
         if name == "investor_transactions":
             rows, loadable = star_schema.with_transaction_ids(rows), loadable & F.col("investor_id").isNotNull()
             kept.append("transaction_id")
         figures = {"loadable": F.count_if(loadable), **row_violations(constraints)}
         figures |= {"dates": F.collect_set(_DATED_BY[name])} if name in _DATED_BY else {}
-        rows, found = measured(rows, lambda df: stored(df.select(kept), dense=name in _DATED_BY), **figures)
+        rows, found = measured(rows, lambda df: write(df.select(kept)), **figures)
         dates = frozenset(map(datetime.date.fromisoformat, found.pop("dates", ())))
         return Cleaned(rows, found.pop("loadable"), found, dates)
 
@@ -157,7 +166,7 @@ class _Ingestion:
         """Write every data set as ``<name>.csv``, cleaned or else value for value, and account for its records."""
 
         def write(name: str) -> tuple[str, str, int, int, int]:
-            rows = cleaned[name].drop("transaction_id") if name in CLEANED else self.files[name].as_text()
+            rows = cleaned[name].drop("transaction_id", PIECE) if name in CLEANED else self.files[name].as_text()
             read, defective = self._records_behind(name)
             written = write_counted_csv(rows, f"{self.processed_dir}/{name}.csv", gzipped=read > PART_RECORDS)
             return name, "cleaned" if name in CLEANED else "copied", read, written, defective

@@ -4,9 +4,7 @@ A batch is a folder that counts once it holds a ``_SUCCESS`` marker. Writing a b
 it, so a job that restarts repeats its last batch without losing or doubling rows. A table has one writer.
 """
 
-import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fundloom.operators.cleaning import dedupe
 from fundloom.schemas import Columns, ddl, empty_table
-from fundloom.session import dense_writer
+from fundloom.session import catalog_entry, dense_writer
 from fundloom.sources import paths
 
 SIDES = ("blue", "green")
@@ -92,7 +90,7 @@ class BucketedTable(BatchTable):
         if len(counts) != 1 or None in counts:
             return self.read(batches)
         folders = paths.qualified(self.spark, self._folder(f"{{{','.join(map(str, batches))}}}"))
-        with self._catalog_entry() as name:
+        with catalog_entry(self.spark) as name:
             layout = f"CLUSTERED BY ({self.key}) SORTED BY ({self.key}) INTO {counts.pop()} BUCKETS"
             definition = f"CREATE TABLE {name} ({ddl(self.columns)}) USING parquet {layout} LOCATION {{folders}}"
             self.spark.sql(definition, folders=folders)
@@ -101,19 +99,11 @@ class BucketedTable(BatchTable):
     def _overwrite(self, folder: str, rows: DataFrame, batch: int, *outer: str) -> None:
         writer = rows.repartition(self.buckets, self.key).write.bucketBy(self.buckets, self.key).sortBy(self.key)
         writer = writer.options(path=paths.qualified(self.spark, folder), partitionOverwriteMode="static")
-        with self._catalog_entry() as name:
+        with catalog_entry(self.spark) as name:
             writer.saveAsTable(name, "parquet", "overwrite", partitionBy=[*outer, *self.partition_by])
         for marker in (f"{_BUCKETS_MARKER}{self.buckets}", _MARKER):
             paths.touch(self.spark, f"{self._folder(batch)}/{marker}")
 
-    @contextmanager
-    def _catalog_entry(self) -> Iterator[str]:
-        name = f"fundloom_{uuid.uuid4().hex}"
-        try:
-            yield name
-        finally:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-
 
 class KeyedTable:
     """A table with one row per key, changed by upserts. Keys are never null.
