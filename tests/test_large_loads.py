@@ -1,6 +1,7 @@
 """What loading large extracts shuffles and writes."""
 
 import gzip
+import re
 from contextlib import nullcontext
 from types import SimpleNamespace
 
@@ -11,6 +12,7 @@ from fundloom.plans import etl, exports
 from fundloom.plans.fact_store import FactStore
 from fundloom.plans.inputs import ProcessedInputs
 from fundloom.schemas import columns
+from fundloom.session import stored
 from fundloom.sources.batch_tables import BatchTable
 from fundloom.sources.extracts import read_table
 from fundloom.sources.warehouse import Warehouse
@@ -93,3 +95,14 @@ def test_a_load_keeps_its_facts_densely_but_not_its_lookups(spark):
     bought = transactions(spark, [("x", 1, "A", "SIP", 1.0)])
     cleaned = etl.store_cleaned({"fund_master": master(spark, "A"), "investor_transactions": bought})
     assert [(codecs(kept.rows), kept.loadable) for kept in cleaned.values()] == [({"SNAPPY"}, 1), ({"ZSTD"}, 1)]
+
+
+def test_keys_that_follow_the_date_are_shuffled_as_distances_and_come_back_whole(spark):
+    held = [(4_000_000 + n, 1, n, day(3 * n), 2024) for n in range(1, 50)]
+    held += [(7, 600, 7, None, 2024), (None, 600, None, day(-30_000), 1941)]
+    facts = frame(spark, "nav_id bigint, fund_id bigint, date_id bigint, date date, year int", held)
+    arranged = Warehouse.layouts["fact_nav"].arrange(stored(facts))
+    sent, _, received = re.split(r"^(\(\d+\) Exchange)$", physical_plan(arranged), flags=re.M)
+    for key in ("nav_id", "date_id"):
+        assert re.search(rf"\({key}#\w+ - ", sent) and re.search(rf"\({key}#\w+ \+ ", received)
+    assert rows(arranged, *facts.columns) == rows(facts)
