@@ -48,9 +48,11 @@ def personalized_fund_picks(
     offers = _list_heads(held, lists, k).select("investor_id", "amfi_code", score.alias("score"))
     best_first = Window.partitionBy("investor_id").orderBy(F.desc("score"), "amfi_code")
     folio = ["investor_id", "amfi_code"]
+    # Spark would move an anti-join ahead of the partitioning, and shuffle the offers for each of the two.
     return (
         partitioned(offers, *folio, like=transactions)
-        .join(owned, folio, "left_anti")
+        .join(owned.select(*folio, F.lit(True).alias("owned")), folio, "left")
+        .where(F.col("owned").isNull())
         .groupBy(folio)
         .agg(F.max("score").alias("score"))
         .select("investor_id", F.row_number().over(best_first).alias("rank"), "amfi_code", "score")
